@@ -1,0 +1,94 @@
+"""Applying named batches to a table exactly once, and generating the fact table's keys."""
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from playmart.operators.keys import number_rows, with_places
+from playmart.storage import OwnFolder, scratch_folder
+from playmart.warehouse.tables import Table
+
+
+class WriteAhead:
+    """Stores a batch's rows beside the table before any of them goes into it.
+
+    If a job stops while publishing, the next one finishes the batch from that copy before it starts another.
+    ``publish(rows, resumed, **details)`` must therefore cope with being repeated, which ``resumed`` announces.
+    What it returns is kept in the journal ``done``.
+    """
+
+    def __init__(self, table: Table, publish: Callable[..., dict | None]):
+        self.done = table.journal("done")
+        self._prepared = table.journal("prepared")
+        self._copies = table.folder.child("_batches")
+        self._publish = publish
+        self._unfinished = set(self._prepared.names()) - set(self.done.names())
+
+    def apply(self, batch: str, prepare: Callable[[], tuple[DataFrame, dict]]) -> None:
+        """Publish the rows and details that ``prepare`` returns, unless the batch has been applied already."""
+        self.recover()
+        if batch in self.done:
+            return
+        rows, details = prepare()
+        copy = OwnFolder(self._copies, "batch")
+        stored = copy.save(rows)
+        self._prepared.record(batch, folder=copy.name, details=details)
+        self._unfinished.add(batch)
+        self._finish(batch, stored, False, details)
+        copy.remove()
+
+    def recover(self) -> None:
+        """Finish any batch that was stopped halfway."""
+        for batch in sorted(self._unfinished):
+            entry = self._prepared.get(batch)
+            stored = self._copies.spark.read.parquet(self._copies.child(entry["folder"]).path)
+            self._finish(batch, stored, True, entry["details"])
+
+    def _finish(self, batch: str, rows: DataFrame, resumed: bool, details: dict) -> None:
+        self.done.record(batch, **(self._publish(rows, resumed, **details) or {}))
+        self._unfinished.remove(batch)
+
+
+class KeyedWriter:
+    """Writes rows that lack the table's key, numbering them from 0 or on from the greatest stored key."""
+
+    def __init__(self, table: Table):
+        self._table = table
+        self._key = table.spec.key
+        self._next_key: int | None = None
+        self._batches = WriteAhead(table, self._publish)
+
+    def write(self, rows: DataFrame, *, append: bool) -> None:
+        if append:
+            self._batches.recover()
+        first_key = self._first_free_key() if append else 0
+        self._next_key = None
+        with scratch_folder(self._table.spark) as scratch:
+            keyed, n_rows = number_rows(scratch.save(with_places(rows)), self._key, first_key)
+            self._table.write(keyed, append=append)
+        self._next_key = first_key + n_rows
+        self._batches = WriteAhead(self._table, self._publish)
+
+    def append_once(self, batch: str, rows: DataFrame) -> None:
+        """Append a batch unless it was loaded before. No stored row or key ever changes, even after a stop."""
+        self._batches.apply(batch, lambda: (with_places(rows), {"first_key": self._first_free_key()}))
+
+    def loaded_batches(self) -> dict[str, range]:
+        """The keys that each batch was given."""
+        entries = {batch: self._batches.done.get(batch) for batch in self._batches.done.names()}
+        return {batch: range(entry["first_key"], entry["end_key"]) for batch, entry in entries.items()}
+
+    def _publish(self, placed: DataFrame, resumed: bool, first_key: int) -> dict:
+        keyed, n_rows = number_rows(placed, self._key, first_key)
+        if resumed:
+            self._table.append_missing(keyed, [self._key], among=F.col(self._key) >= first_key)
+        else:
+            self._table.append(keyed)
+        self._next_key = first_key + n_rows
+        return {"first_key": first_key, "end_key": self._next_key}
+
+    def _first_free_key(self) -> int:
+        if self._next_key is None:
+            self._next_key = self._table.read().agg(F.coalesce(F.max(self._key) + 1, F.lit(0))).first()[0]
+        return self._next_key
