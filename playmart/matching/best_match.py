@@ -5,43 +5,26 @@ from pyspark.sql import functions as F
 
 from playmart.functions.events import is_timed_play
 from playmart.functions.numbers import finite
-from playmart.operators.ordered import ordered_scan
-from playmart.operators.ranking import top_per_group
-from playmart.operators.skew import skew_join
+from playmart.matching.candidates import LIST_SIZE, candidate_record, with_candidates
 from playmart.plans import star
-from playmart.storage import materialize
 from playmart.warehouse.layout import SONGPLAY_COLUMNS
 
 
-def best_match_songplays(events: DataFrame, songs: DataFrame, list_size: int = 64) -> DataFrame:
+def best_match_songplays(events: DataFrame, songs: DataFrame, list_size: int = LIST_SIZE) -> DataFrame:
     """Every timed play with its best song, or none, and the ``match_kind``: 'title_artist', 'title' or 'none'.
 
-    An equal artist name comes first, then the closest duration, then the smallest ids. A play compares itself
-    with all records of a title that has up to ``list_size``. For a more crowded title, a sorted search first
-    finds the few records that can win, which gives the same result without pairing all with all.
+    An equal artist name comes first, then the closest duration, then the smallest ids. ``list_size`` changes how
+    the work is done, never the result.
     """
-    ids = F.col("song_id"), F.col("artist_id").isNull().alias("lacks_artist_id"), F.col("artist_id")
-    record = F.struct(*ids, "artist_name", finite(F.col("duration")).alias("duration"))
-    records = star.matchable_songs(songs).select("title", record.alias("record"))
-    listed = top_per_group(records, ["title"], ["record"], list_size + 1)
-    lists = materialize(listed.groupBy("title").agg(F.collect_list("record").alias("candidates")))
-    crowded = lists.where(F.size("candidates") > list_size).select("title")
-
     plays = events.where(is_timed_play()).select(
         *star.play_attributes(), "artist", finite(F.col("length")).alias("length")
     )
-    offered = skew_join(plays, lists.where(F.size("candidates") <= list_size), "title", "left")
-    if not crowded.isEmpty():
-        request = F.struct("title", "artist", "length").alias("request")
-        requests = skew_join(plays.select("title", request), crowded, "title", "left_semi").distinct()
-        shortlists = materialize(_shortlists(requests, skew_join(records, crowded, "title", "left_semi")))
-        offered = skew_join(offered.select("*", request), shortlists, "request", "left", like=plays.select(request))
-        offered = offered.withColumn("candidates", F.coalesce("candidates", "shortlist"))
-
+    records = star.matchable_songs(songs).select("title", candidate_record())
     best = F.col("best")
     match_kind = F.when(best.isNull(), "none").when(best["other_artist"], "title").otherwise("title_artist")
     return (
-        offered.withColumn("best", F.array_min(F.transform("candidates", _standing)))
+        with_candidates(plays, records, "title", list_size)
+        .withColumn("best", F.array_min(F.transform("candidates", _standing)))
         .select("*", "best.record.song_id", "best.record.artist_id")
         .select(*SONGPLAY_COLUMNS, match_kind.alias("match_kind"))
     )
@@ -52,35 +35,3 @@ def _standing(record: Column) -> Column:
     same_artist = F.coalesce(record["artist_name"] == F.col("artist"), F.lit(False))
     gap = F.abs(record["duration"] - F.col("length"))
     return F.struct((~same_artist).alias("other_artist"), gap.isNull(), gap, record.alias("record"))
-
-
-def _shortlists(requests: DataFrame, records: DataFrame) -> DataFrame:
-    """For each distinct (title, artist, length), up to six records that include the best.
-
-    The search covers two pools: the title's records by that artist, and all its records. In each, the winner
-    has the next duration below the length or above it, or, where either is unknown, the smallest ids.
-    """
-    pool = ["title", "pool"]
-
-    def in_pools(rows: DataFrame, artist: str) -> DataFrame:
-        pools = F.array_compact(F.array(F.lit(""), F.concat(F.lit("by "), F.col(artist))))
-        return rows.withColumn("pool", F.explode(pools))
-
-    best_at = materialize(
-        in_pools(records, "record.artist_name")
-        .groupBy(*pool, F.col("record.duration").alias("seconds"))
-        .agg(F.min("record").alias("record"))
-    )
-    probes = in_pools(requests, "request.artist").withColumn("seconds", F.coalesce("request.length", F.lit(0.0)))
-    by_seconds = ordered_scan(
-        best_at.where(F.col("seconds").isNotNull()).unionByName(probes, allowMissingColumns=True),
-        pool,
-        ["seconds", "request"],
-        F.floor("seconds"),
-        previous={"shorter": "record"},
-        following={"longer": "record"},
-    )
-    smallest = best_at.groupBy(pool).agg(F.min("record").alias("smallest"))
-    found = skew_join(by_seconds.where(F.col("request").isNotNull()), smallest, pool, like=probes)
-    finalists = F.array_compact(F.array("shorter", "longer", "smallest"))
-    return found.groupBy("request").agg(F.flatten(F.collect_list(finalists)).alias("shortlist"))

@@ -6,10 +6,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playmart.operators.ordered import ordered_scan
 from playmart.storage import materialize
 
 # monotonically_increasing_id keeps the row's number within its task in this many low bits.
 _ROW_BITS = 33
+_SHARDS = 4096
 
 
 def with_surrogate_key(rows: DataFrame, column: str, first: int = 0) -> DataFrame:
@@ -38,3 +40,11 @@ def number_rows(placed: DataFrame, column: str, first: int) -> tuple[DataFrame,
     )
     keyed = placed.join(F.broadcast(lookup), "_task").select((F.col("_offset") + F.col("_place")).alias(column), "*")
     return keyed.drop("_task", "_place", "_offset"), end - first
+
+
+def dictionary(rows: DataFrame, column: str, code: str) -> DataFrame:
+    """The distinct non-null values of ``column`` with integer codes from 1, which depend on nothing but the values."""
+    values = rows.select(column).dropna().distinct()
+    hashed = values.withColumns({"_shard": F.pmod(F.xxhash64(column), F.lit(_SHARDS)), "_one": F.lit(1)})
+    coded = ordered_scan(hashed, [], ["_shard", column], F.col("_shard"), totals={code: "_one"})
+    return materialize(coded.select(column, F.col(code).cast("int")))

@@ -34,14 +34,17 @@ def load_files(
     song_path: str,
     *,
     append: bool = False,
+    load_id: str | None = None,
     strict: bool = False,
     whole_numbers: bool = False,
 ) -> None:
     """The whole load, from raw log and song files to the staging tables, the fact and the dimensions.
 
     Rejected lines, files and pairs are set aside. With ``strict`` any of them fails the job before the first
-    write. See ``load_records`` for ``append``.
+    write. See ``load_records`` for ``append``, and ``resume_load`` for a load with a ``load_id``.
     """
+    if append and load_id:
+        raise ValueError("only a load that replaces the tables can be resumed")
     spark = warehouse.spark
     with (
         staging.screen_log_lines(read_log_lines(spark, log_path)) as logs,
@@ -62,7 +65,10 @@ def load_files(
                 lambda: warehouse.table(staging.REJECTED_FILES).replace(songs.rejected),
             )
         run_together(spark, *set_aside)
-        load_records(warehouse, logs.accepted, songs.accepted, append=append)
+        if load_id:
+            resume_load(warehouse, load_id, logs.accepted, songs.accepted)
+        else:
+            load_records(warehouse, logs.accepted, songs.accepted, append=append)
 
 
 def load_records(warehouse: Warehouse, events: DataFrame, songs: DataFrame, *, append: bool = False) -> None:

@@ -6,6 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from playmart.matching import queries as matching
+from playmart.models import queries as models
 from playmart.plans import queries as plans
 from playmart.quality import queries as quality
 from playmart.reports import queries as reports
@@ -15,7 +16,7 @@ Query = Callable[[SparkSession, str], DataFrame]
 
 QUERIES: dict[str, Query] = {
     name: function
-    for module in (plans, quality, matching, reports, streaming)
+    for module in (plans, quality, matching, reports, streaming, models)
     for name, function in vars(module).items()
     if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
 }
