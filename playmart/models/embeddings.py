@@ -11,24 +11,25 @@ from playmart.storage import materialize
 
 
 def song_embeddings(events: DataFrame, dimensions: int = 16) -> DataFrame:
-    """Every played title as (song, n_plays, vector). Titles that are played next to the same titles lie close.
+    """Every played title as (song, n_plays, vector). Titles that are played in the same surroundings lie close.
 
-    Vectors have length 1, so their dot product is their cosine. Each title also counts as its own neighbour,
-    which draws adjacent titles together and gives a vector even to one that was only ever played alone.
-    ``n_plays`` tells how much evidence a vector rests on.
+    A title's surroundings are the artists played right before and after it, and its own. Most titles are played
+    too rarely to share neighbouring titles, but they do share neighbouring artists. A context of its own gives
+    even a title without any surroundings a vector, and ``n_plays`` tells how much evidence one rests on.
+    Vectors have length 1, so their dot product is their cosine.
     """
-    titles = events.where(is_play() & F.col("song").isNotNull()).groupBy("song").agg(F.count("*").alias("n_plays"))
-    both_ways = F.stack(F.lit(2), "song", "next_song", "next_song", "song").alias("song", "neighbour")
-    neighbours = materialize(
-        consecutive_plays(events)
-        .select(both_ways)
-        .unionByName(titles.select("song", F.col("song").alias("neighbour")))
-        .groupBy("song", "neighbour")
+    plays = events.where(is_play() & F.col("song").isNotNull()).select("song", "artist")
+    titles = plays.groupBy("song").agg(F.count("*").alias("n_plays"))
+    both_ways = F.stack(F.lit(2), "song", "next_artist", "next_song", "artist").alias("song", "artist")
+    artists = consecutive_plays(events, "artist").select(both_ways).unionByName(plays).dropna()
+    contexts = materialize(
+        artists.groupBy("song", F.concat(F.lit("artist "), "artist").alias("context"))
         .agg(F.log1p(F.count("*")).alias("strength"))
+        .union(titles.select("song", F.concat(F.lit("title "), "song"), F.log1p(F.lit(1))))
     )
-    if neighbours.isEmpty():
+    if contexts.isEmpty():
         return titles.withColumn("vector", F.lit(None).cast("array<float>"))
-    vectors, ids = embed(neighbours, "song", "neighbour", dimensions)
+    vectors, ids = embed(contexts, "song", "context", dimensions)
     embedded = titles.join(ids.join(vectors, "id"), "song")
     return embedded.select("song", "n_plays", vector_to_array("vector", "float32").alias("vector"))
 

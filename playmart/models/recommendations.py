@@ -1,11 +1,11 @@
 """Recommending artists that a listener hasn't heard."""
 
-from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.calendar import utc_date
 from playmart.functions.events import is_listener, is_play
+from playmart.models.clustering import k_means
 from playmart.models.factorization import embed
 from playmart.operators.ordered import ordered_scan
 from playmart.operators.ranking import top_per_group
@@ -37,7 +37,7 @@ def recommend_artists(events: DataFrame, before_ms: int, size: int = 10, n_taste
         return heard.select("user_id", F.lit(1).alias("rec_rank"), "artist", F.lit(0.0).alias("score"))
 
     vectors, ids = embed(heard, "user_id", "artist", dimensions=16)
-    clusters = KMeans(featuresCol="vector", predictionCol="taste", k=n_tastes, maxIter=10, seed=0).fit(vectors)
+    clusters = k_means(n_tastes, "vector", "taste", max_iterations=10).fit(vectors)
     breadth = heard.groupBy("user_id").agg(F.count("*").alias("n_heard"))
     listeners = materialize(clusters.transform(vectors).drop("vector").join(ids, "id").join(breadth, "user_id"))
 

@@ -1,13 +1,13 @@
 """Segments of listeners by how much and at what time of day they listen."""
 
 from pyspark.ml import Pipeline
-from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.calendar import hour_of_day
 from playmart.functions.events import is_listener, is_timed_play
+from playmart.models.clustering import k_means
 from playmart.session import shuffle_partitions
 from playmart.storage import materialize
 
@@ -34,7 +34,7 @@ def segment_listeners(events: DataFrame, n_segments: int = 5) -> DataFrame:
     stages = [
         VectorAssembler(inputCols=["log_plays", *_DAY_PARTS], outputCol="point"),
         StandardScaler(inputCol="point", outputCol="features", withMean=True),
-        KMeans(predictionCol="segment", k=n_segments, maxIter=100, tol=0.005, seed=0),
+        k_means(n_segments, "features", "segment", max_iterations=100),
     ]
     # The first centres are drawn by position, so a fixed arrangement makes the segments repeatable.
     arranged = points.repartition(shuffle_partitions(events.sparkSession), "user_id").sortWithinPartitions("user_id")

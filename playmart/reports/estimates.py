@@ -81,7 +81,8 @@ def approx_heavy_titles(events: DataFrame, min_share: float = 0.001) -> DataFram
         .groupBy(F.spark_partition_id() % _MERGE_GROUPS)
         .agg(F.count("*").alias("n"), F.call_function("approx_top_k_accumulate", "song", tracked).alias("sketch"))
     )
-    merged = partial.agg(
+    # Grouping by a constant keeps empty partitions out of the merge, which fails when it gets no sketch.
+    merged = partial.groupBy(F.lit("all")).agg(
         F.sum("n").alias("n"), F.call_function("approx_top_k_combine", "sketch", tracked).alias("sketch")
     )
     top = F.call_function("approx_top_k_estimate", "sketch", F.lit(int(2 / min_share)))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from threading import RLock
 from typing import TypeVar
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -119,7 +120,7 @@ class Warehouse:
             return
         name, location = self.prefix + namespace, self.folder.child(namespace).path
         self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {name} LOCATION {sql_string(location)}")
-        actual = Folder(self.spark, self.spark.catalog.getDatabase(name).locationUri).path
+        actual = Folder(self.spark, unquote(self.spark.catalog.getDatabase(name).locationUri)).path
         if actual != location:
             raise ValueError(f"the namespace {name} already belongs to {actual}; choose another prefix")
         self._namespaces.add(namespace)

@@ -9,8 +9,7 @@ import duckdb
 from pyspark.sql import DataFrame
 
 from playmart.crosscheck import with_includes
-
-SOURCE_TABLES = ("activity_log", "song_catalog", "song_updates", "log_lines", "song_files")
+from tests.builders import SOURCE_TABLES
 
 
 def run_sql(data_dir: Path | str, sql: str) -> duckdb.DuckDBPyRelation:
