@@ -41,16 +41,21 @@ def has_trailing_text(text: Column) -> Column:
         return F.json_array_length(F.concat(F.lit("["), text, F.lit(closing)))
 
     single_value = array_length("]").eqNullSafe(1) & array_length(",0]").eqNullSafe(2)
-    return F.when(text.rlike(r"(?s)\}[ \t\r\n]*+."), ~single_value).otherwise(False)
+    # Counting bytes settles the usual case several times faster than the pattern does.
+    ends_at_first_brace = F.octet_length(F.substring_index(text, "}", 1)) == F.octet_length(text) - 1
+    return ~ends_at_first_brace & text.rlike(r"(?s)\}[ \t\r\n]*+.") & ~single_value
 
 
 def tagged_members(text: Column) -> Column:
     """The top-level (key, value) pairs of an object, or null for other text.
 
-    Values are returned as text. To keep "12" apart from 12, every JSON string, keys included, carries a
-    leading 's'; ``member_key`` and ``member_kind`` interpret the pairs.
+    Values are returned as text. To keep "12" apart from 12, every JSON string, keys included, is tagged with a
+    leading space; ``member_key`` and ``member_kind`` interpret the pairs. In a text without escapes it is enough
+    to put a space after every quote, since one after a closing quote changes nothing.
     """
-    tagged = F.regexp_replace(text, _STRING_TOKEN, '"s$1"')
+    tagged = F.when(text.contains("\\"), F.regexp_replace(text, _STRING_TOKEN, '" $1"')).otherwise(
+        F.replace(text, F.lit('"'), F.lit('" '))
+    )
     return F.map_entries(F.from_json(tagged, "map<string, string>", _STANDARD_JSON))
 
 
@@ -71,7 +76,7 @@ def member_kind(tagged_value: Column) -> Column:
     """One of 'string', 'long', 'double', 'boolean', 'array' and 'object', or null for a JSON null."""
     opening = F.left(tagged_value, F.lit(1))
     return (
-        F.when(opening == "s", "string")
+        F.when(opening == " ", "string")
         .when(opening == "[", "array")
         .when(opening == "{", "object")
         .when(opening.isin("t", "f"), "boolean")

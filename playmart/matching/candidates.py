@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.numbers import finite
-from playmart.operators.ordered import ordered_scan
+from playmart.operators.ordered import Following, Previous, scan_in_slices
 from playmart.operators.ranking import top_per_group
 from playmart.operators.skew import skew_join
 from playmart.storage import materialize
@@ -57,13 +57,13 @@ def _shortlists(requests: DataFrame, records: DataFrame, block: str) -> DataFram
         .agg(F.min("record").alias("record"))
     )
     probes = in_pools(requests, "request.artist").withColumn("seconds", F.coalesce("request.length", F.lit(0.0)))
-    by_seconds = ordered_scan(
+    by_seconds = scan_in_slices(
         best_at.where(F.col("seconds").isNotNull()).unionByName(probes, allowMissingColumns=True),
         pool,
         ["seconds", "request"],
         F.floor("seconds"),
-        previous={"shorter": "record"},
-        following={"longer": "record"},
+        shorter=Previous("record"),
+        longer=Following("record"),
     )
     smallest = best_at.groupBy(pool).agg(F.min("record").alias("smallest"))
     found = skew_join(by_seconds.where(F.col("request").isNotNull()), smallest, pool, like=probes)

@@ -7,7 +7,7 @@ from playmart.functions.calendar import utc_date
 from playmart.functions.events import is_listener, is_play
 from playmart.models.clustering import k_means
 from playmart.models.factorization import embed
-from playmart.operators.ordered import ordered_scan
+from playmart.operators.ordered import RunningTotal, scan_in_slices
 from playmart.operators.ranking import top_per_group
 from playmart.operators.skew import skew_join
 from playmart.storage import materialize
@@ -62,7 +62,6 @@ def _rank_artists(heard: DataFrame, listeners: DataFrame) -> DataFrame:
     ]
     scored = fans.groupBy("artist").agg(F.create_map(*scores).alias("scores"))
     tier = F.struct((-F.col("score")).alias("negated"), F.pmod(F.xxhash64("artist"), F.lit(_TIE_SHARDS)).alias("shard"))
-    listed = scored.select("artist", F.explode("scores").alias("taste", "score"))
-    listed = listed.withColumns({"tier": tier, "one": F.lit(1)})
-    ranked = ordered_scan(listed, ["taste"], ["tier", "artist"], F.col("tier"), totals={"place": "one"})
+    listed = scored.select("artist", F.explode("scores").alias("taste", "score")).withColumn("tier", tier)
+    ranked = scan_in_slices(listed, ["taste"], ["tier", "artist"], F.col("tier"), place=RunningTotal())
     return ranked.select("taste", "place", "artist", "score")

@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.operators.ordered import ordered_scan
+from playmart.operators.ordered import RunningTotal, scan_in_slices
 from playmart.storage import materialize
 
 # monotonically_increasing_id keeps the row's number within its task in this many low bits.
@@ -44,7 +44,6 @@ def number_rows(placed: DataFrame, column: str, first: int) -> tuple[DataFrame,
 
 def dictionary(rows: DataFrame, column: str, code: str) -> DataFrame:
     """The distinct non-null values of ``column`` with integer codes from 1, which depend on nothing but the values."""
-    values = rows.select(column).dropna().distinct()
-    hashed = values.withColumns({"_shard": F.pmod(F.xxhash64(column), F.lit(_SHARDS)), "_one": F.lit(1)})
-    coded = ordered_scan(hashed, [], ["_shard", column], F.col("_shard"), totals={code: "_one"})
+    values = rows.select(column).dropna().distinct().withColumn("_shard", F.pmod(F.xxhash64(column), F.lit(_SHARDS)))
+    coded = scan_in_slices(values, [], ["_shard", column], F.col("_shard"), **{code: RunningTotal()})
     return materialize(coded.select(column, F.col(code).cast("int")))

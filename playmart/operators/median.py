@@ -2,10 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.operators.ordered import ordered_scan
+from playmart.operators.ordered import RunningTotal, scan_in_slices
 from playmart.operators.skew import skew_join
 from playmart.storage import materialize
 
@@ -22,9 +22,6 @@ def exact_median(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     sizes = counts.groupBy(*keys).agg(F.sum("_n").alias("n_values"))
     number = F.col(value).cast("double")
     magnitude = F.floor(F.signum(number) * F.log2(F.abs(number) + 1) * _SLICES_PER_DOUBLING)
-    placed = ordered_scan(skew_join(counts, sizes, keys), keys, [value], magnitude, totals={"_up_to": "_n"})
-
-    def holds(position: Column) -> Column:
-        return position.between(F.col("_up_to") - F.col("_n"), F.col("_up_to"))
-
-    return placed.where(holds(F.col("n_values") / 2)).groupBy(*keys, "n_values").agg(F.avg(number).alias("median"))
+    placed = scan_in_slices(skew_join(counts, sizes, keys), keys, [value], magnitude, _up_to=RunningTotal("_n"))
+    touches_middle = (F.col("n_values") / 2).between(F.col("_up_to") - F.col("_n"), F.col("_up_to"))
+    return placed.where(touches_middle).groupBy(*keys, "n_values").agg(F.avg(number).alias("median"))

@@ -1,68 +1,110 @@
-"""Running totals and neighbouring values in groups that are too large for one task."""
+"""Running totals and neighbouring values in groups that may be too large for one task.
 
-from collections.abc import Mapping, Sequence
+A large group is cut into consecutive slices, such as hours. Rows are windowed within their slice, and a second
+window, over one summary row per slice, carries values across the borders.
+"""
+
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from playmart.operators.skew import HotKeys
 
-def ordered_scan(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    slice_by: Column,
-    *,
-    totals: Mapping[str, str] | None = None,
-    previous: Mapping[str, str] | None = None,
-    following: Mapping[str, str] | None = None,
-) -> DataFrame:
-    """Add what a window over ``keys`` in ``order`` would, without gathering a whole group in one task.
 
-    Each mapping goes from a new column to the column that it is computed from:
+@dataclass(frozen=True)
+class RunningTotal:
+    """The sum of a column up to and including the row. Without a column, the row's number from 1."""
 
-    - ``totals``: the running sum up to and including the row.
-    - ``previous`` and ``following``: the nearest non-null value before or after the row.
+    source: str | None = None
 
-    ``slice_by`` cuts a group into consecutive slices, such as hours, so it must never fall as ``order`` rises.
-    Rows are windowed within their slice. A second window, over one summary row per slice, carries values across
-    the borders. Keys and slices must not be null, and ``order`` must be unique within a group.
-    """
-    totals, previous, following = totals or {}, previous or {}, following or {}
-    piece = [*keys, "_slice"]
-    rows = rows.withColumn("_slice", slice_by)
-    within = Window.partitionBy(*piece).orderBy(*order)
-    across = Window.partitionBy(*keys).orderBy("_slice")
+    def over(self, window: WindowSpec) -> Column:
+        return self.of_slice([]).over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+
+    def of_slice(self, order: Sequence[str]) -> Column:
+        return F.sum(F.coalesce(self.source, F.lit(0))) if self.source else F.count("*")
+
+    def carried(self, summary: str, slices: WindowSpec) -> Column:
+        return RunningTotal(summary).over(slices) - F.col(summary)
+
+    def combined(self, within: Column, carried: Column) -> Column:
+        return within + carried
+
+
+@dataclass(frozen=True)
+class _Neighbour:
+    source: str
+
+    def carried(self, summary: str, slices: WindowSpec) -> Column:
+        return type(self)(summary).over(slices)
+
+    def combined(self, within: Column, carried: Column) -> Column:
+        return F.coalesce(within, carried)
+
+    def _place(self, order: Sequence[str]) -> Column:
+        return F.when(F.col(self.source).isNotNull(), F.struct(*order))
 
-    def place_of(source: str) -> Column:
-        return F.when(F.col(source).isNotNull(), F.struct(*order))
 
-    summaries, carries, results = {}, {}, {}
-    for name, source in totals.items():
-        summaries[name] = F.sum(source)
-        carries[name] = F.sum(name).over(_before(across))
-        running = F.sum(source).over(within.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-        results[name] = F.coalesce(running, F.lit(0)) + F.coalesce(name, F.lit(0))
-    for name, source in previous.items():
-        summaries[name] = F.max_by(source, place_of(source))
-        carries[name] = _last_before(name, across)
-        results[name] = F.coalesce(_last_before(source, within), name)
-    for name, source in following.items():
-        summaries[name] = F.min_by(source, place_of(source))
-        carries[name] = _first_after(name, across)
-        results[name] = F.coalesce(_first_after(source, within), name)
+class Previous(_Neighbour):
+    """The nearest non-null value of a column before the row."""
 
-    carried = rows.groupBy(piece).agg(*[value.alias(name) for name, value in summaries.items()]).withColumns(carries)
-    return rows.join(carried, piece, "left").withColumns(results).drop("_slice")
+    def over(self, window: WindowSpec) -> Column:
+        return F.last(self.source, ignorenulls=True).over(window.rowsBetween(Window.unboundedPreceding, -1))
 
+    def of_slice(self, order: Sequence[str]) -> Column:
+        return F.max_by(self.source, self._place(order))
 
-def _before(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, -1)
 
+class Following(_Neighbour):
+    """The nearest non-null value of a column after the row."""
 
-def _last_before(column: str, window: WindowSpec) -> Column:
-    return F.last(column, ignorenulls=True).over(_before(window))
+    def over(self, window: WindowSpec) -> Column:
+        # A frame that reaches to the end of the partition is evaluated anew for every row; lead is linear.
+        return F.expr(f"lead(`{self.source}`) IGNORE NULLS").over(window)
 
+    def of_slice(self, order: Sequence[str]) -> Column:
+        return F.min_by(self.source, self._place(order))
 
-def _first_after(column: str, window: WindowSpec) -> Column:
-    # A frame that reaches to the end of the partition is evaluated anew for every row; lead is linear.
-    return F.expr(f"lead(`{column}`) IGNORE NULLS").over(window)
+
+Scan = RunningTotal | Previous | Following
+
+
+def scan_in_slices(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_by: Column, **scans: Scan
+) -> DataFrame:
+    """Add a column for each of ``scans``, as a window over ``keys`` in ``order`` would. For a few large groups.
+
+    ``slice_by`` must never fall as ``order`` rises. Keys and slices must not be null, and ``order`` must be
+    unique within a group.
+    """
+    piece = [*keys, "_slice"]
+    rows = rows.withColumn("_slice", slice_by)
+    within = Window.partitionBy(*piece).orderBy(*order)
+    across = Window.partitionBy(*keys).orderBy("_slice")
+    summaries = rows.groupBy(piece).agg(*[scan.of_slice(order).alias(name) for name, scan in scans.items()])
+    carries = summaries.withColumns({name: scan.carried(name, across) for name, scan in scans.items()})
+    results = {name: scan.combined(scan.over(within), F.col(name)) for name, scan in scans.items()}
+    return rows.join(carries, piece).withColumns(results).drop("_slice")
+
+
+def scan_groups(
+    rows: DataFrame,
+    hot: HotKeys,
+    order: Sequence[str],
+    slice_by: Column,
+    collapse: Callable[[DataFrame], DataFrame],
+    **scans: Scan,
+) -> DataFrame:
+    """``scan_in_slices`` of ``collapse(rows)``, for many groups of which few, if any, are large.
+
+    Rows are grouped by ``hot.keys``, and ``collapse`` aggregates within groups to make ``order`` unique. Only the
+    hot groups are sliced; all others are collapsed and windowed after a single shuffle.
+    """
+    keys = hot.keys
+    whole_group = Window.partitionBy(*keys).orderBy(*order)
+    ordinary = collapse(rows.where(~hot.is_hot()).repartition(*keys))
+    scanned = ordinary.withColumns({name: scan.over(whole_group) for name, scan in scans.items()})
+    if not hot.pieces:
+        return scanned
+    return scanned.unionByName(scan_in_slices(collapse(rows.where(hot.is_hot())), keys, order, slice_by, **scans))

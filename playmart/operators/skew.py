@@ -7,6 +7,7 @@ when one side has just been aggregated by the join key. Most lookups here are of
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -15,8 +16,10 @@ from pyspark.sql import functions as F
 
 from playmart.session import fits_broadcast, shuffle_partitions
 
-SALT = "_salt"
+# A session setting: a key with fewer rows than this is no burden to a task, whatever its share.
+MIN_HOT_ROWS = "spark.playmart.minHotKeyRows"
 
+_SALT = "_salt"
 _PROBE_FRACTION = 0.02
 _PIECES_PER_TASK = 4
 _MOST_HOT_KEYS = 1000
@@ -43,32 +46,27 @@ class HotKeys:
         )
         counts = {row["key_hash"]: row["count"] for row in heaviest}
         piece_size = max(counts.pop(None, 0) / (_PIECES_PER_TASK * shuffle_partitions(rows.sparkSession)), 1)
-        return cls(keys, {key: math.ceil(count / piece_size) for key, count in counts.items() if count > piece_size})
+        bearable = max(piece_size, int(rows.sparkSession.conf.get(MIN_HOT_ROWS, "10000")) * _PROBE_FRACTION)
+        return cls(keys, {key: math.ceil(count / piece_size) for key, count in counts.items() if count > bearable})
 
-    @property
-    def join_keys(self) -> list[str]:
-        return [*self.keys, SALT] if self.pieces else list(self.keys)
+    def is_hot(self) -> Column:
+        return F.xxhash64(*self.keys).isin(list(self.pieces))
 
     def scatter(self, rows: DataFrame) -> DataFrame:
         """Deal the rows of each hot key over its pieces.
 
         The piece depends on a row's content and input partition: exact copies are spread too, and a task that
-        is run again after losing its executor deals every row as before.
+        is run again after losing its executor deals every row as before. Floating-point values are left out of
+        that, since a sum that is computed again may differ in its last bits.
         """
-        if not self.pieces:
-            return rows
-        piece = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), self._piece_count())
-        return rows.withColumn(SALT, F.when(self._is_hot(), piece).otherwise(0).cast("int"))
+        stable = [name for name, kind in rows.dtypes if not re.search(r"\b(double|float|map)\b", kind)]
+        piece = F.pmod(F.xxhash64(F.spark_partition_id(), *stable), self._piece_count())
+        return rows.withColumn(_SALT, F.when(self.is_hot(), piece).otherwise(0).cast("int"))
 
     def replicate(self, rows: DataFrame) -> DataFrame:
         """Copy the rows of each hot key to all of its pieces."""
-        if not self.pieces:
-            return rows
-        last_piece = F.when(self._is_hot(), self._piece_count() - 1).otherwise(0)
-        return rows.withColumn(SALT, F.explode(F.sequence(F.lit(0), last_piece)))
-
-    def _is_hot(self) -> Column:
-        return F.xxhash64(*self.keys).isin(list(self.pieces))
+        last_piece = F.when(self.is_hot(), self._piece_count() - 1).otherwise(0)
+        return rows.withColumn(_SALT, F.explode(F.sequence(F.lit(0), last_piece)))
 
     def _piece_count(self) -> Column:
         by_hash = F.create_map(*[F.lit(number) for entry in self.pieces.items() for number in entry])
@@ -92,4 +90,17 @@ def skew_join(
     if fits_broadcast(right):
         return left.join(right, keys, how)
     hot = HotKeys.of(left if like is None else like, keys)
-    return hot.scatter(left).join(hot.replicate(right), hot.join_keys, how).drop(SALT)
+    if not hot.pieces:
+        return left.join(right, keys, how)
+    return hot.scatter(left).join(hot.replicate(right), [*keys, _SALT], how).drop(_SALT)
+
+
+def gather_by(rows: DataFrame, keys: Sequence[str], like: DataFrame | None = None) -> DataFrame:
+    """Bring rows with equal ``keys`` together, but share a hot key among several tasks.
+
+    Before a partitioned write, this gives few files per folder without leaving a large folder to one task.
+    """
+    hot = HotKeys.of(rows if like is None else like, keys)
+    if not hot.pieces:
+        return rows.hint("rebalance", *keys)
+    return hot.scatter(rows).hint("rebalance", *keys, _SALT).drop(_SALT)

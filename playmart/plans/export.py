@@ -51,5 +51,5 @@ def wide_songplays(events: DataFrame, songs: DataFrame) -> DataFrame:
 
 
 def export_wide_songplays(warehouse: Warehouse, events: DataFrame, songs: DataFrame) -> None:
-    """Replace the flat table, stored in folders by year and month."""
+    """Replace the flat table, stored in folders by year and month. Folders are few, so rows aren't shuffled for it."""
     warehouse.table(WIDE_SONGPLAYS).replace(wide_songplays(events, songs))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from playmart.functions.calendar import DAY_MS, utc_date
 from playmart.functions.events import is_timed_play
 from playmart.functions.numbers import floor_div
+from playmart.operators.skew import gather_by
 from playmart.plans import star
 from playmart.schemas import ACTIVITY_COLUMNS
 from playmart.warehouse.batches import KeyedWriter
@@ -85,7 +86,7 @@ def add_plays_by_date(warehouse: Warehouse, events: DataFrame) -> None:
     play_days, log_days = plays.agg(F.collect_set(play_day), F.collect_set(log_day)).first()
     log_dates = [F.date_from_unix_date(F.lit(day)) for day in log_days]
     stored = table.read().where(play_day.isin(play_days) & F.col("log_date").isin(log_dates))
-    table.append(plays if stored.isEmpty() else plays.exceptAll(stored))
+    table.append(gather_by(plays if stored.isEmpty() else plays.exceptAll(stored), ["play_date"], like=plays))
 
 
 def delivery_footprint(warehouse: Warehouse, log_date: date | None) -> DataFrame:

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from playmart.functions.calendar import epoch_hour
 from playmart.functions.events import is_listener, is_timed_play
-from playmart.operators.ordered import ordered_scan
-from playmart.operators.skew import skew_join
-from playmart.storage import scratch_folder
+from playmart.operators.ordered import Following, Previous, RunningTotal, scan_groups
+from playmart.operators.skew import HotKeys, skew_join
+from playmart.storage import OwnFolder, scratch_folder
 from playmart.warehouse.catalog import Warehouse
 from playmart.warehouse.layout import STAGING, TableSpec, dimension
 
@@ -38,31 +38,26 @@ def merge_level_history(warehouse: Warehouse, events: DataFrame) -> None:
     delivered = plays.select(F.col("userid").alias("user_id"), "ts", "level")
     sightings.append(delivered)
 
-    stored = history.read()
-    affected = delivered.groupBy("user_id").agg(F.min("ts").alias("replay_from"))
-    untouched = skew_join(stored, affected, "user_id", "left_anti")
-    stored_starts = stored.select("user_id", F.col("valid_from").alias("ts"), "level")
-    settled = skew_join(stored_starts, affected, "user_id").where(F.col("ts") < F.col("replay_from"))
-    replayed = skew_join(sightings.read(), affected, "user_id").where(F.col("ts") >= F.col("replay_from"))
     with scratch_folder(warehouse.spark) as scratch:
-        changes = scratch.save(_level_changes(settled.unionByName(replayed)))
-        history.replace(untouched.unionByName(_versions(changes)))
-
-
-def _level_changes(sightings: DataFrame) -> DataFrame:
-    """The sightings that start a run of one level. Of several levels at one instant the greatest counts."""
-    levels = sightings.groupBy("user_id", "ts").agg(F.max("level").alias("level"))
-    compared = ordered_scan(levels, ["user_id"], ["ts"], epoch_hour(F.col("ts")), previous={"old_level": "level"})
-    return compared.where(~F.col("level").eqNullSafe(F.col("old_level"))).drop("old_level")
-
-
-def _versions(changes: DataFrame) -> DataFrame:
-    versions = ordered_scan(
-        changes.select("user_id", "level", F.col("ts").alias("valid_from"), F.lit(1).alias("one")),
-        ["user_id"],
-        ["valid_from"],
-        epoch_hour(F.col("valid_from")),
-        totals={"version_no": "one"},
-        following={"valid_to": "valid_from"},
-    )
-    return versions.withColumn("is_current", F.col("valid_to").isNull()).drop("one")
+        untouched, timeline = history.read(), sightings.read()
+        if history.version > 0:
+            affected = scratch.keep(delivered.groupBy("user_id").agg(F.min("ts").alias("replay_from")))
+            stored = skew_join(history.read(), affected, "user_id", "left")
+            untouched = stored.where(F.col("replay_from").isNull()).drop("replay_from")
+            settled = stored.withColumnRenamed("valid_from", "ts").where(F.col("ts") < F.col("replay_from"))
+            replayed = skew_join(timeline, affected, "user_id").where(F.col("ts") >= F.col("replay_from"))
+            timeline = settled.select(delivered.columns).union(replayed.select(delivered.columns))
+        history.replace(untouched.unionByName(_versions(timeline, scratch)))
+
+
+def _versions(sightings: DataFrame, scratch: OwnFolder) -> DataFrame:
+    """One row per unbroken run of a level. Of several levels at one instant the greatest counts."""
+
+    def one_per_instant(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("user_id", "ts").agg(F.max("level").alias("level"))
+
+    per_user = HotKeys.of(sightings, ["user_id"]), ["ts"], epoch_hour(F.col("ts")), one_per_instant
+    compared = scan_groups(sightings, *per_user, old_level=Previous("level"))
+    changes = scratch.keep(compared.where(~F.col("level").eqNullSafe(F.col("old_level"))).drop("old_level"))
+    versions = scan_groups(changes, *per_user, version_no=RunningTotal(), valid_to=Following("ts"))
+    return versions.withColumnRenamed("ts", "valid_from").withColumn("is_current", F.col("valid_to").isNull())

@@ -48,6 +48,13 @@ def quarantine_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(staging.REJECTED_LINES)
 
 
+def quarantine_song_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw song files that a load rejects, with the reason."""
+    warehouse = Warehouse.scratch(spark)
+    staging.quarantine_song_files(warehouse, DataFolder(spark, data_dir).song_files())
+    return warehouse.read(staging.REJECTED_FILES).drop("file_bytes")
+
+
 def strict_log_file_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each log file was staged or refused, when files are loaded all or nothing."""
     warehouse = Warehouse.scratch(spark)

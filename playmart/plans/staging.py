@@ -100,6 +100,11 @@ def quarantine_log_lines(warehouse: Warehouse, lines: DataFrame) -> None:
     set_aside_lines(warehouse, parse_log_lines(lines).where(is_rejected()))
 
 
+def quarantine_song_files(warehouse: Warehouse, files: DataFrame) -> None:
+    """Store the song files that a load would reject, bytes unchanged. Files stored before aren't doubled."""
+    set_aside_files(warehouse, parse_song_files(files).where(is_rejected()))
+
+
 def stage_whole_files(warehouse: Warehouse, lines: DataFrame) -> None:
     """Replace event staging with the plays of those files that have no bad line, and report on every file.
 

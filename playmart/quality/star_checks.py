@@ -60,7 +60,7 @@ def primary_key_violations(dimensions: Mapping[TableSpec, DataFrame]) -> DataFra
 def join_audit(fact: DataFrame, dimensions: Mapping[TableSpec, DataFrame]) -> DataFrame:
     """How many fact rows a join to each dimension would lose, keep or multiply.
 
-    No such join is run. Fact and dimension rows are counted per key in one aggregate, and the counts multiplied.
+    No row is multiplied to find out: both sides are counted per key, and only the counts are joined.
     """
     pointers = [part for spec in dimensions for part in (F.lit(spec.name), F.col(spec.key).cast("string"))]
     fact_keys = fact.select(F.stack(F.lit(len(dimensions)), *pointers).alias("dimension", "key"))
@@ -68,11 +68,9 @@ def join_audit(fact: DataFrame, dimensions: Mapping[TableSpec, DataFrame]) -> Da
         "dimension",
         {spec.name: rows.select(F.col(spec.key).cast("string").alias("key")) for spec, rows in dimensions.items()},
     )
-    per_key = (
-        union_labelled("side", {"fact": fact_keys, "dimension": dimension_keys})
-        .groupBy("dimension", "key")
-        .agg(*[F.count_if(F.col("side") == side).alias(f"n_{side}") for side in ("fact", "dimension")])
-    )
+    fact_counts = fact_keys.groupBy("dimension", "key").agg(F.count("*").alias("n_fact"))
+    dimension_counts = dimension_keys.groupBy("dimension", "key").agg(F.count("*").alias("n_dimension"))
+    per_key = fact_counts.join(dimension_counts, ["dimension", "key"], "left")
     names = F.explode(F.lit([spec.name for spec in dimensions])).alias("dimension")
     for_empty_tables = fact.sparkSession.range(1, numPartitions=1).select(names)
     n_fact, n_dimension = F.col("n_fact"), F.col("n_dimension")
@@ -82,7 +80,7 @@ def join_audit(fact: DataFrame, dimensions: Mapping[TableSpec, DataFrame]) -> Da
         .agg(
             total(n_fact).alias("n_fact_rows"),
             total(F.when(F.col("key").isNull(), n_fact)).alias("n_null_key"),
-            total(F.when(F.col("key").isNotNull() & (n_dimension == 0), n_fact)).alias("n_orphan"),
+            total(F.when(F.col("key").isNotNull() & n_dimension.isNull(), n_fact)).alias("n_orphan"),
             total(F.when(n_dimension == 1, n_fact)).alias("n_single"),
             total(F.when(n_dimension > 1, n_fact)).alias("n_multiple"),
             total(n_fact * n_dimension).alias("n_joined_rows"),

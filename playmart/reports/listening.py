@@ -34,7 +34,8 @@ def plays_cube(events: DataFrame, songs: DataFrame) -> DataFrame:
     """Exact plays, listeners and songs by month, level and location, and by every subset of the three.
 
     ``rolled_up`` adds 4, 2 and 1 for a month, level and location that is left out, which tells a subtotal from a
-    real null. Plays are reduced to distinct listeners and songs per cell before the cube multiplies them by 8.
+    real null. Plays are first reduced to one row per cell and listener or song. One task then holds all cells of
+    a listener or song and removes repeats from its subtotals, so the eightfold rows are never shuffled.
     """
     cell = ["play_month", "level", "location"]
     of_play = [month_start(F.col("ts")).alias("play_month"), "level", "location", "userid"]
@@ -45,10 +46,13 @@ def plays_cube(events: DataFrame, songs: DataFrame) -> DataFrame:
         .groupBy(*cell, "is_song", "member")
         .agg(F.sum("weight").alias("weight"))
     )
-    subsets = [[column for bit, column in zip((4, 2, 1), cell) if not rolled_up & bit] for rolled_up in range(8)]
-    per_subtotal = per_cell.groupingSets(
-        [["is_song", "member", *subset] for subset in subsets], "is_song", "member", *cell
-    ).agg(F.grouping_id().cast("int").alias("rolled_up"), F.sum("weight").alias("weight"))
+    kept = [F.when(F.col("rolled_up").bitwiseAND(bit) == 0, F.col(name)).alias(name) for bit, name in zip((4, 2, 1), cell)]
+    per_subtotal = (
+        per_cell.repartition("is_song", "member")
+        .withColumn("rolled_up", F.explode(F.lit(list(range(8)))))
+        .groupBy("is_song", "member", "rolled_up", *kept)
+        .agg(F.sum("weight").alias("weight"))
+    )
     is_song = F.col("is_song")
     return per_subtotal.groupBy("rolled_up", *cell).agg(
         F.sum(F.when(is_song, F.col("weight"))).alias("n_plays"),

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from playmart.functions.calendar import epoch_hour, utc_date
 from playmart.functions.events import is_play, is_timed_play, listener, play_seconds
 from playmart.functions.text import device_of
-from playmart.operators.ordered import ordered_scan
+from playmart.operators.ordered import RunningTotal, scan_in_slices
 
 
 def peak_concurrent_plays(events: DataFrame) -> DataFrame:
@@ -24,7 +24,7 @@ def peak_concurrent_plays(events: DataFrame) -> DataFrame:
         .groupBy("instant")
         .agg(F.sum("change").alias("change"), F.count_if(F.col("change") > 0).alias("n_started"))
     )
-    loads = ordered_scan(changes, [], ["instant"], epoch_hour(F.col("instant")), totals={"load": "change"})
+    loads = scan_in_slices(changes, [], ["instant"], epoch_hour(F.col("instant")), load=RunningTotal("change"))
     peak = F.min(F.struct((-F.col("load")).alias("negated_load"), "instant"))
     return (
         loads.where(F.col("n_started") > 0)

@@ -73,6 +73,10 @@ class OwnFolder(Folder):
         rows.write.mode("append").parquet(self.path)
         return self.spark.read.schema(rows.schema).parquet(self.path)
 
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """``save`` into a new subfolder, for a block that stores several results."""
+        return OwnFolder(self, "rows").save(rows)
+
     def remove(self) -> None:
         self._fs.delete(self._path, True)
         self._fs.cancelDeleteOnExit(self._path)

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from playmart.functions.calendar import WEEK_MS, hour_start
 from playmart.functions.events import is_paid, is_timed_play, play_seconds
 from playmart.functions.numbers import floor_div, total
+from playmart.operators.skew import gather_by
 from playmart.schemas import EVENT_COLUMNS
 from playmart.storage import cached
 from playmart.streaming import runner
@@ -43,7 +44,8 @@ def count_hourly_plays(warehouse: Warehouse, events: DataFrame, every: str | Non
     def merged(batch: DataFrame, batch_id: int) -> DataFrame:
         with cached(batch):
             touched = F.col("epoch_week").isin(batch.agg(F.collect_set("epoch_week")).first()[0])
-            seen.append_missing(batch.distinct().withColumn("batch_id", F.lit(batch_id)), ["fingerprint"], among=touched)
+            unseen = seen.missing(batch.distinct(), ["fingerprint"], among=touched)
+            seen.append(gather_by(unseen, ["epoch_week"], like=batch).withColumn("batch_id", F.lit(batch_id)))
         new_plays = seen.read().where(touched & (F.col("batch_id") == batch_id)).select(*HOURLY_PLAYS.columns)
         hours = hourly.read().unionByName(new_plays).groupBy("hour_start")
         return hours.agg(*[total(measure).alias(measure) for measure in _MEASURES])

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from playmart.functions.calendar import MINUTE_MS, WEEK_MS
 from playmart.functions.events import is_listener, is_timed_play
 from playmart.functions.numbers import floor_div
+from playmart.operators.skew import gather_by
 from playmart.streaming import runner
 from playmart.warehouse.batches import WriteAhead
 from playmart.warehouse.catalog import Warehouse
@@ -39,7 +40,7 @@ def track_listening_sessions(warehouse: Warehouse, events: DataFrame, every: str
         return _with_reach(sessions), {"superseded": [list(row) for row in _partitions(stored)]}
 
     def publish(sessions: DataFrame, resumed: bool, superseded: list[list[int]]) -> None:
-        table.replace_partitions(sessions)
+        table.replace_partitions(gather_by(sessions, _REACH))
         if superseded:
             for emptied in set(map(tuple, superseded)) - _partitions(sessions):
                 table.replace_partition(sessions.limit(0), **dict(zip(_REACH, emptied)))

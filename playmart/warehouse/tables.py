@@ -39,7 +39,7 @@ class CatalogTable:
         return Journal(self.folder.child(f"_{topic}"))
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
-        """Rows in stored column order, distributed so that no value of any column can overload a task."""
+        """Rows in stored column order, clustered and sorted as declared without any value overloading a task."""
         spec = self.spec
         rows = conform(rows, spec.stored_columns)
         if spec.cluster_by:
@@ -48,8 +48,6 @@ class CatalogTable:
             return rows.repartitionByRange(bucket, spec.sort_by, spec.key)
         if spec.sort_by:
             return rows.orderBy(spec.sort_by, *[column for column in spec.columns if column != spec.sort_by])
-        if spec.partition_by:
-            return rows.hint("rebalance", *spec.partition_by)
         return rows
 
     def _register(self, location: Folder) -> None:
@@ -86,14 +84,18 @@ class Table(CatalogTable):
         self.write(rows, append=False)
 
     def append_missing(self, rows: DataFrame, on: Sequence[str], among: Column | None = None) -> None:
-        """Append the rows whose values in ``on``, nulls equal, aren't stored yet. Safe to repeat after any stop.
+        """Append the ``missing`` rows. Safe to repeat after any stop."""
+        self.append(self.missing(rows, on, among))
+
+    def missing(self, rows: DataFrame, on: Sequence[str], among: Column | None = None) -> DataFrame:
+        """The rows whose values in ``on``, nulls equal, aren't stored yet.
 
         ``among`` is a filter that every stored match passes, and saves reading the rest of the table.
         """
         stored = self.read() if among is None else self.read().where(among)
         known = stored.select([F.col(column).alias(f"_stored_{column}") for column in on])
         same = [F.col(column).eqNullSafe(F.col(f"_stored_{column}")) for column in on]
-        self.append(rows.join(known, same, "left_anti"))
+        return rows.join(known, same, "left_anti")
 
     def replace_partition(self, rows: DataFrame, **partition: object) -> None:
         """Make ``rows``, which may be none at all, the content of one partition."""

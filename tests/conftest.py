@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from playmart.operators.skew import MIN_HOT_ROWS
 from playmart.session import build_session
 from playmart.warehouse.catalog import Warehouse
 from tests import awkward
@@ -54,11 +55,13 @@ def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
 
 
 @pytest.fixture
-def no_broadcast(spark: SparkSession) -> Iterator[None]:
-    """Plan as for tables that are too large to broadcast, so that joins take their salted form."""
+def as_if_large(spark: SparkSession) -> Iterator[None]:
+    """Plan as for large tables: nothing fits a broadcast, and every frequent key is hot."""
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set(MIN_HOT_ROWS, "0")
     yield
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.unset(MIN_HOT_ROWS)
 
 
 @pytest.fixture

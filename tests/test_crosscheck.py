@@ -15,7 +15,7 @@ def test_sample_data(spark, sample_dir, query):
     assert_matches_sql(query(spark, sample_dir), sample_dir, crosscheck_sql(query))
 
 
-@pytest.mark.usefixtures("no_broadcast")
+@pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize("query", STATED)
 def test_awkward_data_with_salted_joins(spark, awkward_dir, query):
     assert_matches_sql(query(spark, awkward_dir), awkward_dir, crosscheck_sql(query))

@@ -15,7 +15,7 @@ from playmart.operators.conform import to_whole_decimals
 from playmart.operators.edit_distance import edit_distance_join
 from playmart.operators.keys import dictionary, with_surrogate_key
 from playmart.operators.median import exact_median
-from playmart.operators.ordered import ordered_scan
+from playmart.operators.ordered import Following, Previous, RunningTotal, scan_groups, scan_in_slices
 from playmart.operators.pagerank import pagerank
 from playmart.operators.ranking import top_per_group
 from playmart.operators.similarity import top_jaccard_partners
@@ -31,7 +31,7 @@ def skewed(spark):
     return rows.select(F.when(n % 3 == 0, 0).when(n % 6 != 1, n % 5000).alias("key"), (n % 3 * n).alias("value"))
 
 
-@pytest.mark.usefixtures("no_broadcast")
+@pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_skew_join_equals_a_plain_join(spark, how):
     right = frame(spark, [(0, "a"), (0, "b"), (2, "c"), (None, "d"), (-1, "e")], key="bigint", label="string")
@@ -39,7 +39,7 @@ def test_skew_join_equals_a_plain_join(spark, how):
     assert_rows(skew_join(skewed(spark), right, "key", how), skewed(spark).join(right, "key", how))
 
 
-@pytest.mark.usefixtures("no_broadcast", "no_coalescing")
+@pytest.mark.usefixtures("as_if_large", "no_coalescing")
 def test_skew_join_spreads_even_exact_copies(spark):
     joined = skew_join(skewed(spark), skewed(spark).groupBy("key").count(), "key")
     per_task = joined.groupBy(F.spark_partition_id()).agg(F.count_if(F.col("key") == 0).alias("hot")).collect()
@@ -53,28 +53,31 @@ def test_skew_join_refuses_what_salting_would_get_wrong(spark):
         skew_join(skewed(spark), frame(spark, [(1,)], key="int"), "key")
 
 
+@pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize("slice_width", [1, 7, 10_000])
-def test_ordered_scan_is_independent_of_its_slices(spark, slice_width):
+def test_scans_are_independent_of_their_slices(spark, slice_width):
     rng = random.Random(0)
-    groups = {key: [(at, rng.choice([None, None, at])) for at in sorted(rng.sample(range(-99, 99), 60))] for key in "ab"}
-    groups["c"] = [(5, None)]
+    sizes = {"hot": 900, "single": 1} | {f"small {n}": 6 for n in range(50)}
+    groups = {
+        key: [(at, rng.choice([None, None, at])) for at in rng.sample(range(-999, 999), size)]
+        for key, size in sizes.items()
+    }
     rows = frame(spark, [(key, *row) for key in groups for row in groups[key]], key="string", at="int", v="int")
-    scanned = ordered_scan(
-        rows,
-        ["key"],
-        ["at"],
-        F.floor(F.col("at") / slice_width),
-        totals={"total": "v"},
-        previous={"before": "v"},
-        following={"after": "v"},
-    )
+    layout = ["at"], F.floor(F.col("at") / slice_width)
+    scans = {"total": RunningTotal("v"), "before": Previous("v"), "after": Following("v")}
     expected = []
     for key, group in groups.items():
         known = [v for _, v in group if v is not None]
         for at, _ in group:
             before, after = [v for v in known if v < at], [v for v in known if v > at]
             expected.append((key, at, sum(known) - sum(after), max(before, default=None), min(after, default=None)))
-    assert_rows(scanned.select("key", "at", "total", "before", "after"), expected)
+    assert_rows(scan_in_slices(rows, ["key"], *layout, **scans).select("key", "at", *scans), expected)
+
+    doubled = rows.union(rows)
+    hot = HotKeys.of(doubled, ["key"])
+    assert hot.pieces
+    scanned = scan_groups(doubled, hot, *layout, lambda copies: copies.distinct(), **scans)
+    assert_rows(scanned.select("key", "at", *scans), expected)
 
 
 def test_top_per_group_limits_groups_before_the_shuffle(spark):
