@@ -49,6 +49,7 @@ def _parser() -> argparse.ArgumentParser:
         return arguments
 
     command("reset", _reset)
+    command("stale", _stale)
 
     arguments = command("load", _load)
     arguments.add_argument("--logs", required=True, help="folder, glob or packed table of JSON-lines logs")
@@ -87,6 +88,12 @@ def _reset(spark: SparkSession, options: argparse.Namespace) -> None:
     _show(warehouse.describe())
 
 
+def _stale(spark: SparkSession, options: argparse.Namespace) -> None:
+    """List the folders that replaced and dropped tables have left behind."""
+    for path in _warehouse(spark, options).stale_folders():
+        print(path)
+
+
 def _load(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load raw log and song files into the staging tables and the star schema."""
     warehouse = _warehouse(spark, options)

@@ -22,10 +22,10 @@ _USER_PRECEDENCE = ("last_ts", "level", "last_name", "first_name", "gender")
 
 def upsert_users(warehouse: Warehouse, events: DataFrame) -> None:
     """Keep each user as seen in their latest play. A late play never overwrites a newer one."""
-    table = warehouse.snapshot_table(CURRENT_USERS)
+    table = warehouse.table(CURRENT_USERS)
     plays = events.where(is_timed_play() & F.col("userid").isNotNull())
     sightings = plays.select(*star.user_attributes(), "ts").groupBy(*USERS.columns).agg(F.max("ts").alias("last_ts"))
-    table.replace(greatest_per_key(table.read().unionByName(sightings), "user_id", _USER_PRECEDENCE))
+    table.revise(greatest_per_key(table.read().unionByName(sightings), "user_id", _USER_PRECEDENCE))
 
 
 def merge_songs(warehouse: Warehouse, records: DataFrame) -> DataFrame:
@@ -34,11 +34,11 @@ def merge_songs(warehouse: Warehouse, records: DataFrame) -> DataFrame:
     The winning record replaces all values of its song, nulls included. Returns every song with the ``action``
     of this merge: 'inserted', 'updated' or 'unchanged'. That frame can be read until the next merge.
     """
-    table = warehouse.snapshot_table(CURRENT_SONGS)
+    table = warehouse.table(CURRENT_SONGS)
     before = table.read()
     origin = [column for column in ("delivered_at", "file_path") if column in records.columns]
     offered = records.where(F.col("song_id").isNotNull()).select(*star.song_attributes(), *origin)
-    table.replace(greatest_per_key(before.unionByName(offered, allowMissingColumns=True), "song_id", SONG_PRECEDENCE))
+    table.revise(greatest_per_key(before.unionByName(offered, allowMissingColumns=True), "song_id", SONG_PRECEDENCE))
 
     values = F.struct("title", "artist_id", "year", "duration")
     action = F.when(F.col("old").isNull(), "inserted").when(F.col("old") == values, "unchanged").otherwise("updated")

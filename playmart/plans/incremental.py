@@ -14,7 +14,7 @@ from playmart.functions.numbers import floor_div
 from playmart.operators.skew import gather_by
 from playmart.plans import star
 from playmart.schemas import ACTIVITY_COLUMNS
-from playmart.warehouse.batches import KeyedWriter
+from playmart.warehouse.keyed import KeyedWriter
 from playmart.warehouse.catalog import Warehouse
 from playmart.warehouse.layout import FACTS, SONGPLAYS, TIME, TableSpec, dimension
 

@@ -32,7 +32,7 @@ def merge_level_history(warehouse: Warehouse, events: DataFrame) -> None:
     that version. So every sighting of a level is kept, and a listener's history is replayed from the earliest
     instant that the delivery holds for them.
     """
-    history = warehouse.snapshot_table(LEVEL_HISTORY)
+    history = warehouse.table(LEVEL_HISTORY)
     sightings = warehouse.table(LEVEL_SIGHTINGS)
     plays = events.where(is_timed_play() & is_listener() & F.col("level").isNotNull())
     delivered = plays.select(F.col("userid").alias("user_id"), "ts", "level")
@@ -40,14 +40,14 @@ def merge_level_history(warehouse: Warehouse, events: DataFrame) -> None:
 
     with scratch_folder(warehouse.spark) as scratch:
         untouched, timeline = history.read(), sightings.read()
-        if history.version > 0:
+        if history.note.get("built"):
             affected = scratch.keep(delivered.groupBy("user_id").agg(F.min("ts").alias("replay_from")))
             stored = skew_join(history.read(), affected, "user_id", "left")
             untouched = stored.where(F.col("replay_from").isNull()).drop("replay_from")
             settled = stored.withColumnRenamed("valid_from", "ts").where(F.col("ts") < F.col("replay_from"))
             replayed = skew_join(timeline, affected, "user_id").where(F.col("ts") >= F.col("replay_from"))
             timeline = settled.select(delivered.columns).union(replayed.select(delivered.columns))
-        history.replace(untouched.unionByName(_versions(timeline, scratch)))
+        history.revise(untouched.unionByName(_versions(timeline, scratch)), built=True)
 
 
 def _versions(sightings: DataFrame, scratch: OwnFolder) -> DataFrame:

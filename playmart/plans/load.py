@@ -11,9 +11,8 @@ from playmart.operators.union import union_labelled
 from playmart.plans import staging, star
 from playmart.session import run_together
 from playmart.sources.raw_files import read_log_lines, read_song_files
-from playmart.warehouse.batches import KeyedWriter
+from playmart.warehouse.keyed import KeyedWriter
 from playmart.warehouse.catalog import Warehouse
-from playmart.warehouse.journal import Journal
 from playmart.warehouse.layout import (
     LOAD_ORDER,
     SONGPLAY_COLUMNS,
@@ -105,8 +104,8 @@ def resume_load(
     """Run the load called ``load_id`` table by table, skipping what its earlier runs have finished.
 
     ``check`` is called when a table has been written and before it is recorded as finished; by raising, it
-    stops the run. A table that isn't recorded is overwritten by the next run, and so are all after it. Returns
-    the run, counted from 1, in which each table was finished.
+    stops the run. A table that isn't recorded is replaced by the next run, and so are all after it. Returns
+    the run in which each table was finished, counting from 1 the runs that finished any.
     """
     finished = {}
     for spec in LOAD_ORDER:
@@ -114,15 +113,12 @@ def resume_load(
         if entry is None:
             break
         finished[spec] = entry["run"]
-    if remaining := LOAD_ORDER[len(finished) :]:
-        runs = Journal(warehouse.folder.child(f"{STAGING}/_runs/{load_id}"))
-        run = len(runs.names()) + 1
-        runs.record(str(run))
-        for spec in remaining:
-            _write_table(warehouse, spec, events, songs, append=False)
-            check(spec)
-            warehouse.table(spec).journal("finished").record(load_id, run=run)
-            finished[spec] = run
+    run = max(finished.values(), default=0) + 1
+    for spec in LOAD_ORDER[len(finished) :]:
+        _write_table(warehouse, spec, events, songs, append=False)
+        check(spec)
+        warehouse.table(spec).journal("finished").record(load_id, run=run)
+        finished[spec] = run
     return finished
 
 

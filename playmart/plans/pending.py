@@ -1,5 +1,7 @@
 """Holding back plays of unknown songs until their records arrive, instead of losing them."""
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,39 +9,33 @@ from playmart.functions.events import is_timed_play
 from playmart.operators.skew import skew_join
 from playmart.plans import star
 from playmart.session import run_together
-from playmart.warehouse.batches import KeyedWriter
+from playmart.warehouse.keyed import KeyedWriter
 from playmart.warehouse.catalog import Warehouse
 from playmart.warehouse.layout import SONGPLAY_COLUMNS, SONGPLAYS, STAGING, TableSpec
 
-PENDING_PLAYS = TableSpec(
-    STAGING,
-    "pending_plays",
-    {"title": "string"} | {name: kind for name, kind in SONGPLAY_COLUMNS.items() if name not in ("song_id", "artist_id")},
-)
+_OF_PLAY = {name: kind for name, kind in SONGPLAY_COLUMNS.items() if name not in ("song_id", "artist_id")}
+
+PENDING_PLAYS = TableSpec(STAGING, "pending_plays", {"title": "string"} | _OF_PLAY)
 REMATCHED_PLAYS = TableSpec(
-    STAGING,
-    "rematched_plays",
-    SONGPLAY_COLUMNS | {"known_at": "timestamp_ntz", "title": "string", "sweep": "int"},
-    partition_by=("sweep",),
+    STAGING, "rematched_plays", SONGPLAY_COLUMNS | {"known_at": "timestamp_ntz", "title": "string"}
 )
 
 
 class PendingPlays:
     """Loads the fact table and keeps the plays that it has no song for.
 
-    ``REMATCHED_PLAYS`` records every pair that was added late, with the time its song became known.
+    ``REMATCHED_PLAYS`` holds the pairs that the latest rematch added, with the time their song became known.
     """
 
     def __init__(self, warehouse: Warehouse):
         self._spark = warehouse.spark
         self._fact = KeyedWriter(warehouse.table(SONGPLAYS))
-        self._pending = warehouse.snapshot_table(PENDING_PLAYS)
+        self._pending = warehouse.table(PENDING_PLAYS)
         self._rematched = warehouse.table(REMATCHED_PLAYS)
-        self._matched_sweeps = self._rematched.journal("matched")
 
     def load(self, delivery: str, events: DataFrame, songs: DataFrame) -> None:
         """Append a delivery's matched plays to the fact and hold back the others, both exactly once."""
-        self._finish_sweep()
+        self._move_rematched()
         run_together(
             self._spark,
             lambda: self._fact.append_once(delivery, star.songplays(events, songs)),
@@ -48,32 +44,27 @@ class PendingPlays:
 
     def rematch(self, updates: DataFrame) -> None:
         """Move the pending plays whose titles occur in ``updates`` to the fact, once per distinct song."""
-        self._finish_sweep()
+        self._move_rematched()
         arrivals = (
             star.matchable_songs(updates)
             .groupBy("title", "song_id", "artist_id")
             .agg(F.min("delivered_at").alias("known_at"))
         )
-        sweep = self._open_sweep()
-        self._rematched.replace_partition(skew_join(self._pending.read(), arrivals, "title"), sweep=sweep)
-        self._matched_sweeps.record(str(sweep))
-        self._finish_sweep()
+        self._rematched.revise(skew_join(self._pending.read(), arrivals, "title"), batch=f"rematch-{uuid4().hex}")
+        self._move_rematched()
 
     def _hold_back(self, delivery: str, events: DataFrame, songs: DataFrame) -> None:
         deliveries = self._pending.note.get("deliveries", [])
         if delivery not in deliveries:
             plays = events.where(is_timed_play() & F.col("song").isNotNull()).select(star.play_attributes())
             unmatched = skew_join(plays, star.matchable_songs(songs).select("title").distinct(), "title", "left_anti")
-            self._pending.replace(self._pending.read().unionByName(unmatched), deliveries=[*deliveries, delivery])
-
-    def _open_sweep(self) -> int:
-        return self._pending.note.get("sweeps", 0) + 1
+            self._pending.revise(self._pending.read().unionByName(unmatched), deliveries=[*deliveries, delivery])
 
-    def _finish_sweep(self) -> None:
-        """Once a sweep's pairs are stored, both tables are changed from them, even if a stop comes in between."""
-        sweep = self._open_sweep()
-        if str(sweep) in self._matched_sweeps:
-            pairs = self._rematched.read().where(F.col("sweep") == sweep)
-            self._fact.append_once(f"rematch-{sweep}", pairs.select(*SONGPLAY_COLUMNS))
+    def _move_rematched(self) -> None:
+        """Once a rematch has stored its pairs, both tables are changed from them, even if a stop comes in between."""
+        batch = self._rematched.note.get("batch")
+        if batch != self._pending.note.get("moved"):
+            pairs = self._rematched.read()
+            self._fact.append_once(batch, pairs.select(*SONGPLAY_COLUMNS))
             still_pending = skew_join(self._pending.read(), pairs.select("title").distinct(), "title", "left_anti")
-            self._pending.replace(still_pending, sweeps=sweep)
+            self._pending.revise(still_pending, moved=batch)

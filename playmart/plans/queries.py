@@ -148,7 +148,7 @@ def upsert_current_users(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     for _, delivery in incremental.monthly_deliveries(DataFolder(spark, data_dir).activity_log()):
         current.upsert_users(warehouse, delivery)
-    return warehouse.snapshot_table(current.CURRENT_USERS).read()
+    return warehouse.read(current.CURRENT_USERS)
 
 
 def user_level_history(spark: SparkSession, data_dir: str, cut: date = SECOND_DELIVERY) -> DataFrame:
@@ -156,7 +156,7 @@ def user_level_history(spark: SparkSession, data_dir: str, cut: date = SECOND_DE
     warehouse = Warehouse.scratch(spark)
     for delivery in _two_deliveries(DataFolder(spark, data_dir), cut):
         level_history.merge_level_history(warehouse, delivery)
-    return warehouse.snapshot_table(level_history.LEVEL_HISTORY).read()
+    return warehouse.read(level_history.LEVEL_HISTORY)
 
 
 def merge_song_updates(spark: SparkSession, data_dir: str) -> DataFrame:

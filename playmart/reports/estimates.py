@@ -31,13 +31,14 @@ def approx_artist_listeners(events: DataFrame, songs: DataFrame) -> DataFrame:
 
 def add_daily_sketches(warehouse: Warehouse, events: DataFrame) -> None:
     """Merge a delivery's listeners into one stored sketch per day. Late and repeated rows do no harm."""
-    table = warehouse.snapshot_table(DAILY_LISTENER_SKETCHES)
+    table = warehouse.table(DAILY_LISTENER_SKETCHES)
     delivered = (
         events.where(is_timed_play() & is_listener())
         .groupBy(utc_date(F.col("ts")).alias("play_date"))
         .agg(_listener_sketch().alias("sketch"))
     )
-    table.replace(table.read().unionByName(delivered).groupBy("play_date").agg(F.hll_union_agg("sketch").alias("sketch")))
+    days = table.read().unionByName(delivered).groupBy("play_date")
+    table.revise(days.agg(F.hll_union_agg("sketch").alias("sketch")))
 
 
 def approx_active_users(warehouse: Warehouse) -> DataFrame:
@@ -46,8 +47,7 @@ def approx_active_users(warehouse: Warehouse) -> DataFrame:
     starts = {"day": day, "week": F.trunc(day, "week"), "month": F.trunc(day, "month"), "all": F.lit(None)}
     periods = F.create_map(*[part for grain, start in starts.items() for part in (F.lit(grain), start)])
     return (
-        warehouse.snapshot_table(DAILY_LISTENER_SKETCHES)
-        .read()
+        warehouse.read(DAILY_LISTENER_SKETCHES)
         .select("*", F.explode(periods).alias("grain", "start"))
         .groupBy("grain", "start")
         .agg(

@@ -77,9 +77,11 @@ class OwnFolder(Folder):
         """``save`` into a new subfolder, for a block that stores several results."""
         return OwnFolder(self, "rows").save(rows)
 
-    def remove(self) -> None:
-        self._fs.delete(self._path, True)
-        self._fs.cancelDeleteOnExit(self._path)
+    def remove(self, subfolder: str | None = None) -> None:
+        """Remove the folder, or one of its subfolders."""
+        target = self.child(subfolder)._path if subfolder else self._path
+        self._fs.delete(target, True)
+        self._fs.cancelDeleteOnExit(target)
 
     def remove_at_exit(self) -> None:
         self._fs.deleteOnExit(self._path)

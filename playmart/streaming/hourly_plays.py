@@ -31,7 +31,7 @@ def count_hourly_plays(warehouse: Warehouse, events: DataFrame, every: str | Non
     Each distinct play is remembered by a fingerprint, with the micro-batch that first brought it. A copy has the
     same ts as its original, so only the weeks that a micro-batch touches are searched.
     """
-    hourly, seen = warehouse.snapshot_table(HOURLY_PLAYS), warehouse.table(SEEN_PLAYS)
+    hourly, seen = warehouse.table(HOURLY_PLAYS), warehouse.table(SEEN_PLAYS)
     plays = events.where(is_timed_play()).select(
         _fingerprint().alias("fingerprint"),
         hour_start(F.col("ts")).alias("hour_start"),
@@ -41,16 +41,18 @@ def count_hourly_plays(warehouse: Warehouse, events: DataFrame, every: str | Non
         floor_div(F.col("ts"), WEEK_MS).alias("epoch_week"),
     )
 
-    def merged(batch: DataFrame, batch_id: int) -> DataFrame:
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        if runner.is_merged(hourly, batch_id):
+            return
         with cached(batch):
             touched = F.col("epoch_week").isin(batch.agg(F.collect_set("epoch_week")).first()[0])
             unseen = seen.missing(batch.distinct(), ["fingerprint"], among=touched)
             seen.append(gather_by(unseen, ["epoch_week"], like=batch).withColumn("batch_id", F.lit(batch_id)))
         new_plays = seen.read().where(touched & (F.col("batch_id") == batch_id)).select(*HOURLY_PLAYS.columns)
         hours = hourly.read().unionByName(new_plays).groupBy("hour_start")
-        return hours.agg(*[total(measure).alias(measure) for measure in _MEASURES])
+        hourly.revise(hours.agg(*[total(measure).alias(measure) for measure in _MEASURES]), stream_batch=batch_id)
 
-    return runner.start(plays, hourly, runner.merging_once(hourly, merged), every)
+    return runner.start(plays, hourly, handle, every)
 
 
 def _fingerprint() -> Column:

@@ -8,8 +8,8 @@ from playmart.functions.calendar import MINUTE_MS, WEEK_MS
 from playmart.functions.events import is_listener, is_timed_play
 from playmart.functions.numbers import floor_div
 from playmart.operators.skew import gather_by
+from playmart.storage import scratch_folder
 from playmart.streaming import runner
-from playmart.warehouse.batches import WriteAhead
 from playmart.warehouse.catalog import Warehouse
 from playmart.warehouse.layout import FACTS, TableSpec
 
@@ -27,27 +27,23 @@ LISTENING_SESSIONS = TableSpec(
 def track_listening_sessions(warehouse: Warehouse, events: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep ``LISTENING_SESSIONS`` current. A late play may extend a stored session or join two.
 
-    A micro-batch rewrites only the partitions within its reach, and does so from a write-ahead copy, so a stop
-    in between neither loses nor doubles a play.
+    A micro-batch reads and rewrites only the partitions that reach into the weeks of its plays.
     """
     table = warehouse.table(LISTENING_SESSIONS)
 
-    def prepare(batch: DataFrame) -> tuple[DataFrame, dict]:
-        weeks = batch.agg(F.collect_set(floor_div(F.col("ts"), WEEK_MS))).first()[0]
-        reached = F.exists(F.lit(weeks).cast("array<bigint>"), lambda week: week.between(*map(F.col, _REACH)))
-        stored = table.read().where(reached)
-        sessions = merge_sessions(stored.select(*_SESSION_COLUMNS).unionByName(session_fragments(batch)))
-        return _with_reach(sessions), {"superseded": [list(row) for row in _partitions(stored)]}
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        if runner.is_merged(table, batch_id):
+            return
+        with scratch_folder(warehouse.spark) as scratch:
+            fragments = scratch.save(session_fragments(batch))
+            weeks = fragments.agg(F.collect_set(floor_div(F.col("start_time"), WEEK_MS))).first()[0]
+            reached = F.exists(F.lit(weeks).cast("array<bigint>"), lambda week: week.between(*map(F.col, _REACH)))
+            pieces = table.read().where(reached).select(*_SESSION_COLUMNS).unionByName(fragments)
+            sessions = gather_by(_with_reach(merge_sessions(pieces)), _REACH, like=_with_reach(pieces))
+            table.revise(sessions, partitions=reached, stream_batch=batch_id)
 
-    def publish(sessions: DataFrame, resumed: bool, superseded: list[list[int]]) -> None:
-        table.replace_partitions(gather_by(sessions, _REACH))
-        if superseded:
-            for emptied in set(map(tuple, superseded)) - _partitions(sessions):
-                table.replace_partition(sessions.limit(0), **dict(zip(_REACH, emptied)))
-
-    batches = WriteAhead(table, publish)
     plays = events.where(is_timed_play() & is_listener()).select(F.col("userid").alias("user_id"), "ts")
-    return runner.start(plays, table, lambda batch, number: batches.apply(str(number), lambda: prepare(batch)), every)
+    return runner.start(plays, table, handle, every)
 
 
 def session_fragments(plays: DataFrame) -> DataFrame:
@@ -84,7 +80,3 @@ def _with_reach(sessions: DataFrame) -> DataFrame:
     earliest = F.coalesce(F.try_subtract("start_time", F.lit(IDLE_MS)), "start_time")
     latest = F.coalesce(F.try_add("end_time", F.lit(IDLE_MS)), "end_time")
     return sessions.withColumns({"first_week": floor_div(earliest, WEEK_MS), "last_week": floor_div(latest, WEEK_MS)})
-
-
-def _partitions(sessions: DataFrame) -> set[tuple[int, int]]:
-    return {tuple(row) for row in sessions.select(*_REACH).distinct().collect()}

@@ -11,7 +11,7 @@ from playmart.plans.current import CURRENT_SONGS, SONG_PRECEDENCE
 from playmart.sources.raw_files import number_split_lines
 from playmart.storage import scratch_folder
 from playmart.streaming import runner
-from playmart.warehouse.batches import KeyedWriter
+from playmart.warehouse.keyed import KeyedWriter
 from playmart.warehouse.catalog import Warehouse
 from playmart.warehouse.layout import SONGPLAYS, STAGING, STAGING_EVENTS, USERS, TableSpec, dimension
 
@@ -25,7 +25,7 @@ UPDATED_SONGS = dimension("updated_songs", CURRENT_SONGS.columns | {"n_updates":
 
 
 def stage_events(warehouse: Warehouse, lines: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Stage the plays in a stream of raw lines, and set rejects aside. A replay overwrites its own partition."""
+    """Stage the plays in a stream of raw lines, and set rejects aside. A replay is checked against its partition."""
     table = warehouse.table(STREAMED_EVENTS)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -33,12 +33,15 @@ def stage_events(warehouse: Warehouse, lines: DataFrame, every: str | None = Non
             numbered = batch if "line_no" in batch.columns else number_split_lines(batch, scratch)
             with staging.screen_log_lines(numbered) as logs:
                 staging.set_aside_lines(warehouse, logs.rejected)
-                table.replace_partition(star.staged_plays(logs.accepted), batch_id=batch_id)
+                plays = star.staged_plays(logs.accepted).withColumn("batch_id", F.lit(batch_id))
+                table.append_missing(plays, ["file_path", "line_no"], among=F.col("batch_id") == batch_id)
 
     return runner.start(lines, table, handle, every)
 
 
-def feed_songplays(warehouse: Warehouse, events: DataFrame, songs: DataFrame, every: str | None = None) -> StreamingQuery:
+def feed_songplays(
+    warehouse: Warehouse, events: DataFrame, songs: DataFrame, every: str | None = None
+) -> StreamingQuery:
     """Match streamed plays to a static catalog and append them to the fact, with keys that continue without gaps."""
     table = warehouse.table(SONGPLAYS)
     writer = KeyedWriter(table)
@@ -58,12 +61,14 @@ def feed_users(warehouse: Warehouse, events: DataFrame, every: str | None = None
 
 def track_song_updates(warehouse: Warehouse, updates: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep the latest record of every updated song, in whatever order they come, and count the song's updates."""
-    table = warehouse.snapshot_table(UPDATED_SONGS)
+    table = warehouse.table(UPDATED_SONGS)
     records = updates.where(F.col("song_id").isNotNull()).select(
         *star.song_attributes(), "delivered_at", "file_path", F.lit(1).alias("n_updates")
     )
 
-    def merged(batch: DataFrame, _: int) -> DataFrame:
-        return greatest_per_key(table.read().unionByName(batch), "song_id", SONG_PRECEDENCE, sums=["n_updates"])
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        if not runner.is_merged(table, batch_id):
+            latest = greatest_per_key(table.read().unionByName(batch), "song_id", SONG_PRECEDENCE, sums=["n_updates"])
+            table.revise(latest, stream_batch=batch_id)
 
-    return runner.start(records, table, runner.merging_once(table, merged), every)
+    return runner.start(records, table, handle, every)

@@ -38,14 +38,14 @@ def stream_current_songs(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     updates = runner.stream_table(spark, DataFolder(spark, data_dir).table_path("song_updates"), SONG_UPDATE_COLUMNS)
     loads.track_song_updates(warehouse, updates).awaitTermination()
-    return warehouse.snapshot_table(loads.UPDATED_SONGS).read().drop("file_path")
+    return warehouse.read(loads.UPDATED_SONGS).drop("file_path")
 
 
 def stream_hourly_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plays and listening time per hour of the streamed log, resent records counted once."""
     warehouse = Warehouse.scratch(spark)
     count_hourly_plays(warehouse, _activity(spark, data_dir)).awaitTermination()
-    return warehouse.snapshot_table(HOURLY_PLAYS).read()
+    return warehouse.read(HOURLY_PLAYS)
 
 
 def stream_listening_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

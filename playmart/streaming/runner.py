@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from playmart.schemas import LOG_LINE_COLUMNS, Columns, ddl
 from playmart.sources.raw_files import is_packed, with_split_origin
-from playmart.warehouse.tables import CatalogTable, SnapshotTable
+from playmart.warehouse.tables import Table
 
 BatchHandler = Callable[[DataFrame, int], None]
 
@@ -26,25 +26,20 @@ def stream_log_lines(spark: SparkSession, path: str, files_per_batch: int | None
     return with_split_origin(_reader(spark, files_per_batch).text(path, recursiveFileLookup=True))
 
 
-def start(rows: DataFrame, table: CatalogTable, handle: BatchHandler, every: str | None) -> StreamingQuery:
+def start(rows: DataFrame, table: Table, handle: BatchHandler, every: str | None) -> StreamingQuery:
     """Call ``handle`` for each micro-batch: at intervals of ``every``, or until the files now present are done.
 
     The checkpoint lies inside ``table``, so the stream continues where it stopped for as long as the table keeps
-    its rows, and starts over when the table is reset.
+    its rows, and starts over when the table is replaced or reset.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = rows.writeStream.queryName(table.name).option("checkpointLocation", table.folder.child("_stream").path)
+    writer = rows.writeStream.queryName(table.name).option("checkpointLocation", table.state_folder("stream").path)
     return writer.foreachBatch(handle).trigger(**trigger).start()
 
 
-def merging_once(table: SnapshotTable, merged: Callable[[DataFrame, int], DataFrame]) -> BatchHandler:
-    """A handler that publishes ``merged(batch, batch_id)`` together with the batch id, and skips a replay."""
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        if batch_id > table.note.get("stream_batch", -1):
-            table.replace(merged(batch, batch_id), stream_batch=batch_id)
-
-    return handle
+def is_merged(table: Table, batch_id: int) -> bool:
+    """Whether a micro-batch is a replay, for a table that is revised with the note ``stream_batch``."""
+    return batch_id <= table.note.get("stream_batch", -1)
 
 
 def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:

@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 import re
-from threading import RLock
-from typing import TypeVar
+from threading import Lock
 from urllib.parse import unquote
 from uuid import uuid4
 
@@ -15,9 +14,8 @@ from playmart.operators.union import union_all
 from playmart.storage import Folder, scratch_folder
 from playmart.warehouse.journal import Journal
 from playmart.warehouse.layout import LOAD_ORDER, NAMESPACES, TableSpec
-from playmart.warehouse.tables import CatalogTable, SnapshotTable, Table, sql_string
-
-T = TypeVar("T", bound=CatalogTable)
+from playmart.warehouse.tables import Table, sql_string
+from playmart.warehouse.versions import Versions
 
 
 class Warehouse:
@@ -34,10 +32,10 @@ class Warehouse:
         self.spark = spark
         self.folder = Folder(spark, str(location))
         self.prefix = prefix
-        self.buckets = self._claim_location(buckets)
+        self.buckets = self._settle_buckets(buckets)
         self._namespaces: set[str] = set()
-        self._tables: dict[tuple[type, str], CatalogTable] = {}
-        self._lock = RLock()
+        self._tables: dict[str, Table] = {}
+        self._lock = Lock()
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
@@ -45,10 +43,12 @@ class Warehouse:
         return cls(spark, scratch_folder(spark, "warehouse").path, prefix=f"trial_{uuid4().hex[:12]}_")
 
     def table(self, spec: TableSpec) -> Table:
-        return self._open(Table, spec)
-
-    def snapshot_table(self, spec: TableSpec) -> SnapshotTable:
-        return self._open(SnapshotTable, spec)
+        name = self._name_of(spec)
+        with self._lock:
+            if name not in self._tables:
+                self._create_namespace(spec.namespace)
+                self._tables[name] = Table(spec, name, self._folder_of(spec), self.buckets)
+            return self._tables[name]
 
     def read(self, spec: TableSpec) -> DataFrame:
         return self.table(spec).read()
@@ -66,22 +66,24 @@ class Warehouse:
 
     def drop_namespaces(self) -> None:
         """Drop the namespaces with all their tables, also those that only an earlier application knew."""
-        self.create_namespaces()
-        for namespace in NAMESPACES:
+        present = [namespace for namespace in NAMESPACES if self._is_in_catalog(namespace)]
+        for folder in self._table_folders():
+            _discard_rows(folder)
+        for namespace in present:
             self.spark.sql(f"DROP SCHEMA IF EXISTS {self.prefix}{namespace} CASCADE")
         self._namespaces.clear()
         self._tables.clear()
 
     def create_tables(self) -> None:
         for spec in LOAD_ORDER:
-            self.table(spec)
+            self.table(spec).register()
 
     def drop_tables(self) -> None:
-        """Drop the seven declared tables. They are emptied first, as Spark keeps the rows of external tables."""
+        """Drop the seven declared tables, if present."""
         for spec in LOAD_ORDER:
-            if self._folder_of(spec).exists():
-                self.table(spec).replace(self.spark.range(0).select([F.lit(None).alias(c) for c in spec.columns]))
-            self.spark.sql(f"DROP TABLE IF EXISTS {self._name_of(spec)}")
+            if self._is_in_catalog(spec.namespace):
+                self.spark.sql(f"DROP TABLE IF EXISTS {self._name_of(spec)}")
+            _discard_rows(self._folder_of(spec))
         self._tables.clear()
 
     def describe(self) -> DataFrame:
@@ -89,25 +91,16 @@ class Warehouse:
         self.create_tables()
         described = []
         for namespace in NAMESPACES:
-            for entry in self.spark.sql(f"SHOW TABLES IN {self.prefix}{namespace}").collect():
-                if not entry.isTemporary:
-                    rows = self.spark.table(f"{entry.namespace}.{entry.tableName}")
-                    summary = rows.select(
-                        F.lit(namespace).alias("namespace"),
-                        F.lit(entry.tableName).alias("table_name"),
-                        F.lit(",".join(rows.columns)).alias("column_names"),
-                        F.count("*").alias("n_rows"),
-                    )
-                    described.append(summary)
+            for entry in self.spark.sql(f"SHOW TABLES IN {self.prefix}{namespace}").where("NOT isTemporary").collect():
+                rows = self.spark.table(f"{entry.namespace}.{entry.tableName}")
+                names = {"namespace": namespace, "table_name": entry.tableName, "column_names": ",".join(rows.columns)}
+                labels = [F.lit(name).alias(column) for column, name in names.items()]
+                described.append(rows.select(*labels, F.count("*").alias("n_rows")))
         return union_all(described)
 
-    def _open(self, kind: type[T], spec: TableSpec) -> T:
-        name = self._name_of(spec)
-        with self._lock:
-            if (kind, name) not in self._tables:
-                self._create_namespace(spec.namespace)
-                self._tables[kind, name] = kind(spec, name, self._folder_of(spec), self.buckets)
-            return self._tables[kind, name]
+    def stale_folders(self) -> list[str]:
+        """The folders that no table uses any more. They can be removed while no job is running."""
+        return [path for folder in self._table_folders() for path in Versions(folder).stale_folders()]
 
     def _name_of(self, spec: TableSpec) -> str:
         return f"{self.prefix}{spec.namespace}.{spec.name}"
@@ -115,24 +108,41 @@ class Warehouse:
     def _folder_of(self, spec: TableSpec) -> Folder:
         return self.folder.child(f"{spec.namespace}/{spec.name}")
 
+    def _table_folders(self) -> list[Folder]:
+        return [parent.child(name) for parent in map(self.folder.child, NAMESPACES) for name in parent.names()]
+
+    def _namespace_location(self, namespace: str) -> str:
+        """An empty placeholder. Spark deletes a namespace's location with it, so the tables lie elsewhere."""
+        return self.folder.child(f"_warehouse/{self.prefix}{namespace}").path
+
+    def _is_in_catalog(self, namespace: str) -> bool:
+        """Whether the catalog has the namespace. One of that name that isn't this warehouse's is an error."""
+        name = self.prefix + namespace
+        if not self.spark.catalog.databaseExists(name):
+            return False
+        location = Folder(self.spark, unquote(self.spark.catalog.getDatabase(name).locationUri)).path
+        if location != self._namespace_location(namespace):
+            raise ValueError(f"the namespace {name} already belongs to {location}; choose another prefix")
+        return True
+
     def _create_namespace(self, namespace: str) -> None:
-        if namespace in self._namespaces:
-            return
-        name, location = self.prefix + namespace, self.folder.child(namespace).path
-        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {name} LOCATION {sql_string(location)}")
-        actual = Folder(self.spark, unquote(self.spark.catalog.getDatabase(name).locationUri)).path
-        if actual != location:
-            raise ValueError(f"the namespace {name} already belongs to {actual}; choose another prefix")
+        if namespace not in self._namespaces and not self._is_in_catalog(namespace):
+            location = sql_string(self._namespace_location(namespace))
+            self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.prefix}{namespace} LOCATION {location}")
         self._namespaces.add(namespace)
 
-    def _claim_location(self, buckets: int | None) -> int:
-        """Mark the location as a warehouse, so that folders made by anything else are never adopted or dropped."""
-        marker = Journal(self.folder.child("_warehouse"))
-        if "settings" not in marker:
-            if foreign := set(self.folder.names()) & set(NAMESPACES):
-                raise ValueError(f"{self.folder.path} is no warehouse but already holds {sorted(foreign)}")
-            marker.record("settings", buckets=buckets or self.spark.sparkContext.defaultParallelism)
-        stored = marker.get("settings")["buckets"]
+    def _settle_buckets(self, buckets: int | None) -> int:
+        journal = Journal(self.folder.child("_warehouse"))
+        if "settings" not in journal:
+            journal.record("settings", buckets=buckets or self.spark.sparkContext.defaultParallelism)
+        stored = journal.get("settings")["buckets"]
         if buckets not in (None, stored):
             raise ValueError(f"the warehouse at {self.folder.path} was created with {stored} buckets")
         return stored
+
+
+def _discard_rows(table_folder: Folder) -> None:
+    """Give a stored table an empty version, so that its rows don't return when it is created again."""
+    versions = Versions(table_folder)
+    if versions.stored_folders():
+        versions.start_afresh(versions.new_folder())

@@ -1,7 +1,8 @@
-"""Reading and writing one Parquet table of the catalog. A table has one writer at a time."""
+"""Reading and writing one Parquet table of Spark's catalog."""
 
-from collections import deque
 from collections.abc import Sequence
+from threading import Lock
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from playmart.schemas import ddl
 from playmart.storage import Folder, OwnFolder
 from playmart.warehouse.journal import Journal
 from playmart.warehouse.layout import TableSpec
+from playmart.warehouse.versions import Version, Versions
 
 
 def sql_string(text: str) -> str:
@@ -18,74 +20,58 @@ def sql_string(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-class CatalogTable:
-    """What all tables share.
-
-    Journals and stream checkpoints live in hidden subfolders of the table, so that overwriting or dropping the
-    rows also forgets what was recorded about them.
-    """
+class Table:
+    """An external table whose location follows its current version. It has one writer at a time."""
 
     def __init__(self, spec: TableSpec, name: str, folder: Folder, buckets: int):
         self.spec, self.name, self.folder = spec, name, folder
         self.spark = folder.spark
         self._buckets = buckets
+        self._versions = Versions(folder)
+        self._registered: Version | None = None
+        self._catalog_lock = Lock()
+
+    @property
+    def note(self) -> dict:
+        """What ``revise`` has noted since the table was last replaced or reset."""
+        return self._versions.current().note
+
+    def state_folder(self, topic: str) -> Folder:
+        """A place for checkpoints and journals, which is empty again once the table is replaced or reset."""
+        return self.folder.child(f"_state/{self._versions.current().origin}/{topic}")
+
+    def journal(self, topic: str) -> Journal:
+        return Journal(self.state_folder(topic))
 
     def read(self) -> DataFrame:
         """The rows that are stored now."""
+        self.register()
         self.spark.catalog.refreshTable(self.name)
         return self.spark.table(self.name).select(*self.spec.columns)
 
-    def journal(self, topic: str) -> Journal:
-        return Journal(self.folder.child(f"_{topic}"))
-
-    def _arranged(self, rows: DataFrame) -> DataFrame:
-        """Rows in stored column order, clustered and sorted as declared without any value overloading a task."""
-        spec = self.spec
-        rows = conform(rows, spec.stored_columns)
-        if spec.cluster_by:
-            # This is the bucket that Spark's writer computes. Ranges cut a crowded bucket into several files.
-            bucket = F.pmod(F.hash(spec.cluster_by), F.lit(self._buckets))
-            return rows.repartitionByRange(bucket, spec.sort_by, spec.key)
-        if spec.sort_by:
-            return rows.orderBy(spec.sort_by, *[column for column in spec.columns if column != spec.sort_by])
-        return rows
-
-    def _register(self, location: Folder) -> None:
-        """Create the table, or make the files of an earlier application known to a catalog that forgot them."""
-        if self.spark.catalog.tableExists(self.name):
-            return
-        spec = self.spec
-        has_files = location.exists()
-        location.create()
-        clauses = [f"CREATE TABLE IF NOT EXISTS {self.name} ({ddl(spec.stored_columns)}) USING parquet"]
-        if spec.partition_by:
-            clauses.append(f"OPTIONS (partitionOverwriteMode 'static') PARTITIONED BY ({', '.join(spec.partition_by)})")
-        if spec.cluster_by:
-            clauses.append(f"CLUSTERED BY ({spec.cluster_by}) SORTED BY ({spec.sort_by}) INTO {self._buckets} BUCKETS")
-        self.spark.sql(" ".join([*clauses, f"LOCATION {sql_string(location.path)}"]))
-        if spec.partition_by and has_files:
-            self.spark.catalog.recoverPartitions(self.name)
-
-
-class Table(CatalogTable):
-    """A table that is appended to or overwritten in place."""
+    def append(self, rows: DataFrame) -> None:
+        self.register()
+        rows.sparkSession.catalog.refreshTable(self.name)
+        self._arranged(rows).write.insertInto(self.name)
 
-    def __init__(self, spec: TableSpec, name: str, folder: Folder, buckets: int):
-        super().__init__(spec, name, folder, buckets)
-        self._register(folder)
+    def replace(self, rows: DataFrame) -> None:
+        """Start the table afresh with ``rows``. Readers see the old rows until all new ones are written."""
+        self._versions.start_afresh(self._write_version(rows))
+        self.register()
 
     def write(self, rows: DataFrame, *, append: bool) -> None:
-        self._arranged(rows).write.insertInto(self.name, overwrite=not append)
+        (self.append if append else self.replace)(rows)
 
-    def append(self, rows: DataFrame) -> None:
-        self.write(rows, append=True)
+    def revise(self, rows: DataFrame, partitions: Column | None = None, **note: object) -> None:
+        """Switch to ``rows``, which may be computed from the table itself, and update ``note`` in the same step.
 
-    def replace(self, rows: DataFrame) -> None:
-        self.write(rows, append=False)
-
-    def append_missing(self, rows: DataFrame, on: Sequence[str], among: Column | None = None) -> None:
-        """Append the ``missing`` rows. Safe to repeat after any stop."""
-        self.append(self.missing(rows, on, among))
+        With a filter on the partition columns, ``rows`` take the place of those ``partitions`` only.
+        """
+        base = self._versions.current()
+        kept, replaced = ({}, {}) if partitions is None else self._split_partitions(base, partitions)
+        content = self._write_version(rows)
+        self._versions.publish(Version(base.number + 1, base.origin, content.name, kept, base.note | note), replaced)
+        self.register()
 
     def missing(self, rows: DataFrame, on: Sequence[str], among: Column | None = None) -> DataFrame:
         """The rows whose values in ``on``, nulls equal, aren't stored yet.
@@ -97,50 +83,82 @@ class Table(CatalogTable):
         same = [F.col(column).eqNullSafe(F.col(f"_stored_{column}")) for column in on]
         return rows.join(known, same, "left_anti")
 
-    def replace_partition(self, rows: DataFrame, **partition: object) -> None:
-        """Make ``rows``, which may be none at all, the content of one partition."""
-        values = ", ".join(f"`{column}` = {sql_string(str(value))}" for column, value in partition.items())
-        content = conform(rows, {name: kind for name, kind in self.spec.columns.items() if name not in partition})
-        rows.sparkSession.sql(f"INSERT OVERWRITE {self.name} PARTITION ({values}) TABLE {{rows}}", rows=content)
-
-    def replace_partitions(self, rows: DataFrame) -> None:
-        """Overwrite the partitions that ``rows`` fall into and leave the others alone."""
-        writer = self._arranged(rows).write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.folder.path, mode="overwrite", partitionBy=list(self.spec.partition_by))
-        self.spark.catalog.recoverPartitions(self.name)
-
+    def append_missing(self, rows: DataFrame, on: Sequence[str], among: Column | None = None) -> None:
+        """Append the ``missing`` rows. Safe to repeat after any stop."""
+        self.append(self.missing(rows, on, among))
 
-class SnapshotTable(CatalogTable):
-    """A table for merges, which can be replaced by rows computed from itself.
+    def register(self) -> None:
+        """Make the catalog show the current version, also if it has never heard of the table."""
+        with self._catalog_lock:
+            version = self._versions.current()
+            if version == self._registered:
+                return
+            if not self.spark.catalog.tableExists(self.name):
+                self._create(self.name, version)
+            elif not self.spec.partition_by:
+                self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {self._location(version.folder)}")
+            elif self.spark.catalog.getTable(self.name).description != version.folder:
+                self.spark.sql(f"DROP TABLE {self.name}")
+                self._create(self.name, version)
+            self._registered = version
+
+    def _write_version(self, rows: DataFrame) -> OwnFolder:
+        content, writer = self._versions.new_folder(), self._arranged(rows).write
+        if not self.spec.cluster_by:
+            writer.parquet(content.path, mode="append", partitionBy=list(self.spec.partition_by) or None)
+            return content
+        # Spark writes buckets only through the catalog.
+        draft = f"{self.name}_draft_{uuid4().hex}"
+        self._create(draft, Version(folder=content.name))
+        try:
+            writer.insertInto(draft)
+        finally:
+            self.spark.sql(f"DROP TABLE {draft}")
+        return content
 
-    Each version is written to a folder of its own and takes effect with one journal entry, so a stop at any
-    point leaves either the old or the new rows. The version before the current one stays for running readers.
-    Older ones are removed if this process wrote them.
-    """
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        """Rows in stored column order, clustered and sorted as declared without any value overloading a task."""
+        spec = self.spec
+        rows = conform(rows, spec.stored_columns)
+        if spec.cluster_by:
+            # This is the bucket that Spark's writer computes. Ranges cut a crowded bucket into several files.
+            bucket = F.pmod(F.hash(spec.cluster_by), F.lit(self._buckets))
+            return rows.repartitionByRange(bucket, spec.sort_by, spec.key)
+        if spec.sort_by:
+            return rows.orderBy(spec.sort_by, *[column for column in spec.columns if column != spec.sort_by])
+        return rows
 
-    def __init__(self, spec: TableSpec, name: str, folder: Folder, buckets: int):
-        super().__init__(spec, name, folder, buckets)
-        self._versions = self.journal("versions")
-        self._written: deque[OwnFolder] = deque()
-        recorded = self._versions.names()
-        current = self._versions.get(recorded[-1]) if recorded else {"folder": "empty", "note": {}}
-        self.version = int(recorded[-1]) if recorded else 0
-        self.note: dict = current["note"]
-        self._point_to(folder.child(current["folder"]))
-
-    def replace(self, rows: DataFrame, **note: object) -> None:
-        """Publish ``rows`` as the next version. ``note`` updates ``self.note`` in the same atomic step."""
-        content = OwnFolder(self.folder, "version")
-        content.save(self._arranged(rows))
-        self._versions.record(f"{self.version + 1:010d}", folder=content.name, note=self.note | note)
-        self.version, self.note = self.version + 1, self.note | note
-        self._point_to(content)
-        self._written.append(content)
-        if len(self._written) > 2:
-            self._written.popleft().remove()
-
-    def _point_to(self, content: Folder) -> None:
-        if self.spark.catalog.tableExists(self.name):
-            self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {sql_string(content.path)}")
-        else:
-            self._register(content)
+    def _create(self, name: str, version: Version) -> None:
+        spec = self.spec
+        self.folder.child(version.folder).create()
+        clauses = [f"CREATE TABLE {name} ({ddl(spec.stored_columns)}) USING parquet"]
+        if spec.partition_by:
+            clauses.append(f"PARTITIONED BY ({', '.join(spec.partition_by)})")
+        if spec.cluster_by:
+            clauses.append(f"CLUSTERED BY ({spec.cluster_by}) SORTED BY ({spec.sort_by}) INTO {self._buckets} BUCKETS")
+        clauses.append(f"LOCATION {self._location(version.folder)} COMMENT {sql_string(version.folder)}")
+        self.spark.sql(" ".join(clauses))
+        if spec.partition_by:
+            self.spark.catalog.recoverPartitions(name)
+        if version.kept:
+            older = [self._partition_clause(partition, folder) for partition, folder in version.kept.items()]
+            self.spark.sql(f"ALTER TABLE {name} ADD {' '.join(older)}")
+
+    def _partition_clause(self, partition: str, folder: str) -> str:
+        levels = [level.split("=") for level in partition.split("/")]
+        values = ", ".join(f"{column} = {sql_string(value)}" for column, value in levels)
+        return f"PARTITION ({values}) LOCATION {self._location(f'{folder}/{partition}')}"
+
+    def _split_partitions(self, version: Version, condition: Column) -> tuple[dict[str, str], dict[str, str]]:
+        """The partitions that fail ``condition`` and those that pass it, each with the folder that holds it."""
+        self.register()
+        values = F.str_to_map("partition", F.lit("/"), F.lit("="))
+        typed = {column: values[column].cast(self.spec.columns[column]) for column in self.spec.partition_by}
+        listed = self.spark.sql(f"SHOW PARTITIONS {self.name}").withColumns(typed)
+        failing, passing = {}, {}
+        for partition, passes in listed.select("partition", condition).collect():
+            (passing if passes else failing)[partition] = version.kept.get(partition, version.folder)
+        return failing, passing
+
+    def _location(self, relative_path: str) -> str:
+        return sql_string(f"{self.folder.path}/{relative_path}")

@@ -5,6 +5,7 @@ from contextlib import contextmanager
 from datetime import date
 from pathlib import Path
 from unittest import mock
+from urllib.parse import urlparse
 from uuid import uuid4
 
 import pyarrow as pa
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playmart import schemas
 from playmart.warehouse.catalog import Warehouse
-from playmart.warehouse.tables import CatalogTable
+from playmart.warehouse.tables import Table
 
 SOURCE_TABLES = {
     "activity_log": schemas.ACTIVITY_COLUMNS,
@@ -93,10 +94,14 @@ def reopen(warehouse: Warehouse) -> Warehouse:
     return open_warehouse(warehouse.spark, warehouse.folder.path)
 
 
-def data_files(owner: CatalogTable | Warehouse) -> set[Path]:
-    """The Parquet files under a table or warehouse, without those in hidden folders."""
-    root = Path(owner.folder.path.removeprefix("file:"))
-    return {file for file in root.rglob("*.parquet") if "/_" not in f"/{file.relative_to(root)}"}
+def data_files(*tables: Table) -> set[Path]:
+    """The Parquet files that hold the tables' current rows."""
+    return {Path(urlparse(file).path) for table in tables for file in table.read().inputFiles()}
+
+
+def stored_files(warehouse: Warehouse) -> set[Path]:
+    """All Parquet files under a warehouse, in use or not."""
+    return set(Path(urlparse(warehouse.folder.path).path).rglob("*.parquet"))
 
 
 @contextmanager

@@ -48,7 +48,7 @@ def test_daily_sketches_stay_small_and_merge_overlapping_deliveries(spark, wareh
     estimates.add_daily_sketches(warehouse, plays)
     overall = estimates.approx_active_users(warehouse).where("grain = 'all'").first()
     assert overall.approx_listeners == pytest.approx(150_001, rel=0.03)
-    sketches = warehouse.snapshot_table(estimates.DAILY_LISTENER_SKETCHES).read().collect()
+    sketches = warehouse.read(estimates.DAILY_LISTENER_SKETCHES).collect()
     assert len(sketches) == 3 and all(len(row.sketch) < 17_000 for row in sketches)
 
 

@@ -10,8 +10,8 @@ from playmart.plans.level_history import LEVEL_HISTORY, merge_level_history
 from playmart.plans.pending import PENDING_PLAYS, PendingPlays
 from playmart.warehouse.journal import Journal
 from playmart.warehouse.layout import SONGPLAYS, TIME
-from playmart.warehouse.tables import SnapshotTable, Table
-from tests.builders import Stopped, data_files, events, play, reopen, songs, stopping_at, updates
+from playmart.warehouse.tables import Table
+from tests.builders import Stopped, data_files, events, play, reopen, songs, stopping_at, stored_files, updates
 from tests.compare import assert_rows
 
 ALPHA = {"song_id": "S1", "title": "Alpha"}
@@ -33,19 +33,19 @@ def test_a_month_offered_again_adds_nothing(spark, warehouse):
 def test_only_missing_instants_are_inserted_however_they_are_scattered(spark, warehouse):
     instants = [-1] + [n * n * DAY_MS + offset for n in range(40) for offset in (0, 7)]
     incremental.merge_instants(warehouse, events(spark, *[play(ts=ts) for ts in instants[::3]]))
-    first_files = data_files(warehouse)
+    first_files = stored_files(warehouse)
     for _ in range(2):
         incremental.merge_instants(warehouse, events(spark, *[play(ts=ts) for ts in instants]))
     assert_rows(warehouse.read(TIME).select("start_time"), [(ts,) for ts in instants])
-    assert first_files < data_files(warehouse)
+    assert first_files < data_files(warehouse.table(TIME))
 
 
 def test_a_late_delivery_touches_only_its_dates_and_is_stored_once(spark, warehouse):
     incremental.add_plays_by_date(warehouse, events(spark, play(ts=0), play(ts=DAY_MS)))
-    before, delivered = data_files(warehouse), date(2025, 1, 1)
+    before, delivered = stored_files(warehouse), date(2025, 1, 1)
     delivery = events(spark, *[play(ts=ts, log_date=delivered) for ts in (0, 0, -1)])
     incremental.add_plays_by_date(warehouse, delivery)
-    added = data_files(warehouse) - before
+    added = stored_files(warehouse) - before
     assert {file.parent.name for file in added} == {"play_date=1969-12-31", "play_date=1970-01-01"}
 
     never_committed = max(added)
@@ -55,7 +55,7 @@ def test_a_late_delivery_touches_only_its_dates_and_is_stored_once(spark, wareho
         incremental.add_plays_by_date(later, delivery)
     expected = [(date(1969, 12, 31), 0, 1, 1, True), (date(1970, 1, 1), 1, 2, 3, True), (date(1970, 1, 2), 1, 0, 1, False)]
     assert_rows(incremental.delivery_footprint(later, delivered), expected)
-    assert before < data_files(later)
+    assert before < data_files(later.table(incremental.PLAYS_BY_DATE))
 
 
 def test_a_late_play_never_overwrites_a_newer_user(spark, warehouse):
@@ -64,7 +64,7 @@ def test_a_late_play_never_overwrites_a_newer_user(spark, warehouse):
     for delivery in (newer, late, newer):
         current.upsert_users(warehouse, delivery)
     expected = [("1", None, None, None, "paid", 9), ("", None, None, None, None, 1)]
-    assert_rows(warehouse.snapshot_table(current.CURRENT_USERS).read(), expected)
+    assert_rows(warehouse.read(current.CURRENT_USERS), expected)
 
 
 def test_song_updates_replace_whole_records_and_repeat_harmlessly(spark, warehouse):
@@ -79,7 +79,7 @@ def test_song_updates_replace_whole_records_and_repeat_harmlessly(spark, warehou
 def test_late_plays_split_and_join_level_periods(spark, warehouse):
     def merged(*sightings):
         merge_level_history(warehouse, events(spark, *[play(userid="1", ts=ts, level=level) for ts, level in sightings]))
-        return warehouse.snapshot_table(LEVEL_HISTORY).read().drop("user_id")
+        return warehouse.read(LEVEL_HISTORY).drop("user_id")
 
     assert_rows(merged((10, "paid"), (30, "paid")), [(1, "paid", 10, None, True)])
     split = [(1, "paid", 10, 20, False), (2, "free", 20, 30, False), (3, "paid", 30, None, True)]
@@ -87,12 +87,12 @@ def test_late_plays_split_and_join_level_periods(spark, warehouse):
     assert_rows(merged((20, "free"), (20, "paid")), [(1, "paid", 10, None, True)])
 
 
-@pytest.mark.parametrize(("owner", "method"), [(Journal, "record"), (Table, "append"), (SnapshotTable, "replace")])
-def test_pending_plays_reach_the_fact_once_even_after_a_stop(spark, warehouse, owner, method):
+@pytest.mark.parametrize("stop", [(Journal, "record", 1), (Table, "append"), (Table, "revise", 2)])
+def test_pending_plays_reach_the_fact_once_even_after_a_stop(spark, warehouse, stop):
     log = events(spark, *[play(song=title, ts=ts) for ts, title in enumerate(["Alpha", "Beta", "Gamma", None])])
     arrivals = updates(spark, update(1, song_id="S2", title="Beta"), update(2, song_id="S9", title="Alpha"))
     PendingPlays(warehouse).load("monday", log, songs(spark, ALPHA))
-    with stopping_at(owner, method), pytest.raises(Stopped):
+    with stopping_at(*stop), pytest.raises(Stopped):
         PendingPlays(warehouse).rematch(arrivals)
 
     later = reopen(warehouse)
@@ -100,11 +100,12 @@ def test_pending_plays_reach_the_fact_once_even_after_a_stop(spark, warehouse, o
         PendingPlays(later).rematch(arrivals)
         PendingPlays(later).load("monday", log, songs(spark, ALPHA))
     assert_rows(later.read(SONGPLAYS).select("songplay_id", "start_time", "song_id"), [(0, 0, "S1"), (1, 1, "S2")])
-    assert_rows(later.snapshot_table(PENDING_PLAYS).read().select("title"), [("Gamma",)])
+    assert_rows(later.read(PENDING_PLAYS).select("title"), [("Gamma",)])
 
 
 def test_a_second_export_replaces_all_folders_of_the_first(spark, warehouse):
     for ts in (0, 40 * DAY_MS):
         export.export_wide_songplays(warehouse, events(spark, play(song="Alpha", ts=ts)), songs(spark, ALPHA))
-    assert {file.parts[-3:-1] for file in data_files(warehouse)} == {("year=1970", "month=2")}
+    folders = {file.parts[-3:-1] for file in data_files(warehouse.table(export.WIDE_SONGPLAYS))}
+    assert folders == {("year=1970", "month=2")}
     assert reopen(warehouse).read(export.WIDE_SONGPLAYS).count() == 1

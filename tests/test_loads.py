@@ -1,7 +1,6 @@
 """Staging and whole loads. All people, songs and faulty files are made up for the tests."""
 
 import json
-from unittest import mock
 
 import pytest
 
@@ -12,8 +11,18 @@ from playmart.quality.star_checks import primary_key_violations
 from playmart.quality.validation import validate_load
 from playmart.registry import QUERIES
 from playmart.warehouse.layout import ARTISTS, LOAD_ORDER, SONGPLAYS, SONGS, STAGING_EVENTS, STAGING_SONGS, TIME, USERS
-from playmart.warehouse.tables import Table
-from tests.builders import Stopped, data_files, events, log_lines, play, reopen, song_files, songs, write_files
+from tests.builders import (
+    Stopped,
+    data_files,
+    events,
+    log_lines,
+    play,
+    reopen,
+    song_files,
+    songs,
+    stored_files,
+    write_files,
+)
 from tests.compare import assert_matches_sql, assert_rows, run_sql
 
 LOG = [
@@ -61,20 +70,24 @@ def sizes(warehouse):
     return {spec: warehouse.read(spec).count() for spec in LOAD_ORDER}
 
 
+def files_in_use(warehouse):
+    return data_files(*map(warehouse.table, LOAD_ORDER))
+
+
 def test_a_load_from_folders_builds_the_star_and_reports_repeated_keys(warehouse, tmp_path):
     load.load_files(warehouse, *raw_folders(tmp_path), strict=True)
     assert sizes(warehouse) == SIZES
     pairs = [("1", "S1", "A1"), ("1", "S2", "A2"), ("1", "S3", "A1"), ("1", "S3", "A1"), (None, "S4", None)]
     assert_rows(warehouse.read(SONGPLAYS).select("user_id", "song_id", "artist_id"), pairs)
-    violations = primary_key_violations({spec: warehouse.read(spec) for spec in (SONGPLAYS, USERS, SONGS, ARTISTS, TIME)})
+    violations = primary_key_violations({spec: warehouse.read(spec) for spec in LOAD_ORDER[2:]})
     assert_rows(violations, [("users", "1", 2, "level"), ("artists", "A1", 2, "name")])
 
-    files = data_files(warehouse)
+    files = stored_files(warehouse)
     report = validate_load(reopen(warehouse), {"staging_events_table": 6, "users": 4})
     judged = report.counts.where("passed IS NOT NULL")
     assert_rows(judged, [("staging_events_table", 6, 6, True), ("users", 4, 5, False)])
     assert report.previews.count() == 23
-    assert data_files(warehouse) == files
+    assert stored_files(warehouse) == files
 
 
 def test_a_second_load_replaces_everything_including_rejects(warehouse, tmp_path):
@@ -94,7 +107,7 @@ def test_a_second_load_replaces_everything_including_rejects(warehouse, tmp_path
 def test_a_strict_load_fails_before_any_write(warehouse, tmp_path, fault):
     with pytest.raises(LoadRefused):
         load.load_files(warehouse, *raw_folders(tmp_path, {fault: FAULTS[fault]}), strict=True)
-    assert not data_files(warehouse)
+    assert not stored_files(warehouse)
 
 
 def test_each_strict_step_fails_before_its_write(spark, warehouse):
@@ -104,7 +117,7 @@ def test_each_strict_step_fails_before_its_write(spark, warehouse):
         staging.stage_songs(warehouse, song_files(spark, b"{}", b"{"), strict=True)
     with pytest.raises(LoadRefused, match="start_time"):
         load.load_fact(warehouse, events(spark, play(song="Alpha")), songs(spark, *CATALOG), strict=True)
-    assert not data_files(warehouse)
+    assert not stored_files(warehouse)
 
 
 def test_staging_again_replaces_events_appends_songs_and_doubles_no_reject(spark, warehouse):
@@ -127,14 +140,14 @@ def test_a_refused_file_stages_nothing_and_spoils_no_other(spark, warehouse):
 
 def test_an_appending_load_keeps_stored_rows_and_continues_the_keys(spark, warehouse):
     load.load_records(warehouse, *parsed(spark), append=True)
-    kept = data_files(warehouse) - data_files(warehouse.table(STAGING_EVENTS))
+    kept = files_in_use(warehouse) - data_files(warehouse.table(STAGING_EVENTS))
     later = reopen(warehouse)
     delivery = events(spark, play(userid="9", song="Delta", ts=5)), songs(spark, {"song_id": "S6", "title": "Delta"})
     load.load_records(later, *delivery, append=True)
     expected = {STAGING_EVENTS: 1, STAGING_SONGS: 8, SONGPLAYS: 7, USERS: 6, SONGS: 11, ARTISTS: 8, TIME: 5}
     assert sizes(later) == expected
     assert_rows(later.read(SONGPLAYS).where("user_id = '9'").select("songplay_id"), [(5,), (6,)])
-    assert kept <= data_files(later)
+    assert kept <= files_in_use(later)
 
 
 def test_a_resumed_load_redoes_only_what_was_not_finished(spark, warehouse):
@@ -145,15 +158,16 @@ def test_a_resumed_load_redoes_only_what_was_not_finished(spark, warehouse):
     with pytest.raises(Stopped):
         load.resume_load(warehouse, "monday", *parsed(spark), check=stop_at_users)
     unfinished = data_files(warehouse.table(USERS))
-    finished = data_files(warehouse) - unfinished
+    finished = files_in_use(warehouse) - unfinished
 
     runs = load.resume_load(reopen(warehouse), "monday", *parsed(spark))
     assert list(runs.values()) == [1, 1, 1, 2, 2, 2, 2]
     assert sizes(warehouse) == SIZES
-    assert finished <= data_files(warehouse) and unfinished and not unfinished & data_files(warehouse)
+    assert finished <= files_in_use(warehouse) and unfinished and not unfinished & files_in_use(warehouse)
 
-    with mock.patch.object(Table, "write", side_effect=AssertionError("nothing is left to write")):
-        assert load.resume_load(reopen(warehouse), "monday", *parsed(spark)) == runs
+    files = stored_files(warehouse)
+    assert load.resume_load(reopen(warehouse), "monday", *parsed(spark)) == runs
+    assert stored_files(warehouse) == files
     assert set(load.resume_load(warehouse, "tuesday", events(spark), songs(spark)).values()) == {1}
     assert set(sizes(warehouse).values()) == {0}
 

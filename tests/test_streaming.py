@@ -46,7 +46,7 @@ def troubled_run(spark, warehouse, awkward_dir, tmp_path):
         with stopping_at(*stop), pytest.raises(StreamingQueryException, match="Stopped"):
             drain()
         drain()
-        lost_commit = list(tmp_path.glob("warehouse/*/*/_stream/commits/*1*"))
+        lost_commit = list(tmp_path.glob("warehouse/*/*/_state/*/stream/commits/*1*"))
         assert lost_commit
         for file in lost_commit:
             file.unlink()
@@ -62,7 +62,7 @@ def assert_result_of(name, rows, data_dir):
 
 
 def test_staged_events(troubled_run, awkward_dir):
-    warehouse = troubled_run("log_lines", loads.stage_events, (Table, "replace_partition"))
+    warehouse = troubled_run("log_lines", loads.stage_events, (Table, "append", 2))
     assert_result_of("stream_stage_events", warehouse.read(loads.STREAMED_EVENTS).drop("batch_id"), awkward_dir)
     assert_result_of("quarantine_log_lines", warehouse.read(REJECTED_LINES), awkward_dir)
 
@@ -82,17 +82,17 @@ def test_users(troubled_run, awkward_dir):
 
 
 def test_song_updates(troubled_run, awkward_dir):
-    table = troubled_run("song_updates", loads.track_song_updates, (Journal, "record")).snapshot_table(loads.UPDATED_SONGS)
+    table = troubled_run("song_updates", loads.track_song_updates, (Journal, "record")).table(loads.UPDATED_SONGS)
     assert_result_of("stream_current_songs", table.read().drop("file_path"), awkward_dir)
 
 
 def test_hourly_plays(troubled_run, awkward_dir):
     warehouse = troubled_run("activity_log", count_hourly_plays, (Journal, "record"))
-    assert_result_of("stream_hourly_plays", warehouse.snapshot_table(HOURLY_PLAYS).read(), awkward_dir)
+    assert_result_of("stream_hourly_plays", warehouse.read(HOURLY_PLAYS), awkward_dir)
 
 
 def test_listening_sessions(troubled_run, awkward_dir):
-    stored = troubled_run("activity_log", track_listening_sessions, (Journal, "record", 2)).read(LISTENING_SESSIONS)
+    stored = troubled_run("activity_log", track_listening_sessions, (Journal, "record")).read(LISTENING_SESSIONS)
     assert_result_of("stream_listening_sessions", stored.drop(*LISTENING_SESSIONS.partition_by), awkward_dir)
 
 
@@ -108,9 +108,10 @@ def test_late_plays_join_sessions_across_partitions_and_leave_distant_ones_alone
 
     early, late, distant = WEEK_MS - 2 * IDLE_MS, WEEK_MS + 2 * IDLE_MS, 9 * WEEK_MS + 5 * IDLE_MS
     assert arrive(early, late, distant).count() == 3
-    distant_files = {file for file in data_files(warehouse) if "first_week=9" in file.parts}
+    table = warehouse.table(LISTENING_SESSIONS)
+    distant_files = {file for file in data_files(table) if "first_week=9" in file.parts}
     assert_rows(arrive(WEEK_MS - IDLE_MS, WEEK_MS, WEEK_MS + IDLE_MS), [(early, late, 5), (distant, distant, 1)])
-    assert distant_files and distant_files < data_files(warehouse)
+    assert distant_files and distant_files < data_files(table)
 
 
 def test_raw_files_are_staged_as_they_arrive_in_nested_folders(spark, warehouse, tmp_path):

@@ -1,5 +1,6 @@
 import re
 from collections import defaultdict
+from dataclasses import replace
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -7,12 +8,22 @@ import pytest
 from pyspark.sql import functions as F
 
 from playmart.storage import materialize
-from playmart.warehouse.batches import KeyedWriter
+from playmart.warehouse.keyed import KeyedWriter
 from playmart.warehouse.catalog import Warehouse
 from playmart.warehouse.journal import Journal
 from playmart.warehouse.layout import LOAD_ORDER, SONGPLAY_COLUMNS, SONGPLAYS, STAGING_SONGS, dimension
-from playmart.warehouse.tables import SnapshotTable, Table
-from tests.builders import Stopped, data_files, frame, open_warehouse, reopen, songs, stopping_at, write_files
+from playmart.warehouse.tables import Table
+from tests.builders import (
+    Stopped,
+    data_files,
+    frame,
+    open_warehouse,
+    reopen,
+    songs,
+    stopping_at,
+    stored_files,
+    write_files,
+)
 from tests.compare import assert_rows
 
 NUMBERS = dimension("numbers", {"id": "bigint"})
@@ -37,17 +48,20 @@ def test_reset_works_on_nothing_and_twice(warehouse):
 
 def test_reset_empties_an_earlier_applications_tables_and_nothing_else(spark, warehouse, tmp_path):
     warehouse.table(STAGING_SONGS).append(songs(spark, {"song_id": "S1"}))
-    warehouse.snapshot_table(NUMBERS).replace(spark.range(3))
-    write_files(tmp_path, {"warehouse/notes/keep.txt": "mine"})
+    warehouse.table(NUMBERS).replace(spark.range(3))
+    write_files(tmp_path, {"warehouse/fact_tables/keep.txt": "mine"})
     neighbour = open_warehouse(spark, str(tmp_path / "neighbour"))
     neighbour.table(NUMBERS).append(spark.range(2))
 
     later = reopen(warehouse)
     assert later.read(STAGING_SONGS).count() == 1
+    files = stored_files(later)
     later.reset()
+    assert stored_files(later) == files
+    assert {f"file:{file.parent}" for file in files} <= set(later.stale_folders())
     assert_rows(later.describe(), EMPTY_WAREHOUSE)
-    assert later.snapshot_table(NUMBERS).read().isEmpty()
-    assert (tmp_path / "warehouse/notes/keep.txt").read_text() == "mine"
+    assert later.read(NUMBERS).isEmpty()
+    assert (tmp_path / "warehouse/fact_tables/keep.txt").read_text() == "mine"
     assert neighbour.read(NUMBERS).count() == 2
 
 
@@ -59,9 +73,7 @@ def test_dropped_tables_come_back_empty(spark, warehouse):
     assert warehouse.read(STAGING_SONGS).isEmpty()
 
 
-def test_foreign_folders_and_namespaces_are_never_adopted(spark, warehouse, tmp_path):
-    with pytest.raises(ValueError, match="no warehouse"):
-        open_warehouse(spark, write_files(tmp_path / "foreign", {"fact_tables/keep.txt": "mine"}))
+def test_another_warehouses_namespaces_are_never_adopted(spark, warehouse, tmp_path):
     warehouse.create_tables()
     with pytest.raises(ValueError, match="already belongs"):
         Warehouse(spark, str(tmp_path / "second"), warehouse.prefix).reset()
@@ -72,9 +84,9 @@ def test_foreign_folders_and_namespaces_are_never_adopted(spark, warehouse, tmp_
 def test_a_location_may_hold_spaces_and_quotes(spark, tmp_path):
     warehouse = open_warehouse(spark, str(tmp_path / "the band's data"))
     warehouse.table(STAGING_SONGS).append(songs(spark, {"song_id": "S1"}))
-    warehouse.snapshot_table(NUMBERS).replace(spark.range(3))
+    warehouse.table(NUMBERS).replace(spark.range(3))
     assert reopen(warehouse).read(STAGING_SONGS).count() == 1
-    assert reopen(warehouse).snapshot_table(NUMBERS).read().count() == 3
+    assert reopen(warehouse).read(NUMBERS).count() == 3
 
 
 def test_columns_are_bound_by_name(spark, warehouse):
@@ -143,25 +155,46 @@ def test_a_stopped_batch_is_completed_without_doubles_gaps_or_changes(spark, war
     assert visible.items() <= stored.items()
 
 
-@pytest.mark.parametrize(("owner", "method", "n_rows"), [(Journal, "record", 2), (SnapshotTable, "_point_to", 5)])
-def test_a_stopped_snapshot_leaves_the_old_or_the_new_rows(spark, warehouse, owner, method, n_rows):
-    table = warehouse.snapshot_table(NUMBERS)
-    table.replace(spark.range(2), size=2)
+@pytest.mark.parametrize(("owner", "method", "n_rows"), [(Journal, "record", 2), (Table, "register", 5)])
+def test_a_stopped_revision_leaves_the_old_or_the_new_rows(spark, warehouse, owner, method, n_rows):
+    table = warehouse.table(NUMBERS)
+    table.revise(spark.range(2), size=2)
+    grown = table.read().union(spark.range(2, 5))
     with stopping_at(owner, method), pytest.raises(Stopped):
-        table.replace(table.read().union(spark.range(2, 5)), size=5)
-    for later in (reopen(warehouse), Warehouse(spark, warehouse.folder.path, warehouse.prefix)):
-        assert_rows(later.snapshot_table(NUMBERS).read(), spark.range(n_rows))
-        assert later.snapshot_table(NUMBERS).note == {"size": n_rows}
+        table.revise(grown, size=5)
+    for later in (reopen(warehouse), warehouse):
+        assert_rows(later.read(NUMBERS), spark.range(n_rows))
+        assert later.table(NUMBERS).note == {"size": n_rows}
+
+
+def test_a_failing_replace_leaves_the_old_rows(spark, warehouse):
+    table = warehouse.table(NUMBERS)
+    table.append(spark.range(2))
+    with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
+        table.replace(spark.range(9).select((1 / F.col("id")).alias("id")))
+    assert_rows(spark.table(table.name), spark.range(2))
 
 
-def test_a_snapshot_table_removes_only_old_versions_that_it_wrote(spark, warehouse):
-    warehouse.snapshot_table(NUMBERS).replace(spark.range(1))
-    inherited = data_files(warehouse)
-    table = reopen(warehouse).snapshot_table(NUMBERS)
+def test_only_superseded_versions_of_the_same_writer_are_removed(spark, warehouse):
+    warehouse.table(NUMBERS).replace(spark.range(1))
+    inherited = stored_files(warehouse)
+    table = reopen(warehouse).table(NUMBERS)
     for size in range(2, 6):
         table.replace(spark.range(size))
-    assert inherited < data_files(table)
-    assert len({file.parent for file in data_files(table)}) == 3
+    assert inherited < stored_files(warehouse)
+    assert len({file.parent for file in stored_files(warehouse)}) == 3
+
+
+def test_revising_some_partitions_keeps_the_files_of_the_others(spark, warehouse):
+    spec = replace(NUMBERS, columns={"id": "bigint", "part": "int"}, sort_by=None, partition_by=("part",))
+    table = warehouse.table(spec)
+    table.revise(frame(spark, [(0, -1), (1, 1), (2, 2)], **spec.columns))
+    untouched = {file for file in data_files(table) if "part=-1" in file.parts}
+    for value in (7, 8, 9):
+        table.revise(frame(spark, [(value, 1)], **spec.columns), partitions=F.col("part") > 0)
+    assert_rows(reopen(warehouse).read(spec), [(0, -1), (9, 1)])
+    assert untouched < data_files(table)
+    assert len(stored_files(warehouse)) == 3
 
 
 def test_intermediate_results_go_to_the_sessions_checkpoint_folder(spark):
