@@ -21,8 +21,8 @@ def artist_identity_clusters(songs: DataFrame) -> DataFrame:
     links = skew_join(named, named.groupBy("name").agg(F.min("artist_id").alias("first_id")), "name")
     members = connected_components(links, "artist_id", "first_id").toDF("artist_id", "cluster_id")
     sizes = members.groupBy("cluster_id").agg(F.count("*").alias("cluster_size"))
-    clustered = aliases.select("artist_id").distinct().join(skew_join(members, sizes, "cluster_id"), "artist_id", "left")
-    return clustered.select(
+    all_ids = aliases.select("artist_id").distinct()
+    return all_ids.join(skew_join(members, sizes, "cluster_id"), "artist_id", "left").select(
         "artist_id",
         F.coalesce("cluster_id", "artist_id").alias("cluster_id"),
         F.coalesce("cluster_size", F.lit(1)).alias("cluster_size"),

@@ -1 +1 @@
-"""Models that learn from listening. All train on the cluster, and none keeps per-user or per-song state in one place."""
+"""Models that learn from listening. Whatever they know per user, song or artist stays distributed."""

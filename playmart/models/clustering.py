@@ -5,4 +5,6 @@ from pyspark.ml.clustering import KMeans
 
 def k_means(k: int, features: str, cluster: str, max_iterations: int) -> KMeans:
     """A seeded estimator. Unlike the default block solver, the row solver copes with fewer than k distinct points."""
-    return KMeans(featuresCol=features, predictionCol=cluster, k=k, maxIter=max_iterations, tol=0.005, seed=0, solver="row")
+    return KMeans(
+        featuresCol=features, predictionCol=cluster, k=k, maxIter=max_iterations, tol=0.005, seed=0, solver="row"
+    )

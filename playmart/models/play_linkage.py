@@ -108,12 +108,13 @@ def _patterns(compared: DataFrame) -> Patterns:
 
 
 def _comparable(title: str, artist: str, seconds: str) -> list[Column]:
-    return [non_empty(normal_form(F.col(title))), non_empty(normal_form(F.col(artist))), finite_positive(F.col(seconds))]
+    return [*[non_empty(normal_form(F.col(text))) for text in (title, artist)], finite_positive(F.col(seconds))]
 
 
 def _mentions(plays: DataFrame) -> DataFrame:
     fields = _comparable("mention.song", "mention.artist", "mention.length")
-    return materialize(plays.select("mention").distinct().select("*", *fields).toDF("mention", "title", "artist", "length"))
+    mentions = plays.select("mention").distinct().select("*", *fields)
+    return materialize(mentions.toDF("mention", "title", "artist", "length"))
 
 
 def _records(songs: DataFrame) -> DataFrame:

@@ -45,9 +45,8 @@ def wide_songplays(events: DataFrame, songs: DataFrame) -> DataFrame:
     plays = events.where(is_timed_play()).select(F.col("song").alias("title"), "ts", "userid", "level")
     wide = skew_join(skew_join(plays, genders, "userid", "left"), described, "title", like=plays)
     day = utc_date(F.col("ts"))
-    return wide.withColumns(
-        {"played_at": utc_timestamp(F.col("ts")), "year": F.year(day), "month": F.month(day), "user_id": F.col("userid")}
-    ).select(*WIDE_SONGPLAYS.columns)
+    times = {"played_at": utc_timestamp(F.col("ts")), "year": F.year(day), "month": F.month(day)}
+    return wide.withColumns(times).withColumnRenamed("userid", "user_id").select(*WIDE_SONGPLAYS.columns)
 
 
 def export_wide_songplays(warehouse: Warehouse, events: DataFrame, songs: DataFrame) -> None:

@@ -22,7 +22,7 @@ def profile_columns(rows: DataFrame) -> DataFrame:
     cells = [F.struct(F.lit(place).alias("place"), *_typed_slots(*column)) for place, column in enumerate(rows.dtypes)]
     values = rows.select(F.inline(F.array(*cells))).groupBy("place", "text", "whole", "real").count()
     is_null = F.col("text").isNull() & F.col("whole").isNull() & F.col("real").isNull()
-    for_empty_table = rows.sparkSession.range(len(cells), numPartitions=1).select(F.col("id").cast("int").alias("place"))
+    for_empty_table = rows.sparkSession.range(len(cells), numPartitions=1).toDF("place")
     name = F.lit(rows.columns)[F.col("place")]
     is_text = F.lit([kind == "string" for _, kind in rows.dtypes])[F.col("place")]
     return (

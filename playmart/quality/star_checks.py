@@ -46,10 +46,8 @@ def required_columns(events: DataFrame, songs: DataFrame) -> DataFrame:
         *[finding(spec, spec.key, F.count("*"), F.count_if(F.col(spec.key).isNull())) for spec in (SONGS, ARTISTS)]
     )
     findings = per_title.agg(from_plays.alias("findings")).union(songs.agg(from_songs)).select(F.inline("findings"))
-    verdict = (
-        F.when(F.col("n_null") == 0, "clean").when(F.col("table_name") == SONGPLAYS.name, "refused").otherwise("filtered")
-    )
-    return findings.withColumn("verdict", verdict)
+    if_faulty = F.when(F.col("table_name") == SONGPLAYS.name, "refused").otherwise("filtered")
+    return findings.withColumn("verdict", F.when(F.col("n_null") == 0, "clean").otherwise(if_faulty))
 
 
 def primary_key_violations(dimensions: Mapping[TableSpec, DataFrame]) -> DataFrame:

@@ -46,7 +46,8 @@ def plays_cube(events: DataFrame, songs: DataFrame) -> DataFrame:
         .groupBy(*cell, "is_song", "member")
         .agg(F.sum("weight").alias("weight"))
     )
-    kept = [F.when(F.col("rolled_up").bitwiseAND(bit) == 0, F.col(name)).alias(name) for bit, name in zip((4, 2, 1), cell)]
+    rolled_up = F.col("rolled_up")
+    kept = [F.when(rolled_up.bitwiseAND(bit) == 0, F.col(name)).alias(name) for bit, name in zip((4, 2, 1), cell)]
     per_subtotal = (
         per_cell.repartition("is_song", "member")
         .withColumn("rolled_up", F.explode(F.lit(list(range(8)))))

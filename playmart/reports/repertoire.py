@@ -50,7 +50,8 @@ def catalog_coverage_by_artist(events: DataFrame, songs: DataFrame) -> DataFrame
     """How many of each artist's songs have ever been played, and when one last was."""
     last_plays = events.where(is_timed_play()).groupBy(F.col("song").alias("title")).agg(F.max("ts").alias("ts"))
     records = songs.select("artist_id", "song_id", "title").dropna(subset=["artist_id", "song_id"])
-    per_song = skew_join(records, last_plays, "title", "left").groupBy("artist_id", "song_id").agg(F.max("ts").alias("ts"))
+    per_record = skew_join(records, last_plays, "title", "left")
+    per_song = per_record.groupBy("artist_id", "song_id").agg(F.max("ts").alias("ts"))
     return per_song.groupBy("artist_id").agg(
         F.count("*").alias("n_songs"),
         F.count_if(F.col("ts").isNull()).alias("n_unplayed"),

@@ -50,9 +50,14 @@ class Table:
         return self.spark.table(self.name).select(*self.spec.columns)
 
     def append(self, rows: DataFrame) -> None:
+        """Add ``rows`` as new files. Columns are bound by name, and those that the table lacks are ignored."""
         self.register()
-        rows.sparkSession.catalog.refreshTable(self.name)
-        self._arranged(rows).write.insertInto(self.name)
+        # Hadoop commits all task output that it finds under the attempt number, which is otherwise always 0.
+        # With a number of its own, an append can't pick up what a killed one left there.
+        attempt = f"'mapreduce.job.application.attempt.id' = '{uuid4().int % 2**31}'"
+        session = rows.sparkSession
+        session.catalog.refreshTable(self.name)
+        session.sql(f"INSERT INTO {self.name} WITH ({attempt}) TABLE {{rows}}", rows=self._arranged(rows))
 
     def replace(self, rows: DataFrame) -> None:
         """Start the table afresh with ``rows``. Readers see the old rows until all new ones are written."""

@@ -33,7 +33,7 @@ def tables(seed: int) -> dict[str, list[dict]]:
             for n in range(60)
         ],
         "log_lines": [
-            {"file_path": rng.choice(["top.json", f"logs/{n % 3}/{n % 40}.json"]), "line_no": n, "line_text": _line(rng)}
+            {"file_path": rng.choice(["a.json", f"logs/{n % 3}/{n % 40}.json"]), "line_no": n, "line_text": _line(rng)}
             for n in range(1, 200)
         ],
         "song_files": [{"file_path": f"songs/{n % 4}/{n}.json", "file_bytes": _file(rng)} for n in range(80)],
@@ -94,5 +94,6 @@ def _line(rng: random.Random) -> str:
 def _file(rng: random.Random) -> bytes:
     changes = [{}] * 8 + [{"title": 1984}, {"Title": "x"}, {"tags": ["a}"]}, {"year": "unknown"}, {"duration": 3}]
     content = _json(_song(rng, TITLES) | rng.choice(changes), rng, indent=rng.choice([None, 2])).encode()
-    corrupted = [content.replace(b'"A', b'"' + junk) for junk in (b"\xff\xfe", b"\xef\xbf\xbd\xe2\x82", b"\xed\xa0\x80")]
+    invalid = [b"\xff\xfe", b"\xef\xbf\xbd\xe2\x82", b"\xed\xa0\x80"]
+    corrupted = [content.replace(b'"A', b'"' + junk) for junk in invalid]
     return rng.choice([content] * 12 + corrupted + [b"", b"\n", content[:-2], b"\xff"])

@@ -33,7 +33,8 @@ def test_artist_audiences(spark, request, folder):
 @pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir"])
 def test_active_listeners_per_period(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
-    sql = """WITH {{plays}}, days AS (SELECT userid, epoch_ms(ts)::DATE AS d FROM plays WHERE userid <> '' AND ts NOT NULL)
+    sql = """WITH {{plays}},
+        days AS (SELECT userid, epoch_ms(ts)::DATE AS d FROM plays WHERE userid <> '' AND ts NOT NULL)
         SELECT grain, date_trunc(grain, d)::DATE, count(DISTINCT userid)
         FROM (SELECT *, unnest(['day', 'week', 'month']) AS grain FROM days) GROUP BY 1, 2
         UNION ALL SELECT 'all', min(d), count(DISTINCT userid) FROM days"""

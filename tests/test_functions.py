@@ -47,7 +47,7 @@ def test_utf8_repair_agrees_with_pythons_decoder(spark):
     # Corrupted text, made up for the test from bytes at the borders of the valid ranges.
     rng = random.Random(0)
     borders = b"a?\n$\\\x00\x7f\x80\x85\x8f\x90\x9f\xa0\xbd\xbf\xc0\xc1\xc2\xdf\xe0\xe1\xed\xef\xf0\xf1\xf4\xf5\xff"
-    samples = [b"", b"a\xff\xfeb", "�".encode() + b"\xff", "é😀".encode() * 50_000 + b"\xf0\x9f"]
+    samples = [b"", b"a\xff\xfeb", "\ufffd".encode() + b"\xff", "é😀".encode() * 50_000 + b"\xf0\x9f"]
     samples += [bytes(rng.choices(borders, k=rng.randrange(12))) for _ in range(3000)]
     data = F.col("data")
     actual = frame(spark, enumerate(samples), n="int", data="binary").select(
@@ -62,7 +62,7 @@ def test_utf8_repair_agrees_with_pythons_decoder(spark):
 
 
 def test_normal_form(spark):
-    titles = ["  A\t\r\nB ", "Café", "CAFÉ", "ΟΔΟΣ", "İI", "Å", "한", "a b", "ﬁ", " ", ""]
+    titles = ["  A\t\r\nB ", "Cafe\u0301", "CAFÉ", "ΟΔΟΣ", "İI", "\u212b", "\u1112\u1161\u11ab", "a\u00a0b", "ﬁ", " ", ""]
     forms = frame(spark, [(t,) for t in [*titles, None]], t="string").select("t", text.normal_form(F.col("t")))
     expected = [(t, re.sub("[ \t\r\n]+", " ", unicodedata.normalize("NFC", t).lower()).strip(" ")) for t in titles]
     assert_rows(forms, [*expected, (None, None)])

@@ -53,7 +53,11 @@ def test_a_late_delivery_touches_only_its_dates_and_is_stored_once(spark, wareho
     later = reopen(warehouse)
     for _ in range(2):
         incremental.add_plays_by_date(later, delivery)
-    expected = [(date(1969, 12, 31), 0, 1, 1, True), (date(1970, 1, 1), 1, 2, 3, True), (date(1970, 1, 2), 1, 0, 1, False)]
+    expected = [
+        (date(1969, 12, 31), 0, 1, 1, True),
+        (date(1970, 1, 1), 1, 2, 3, True),
+        (date(1970, 1, 2), 1, 0, 1, False),
+    ]
     assert_rows(incremental.delivery_footprint(later, delivered), expected)
     assert before < data_files(later.table(incremental.PLAYS_BY_DATE))
 
@@ -78,7 +82,8 @@ def test_song_updates_replace_whole_records_and_repeat_harmlessly(spark, warehou
 
 def test_late_plays_split_and_join_level_periods(spark, warehouse):
     def merged(*sightings):
-        merge_level_history(warehouse, events(spark, *[play(userid="1", ts=ts, level=level) for ts, level in sightings]))
+        plays = [play(userid="1", ts=ts, level=level) for ts, level in sightings]
+        merge_level_history(warehouse, events(spark, *plays))
         return warehouse.read(LEVEL_HISTORY).drop("user_id")
 
     assert_rows(merged((10, "paid"), (30, "paid")), [(1, "paid", 10, None, True)])

@@ -62,8 +62,11 @@ def test_recommendations_beat_popularity_without_seeing_later_plays(spark, sampl
     listeners = Counter(artist for artists in heard.values() for artist in artists)
     by_popularity = sorted(listeners, key=lambda artist: (-listeners[artist], artist))
     popular = {user: set([artist for artist in by_popularity if artist not in own][:10]) for user, own in heard.items()}
-    hits, baseline = (sum(len(lists[user] & later.get(user, set())) for user in heard) for lists in (recommended, popular))
-    assert hits > 1.5 * baseline
+
+    def hits(lists):
+        return sum(len(lists[user] & later.get(user, set())) for user in heard)
+
+    assert hits(recommended) > 1.5 * hits(popular)
     assert_rows(recommend_artists(log.where(F.col("ts") < JANUARY_20).repartition(3), JANUARY_20), rows)
 
 
@@ -98,8 +101,8 @@ def test_churn_outcomes_respect_period_borders(spark, awkward_dir):
 def test_segments_are_tight_clusters_of_exact_profiles(spark, sample_dir):
     segmented = segment_listeners(DataFolder(spark, sample_dir).activity_log())
     shares = ", ".join(f"avg((hour(epoch_ms(ts)) // 6 = {part})::INTEGER)" for part in (1, 2, 3))
-    sql = f"SELECT userid, count(*), {shares} FROM activity_log WHERE page = 'NextSong' AND userid <> '' AND ts NOT NULL"
-    assert_rows(segmented.drop("segment"), run_sql(sample_dir, f"{sql} GROUP BY 1").fetchall())
+    sql = f"SELECT userid, count(*), {shares} FROM activity_log WHERE page = 'NextSong' AND userid <> ''"
+    assert_rows(segmented.drop("segment"), run_sql(sample_dir, f"{sql} AND ts NOT NULL GROUP BY 1").fetchall())
 
     listeners = segmented.toPandas()
     points = np.c_[np.log(listeners.n_plays), listeners.filter(like="share")]
@@ -119,8 +122,8 @@ def test_identical_listeners_share_a_segment(spark):
 def test_the_forecast_beats_repeating_last_week(spark, large_dir):
     forecast = forecast_hourly_plays(DataFolder(spark, large_dir).activity_log(), JANUARY_27)
     forecast = forecast.orderBy("hour_start").toPandas()
-    sql = f"SELECT floor((ts - {JANUARY_27}) / {HOUR_MS}), count(*) FROM activity_log WHERE page = 'NextSong' GROUP BY 1"
-    counts = Counter(dict(run_sql(large_dir, sql).fetchall()))
+    sql = f"SELECT floor((ts - {JANUARY_27}) / {HOUR_MS}), count(*) FROM activity_log WHERE page = 'NextSong'"
+    counts = Counter(dict(run_sql(large_dir, f"{sql} GROUP BY 1").fetchall()))
     actual, last_week = (np.array([counts[hour + shift] for hour in range(168)]) for shift in (0, -168))
     assert forecast.actual_plays.tolist() == actual.tolist()
     assert (forecast.predicted_plays >= 0).all()
@@ -131,7 +134,8 @@ def test_the_forecast_keeps_a_steady_weekly_peak_and_ignores_unset_clocks_and_th
     show = [play(ts=JANUARY_27 - weeks * WEEK_MS + 30 * HOUR_MS) for weeks in (1, 2, 3)] * 4
     log = events(spark, *show, play(ts=0), play(ts=None), *[play(ts=JANUARY_27)] * 9)
     forecast = forecast_hourly_plays(log, JANUARY_27).orderBy("hour_start").collect()
-    assert [row.predicted_plays for row in forecast] == pytest.approx([4 * (hour == 30) for hour in range(168)], abs=1e-6)
+    expected = [4 * (hour == 30) for hour in range(168)]
+    assert [row.predicted_plays for row in forecast] == pytest.approx(expected, abs=1e-6)
     assert forecast[0].actual_plays == 9
 
 
@@ -143,8 +147,8 @@ def test_embeddings_place_unseen_successors_closer_than_other_titles(spark, samp
     assert np.linalg.norm(list(vectors.values()), axis=1) == pytest.approx(1, abs=1e-5)
 
     sql = "WITH {{consecutive_plays}} SELECT least(song, next_song) AS a, greatest(song, next_song) AS b"
-    unseen = run_sql(sample_dir, f"{sql} FROM consecutive_plays WHERE a < b GROUP BY a, b HAVING min(ts) >= {JANUARY_20}")
-    pairs = sorted(pair for pair in unseen.fetchall() if set(pair) <= set(vectors))
+    unseen = f"{sql} FROM consecutive_plays WHERE a < b GROUP BY a, b HAVING min(ts) >= {JANUARY_20}"
+    pairs = sorted(pair for pair in run_sql(sample_dir, unseen).fetchall() if set(pair) <= set(vectors))
     shuffled = list(zip([one for one, _ in pairs], random.Random(0).sample([other for _, other in pairs], len(pairs))))
     cosines = [vectors[one] @ vectors[other] for one, other in pairs + shuffled]
     assert area_under_roc(cosines, [True] * len(pairs) + [False] * len(pairs)) > 0.65
@@ -159,7 +163,7 @@ def test_linkage_recovers_damaged_plays_and_doubts_unknown_songs(spark):
     rng = random.Random(0)
     titles = ["".join(rng.choices("abcdefghij ", k=12)).title() for _ in range(500)]
     world = [
-        {"song_id": f"S{n}", "title": rng.choice(titles), "artist_name": f"The {n % 90}s", "duration": rng.uniform(99, 400)}
+        dict(song_id=f"S{n}", title=rng.choice(titles), artist_name=f"The {n % 90}s", duration=rng.uniform(99, 400))
         for n in range(700)
     ]
     catalog, log = world[:600], []

@@ -127,7 +127,8 @@ def edit_distance(one: str, other: str) -> int:
 def test_edit_distance_join_misses_nothing(spark, max_distance):
     rng = random.Random(max_distance)
     left, right = (
-        {(rng.choice("xy"), "".join(rng.choices("aaéè😀", k=rng.randrange(10)))) for _ in range(300)} for _ in range(2)
+        {(rng.choice("xy"), "".join(rng.choices("aaéè😀", k=rng.randrange(10)))) for _ in range(300)}
+        for _ in range(2)
     )
     found = edit_distance_join(
         frame(spark, left, key="string", one="string"),
@@ -191,4 +192,5 @@ def test_jaccard_partners_are_exact_however_large_groups_are_handled(spark, min_
         for rank, (negated, other, n_shared) in enumerate(sorted(partners[item])[:3], 1)
     ]
     memberships = frame(spark, rows + rows[::5], basket="int", name="string")
-    assert_rows(top_jaccard_partners(memberships, ["basket"], "name", 3, min_shared, tile_size, masked_groups), expected)
+    found = top_jaccard_partners(memberships, ["basket"], "name", 3, min_shared, tile_size, masked_groups)
+    assert_rows(found, expected)

@@ -68,7 +68,7 @@ def test_song_files_survive_invalid_bytes_and_line_breaks(spark):
         b"",
         b"\n",
     )
-    expected = [("a??b �", 0.0, None), ("1984", 1999.5, None), ("x", None, "bad_type")]
+    expected = [("a??b \ufffd", 0.0, None), ("1984", 1999.5, None), ("x", None, "bad_type")]
     assert_rows(parse_song_files(files).select("title", "year", "reason"), expected)
 
 
@@ -79,7 +79,7 @@ def test_lines_are_numbered_in_nested_split_and_compressed_files(spark, tmp_path
         tmp_path,
         {
             "2025/02/long.json": "\n".join(long_file) + "\n",
-            "2025/03/01/short.json": "﻿a\r\n\r\nb",
+            "2025/03/01/short.json": "\ufeffa\r\n\r\nb",
             "packed.json.gz": gzip.compress(b"c\nd\n"),
             "blank.json": "\n",
             "empty.json": "",
@@ -90,7 +90,8 @@ def test_lines_are_numbered_in_nested_split_and_compressed_files(spark, tmp_path
     expected += [("packed.json.gz", 1, "c"), ("packed.json.gz", 2, "d")]
     spark.conf.set("spark.sql.files.maxPartitionBytes", "512")
     try:
-        assert_rows(read_log_lines(spark, folder, whole_file_bytes).select(file_name(), "line_no", "line_text"), expected)
+        lines = read_log_lines(spark, folder, whole_file_bytes)
+        assert_rows(lines.select(file_name(), "line_no", "line_text"), expected)
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
 

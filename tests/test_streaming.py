@@ -103,7 +103,8 @@ def test_late_plays_join_sessions_across_partitions_and_leave_distant_ones_alone
     def arrive(*instants):
         rows = [play(userid="1", ts=ts) for ts in instants]
         pq.write_table(arrow_table(ACTIVITY_COLUMNS, rows), arrivals / f"{instants[0]}.parquet")
-        track_listening_sessions(warehouse, runner.stream_table(spark, str(arrivals), ACTIVITY_COLUMNS)).awaitTermination()
+        stream = runner.stream_table(spark, str(arrivals), ACTIVITY_COLUMNS)
+        track_listening_sessions(warehouse, stream).awaitTermination()
         return reopen(warehouse).read(LISTENING_SESSIONS).select("start_time", "end_time", "n_plays")
 
     early, late, distant = WEEK_MS - 2 * IDLE_MS, WEEK_MS + 2 * IDLE_MS, 9 * WEEK_MS + 5 * IDLE_MS

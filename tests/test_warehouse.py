@@ -155,6 +155,15 @@ def test_a_stopped_batch_is_completed_without_doubles_gaps_or_changes(spark, war
     assert visible.items() <= stored.items()
 
 
+def test_an_append_ignores_what_the_tasks_of_a_killed_one_left_behind(spark, warehouse):
+    table = warehouse.table(NUMBERS)
+    table.append(spark.range(1))
+    file = max(data_files(table), key=lambda path: path.stat().st_size)
+    write_files(file.parent, {"_temporary/0/task_202501010000_0001_m_000000/part-left.parquet": file.read_bytes()})
+    table.append(spark.range(1, 3))
+    assert_rows(table.read(), spark.range(3))
+
+
 @pytest.mark.parametrize(("owner", "method", "n_rows"), [(Journal, "record", 2), (Table, "register", 5)])
 def test_a_stopped_revision_leaves_the_old_or_the_new_rows(spark, warehouse, owner, method, n_rows):
     table = warehouse.table(NUMBERS)
