@@ -2,20 +2,38 @@
 
 import argparse
 import inspect
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from playmart.operators.constraints import LoadRefused
-from playmart.plans import load
-from playmart.quality.validation import validate_load
+from playmart.plans import current, export, incremental, level_history, load, pending
+from playmart.quality.validation import expected_counts, validate_load
 from playmart.registry import QUERIES
-from playmart.schemas import ACTIVITY_COLUMNS, SONG_UPDATE_COLUMNS
+from playmart.reports import estimates
+from playmart.schemas import ACTIVITY_COLUMNS, SONG_UPDATE_COLUMNS, ddl
 from playmart.session import build_session
 from playmart.streaming import hourly_plays, listening_sessions, loads, runner
 from playmart.warehouse.catalog import Warehouse
-from playmart.warehouse.layout import STAGING_SONGS
-
+from playmart.warehouse.layout import STAGING_EVENTS, STAGING_SONGS
+
+# Jobs that take a warehouse and then a delivery's parsed events, its song records, or both.
+_EVENT_JOBS = {
+    "time": incremental.merge_instants,
+    "plays-by-date": incremental.add_plays_by_date,
+    "current-users": current.upsert_users,
+    "level-history": level_history.merge_level_history,
+    "listener-sketches": estimates.add_daily_sketches,
+}
+_SONG_JOBS = {
+    "current-songs": current.merge_songs,
+    "current-artists": current.consolidate_artists,
+    "rematch": pending.rematch_pending,
+}
+_EVENT_AND_SONG_JOBS = {
+    "monthly-facts": incremental.append_monthly_facts,
+    "wide-export": export.export_wide_songplays,
+}
 _ACTIVITY_STREAMS = {
     "users": loads.feed_users,
     "hourly-plays": hourly_plays.count_hourly_plays,
@@ -39,7 +57,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="playmart", description=__doc__)
     commands = parser.add_subparsers(required=True)
 
-    def command(name: str, function: object, on_warehouse: bool = True) -> argparse.ArgumentParser:
+    def command(name: str, function: Callable, on_warehouse: bool = True) -> argparse.ArgumentParser:
         arguments = commands.add_parser(name, help=function.__doc__, description=function.__doc__)
         arguments.set_defaults(command=function)
         if on_warehouse:
@@ -60,6 +78,12 @@ def _parser() -> argparse.ArgumentParser:
     mode.add_argument("--append", action="store_true", help="add to the stored tables instead of replacing them")
     mode.add_argument("--load-id", help="name the load, so that running it again continues where it stopped")
 
+    arguments = command("apply", _apply)
+    arguments.add_argument("job", choices=[*_EVENT_JOBS, *_SONG_JOBS, *_EVENT_AND_SONG_JOBS, "facts"])
+    arguments.add_argument("--events", help="Parquet with the columns of activity_log")
+    arguments.add_argument("--songs", help="Parquet with the columns of song_catalog or song_updates")
+    arguments.add_argument("--delivery", help="the delivery's unique name, for the job 'facts'")
+
     arguments = command("validate", _validate)
     arguments.add_argument("--expect", nargs="*", default=[], type=_expectation, metavar="TABLE=ROWS")
 
@@ -109,9 +133,36 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> None:
     _show(load.table_sizes(warehouse))
 
 
+def _apply(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Bring one table up to date with a delivery of parsed records."""
+
+    def required(option: str) -> str:
+        if getattr(options, option) is None:
+            raise SystemExit(f"the job '{options.job}' needs --{option}")
+        return getattr(options, option)
+
+    def events() -> DataFrame:
+        return spark.read.schema(ddl(ACTIVITY_COLUMNS)).parquet(required("events"))
+
+    def songs() -> DataFrame:
+        return spark.read.schema(ddl(SONG_UPDATE_COLUMNS)).parquet(required("songs"))
+
+    warehouse, job = _warehouse(spark, options), options.job
+    if job in _EVENT_JOBS:
+        _EVENT_JOBS[job](warehouse, events())
+    elif job in _SONG_JOBS:
+        _SONG_JOBS[job](warehouse, songs())
+    elif job in _EVENT_AND_SONG_JOBS:
+        _EVENT_AND_SONG_JOBS[job](warehouse, events(), songs())
+    else:
+        pending.load_or_hold_back(warehouse, events(), songs(), required("delivery"))
+
+
 def _validate(spark: SparkSession, options: argparse.Namespace) -> int:
-    """Count the stored tables against expected figures and show a few rows of each."""
-    report = validate_load(_warehouse(spark, options), dict(options.expect))
+    """Count the stored tables against given figures, or else against staging, and show a few rows of each."""
+    warehouse = _warehouse(spark, options)
+    expected = dict(options.expect) or expected_counts(warehouse.read(STAGING_EVENTS), warehouse.read(STAGING_SONGS))
+    report = validate_load(warehouse, expected)
     _show(report.counts)
     _show(report.previews)
     return 0 if report.counts.where("NOT passed").isEmpty() else 1

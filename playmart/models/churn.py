@@ -21,7 +21,7 @@ def predict_listener_churn(events: DataFrame, cutoff_ms: int) -> DataFrame:
 
     Time is cut into periods of 28 days from the cutoff. A logistic regression learns from every period whose
     successor had ended by the cutoff, and is applied to the last period before it. ``churned`` is the real
-    outcome as far as the log goes; it is there to judge the model and never reaches it.
+    outcome as far as the log goes; it is there to evaluate the model and never reaches it.
     """
     periods = materialize(_listener_periods(events, cutoff_ms))
     n_plays, days = F.col("n_plays"), F.col("active_days")

@@ -14,18 +14,19 @@ def song_embeddings(events: DataFrame, dimensions: int = 16) -> DataFrame:
     """Every played title as (song, n_plays, vector). Titles that are played in the same surroundings lie close.
 
     A title's surroundings are the artists played right before and after it, and its own. Most titles are played
-    too rarely to share neighbouring titles, but they do share neighbouring artists. A context of its own gives
-    even a title without any surroundings a vector, and ``n_plays`` tells how much evidence one rests on.
-    Vectors have length 1, so their dot product is their cosine.
+    too rarely to share neighbouring titles, but they do share neighbouring artists. Where a play names no artist,
+    its title stands in. ``n_plays`` tells how much evidence a vector rests on. Vectors have length 1, so their
+    dot product is their cosine.
     """
-    plays = events.where(is_play() & F.col("song").isNotNull()).select("song", "artist")
+    plays = events.where(is_play() & F.col("song").isNotNull()).withColumn("context", F.coalesce("artist", "song"))
     titles = plays.groupBy("song").agg(F.count("*").alias("n_plays"))
-    both_ways = F.stack(F.lit(2), "song", "next_artist", "next_song", "artist").alias("song", "artist")
-    artists = consecutive_plays(events, "artist").select(both_ways).unionByName(plays).dropna()
+    both_ways = F.stack(F.lit(2), "song", "next_context", "next_song", "context").alias("song", "context")
     contexts = materialize(
-        artists.groupBy("song", F.concat(F.lit("artist "), "artist").alias("context"))
+        consecutive_plays(plays, "context")
+        .select(both_ways)
+        .union(plays.select("song", "context"))
+        .groupBy("song", "context")
         .agg(F.log1p(F.count("*")).alias("strength"))
-        .union(titles.select("song", F.concat(F.lit("title "), "song"), F.log1p(F.lit(1))))
     )
     if contexts.isEmpty():
         return titles.withColumn("vector", F.lit(None).cast("array<float>"))

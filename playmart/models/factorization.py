@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from playmart.operators.keys import dictionary
 from playmart.operators.skew import skew_join
-from playmart.session import run_together, shuffle_partitions
+from playmart.session import run_together, tasks_for
 
 
 class Embedding(NamedTuple):
@@ -40,6 +40,6 @@ def embed(interactions: DataFrame, subject: str, context: str, dimensions: int,
         maxIter=iterations,
         seed=0,
     )
-    factors = factorization.setNumBlocks(shuffle_partitions(spark)).fit(coded).userFactors
+    factors = factorization.setNumBlocks(tasks_for(spark, interactions.count())).fit(coded).userFactors
     raw = factors.select("id", array_to_vector("features").alias("factor"))
     return Embedding(Normalizer(inputCol="factor", outputCol="vector").transform(raw).drop("factor"), subjects)

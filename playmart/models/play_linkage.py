@@ -124,8 +124,9 @@ def _records(songs: DataFrame) -> DataFrame:
 
 
 def _candidate_pairs(mentions: DataFrame, records: DataFrame) -> DataFrame:
+    by_title = F.concat(F.lit("title "), "title")
+
     def blocks(artist: str, seconds: str) -> Column:
-        by_title = F.concat(F.lit("title "), "title")
         by_recording = F.concat(F.round(seconds).cast("string"), F.lit(" seconds by "), artist)
         return F.explode(F.array_compact(F.array(by_title, by_recording))).alias("block")
 
@@ -134,7 +135,9 @@ def _candidate_pairs(mentions: DataFrame, records: DataFrame) -> DataFrame:
         records.select(candidate_record("title"), blocks("artist_name", "duration")),
         "block",
     )
-    return offered.select(*mentions.columns, F.explode("candidates").alias("record")).distinct()
+    pairs = offered.withColumn("record", F.explode("candidates"))
+    found_twice = (F.col("block") != by_title) & (F.col("title") == F.col("record.title"))
+    return pairs.where(~found_twice.eqNullSafe(True))
 
 
 def _random_pairs(mentions: DataFrame, records: DataFrame, n_records: int) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The models, trained on a data folder. The default dates leave later plays to judge each model by."""
+"""The models, trained on a data folder. The default dates leave later plays to evaluate each model on."""
 
 from datetime import date
 

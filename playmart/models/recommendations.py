@@ -1,6 +1,6 @@
 """Recommending artists that a listener hasn't heard."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.calendar import utc_date
@@ -16,6 +16,7 @@ from playmart.storage import materialize
 _PRIOR_LISTENERS = 1.0
 # Artists with equal scores are ordered by a hash with this many values, so that no task ranks them all.
 _TIE_SHARDS = 16
+_PAGE_SIZE = 1024
 
 
 def recommend_artists(events: DataFrame, before_ms: int, size: int = 10, n_tastes: int = 24) -> DataFrame:
@@ -41,15 +42,20 @@ def recommend_artists(events: DataFrame, before_ms: int, size: int = 10, n_taste
     breadth = heard.groupBy("user_id").agg(F.count("*").alias("n_heard"))
     listeners = materialize(clusters.transform(vectors).drop("vector").join(ids, "id").join(breadth, "user_id"))
 
-    places = F.explode(F.sequence(F.lit(1), F.col("n_heard") + size)).alias("place")
     rankings = materialize(_rank_artists(heard, listeners))
-    unheard = skew_join(listeners.select("user_id", "taste", places), rankings, ["taste", "place"]).join(
-        heard, ["user_id", "artist"], "left_anti"
-    )
+    considered = skew_join(_first_places(listeners, F.col("n_heard") + size), rankings, ["taste", "place"])
+    unheard = considered.join(heard, ["user_id", "artist"], "left_anti")
     best = top_per_group(unheard, ["user_id"], ["place"], size, "rec_rank")
     return best.select("user_id", "rec_rank", "artist", "score")
 
 
+def _first_places(listeners: DataFrame, depth: Column) -> DataFrame:
+    """(user_id, taste, place) for places 1 to ``depth``, made page by page so that tasks share a deep listener."""
+    pages = listeners.withColumn("first", F.explode(F.sequence(F.lit(1), depth, F.lit(_PAGE_SIZE))))
+    places = F.sequence("first", F.least(F.col("first") + (_PAGE_SIZE - 1), depth))
+    return pages.repartition("user_id", "first").select("user_id", "taste", F.explode(places).alias("place"))
+
+
 def _rank_artists(heard: DataFrame, listeners: DataFrame) -> DataFrame:
     """All artists in each taste group's order, as (taste, place, artist, score)."""
     group_sizes = dict(sorted(listeners.groupBy("taste").count().collect()))

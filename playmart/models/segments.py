@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from playmart.functions.calendar import hour_of_day
 from playmart.functions.events import is_listener, is_timed_play
 from playmart.models.clustering import k_means
-from playmart.session import shuffle_partitions
+from playmart.session import tasks_for
 from playmart.storage import materialize
 
 # The first and last UTC hour of each part of the day. The night is what remains.
@@ -27,7 +27,8 @@ def segment_listeners(events: DataFrame, n_segments: int = 5) -> DataFrame:
         .groupBy(F.col("userid").alias("user_id"))
         .agg(F.count("*").alias("n_plays"), *shares)
     )
-    if listeners.isEmpty():
+    n_listeners = listeners.count()
+    if n_listeners == 0:
         return listeners.withColumn("segment", F.lit(0))
 
     points = listeners.withColumn("log_plays", F.log("n_plays"))
@@ -36,6 +37,7 @@ def segment_listeners(events: DataFrame, n_segments: int = 5) -> DataFrame:
         StandardScaler(inputCol="point", outputCol="features", withMean=True),
         k_means(n_segments, "features", "segment", max_iterations=100),
     ]
+    n_tasks = tasks_for(events.sparkSession, n_listeners)
     # The first centres are drawn by position, so a fixed arrangement makes the segments repeatable.
-    arranged = points.repartition(shuffle_partitions(events.sparkSession), "user_id").sortWithinPartitions("user_id")
+    arranged = points.repartition(n_tasks, "user_id").sortWithinPartitions("user_id")
     return Pipeline(stages=stages).fit(arranged).transform(points).select(*listeners.columns, "segment")

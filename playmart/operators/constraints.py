@@ -1,5 +1,7 @@
 """The constraints that Parquet tables can't enforce themselves."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +17,13 @@ def refuse_if_any(faults: DataFrame, problem: str) -> None:
         raise LoadRefused(f"{problem}, for example {example.asDict()}")
 
 
+def require_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``rows``, failing the job that computes them on a null in ``columns``. It costs no pass of its own."""
+    return rows.withColumns(
+        {column: F.coalesce(column, F.raise_error(f"the required column {column} is null")) for column in columns}
+    )
+
+
 def repeated_keys(rows: DataFrame, key: str) -> DataFrame:
     """Each key with several rows, as (key_value, n_rows, differing_columns). Null differs from every value."""
 

@@ -85,7 +85,7 @@ def add_plays_by_date(warehouse: Warehouse, events: DataFrame) -> None:
     play_day, log_day = F.unix_date("play_date"), F.unix_date("log_date")
     play_days, log_days = plays.agg(F.collect_set(play_day), F.collect_set(log_day)).first()
     log_dates = [F.date_from_unix_date(F.lit(day)) for day in log_days]
-    stored = table.read().where(play_day.isin(play_days) & F.col("log_date").isin(log_dates))
+    stored = table.read().where((play_day.isin(play_days) | play_day.isNull()) & F.col("log_date").isin(log_dates))
     table.append(gather_by(plays if stored.isEmpty() else plays.exceptAll(stored), ["play_date"], like=plays))
 
 

@@ -21,50 +21,47 @@ REMATCHED_PLAYS = TableSpec(
 )
 
 
-class PendingPlays:
-    """Loads the fact table and keeps the plays that it has no song for.
+def load_or_hold_back(warehouse: Warehouse, events: DataFrame, songs: DataFrame, delivery: str) -> None:
+    """Append a named delivery's matched plays to the fact and add the others to the pending ones, exactly once."""
+    pending = warehouse.table(PENDING_PLAYS)
 
-    ``REMATCHED_PLAYS`` holds the pairs that the latest rematch added, with the time their song became known.
-    """
-
-    def __init__(self, warehouse: Warehouse):
-        self._spark = warehouse.spark
-        self._fact = KeyedWriter(warehouse.table(SONGPLAYS))
-        self._pending = warehouse.table(PENDING_PLAYS)
-        self._rematched = warehouse.table(REMATCHED_PLAYS)
-
-    def load(self, delivery: str, events: DataFrame, songs: DataFrame) -> None:
-        """Append a delivery's matched plays to the fact and hold back the others, both exactly once."""
-        self._move_rematched()
-        run_together(
-            self._spark,
-            lambda: self._fact.append_once(delivery, star.songplays(events, songs)),
-            lambda: self._hold_back(delivery, events, songs),
-        )
-
-    def rematch(self, updates: DataFrame) -> None:
-        """Move the pending plays whose titles occur in ``updates`` to the fact, once per distinct song."""
-        self._move_rematched()
-        arrivals = (
-            star.matchable_songs(updates)
-            .groupBy("title", "song_id", "artist_id")
-            .agg(F.min("delivered_at").alias("known_at"))
-        )
-        self._rematched.revise(skew_join(self._pending.read(), arrivals, "title"), batch=f"rematch-{uuid4().hex}")
-        self._move_rematched()
-
-    def _hold_back(self, delivery: str, events: DataFrame, songs: DataFrame) -> None:
-        deliveries = self._pending.note.get("deliveries", [])
+    def hold_back() -> None:
+        deliveries = pending.note.get("deliveries", [])
         if delivery not in deliveries:
             plays = events.where(is_timed_play() & F.col("song").isNotNull()).select(star.play_attributes())
-            unmatched = skew_join(plays, star.matchable_songs(songs).select("title").distinct(), "title", "left_anti")
-            self._pending.revise(self._pending.read().unionByName(unmatched), deliveries=[*deliveries, delivery])
-
-    def _move_rematched(self) -> None:
-        """Once a rematch has stored its pairs, both tables are changed from them, even if a stop comes in between."""
-        batch = self._rematched.note.get("batch")
-        if batch != self._pending.note.get("moved"):
-            pairs = self._rematched.read()
-            self._fact.append_once(batch, pairs.select(*SONGPLAY_COLUMNS))
-            still_pending = skew_join(self._pending.read(), pairs.select("title").distinct(), "title", "left_anti")
-            self._pending.revise(still_pending, moved=batch)
+            unmatched = _without_titles(plays, star.matchable_songs(songs))
+            pending.revise(pending.read().unionByName(unmatched), deliveries=[*deliveries, delivery])
+
+    _move_rematched(warehouse)
+    fact = KeyedWriter(warehouse.table(SONGPLAYS))
+    run_together(warehouse.spark, lambda: fact.append_once(delivery, star.songplays(events, songs)), hold_back)
+
+
+def rematch_pending(warehouse: Warehouse, updates: DataFrame) -> None:
+    """Move the pending plays whose titles occur in ``updates`` to the fact, once per distinct song.
+
+    ``REMATCHED_PLAYS`` then holds the pairs that this run added, with the time their song became known.
+    """
+    _move_rematched(warehouse)
+    arrivals = (
+        star.matchable_songs(updates)
+        .groupBy("title", "song_id", "artist_id")
+        .agg(F.min("delivered_at").alias("known_at"))
+    )
+    pairs = skew_join(warehouse.read(PENDING_PLAYS), arrivals, "title")
+    warehouse.table(REMATCHED_PLAYS).revise(pairs, batch=f"rematch-{uuid4().hex}")
+    _move_rematched(warehouse)
+
+
+def _move_rematched(warehouse: Warehouse) -> None:
+    """Once a rematch has stored its pairs, both tables are changed from them, even if a stop comes in between."""
+    pending, rematched = warehouse.table(PENDING_PLAYS), warehouse.table(REMATCHED_PLAYS)
+    batch = rematched.note.get("batch")
+    if batch != pending.note.get("moved"):
+        pairs = rematched.read()
+        KeyedWriter(warehouse.table(SONGPLAYS)).append_once(batch, pairs.select(*SONGPLAY_COLUMNS))
+        pending.revise(_without_titles(pending.read(), pairs), moved=batch)
+
+
+def _without_titles(plays: DataFrame, known: DataFrame) -> DataFrame:
+    return skew_join(plays, known.select("title").distinct(), "title", "left_anti")

@@ -176,9 +176,8 @@ def consolidate_artists(spark: SparkSession, data_dir: str) -> DataFrame:
 def rematch_pending_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact rows gained from plays that had to wait for a song update."""
     data, warehouse = DataFolder(spark, data_dir), Warehouse.scratch(spark)
-    plays = pending.PendingPlays(warehouse)
-    plays.load("history", *data.events_and_songs())
-    plays.rematch(data.song_updates())
+    pending.load_or_hold_back(warehouse, *data.events_and_songs(), delivery="history")
+    pending.rematch_pending(warehouse, data.song_updates())
     return warehouse.read(pending.REMATCHED_PLAYS).select(*SONGPLAY_COLUMNS, "known_at")
 
 

@@ -63,7 +63,7 @@ def screen_log_lines(lines: DataFrame) -> Iterator[Screened]:
 
 @contextmanager
 def screen_song_files(files: DataFrame, whole_numbers: bool = False) -> Iterator[Screened]:
-    """The records and the rejects among raw song files. ``whole_numbers`` rounds every numeric field."""
+    """The records and the rejects among raw song files. ``whole_numbers`` applies ``to_whole_decimals``."""
     outcomes = parse_song_files(files).withColumn("file_bytes", F.when(is_rejected(), F.col("file_bytes")))
     with cached(to_whole_decimals(outcomes) if whole_numbers else outcomes) as parsed:
         yield Screened(parsed.where(~is_rejected()), parsed.where(is_rejected()).select(*REJECTED_FILES.columns))

@@ -9,10 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 
+_ROWS_PER_TASK = 100_000
+_FEWEST_TASKS = 8
+# Recording the Python call site of every column expression takes longer than planning the query.
+_DEFAULT_SETTINGS = {"spark.python.sql.dataFrameDebugging.enabled": "false"}
+
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start or join a session. No job's result depends on how the session is configured."""
-    builder = SparkSession.builder.appName("playmart").config(map=settings or {})
+    builder = SparkSession.builder.appName("playmart").config(map=_DEFAULT_SETTINGS | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
 
 
@@ -21,6 +26,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_for(spark: SparkSession, n_rows: int) -> int:
+    """A fixed partition count for a loop, which adaptive execution can't shrink when the data is small."""
+    return min(max(n_rows // _ROWS_PER_TASK, _FEWEST_TASKS), shuffle_partitions(spark))
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's size estimate for ``rows`` is within the session's broadcast threshold."""
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

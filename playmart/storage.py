@@ -9,6 +9,13 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Intermediate results are read whole, once or twice, so dictionaries and statistics wouldn't repay their cost.
+_QUICK_PARQUET = {
+    "parquet.enable.dictionary": "false",
+    "parquet.column.statistics.enabled": "false",
+    "parquet.size.statistics.enabled": "false",
+}
+
 
 class Folder:
     """A folder on any file system that Spark can reach. It need not exist yet."""
@@ -70,7 +77,7 @@ class OwnFolder(Folder):
 
     def save(self, rows: DataFrame) -> DataFrame:
         """Write ``rows`` into the folder and return them as read back from it."""
-        rows.write.mode("append").parquet(self.path)
+        rows.write.mode("append").options(**_QUICK_PARQUET).parquet(self.path)
         return self.spark.read.schema(rows.schema).parquet(self.path)
 
     def keep(self, rows: DataFrame) -> DataFrame:

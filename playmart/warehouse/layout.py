@@ -14,13 +14,15 @@ NAMESPACES = (STAGING, FACTS, DIMENSIONS)
 class TableSpec:
     """A table's name, columns and arrangement on storage.
 
-    ``key`` is the column that identifies a row's subject. It is checked and reported on, not enforced.
+    ``key`` is the column that identifies a row's subject. Repeats in it are reported, not prevented. A null in a
+    ``required`` column, however, fails the write.
     """
 
     namespace: str
     name: str
     columns: Columns
     key: str | None = None
+    required: tuple[str, ...] = ()
     cluster_by: str | None = None
     sort_by: str | None = None
     partition_by: tuple[str, ...] = ()
@@ -35,7 +37,7 @@ class TableSpec:
 def dimension(name: str, columns: Columns) -> TableSpec:
     """A dimension, keyed and sorted by its first column."""
     key = next(iter(columns))
-    return TableSpec(DIMENSIONS, name, columns, key=key, sort_by=key)
+    return TableSpec(DIMENSIONS, name, columns, key=key, required=(key,), sort_by=key)
 
 
 # What the fact table takes from a play and from its song.
@@ -57,6 +59,7 @@ SONGPLAYS = TableSpec(
     "songplays",
     {"songplay_id": "bigint"} | SONGPLAY_COLUMNS,
     key="songplay_id",
+    required=("songplay_id", "start_time"),
     cluster_by="user_id",
     sort_by="start_time",
 )

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.operators.conform import conform
+from playmart.operators.constraints import require_values
 from playmart.schemas import ddl
 from playmart.storage import Folder, OwnFolder
 from playmart.warehouse.journal import Journal
@@ -124,7 +125,7 @@ class Table:
     def _arranged(self, rows: DataFrame) -> DataFrame:
         """Rows in stored column order, clustered and sorted as declared without any value overloading a task."""
         spec = self.spec
-        rows = conform(rows, spec.stored_columns)
+        rows = require_values(conform(rows, spec.stored_columns), spec.required)
         if spec.cluster_by:
             # This is the bucket that Spark's writer computes. Ranges cut a crowded bucket into several files.
             bucket = F.pmod(F.hash(spec.cluster_by), F.lit(self._buckets))

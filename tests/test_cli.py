@@ -1,8 +1,11 @@
 """The command line, from an empty folder to a checked warehouse. The files are made up for the test."""
 
+import pytest
+
 from playmart.cli import main
 from playmart.registry import QUERIES
 from tests.builders import write_files
+from tests.compare import assert_rows
 
 
 def test_reset_load_validate_and_query(spark, tmp_path, capsys):
@@ -17,6 +20,7 @@ def test_reset_load_validate_and_query(spark, tmp_path, capsys):
     assert main(["reset", *warehouse]) == 0
     assert main(["load", *warehouse, *sources, "--strict"]) == 1
     assert main(["load", *warehouse, *sources, "--load-id", "first"]) == 0
+    assert main(["validate", *warehouse]) == 0
     assert main(["validate", *warehouse, "--expect", "songplays=1", "artists=0"]) == 0
     assert main(["validate", *warehouse, "--expect", "songplays=2"]) == 1
     assert main(["stream", *warehouse, "events", f"{root}/logs"]) == 0
@@ -26,6 +30,18 @@ def test_reset_load_validate_and_query(spark, tmp_path, capsys):
     assert spark.table("cli_staging_tables.streamed_events").count() == 1
 
 
+def test_deliveries_are_applied_to_a_lasting_warehouse(spark, awkward_dir, tmp_path, capsys):
+    warehouse = [str(tmp_path), "--prefix", "cli_apply_"]
+    for table in ("song_catalog", "song_updates"):
+        assert main(["apply", *warehouse, "current-songs", "--songs", f"{awkward_dir}/{table}.parquet"]) == 0
+    stored = spark.table("cli_apply_dimension_tables.current_songs").drop("delivered_at", "file_path")
+    assert_rows(stored, QUERIES["merge_song_updates"](spark, awkward_dir).drop("action"))
+    with pytest.raises(SystemExit, match="needs --events"):
+        main(["apply", *warehouse, "current-users"])
+    assert main(["stale", *warehouse]) == 0
+    assert "current_songs/version-" in capsys.readouterr().out
+
+
 def test_named_queries(spark, sample_dir, tmp_path, capsys):
     assert main(["list"]) == 0
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(QUERIES)

@@ -62,7 +62,8 @@ def test_utf8_repair_agrees_with_pythons_decoder(spark):
 
 
 def test_normal_form(spark):
-    titles = ["  A\t\r\nB ", "Cafe\u0301", "CAFÉ", "ΟΔΟΣ", "İI", "\u212b", "\u1112\u1161\u11ab", "a\u00a0b", "ﬁ", " ", ""]
+    titles = ["  A\t\r\nB ", "Cafe\u0301", "CAFÉ", "ΟΔΟΣ", "İI"]
+    titles += ["\u212b", "\u1112\u1161\u11ab", "a\u00a0b", "ﬁ", " ", ""]
     forms = frame(spark, [(t,) for t in [*titles, None]], t="string").select("t", text.normal_form(F.col("t")))
     expected = [(t, re.sub("[ \t\r\n]+", " ", unicodedata.normalize("NFC", t).lower()).strip(" ")) for t in titles]
     assert_rows(forms, [*expected, (None, None)])

@@ -7,7 +7,7 @@ import pytest
 from playmart.functions.calendar import DAY_MS
 from playmart.plans import current, export, incremental
 from playmart.plans.level_history import LEVEL_HISTORY, merge_level_history
-from playmart.plans.pending import PENDING_PLAYS, PendingPlays
+from playmart.plans.pending import PENDING_PLAYS, load_or_hold_back, rematch_pending
 from playmart.warehouse.journal import Journal
 from playmart.warehouse.layout import SONGPLAYS, TIME
 from playmart.warehouse.tables import Table
@@ -96,14 +96,14 @@ def test_late_plays_split_and_join_level_periods(spark, warehouse):
 def test_pending_plays_reach_the_fact_once_even_after_a_stop(spark, warehouse, stop):
     log = events(spark, *[play(song=title, ts=ts) for ts, title in enumerate(["Alpha", "Beta", "Gamma", None])])
     arrivals = updates(spark, update(1, song_id="S2", title="Beta"), update(2, song_id="S9", title="Alpha"))
-    PendingPlays(warehouse).load("monday", log, songs(spark, ALPHA))
+    load_or_hold_back(warehouse, log, songs(spark, ALPHA), "monday")
     with stopping_at(*stop), pytest.raises(Stopped):
-        PendingPlays(warehouse).rematch(arrivals)
+        rematch_pending(warehouse, arrivals)
 
     later = reopen(warehouse)
     for _ in range(2):
-        PendingPlays(later).rematch(arrivals)
-        PendingPlays(later).load("monday", log, songs(spark, ALPHA))
+        rematch_pending(later, arrivals)
+        load_or_hold_back(later, log, songs(spark, ALPHA), "monday")
     assert_rows(later.read(SONGPLAYS).select("songplay_id", "start_time", "song_id"), [(0, 0, "S1"), (1, 1, "S2")])
     assert_rows(later.read(PENDING_PLAYS).select("title"), [("Gamma",)])
 

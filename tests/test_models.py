@@ -1,4 +1,4 @@
-"""The models, judged on plays that they haven't seen."""
+"""The models, evaluated on plays that they haven't seen."""
 
 import random
 from collections import Counter, defaultdict
@@ -180,3 +180,12 @@ def test_linkage_recovers_damaged_plays_and_doubts_unknown_songs(spark):
     n_right = sum(song_id == f"S{n}" for n, song_id in confident.items())
     assert n_right >= 0.98 * len(catalog) and n_right >= 0.98 * len(confident)
     assert all(levels["equal"] > 1 > levels["different"] for levels in model.weights.values())
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_linkage_returns_every_play_once_on_awkward_data(spark, awkward_dir):
+    linked, _ = link_plays(*DataFolder(spark, awkward_dir).events_and_songs())
+    plays = run_sql(awkward_dir, "WITH {{plays}} SELECT ts, userid, sessionid, song, artist, length FROM plays")
+    rows = linked.collect()
+    assert_rows([row[:6] for row in rows], plays.fetchall())
+    assert all(0 < row.match_probability < 1 for row in rows if row.song_id is not None)

@@ -1,5 +1,6 @@
 """Streams give the batch result whatever the batches, their order, and the stops in between."""
 
+import os
 import random
 
 import pyarrow.parquet as pq
@@ -115,10 +116,11 @@ def test_late_plays_join_sessions_across_partitions_and_leave_distant_ones_alone
     assert distant_files and distant_files < data_files(table)
 
 
-def test_raw_files_are_staged_as_they_arrive_in_nested_folders(spark, warehouse, tmp_path):
+def test_raw_files_are_staged_from_nested_folders_however_old(spark, warehouse, tmp_path):
     line = '{"page": "NextSong", "ts": 5}'
-    for name in ("2025/02/a.json", "2025/03/b.json"):
+    for name, modified in (("2025/02/a.json", 1_700_000_000), ("2025/01/b.json", 1_600_000_000)):
         folder = write_files(tmp_path / "logs", {name: f"{line}\n\n504\n{line}\n"})
+        os.utime(f"{folder}/{name}", (modified, modified))
         loads.stage_events(warehouse, runner.stream_log_lines(spark, folder)).awaitTermination()
     origin = F.substring_index("file_path", "/", -1), "line_no"
     staged = [("a.json", 1), ("a.json", 4), ("b.json", 1), ("b.json", 4)]

@@ -176,11 +176,12 @@ def test_a_stopped_revision_leaves_the_old_or_the_new_rows(spark, warehouse, own
         assert later.table(NUMBERS).note == {"size": n_rows}
 
 
-def test_a_failing_replace_leaves_the_old_rows(spark, warehouse):
+@pytest.mark.parametrize("append", [False, True])
+def test_a_null_in_a_required_column_fails_the_write_and_leaves_the_old_rows(spark, warehouse, append):
     table = warehouse.table(NUMBERS)
     table.append(spark.range(2))
-    with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
-        table.replace(spark.range(9).select((1 / F.col("id")).alias("id")))
+    with pytest.raises(Exception, match="the required column id is null"):
+        table.write(spark.range(9).select(F.nullif("id", F.lit(7)).alias("id")), append=append)
     assert_rows(spark.table(table.name), spark.range(2))
 
 
