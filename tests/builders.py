@@ -13,6 +13,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from playmart import schemas
+from playmart.operators.skew import MIN_HOT_ROWS
 from playmart.warehouse.catalog import Warehouse
 from playmart.warehouse.tables import Table
 
@@ -24,6 +25,9 @@ SOURCE_TABLES = {
     "song_files": schemas.SONG_FILE_COLUMNS,
 }
 
+# Session settings under which nothing fits a broadcast and every frequent key is hot.
+AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", MIN_HOT_ROWS: "0"}
+
 _ARROW_TYPES = {
     "string": pa.string(),
     "int": pa.int32(),

@@ -5,11 +5,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from playmart.operators.skew import MIN_HOT_ROWS
 from playmart.session import build_session
 from playmart.warehouse.catalog import Warehouse
 from tests import awkward
-from tests.builders import open_warehouse, write_data_folder
+from tests.builders import AS_IF_LARGE, open_warehouse, write_data_folder
 
 
 @pytest.fixture(scope="session")
@@ -20,6 +19,7 @@ def spark() -> SparkSession:
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
@@ -55,12 +55,11 @@ def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
 
 @pytest.fixture
 def as_if_large(spark: SparkSession) -> Iterator[None]:
-    """Plan as for large tables: nothing fits a broadcast, and every frequent key is hot."""
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    spark.conf.set(MIN_HOT_ROWS, "0")
+    for setting in AS_IF_LARGE.items():
+        spark.conf.set(*setting)
     yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-    spark.conf.unset(MIN_HOT_ROWS)
+    for name in AS_IF_LARGE:
+        spark.conf.unset(name)
 
 
 @pytest.fixture

@@ -1,31 +1,49 @@
-"""Every query that SQL can state, against DuckDB."""
+"""Every query that SQL can state, against DuckDB, and every query on empty tables."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from playmart.crosscheck import crosscheck_sql
 from playmart.registry import QUERIES
-from tests.compare import assert_matches_sql
+from tests.builders import AS_IF_LARGE
+from tests.compare import assert_rows, run_sql
+
+STATED = [name for name, query in QUERIES.items() if crosscheck_sql(query)]
 
-STATED = [pytest.param(query, id=name) for name, query in QUERIES.items() if crosscheck_sql(query)]
-OPEN = [pytest.param(query, id=name) for name, query in QUERIES.items() if not crosscheck_sql(query)]
 
+@pytest.fixture(scope="module")
+def results(spark, request):
+    """The columns and rows for each selected test. Small queries mostly wait, so several are run at a time.
 
-@pytest.mark.parametrize("query", STATED)
-def test_sample_data(spark, sample_dir, query):
-    assert_matches_sql(query(spark, sample_dir), sample_dir, crosscheck_sql(query))
+    The awkward tables are planned as if they were large, which checks the salted and sliced plans too.
+    """
+    as_if_large = spark.newSession()
+    for setting in AS_IF_LARGE.items():
+        as_if_large.conf.set(*setting)
 
+    def run(name, folder, data_dir):
+        result = QUERIES[name](as_if_large if folder == "awkward_dir" else spark, data_dir)
+        return result.columns, result.collect()
 
-@pytest.mark.usefixtures("as_if_large")
-@pytest.mark.parametrize("query", STATED)
-def test_awkward_data_with_salted_joins(spark, awkward_dir, query):
-    assert_matches_sql(query(spark, awkward_dir), awkward_dir, crosscheck_sql(query))
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    cases = [(case["name"], case["folder"]) for case in selected]
+    pool = ThreadPoolExecutor(4)
+    yield {(name, folder): pool.submit(run, name, folder, request.getfixturevalue(folder)) for name, folder in cases}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("query", STATED)
-def test_empty_tables(spark, empty_dir, query):
-    assert_matches_sql(query(spark, empty_dir), empty_dir, crosscheck_sql(query))
+@pytest.mark.parametrize("name", STATED)
+@pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir", "empty_dir"])
+def test_the_result_equals_that_of_the_sql(results, request, name, folder):
+    columns, rows = results[name, folder].result()
+    expected = run_sql(request.getfixturevalue(folder), crosscheck_sql(QUERIES[name]))
+    assert columns == expected.columns
+    assert_rows(rows, expected.fetchall())
 
 
-@pytest.mark.parametrize("query", OPEN)
-def test_queries_without_sql_accept_empty_tables(spark, empty_dir, query):
-    assert len(query(spark, empty_dir).collect()) == (168 if query is QUERIES["forecast_hourly_plays"] else 0)
+@pytest.mark.parametrize("name", [name for name in QUERIES if name not in STATED])
+@pytest.mark.parametrize("folder", ["empty_dir"])
+def test_queries_without_sql_accept_empty_tables(results, name, folder):
+    _, rows = results[name, folder].result()
+    assert len(rows) == (168 if name == "forecast_hourly_plays" else 0)
