@@ -3,6 +3,7 @@
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +14,7 @@ from playmart.registry import QUERIES
 from playmart.reports import estimates
 from playmart.schemas import ACTIVITY_COLUMNS, SONG_UPDATE_COLUMNS, ddl
 from playmart.session import build_session
+from playmart.sources.data_folder import DataFolder
 from playmart.streaming import hourly_plays, listening_sessions, loads, runner
 from playmart.warehouse.catalog import Warehouse
 from playmart.warehouse.layout import STAGING_EVENTS, STAGING_SONGS
@@ -70,8 +72,7 @@ def _parser() -> argparse.ArgumentParser:
     command("stale", _stale)
 
     arguments = command("load", _load)
-    arguments.add_argument("--logs", required=True, help="folder, glob or packed table of JSON-lines logs")
-    arguments.add_argument("--songs", required=True, help="folder, glob or packed table of one-song JSON files")
+    _add_raw_sources(arguments)
     arguments.add_argument("--strict", action="store_true", help="fail on faulty input instead of setting it aside")
     arguments.add_argument("--whole-numbers", action="store_true", help="store song numbers without fractions")
     mode = arguments.add_mutually_exclusive_group()
@@ -96,6 +97,11 @@ def _parser() -> argparse.ArgumentParser:
     arguments.add_argument("--every", help="keep running at this interval, such as '1 minute'")
     arguments.add_argument("--files-per-batch", type=int)
 
+    arguments = command("pack", _pack, on_warehouse=False)
+    arguments.add_argument("data", help="the new folder of source tables")
+    _add_raw_sources(arguments)
+    arguments.add_argument("--delivered", required=True, type=date.fromisoformat, metavar="YYYY-MM-DD")
+
     arguments = command("query", _query, on_warehouse=False)
     arguments.add_argument("name", choices=QUERIES, metavar="name")
     arguments.add_argument("data", help="the folder of source tables")
@@ -105,6 +111,11 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _add_raw_sources(arguments: argparse.ArgumentParser) -> None:
+    arguments.add_argument("--logs", required=True, help="folder, glob or packed table of JSON-lines logs")
+    arguments.add_argument("--songs", required=True, help="folder, glob or packed table of one-song JSON files")
+
+
 def _reset(spark: SparkSession, options: argparse.Namespace) -> None:
     """Drop all tables and recreate the seven declared ones, empty."""
     warehouse = _warehouse(spark, options)
@@ -191,6 +202,11 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     stream.awaitTermination()
 
 
+def _pack(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Turn a delivery of raw files into a folder of source tables, for 'query' and 'apply'."""
+    DataFolder(spark, options.data).fill(options.logs, options.songs, options.delivered)
+
+
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a named query on a folder of source tables."""
     result = QUERIES[options.name](spark, options.data)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from playmart.functions.events import is_play
 from playmart.functions.text import normal_form
 from playmart.operators.edit_distance import edit_distance_join
-from playmart.operators.skew import skew_join
+from playmart.operators.skew import HotKeys, skew_join
 from playmart.plans.star import matchable_songs
 
 
@@ -29,13 +29,10 @@ def fuzzy_title_match(events: DataFrame, songs: DataFrame, max_distance: int = 2
     """For each unmatched (artist, song), that artist's closest title within ``max_distance`` edits."""
     plays = events.where(is_play() & F.col("artist").isNotNull() & (F.col("song") != ""))
     missed = _unmatched(plays.select("artist", "song"), songs)
-    titles = (
-        matchable_songs(songs)
-        .groupBy(F.col("artist_name").alias("artist"), "title")
-        .agg(F.min("song_id").alias("song_id"))
-    )
+    records = matchable_songs(songs).withColumnRenamed("artist_name", "artist")
+    titles = records.groupBy("artist", "title").agg(F.min("song_id").alias("song_id"))
     return (
-        edit_distance_join(missed, titles, ["artist"], "song", "title", max_distance)
+        edit_distance_join(missed, titles, HotKeys.of(records, ["artist"]), "song", "title", max_distance)
         .groupBy("artist", "song", "n_plays")
         .agg(F.min(F.struct("distance", "song_id", "title")).alias("best"))
         .select("artist", "song", "best.song_id", "best.title", "best.distance", "n_plays")

@@ -1,54 +1,70 @@
 """Joining texts that differ by a few edits, without comparing all pairs.
 
-This is the partition filter of Li, Deng, Wang and Feng (Pass-Join, VLDB 2011). Cut a text into d + 1 segments:
-d edits leave at least one of them whole, and shift it only a little. So an equi-join on segments finds every
-match, and only its results are measured.
+This extends the partition filter of Li, Deng, Wang and Feng (Pass-Join, VLDB 2011). Cut a text into d + w
+segments: d edits leave at least w of them whole, and shift them only a little. So an equi-join on w segments at a
+time finds every match, and only its results are measured. A greater w costs more keys per text but lets fewer
+strangers through, such as titles that merely end in "(Live)".
 """
 
 from collections.abc import Sequence
+from itertools import combinations, product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmart.operators.skew import skew_join
+from playmart.operators.skew import HotKeys, skew_join
+
+_WHOLE_SEGMENTS_IN_HOT_GROUPS = 3
 
 
 def edit_distance_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], left_text: str, right_text: str, max_distance: int
+    left: DataFrame, right: DataFrame, hot: HotKeys, left_text: str, right_text: str, max_distance: int
 ) -> DataFrame:
-    """The distinct pairs of rows with equal ``keys`` whose texts are within ``max_distance``, with their ``distance``.
+    """The distinct pairs with equal ``hot.keys`` whose texts are within ``max_distance``, with their ``distance``.
 
-    An edit inserts, deletes or substitutes one code point.
+    An edit inserts, deletes or substitutes one code point. Hot groups get the stricter filter.
     """
-    segments = range(max_distance + 1)
-    in_place = [(0, segment, 0) for segment in segments]
-    shifted = [
-        (growth, segment, shift)
-        for growth in range(-max_distance, max_distance + 1)
-        for segment in segments
-        for shift in range(-segment, segment + 1)
-        if abs(growth - shift) <= max_distance - segment
-    ]
-    candidates = skew_join(
-        _with_segments(left, left_text, shifted, len(segments)),
-        _with_segments(right, right_text, in_place, len(segments)),
-        [*keys, "_segment"],
-    )
-    measured = candidates.drop("_segment").withColumn("distance", F.levenshtein(left_text, right_text, max_distance))
+
+    def candidates(groups: Column, n_whole: int) -> DataFrame:
+        probes = _with_signatures(left.where(groups), left_text, max_distance, n_whole, length_changes=(-1, 0, 1))
+        index = _with_signatures(right.where(groups), right_text, max_distance, n_whole, length_changes=(0,))
+        return skew_join(probes, index, [*hot.keys, "_signature"]).drop("_signature")
+
+    pairs = candidates(~hot.is_hot(), 1)
+    if hot.pieces:
+        pairs = pairs.unionByName(candidates(hot.is_hot(), _WHOLE_SEGMENTS_IN_HOT_GROUPS))
+    measured = pairs.withColumn("distance", F.levenshtein(left_text, right_text, max_distance))
     return measured.where(F.col("distance") >= 0).distinct()
 
 
-def _with_segments(rows: DataFrame, text: str, cuts: list[tuple[int, int, int]], n_segments: int) -> DataFrame:
-    """One row per cut: the hash of a segment as it would lie in a text that is ``growth`` code points shorter."""
-    growth, segment, shift = (F.col("_cut")[part] for part in range(3))
-    length = F.length(text) - growth
+def _cuts(n_edits: int, n_whole: int, length_changes: Sequence[int]) -> list[tuple[int, ...]]:
+    """Every way for edits to leave segments whole, as (growth of the text, segment, its shift, segment, ...).
+
+    Several edits in one segment shift the others just as one edit each in neighbouring segments would.
+    """
+    segments, cuts = range(n_edits + n_whole), set()
+    for edited, changes in product(combinations(segments, n_edits), product(length_changes, repeat=n_edits)):
+        cut = [sum(changes)]
+        for segment in sorted(set(segments) - set(edited)):
+            cut += [segment, sum(change for place, change in zip(edited, changes) if place < segment)]
+        cuts.add(tuple(cut))
+    return sorted(cuts)
+
+
+def _with_signatures(
+    rows: DataFrame, text: str, n_edits: int, n_whole: int, length_changes: Sequence[int]
+) -> DataFrame:
+    """One row per cut, with a hash of the unedited text's length and of the segments that the cut leaves whole."""
+    cut = F.col("_cut")
+    length = F.length(text) - cut[0]
 
-    def border(index: Column) -> Column:
-        return F.call_function("div", index * length, F.lit(n_segments)).cast("int")
+    def border(segment: Column) -> Column:
+        return F.call_function("div", segment * length, F.lit(n_edits + n_whole)).cast("int")
 
-    content = F.substr(F.col(text), border(segment) + shift + 1, border(segment + 1) - border(segment))
-    return (
-        rows.withColumn("_cut", F.explode(F.lit([list(cut) for cut in cuts])))
-        .withColumn("_segment", F.xxhash64(length, segment, content))
-        .drop("_cut")
-    )
+    parts = [length]
+    for place in range(1, 2 * n_whole, 2):
+        segment, shift = cut[place], cut[place + 1]
+        parts += [segment, F.substr(F.col(text), border(segment) + shift + 1, border(segment + 1) - border(segment))]
+    cuts = ", ".join(f"array{numbers}" for numbers in _cuts(n_edits, n_whole, length_changes))
+    exploded = rows.withColumn("_cut", F.explode(F.expr(f"array({cuts})")))
+    return exploded.withColumn("_signature", F.xxhash64(*parts)).drop("_cut")

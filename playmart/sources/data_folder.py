@@ -1,11 +1,15 @@
 """A folder that holds the service's five source tables as Parquet."""
 
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from playmart.operators.conform import conform
 from playmart.schemas import ACTIVITY_COLUMNS, SONG_COLUMNS, SONG_UPDATE_COLUMNS, Columns, ddl
 from playmart.sources.raw_files import read_log_lines, read_song_files
+from playmart.sources.records import is_rejected, parse_log_lines, parse_song_files
 
 
 @dataclass(frozen=True)
@@ -42,5 +46,20 @@ class DataFolder:
         """The two inputs of the star schema."""
         return self.activity_log(), self.song_catalog()
 
+    def fill(self, log_path: str, song_path: str, delivered: date) -> None:
+        """Create the five tables from one delivery of raw files. None of them may exist yet.
+
+        The many small files are read once, into the packed tables, and parsed from there. Whatever can't be
+        parsed stays in the packed tables, where the quarantine jobs find it.
+        """
+        read_log_lines(self.spark, log_path).write.parquet(self.table_path("log_lines"))
+        read_song_files(self.spark, song_path).hint("rebalance").write.parquet(self.table_path("song_files"))
+        day = F.lit(delivered.isoformat())
+        events = parse_log_lines(self.log_lines()).where(~is_rejected()).withColumn("log_date", day)
+        songs = parse_song_files(self.song_files()).where(~is_rejected()).withColumn("delivered_at", day)
+        conform(events, ACTIVITY_COLUMNS).write.parquet(self.table_path("activity_log"))
+        conform(songs, SONG_UPDATE_COLUMNS).write.parquet(self.table_path("song_updates"))
+        conform(self.song_updates(), SONG_COLUMNS).write.parquet(self.table_path("song_catalog"))
+
     def _read(self, table: str, columns: Columns) -> DataFrame:
         return self.spark.read.schema(ddl(columns)).parquet(self.table_path(table))

@@ -1,19 +1,23 @@
 """The command line, from an empty folder to a checked warehouse. The files are made up for the test."""
 
+from datetime import date, datetime
+
 import pytest
 
 from playmart.cli import main
 from playmart.registry import QUERIES
+from playmart.sources.data_folder import DataFolder
 from tests.builders import write_files
 from tests.compare import assert_rows
 
+RAW_FILES = {
+    "logs/a/1.json": '{"page": "NextSong", "song": "Alpha", "ts": 1, "userId": "1"}\n504\n',
+    "songs/a/1.json": '{"song_id": "S-42", "title": "Alpha"}',
+}
+
 
 def test_reset_load_validate_and_query(spark, tmp_path, capsys):
-    files = {
-        "logs/a/1.json": '{"page": "NextSong", "song": "Alpha", "ts": 1, "userId": "1"}\n504\n',
-        "songs/a/1.json": '{"song_id": "S-42", "title": "Alpha"}',
-    }
-    root = write_files(tmp_path, files)
+    root = write_files(tmp_path, RAW_FILES)
     warehouse = [f"{root}/warehouse", "--prefix", "cli_"]
     sources = ["--logs", f"{root}/logs", "--songs", f"{root}/songs"]
 
@@ -42,6 +46,17 @@ def test_deliveries_are_applied_to_a_lasting_warehouse(spark, awkward_dir, tmp_p
     assert "current_songs/version-" in capsys.readouterr().out
 
 
+def test_raw_files_are_packed_into_a_data_folder(spark, tmp_path):
+    root = write_files(tmp_path, RAW_FILES)
+    sources = ["--logs", f"{root}/logs", "--songs", f"{root}/songs"]
+    assert main(["pack", f"{root}/data", *sources, "--delivered", "2025-02-03"]) == 0
+    data = DataFolder(spark, f"{root}/data")
+    assert_rows(data.activity_log().select("song", "log_date"), [("Alpha", date(2025, 2, 3))])
+    assert_rows(data.song_updates().select("song_id", "delivered_at"), [("S-42", datetime(2025, 2, 3))])
+    assert_rows(QUERIES["join_title"](spark, data.path).select("user_id", "song_id"), [("1", "S-42")])
+    assert_rows(QUERIES["quarantine_log_lines"](spark, data.path).select("line_no", "line_text"), [(2, "504")])
+
+
 def test_named_queries(spark, sample_dir, tmp_path, capsys):
     assert main(["list"]) == 0
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(QUERIES)

@@ -124,16 +124,26 @@ def edit_distance(one: str, other: str) -> int:
 
 
 @pytest.mark.parametrize("max_distance", [1, 2, 3])
-def test_edit_distance_join_misses_nothing(spark, max_distance):
+def test_edit_distance_join_misses_nothing_in_ordinary_and_hot_groups(spark, max_distance):
     rng = random.Random(max_distance)
+
+    def mistyped(text):
+        for _ in range(max_distance):
+            place = rng.randint(0, len(text))
+            text = text[:place] + rng.choice(["", "z"]) + text[place + rng.randint(0, 1) :]
+        return text
+
     left, right = (
         {(rng.choice("xy"), "".join(rng.choices("aaéè😀", k=rng.randrange(10)))) for _ in range(300)}
         for _ in range(2)
     )
+    spelled_out = [(key, "bcdefghijklmnop"[:length]) for key in "xy" for length in range(16)]
+    left |= {(key, mistyped(text)) for key, text in spelled_out * 25}
+    right |= set(spelled_out)
     found = edit_distance_join(
         frame(spark, left, key="string", one="string"),
         frame(spark, right, key="string", other="string"),
-        ["key"],
+        HotKeys(["key"], {spark.sql("SELECT xxhash64('x')").first()[0]: 2}),
         "one",
         "other",
         max_distance,

@@ -96,18 +96,20 @@ def test_columns_are_bound_by_name(spark, warehouse):
 
 
 @pytest.mark.usefixtures("no_coalescing")
-def test_dimensions_are_sorted_across_their_files(spark, warehouse):
+@pytest.mark.parametrize("append", [False, True])
+def test_dimensions_are_sorted_across_their_files(spark, warehouse, append):
     table = warehouse.table(NUMBERS)
-    table.replace(spark.range(500).repartition(5))
+    table.write(spark.range(500).repartition(5), append=append)
     files = sorted(data_files(table))
     assert len(files) > 1
     assert [n for file in files for n in pq.read_table(file)["id"].to_pylist()] == list(range(500))
 
 
 @pytest.mark.usefixtures("no_coalescing")
-def test_the_fact_is_bucketed_by_user_and_sorted_with_a_hot_user_split(spark, warehouse):
+@pytest.mark.parametrize("append", [False, True])
+def test_the_fact_is_bucketed_by_user_and_sorted_with_a_hot_user_split(spark, warehouse, append):
     table = warehouse.table(SONGPLAYS)
-    KeyedWriter(table).write(fact_rows(spark, 0, 4000), append=False)
+    KeyedWriter(table).write(fact_rows(spark, 0, 4000), append=append)
     buckets_of = defaultdict(set)
     for file in data_files(table):
         content = pq.read_table(file).to_pydict()
