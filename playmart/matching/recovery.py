@@ -8,6 +8,7 @@ from playmart.functions.text import normal_form
 from playmart.operators.edit_distance import edit_distance_join
 from playmart.operators.skew import HotKeys, skew_join
 from playmart.plans.star import matchable_songs
+from playmart.storage import materialize
 
 
 def normalized_title_match(events: DataFrame, songs: DataFrame) -> DataFrame:
@@ -28,7 +29,7 @@ def normalized_title_match(events: DataFrame, songs: DataFrame) -> DataFrame:
 def fuzzy_title_match(events: DataFrame, songs: DataFrame, max_distance: int = 2) -> DataFrame:
     """For each unmatched (artist, song), that artist's closest title within ``max_distance`` edits."""
     plays = events.where(is_play() & F.col("artist").isNotNull() & (F.col("song") != ""))
-    missed = _unmatched(plays.select("artist", "song"), songs)
+    missed = materialize(_unmatched(plays.select("artist", "song"), songs))
     records = matchable_songs(songs).withColumnRenamed("artist_name", "artist")
     titles = records.groupBy("artist", "title").agg(F.min("song_id").alias("song_id"))
     return (

@@ -43,9 +43,9 @@ def recommend_artists(events: DataFrame, before_ms: int, size: int = 10, n_taste
     listeners = materialize(clusters.transform(vectors).drop("vector").join(ids, "id").join(breadth, "user_id"))
 
     rankings = materialize(_rank_artists(heard, listeners))
-    # Spark's size estimate doesn't count generated rows, so the hint keeps it from broadcasting the places.
-    places = _first_places(listeners, F.col("n_heard") + size).hint("merge")
-    unheard = skew_join(places, rankings, ["taste", "place"]).join(heard, ["user_id", "artist"], "left_anti")
+    places = _first_places(listeners, F.col("n_heard") + size)
+    considered = skew_join(places, rankings, ["taste", "place"], exploded=True)
+    unheard = considered.join(heard, ["user_id", "artist"], "left_anti")
     best = top_per_group(unheard, ["user_id"], ["place"], size, "rec_rank")
     return best.select("user_id", "rec_rank", "artist", "score")
 

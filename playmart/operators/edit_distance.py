@@ -28,7 +28,7 @@ def edit_distance_join(
     def candidates(groups: Column, n_whole: int) -> DataFrame:
         probes = _with_signatures(left.where(groups), left_text, max_distance, n_whole, length_changes=(-1, 0, 1))
         index = _with_signatures(right.where(groups), right_text, max_distance, n_whole, length_changes=(0,))
-        return skew_join(probes, index, [*hot.keys, "_signature"]).drop("_signature")
+        return skew_join(probes, index, [*hot.keys, "_signature"], exploded=True).drop("_signature")
 
     pairs = candidates(~hot.is_hot(), 1)
     if hot.pieces:

@@ -74,20 +74,29 @@ class HotKeys:
 
 
 def skew_join(
-    left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner", like: DataFrame | None = None
+    left: DataFrame,
+    right: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    *,
+    like: DataFrame | None = None,
+    exploded: bool = False,
 ) -> DataFrame:
     """``left.join(right, on, how)`` for a left side that may have hot keys.
 
     A right side within the broadcast threshold needs no help, since the left side is then not shuffled. Beyond
     it, hot keys are found and salted. ``like`` is a cheaper frame with the left side's key distribution, to
-    spare computing the left side twice.
+    spare computing the left side twice. Spark's size estimates don't count ``exploded`` rows, so if a side has
+    them, neither is broadcast.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if how not in _LEFT_PRESERVING_JOINS:
         raise ValueError(f"how must be one of {_LEFT_PRESERVING_JOINS}, not {how!r}")
     if left.select(keys).dtypes != right.select(keys).dtypes:
         raise TypeError(f"the join keys {keys} must have the same types on both sides")
-    if fits_broadcast(right):
+    if exploded:
+        right = right.hint("merge")
+    elif fits_broadcast(right):
         return left.join(right, keys, how)
     hot = HotKeys.of(left if like is None else like, keys)
     if not hot.pieces:

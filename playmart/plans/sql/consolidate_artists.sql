@@ -10,6 +10,8 @@ locations AS (
 positions AS (
     SELECT artist_id, artist_latitude AS latitude, artist_longitude AS longitude FROM song_catalog
     WHERE artist_latitude BETWEEN -90 AND 90 AND artist_longitude BETWEEN -180 AND 180
+        -- DuckDB may skip the range checks on the strength of Parquet statistics, which leave NaN out.
+        AND isfinite(artist_latitude + artist_longitude)
     GROUP BY artist_id, artist_latitude, artist_longitude
     QUALIFY row_number() OVER (PARTITION BY artist_id ORDER BY count(*) DESC, artist_latitude, artist_longitude) = 1
 ),

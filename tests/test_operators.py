@@ -46,6 +46,13 @@ def test_skew_join_spreads_even_exact_copies(spark):
     assert max(row.hot for row in per_task) < 5000
 
 
+def test_exploded_rows_are_not_broadcast(spark):
+    many = spark.range(1).select(F.explode(F.sequence(F.lit(0), F.col("id") + 10**6)).alias("key"))
+    joined = skew_join(skewed(spark).union(skewed(spark)), many, "key", exploded=True)
+    plan = joined._jdf.queryExecution().executedPlan().toString()
+    assert "_salt" in plan and "Broadcast" not in plan
+
+
 def test_skew_join_refuses_what_salting_would_get_wrong(spark):
     with pytest.raises(ValueError):
         skew_join(skewed(spark), skewed(spark), "key", "full")

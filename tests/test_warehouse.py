@@ -2,12 +2,13 @@ import re
 from collections import defaultdict
 from dataclasses import replace
 from pathlib import Path
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from playmart.storage import materialize
+from playmart.storage import materialize, scratch_folder
 from playmart.warehouse.keyed import KeyedWriter
 from playmart.warehouse.catalog import Warehouse
 from playmart.warehouse.journal import Journal
@@ -213,3 +214,10 @@ def test_intermediate_results_go_to_the_sessions_checkpoint_folder(spark):
     [file] = materialize(spark.range(1, numPartitions=1)).inputFiles()
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     assert Path(file.removeprefix("file:")).is_relative_to(shared.removeprefix("file:"))
+
+
+def test_a_cluster_without_a_checkpoint_folder_is_refused():
+    cluster = mock.Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
+    cluster.sparkContext.master = "yarn"
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_folder(cluster)
