@@ -59,16 +59,18 @@ def _first_places(listeners: DataFrame, depth: Column) -> DataFrame:
 
 def _rank_artists(heard: DataFrame, listeners: DataFrame) -> DataFrame:
     """All artists in each taste group's order, as (taste, place, artist, score)."""
-    group_sizes = dict(sorted(listeners.groupBy("taste").count().collect()))
-    fans = skew_join(heard, listeners.select("user_id", "taste"), "user_id")
-    prior = _PRIOR_LISTENERS * F.count("*") / sum(group_sizes.values())
-    scores = [
-        part
-        for taste, group_size in group_sizes.items()
-        for part in (F.lit(taste), (F.count_if(F.col("taste") == taste) + prior) / (group_size + _PRIOR_LISTENERS))
-    ]
-    scored = fans.groupBy("artist").agg(F.create_map(*scores).alias("scores"))
-    tier = F.struct((-F.col("score")).alias("negated"), F.pmod(F.xxhash64("artist"), F.lit(_TIE_SHARDS)).alias("shard"))
-    listed = scored.select("artist", F.explode("scores").alias("taste", "score")).withColumn("tier", tier)
+    tastes, sizes = map(list, zip(*sorted(listeners.groupBy("taste").count().collect())))
+    audiences = materialize(
+        skew_join(heard, listeners.select("user_id", "taste"), "user_id")
+        .groupBy("artist", "taste")
+        .count()
+        .groupBy("artist")
+        .agg(F.map_from_entries(F.collect_list(F.struct("taste", "count"))).alias("fans"), F.sum("count").alias("all"))
+    )
+    fans = F.coalesce(F.try_element_at("fans", "taste"), F.lit(0))
+    score = (fans + _PRIOR_LISTENERS * F.col("all") / sum(sizes)) / (F.col("group_size") + _PRIOR_LISTENERS)
+    tier = F.struct((-score).alias("negated"), F.pmod(F.xxhash64("artist"), F.lit(_TIE_SHARDS)).alias("shard"))
+    groups = F.explode(F.map_from_arrays(F.lit(tastes), F.lit(sizes))).alias("taste", "group_size")
+    listed = audiences.select("*", groups).withColumns({"score": score, "tier": tier})
     ranked = scan_in_slices(listed, ["taste"], ["tier", "artist"], F.col("tier"), place=RunningTotal())
     return ranked.select("taste", "place", "artist", "score")

@@ -85,7 +85,8 @@ def scan_in_slices(
     summaries = rows.groupBy(piece).agg(*[scan.of_slice(order).alias(name) for name, scan in scans.items()])
     carries = summaries.withColumns({name: scan.carried(name, across) for name, scan in scans.items()})
     results = {name: scan.combined(scan.over(within), F.col(name)) for name, scan in scans.items()}
-    return rows.join(carries, piece).withColumns(results).drop("_slice")
+    # The window needs the rows shuffled and sorted by slice anyway, so a merge join comes free.
+    return rows.join(carries.hint("merge"), piece).withColumns(results).drop("_slice")
 
 
 def scan_groups(

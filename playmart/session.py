@@ -11,14 +11,19 @@ T = TypeVar("T")
 
 _ROWS_PER_TASK = 100_000
 _FEWEST_TASKS = 8
-# Recording the Python call site of every column expression takes longer than planning the query.
-_DEFAULT_SETTINGS = {"spark.python.sql.dataFrameDebugging.enabled": "false"}
+_OPEN_COST = "spark.sql.files.openCostInBytes"
 
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start or join a session. No job's result depends on how the session is configured."""
-    builder = SparkSession.builder.appName("playmart").config(map=_DEFAULT_SETTINGS | (settings or {}))
-    return (builder.master(master) if master else builder).getOrCreate()
+    # Recording the Python call site of every column expression takes longer than planning the query.
+    builder = SparkSession.builder.appName("playmart").config("spark.python.sql.dataFrameDebugging.enabled", "false")
+    builder = builder.config(map=settings or {})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    # Song files have a few hundred bytes. At the default cost of 4 MB per file, a task would read only 32.
+    if spark.conf.get(_OPEN_COST, None) is None:
+        spark.conf.set(_OPEN_COST, "512k")
+    return spark
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
