@@ -26,6 +26,9 @@ from playmart.warehouse.layout import (
 
 REJECTED_SONGPLAYS = TableSpec(STAGING, "rejected_songplays", SONGPLAY_COLUMNS)
 
+# Further work on a table that has just been written. By raising, it stops the load.
+TableHook = Callable[[TableSpec], None]
+
 
 def load_files(
     warehouse: Warehouse,
@@ -53,32 +56,39 @@ def load_files(
             logs.refuse_rejects()
             songs.refuse_rejects()
             _refuse_untimed(logs.accepted, songs.accepted)
-        if append:
-            set_aside = (
-                lambda: staging.set_aside_lines(warehouse, logs.rejected),
-                lambda: staging.set_aside_files(warehouse, songs.rejected),
-            )
-        else:
-            set_aside = (
-                lambda: warehouse.table(staging.REJECTED_LINES).replace(logs.rejected),
-                lambda: warehouse.table(staging.REJECTED_FILES).replace(songs.rejected),
-            )
-        run_together(spark, *set_aside)
+
+        def set_rejects_aside(staged: TableSpec) -> None:
+            if staged is STAGING_EVENTS:
+                staging.set_aside_lines(warehouse, logs.rejected, keep_earlier=append)
+            elif staged is STAGING_SONGS:
+                staging.set_aside_files(warehouse, songs.rejected, keep_earlier=append)
+
         if load_id:
-            resume_load(warehouse, load_id, logs.accepted, songs.accepted)
+            resume_load(warehouse, load_id, logs.accepted, songs.accepted, after_write=set_rejects_aside)
         else:
-            load_records(warehouse, logs.accepted, songs.accepted, append=append)
+            load_records(warehouse, logs.accepted, songs.accepted, append=append, after_write=set_rejects_aside)
 
 
-def load_records(warehouse: Warehouse, events: DataFrame, songs: DataFrame, *, append: bool = False) -> None:
+def load_records(
+    warehouse: Warehouse,
+    events: DataFrame,
+    songs: DataFrame,
+    *,
+    append: bool = False,
+    after_write: TableHook = lambda spec: None,
+) -> None:
     """Stage parsed events and songs, then build the five star tables from the staging tables.
 
     By default everything is replaced, so a load can be repeated. With ``append`` only event staging is; the
     other tables grow, and their new rows are not compared with the stored ones.
     """
+
+    def write(spec: TableSpec) -> None:
+        _write_table(warehouse, spec, events, songs, append)
+        after_write(spec)
+
     for independent_tables in ((STAGING_EVENTS, STAGING_SONGS), STAR_TABLES):
-        writes = [partial(_write_table, warehouse, spec, events, songs, append) for spec in independent_tables]
-        run_together(warehouse.spark, *writes)
+        run_together(warehouse.spark, *[partial(write, spec) for spec in independent_tables])
 
 
 def load_fact(
@@ -99,13 +109,14 @@ def resume_load(
     load_id: str,
     events: DataFrame,
     songs: DataFrame,
-    check: Callable[[TableSpec], None] = lambda spec: None,
+    *,
+    after_write: TableHook = lambda spec: None,
 ) -> dict[TableSpec, int]:
     """Run the load called ``load_id`` table by table, skipping what its earlier runs have finished.
 
-    ``check`` is called when a table has been written and before it is recorded as finished; by raising, it
-    stops the run. A table that isn't recorded is replaced by the next run, and so are all after it. Returns
-    the run in which each table was finished, counting from 1 the runs that finished any.
+    A table is recorded as finished once it is written and ``after_write`` has returned. One that isn't recorded
+    is replaced by the next run, and so are all after it. Returns the run in which each table was finished,
+    counting from 1 the runs that finished any.
     """
     finished = {}
     for spec in LOAD_ORDER:
@@ -116,7 +127,7 @@ def resume_load(
     run = max(finished.values(), default=0) + 1
     for spec in LOAD_ORDER[len(finished) :]:
         _write_table(warehouse, spec, events, songs, append=False)
-        check(spec)
+        after_write(spec)
         warehouse.table(spec).journal("finished").record(load_id, run=run)
         finished[spec] = run
     return finished

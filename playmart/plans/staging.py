@@ -17,6 +17,7 @@ from playmart.sources.records import is_rejected, parse_log_lines, parse_song_fi
 from playmart.storage import cached
 from playmart.warehouse.catalog import Warehouse
 from playmart.warehouse.layout import STAGING, STAGING_EVENTS, STAGING_SONGS, TableSpec
+from playmart.warehouse.tables import Table
 
 REJECTED_LINES = TableSpec(
     STAGING,
@@ -87,12 +88,12 @@ def stage_songs(warehouse: Warehouse, files: DataFrame, strict: bool = False, wh
         warehouse.table(STAGING_SONGS).append(songs.accepted)
 
 
-def set_aside_lines(warehouse: Warehouse, rejected: DataFrame) -> None:
-    warehouse.table(REJECTED_LINES).append_missing(rejected, ["file_path", "line_no"])
+def set_aside_lines(warehouse: Warehouse, rejected: DataFrame, keep_earlier: bool = True) -> None:
+    _set_aside(warehouse.table(REJECTED_LINES), rejected, ["file_path", "line_no"], keep_earlier)
 
 
-def set_aside_files(warehouse: Warehouse, rejected: DataFrame) -> None:
-    warehouse.table(REJECTED_FILES).append_missing(rejected, ["file_path"])
+def set_aside_files(warehouse: Warehouse, rejected: DataFrame, keep_earlier: bool = True) -> None:
+    _set_aside(warehouse.table(REJECTED_FILES), rejected, ["file_path"], keep_earlier)
 
 
 def quarantine_log_lines(warehouse: Warehouse, lines: DataFrame) -> None:
@@ -131,3 +132,10 @@ def stage_whole_files(warehouse: Warehouse, lines: DataFrame) -> None:
             lambda: warehouse.table(REFUSED_LOG_FILES).replace(refused_files),
             lambda: warehouse.table(STAGING_EVENTS).replace(staged_plays(plays)),
         )
+
+
+def _set_aside(table: Table, rejected: DataFrame, identity: list[str], keep_earlier: bool) -> None:
+    if keep_earlier:
+        table.append_missing(rejected, identity)
+    else:
+        table.replace(rejected)

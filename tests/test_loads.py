@@ -156,7 +156,7 @@ def test_a_resumed_load_redoes_only_what_was_not_finished(spark, warehouse):
             raise Stopped
 
     with pytest.raises(Stopped):
-        load.resume_load(warehouse, "monday", *parsed(spark), check=stop_at_users)
+        load.resume_load(warehouse, "monday", *parsed(spark), after_write=stop_at_users)
     unfinished = data_files(warehouse.table(USERS))
     finished = files_in_use(warehouse) - unfinished
 
@@ -172,6 +172,15 @@ def test_a_resumed_load_redoes_only_what_was_not_finished(spark, warehouse):
     assert set(sizes(warehouse).values()) == {0}
 
 
+def test_a_finished_named_load_from_files_writes_nothing_again(warehouse, tmp_path):
+    sources = raw_folders(tmp_path, FAULTS)
+    load.load_files(warehouse, *sources, load_id="monday")
+    assert warehouse.read(staging.REJECTED_LINES).count() == warehouse.read(staging.REJECTED_FILES).count() == 1
+    files = stored_files(warehouse)
+    load.load_files(reopen(warehouse), *sources, load_id="monday")
+    assert stored_files(warehouse) == files
+
+
 @pytest.mark.parametrize("name", ["fact_songplays", "stream_songplays"])
 @pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir"])
 def test_the_fact_holds_the_title_join_with_dense_keys(spark, request, name, folder):
