@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from playmart.operators.constraints import LoadRefused
 from playmart.plans import current, export, incremental, level_history, load, pending
 from playmart.quality.validation import expected_counts, validate_load
-from playmart.registry import QUERIES
+from playmart.registry import QUERIES, TABLES
 from playmart.reports import estimates
 from playmart.schemas import ACTIVITY_COLUMNS, SONG_UPDATE_COLUMNS, ddl
 from playmart.session import build_session
@@ -88,6 +88,9 @@ def _parser() -> argparse.ArgumentParser:
     arguments = command("validate", _validate)
     arguments.add_argument("--expect", nargs="*", default=[], type=_expectation, metavar="TABLE=ROWS")
 
+    arguments = command("compact", _compact)
+    arguments.add_argument("table", choices=TABLES, metavar="table")
+
     arguments = command("sql", _sql)
     arguments.add_argument("statement")
 
@@ -179,9 +182,16 @@ def _validate(spark: SparkSession, options: argparse.Namespace) -> int:
     return 0 if report.counts.where("NOT passed").isEmpty() else 1
 
 
+def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Rewrite a table that appends have left in many small files. Nothing else may write it meanwhile."""
+    _warehouse(spark, options).table(TABLES[options.table]).compact()
+
+
 def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Run a Spark SQL statement on the seven declared tables."""
-    _warehouse(spark, options).create_tables()
+    """Run a Spark SQL statement on the warehouse's tables."""
+    warehouse = _warehouse(spark, options)
+    for spec in filter(warehouse.holds, TABLES.values()):
+        warehouse.table(spec).register()
     _show(spark.sql(options.statement))
 
 

@@ -37,9 +37,8 @@ def append_monthly_facts(warehouse: Warehouse, events: DataFrame, songs: DataFra
     A month is loaded once, so offer it only when it is complete.
     """
     writer = KeyedWriter(warehouse.table(SONGPLAYS))
-    loaded = writer.loaded_batches()
     for month, delivery in monthly_deliveries(events):
-        if month.isoformat() not in loaded:
+        if not writer.has_loaded(month.isoformat()):
             writer.append_once(month.isoformat(), star.songplays(delivery, songs))
 
 

@@ -1,4 +1,4 @@
-"""All queries by name. A query is a function of a session and a data folder that returns a DataFrame."""
+"""All queries and all tables by name. A query maps a session and a data folder to a DataFrame."""
 
 import inspect
 from collections.abc import Callable
@@ -7,10 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playmart.matching import queries as matching
 from playmart.models import queries as models
+from playmart.plans import current, export, incremental, level_history, load, pending, staging
 from playmart.plans import queries as plans
 from playmart.quality import queries as quality
+from playmart.reports import estimates
 from playmart.reports import queries as reports
+from playmart.streaming import hourly_plays, listening_sessions, loads
 from playmart.streaming import queries as streaming
+from playmart.warehouse.layout import LOAD_ORDER, TableSpec
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -20,3 +24,31 @@ QUERIES: dict[str, Query] = {
     for name, function in vars(module).items()
     if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
 }
+
+TABLES: dict[str, TableSpec] = {
+    spec.name: spec
+    for spec in (
+        *LOAD_ORDER,
+        staging.REJECTED_LINES,
+        staging.REJECTED_FILES,
+        staging.LOG_FILE_REPORT,
+        staging.REFUSED_LOG_FILES,
+        load.REJECTED_SONGPLAYS,
+        incremental.TIME_BY_LOAD,
+        incremental.PLAYS_BY_DATE,
+        current.CURRENT_USERS,
+        current.CURRENT_SONGS,
+        current.CURRENT_ARTISTS,
+        level_history.LEVEL_HISTORY,
+        level_history.LEVEL_SIGHTINGS,
+        pending.PENDING_PLAYS,
+        pending.REMATCHED_PLAYS,
+        export.WIDE_SONGPLAYS,
+        estimates.DAILY_LISTENER_SKETCHES,
+        loads.STREAMED_EVENTS,
+        loads.UPDATED_SONGS,
+        hourly_plays.HOURLY_PLAYS,
+        hourly_plays.SEEN_PLAYS,
+        listening_sessions.LISTENING_SESSIONS,
+    )
+}

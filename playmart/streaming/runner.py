@@ -13,7 +13,7 @@ BatchHandler = Callable[[DataFrame, int], None]
 
 
 def stream_table(spark: SparkSession, path: str, columns: Columns, files_per_batch: int | None = None) -> DataFrame:
-    """The rows of the Parquet files that are, or will be, at ``path``."""
+    """The rows of the Parquet files that are, or will be, at or below ``path``."""
     parent, slash, name = path.rstrip("/").rpartition("/")
     # The file source takes a plain path for a folder. Written as a glob, it may also be a single file.
     return _reader(spark, files_per_batch).schema(ddl(columns)).parquet(f"{parent}{slash}{{{name}}}")
@@ -23,7 +23,7 @@ def stream_log_lines(spark: SparkSession, path: str, files_per_batch: int | None
     """The lines of raw log files in nested folders or in a packed table. Only packed lines are numbered yet."""
     if is_packed(path):
         return stream_table(spark, path, LOG_LINE_COLUMNS, files_per_batch)
-    return with_split_origin(_reader(spark, files_per_batch).text(path, recursiveFileLookup=True))
+    return with_split_origin(_reader(spark, files_per_batch).text(path))
 
 
 def start(rows: DataFrame, table: Table, handle: BatchHandler, every: str | None) -> StreamingQuery:
@@ -44,5 +44,5 @@ def is_merged(table: Table, batch_id: int) -> bool:
 
 def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
     # By default Spark ignores a file that is dated a week before the newest one, as a late copy may be.
-    reader = spark.readStream.option("maxFileAge", "36500d")
+    reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d")
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader

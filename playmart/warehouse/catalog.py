@@ -53,6 +53,10 @@ class Warehouse:
     def read(self, spec: TableSpec) -> DataFrame:
         return self.table(spec).read()
 
+    def holds(self, spec: TableSpec) -> bool:
+        """Whether the table has ever been created here."""
+        return self._folder_of(spec).exists()
+
     def reset(self) -> None:
         """Leave the three namespaces with nothing but the seven declared tables, all empty."""
         self.drop_namespaces()

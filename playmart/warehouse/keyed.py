@@ -26,11 +26,11 @@ class KeyedWriter:
         with scratch_folder(self._table.spark) as scratch:
             keyed, n_rows = number_rows(scratch.save(with_places(rows)), self._key, first_key)
             self._table.write(keyed, append=append)
-        self._next_key = first_key + n_rows
+        self._mark_next_key(first_key + n_rows)
 
     def append_once(self, batch: str, rows: DataFrame) -> None:
         """Append a batch unless it was loaded before. No stored row or key ever changes, even after a stop."""
-        if batch in self._table.journal("done"):
+        if self.has_loaded(batch):
             return
         first_key = self._take_next_key()
         prepared = self._table.journal("prepared")
@@ -38,9 +38,12 @@ class KeyedWriter:
             copy = OwnFolder(self._table.state_folder("batches"), "batch")
             placed = copy.save(with_places(rows))
             prepared.record(batch, folder=copy.name, first_key=first_key)
-            self._next_key = self._publish(batch, placed, first_key, resumed=False)
+            self._mark_next_key(self._publish(batch, placed, first_key, resumed=False))
             copy.remove()
 
+    def has_loaded(self, batch: str) -> bool:
+        return batch in self._table.journal("done")
+
     def loaded_batches(self) -> dict[str, range]:
         """The keys that each batch was given."""
         done = self._table.journal("done")
@@ -51,7 +54,16 @@ class KeyedWriter:
         if known is not None:
             return known
         self._complete_stopped_batches()
-        return self._table.read().agg(F.coalesce(F.max(self._key) + 1, F.lit(0))).first()[0]
+        mark = max(map(int, self._table.journal("marks").names()), default=0)
+        beyond = self._table.read().where(F.col(self._key) >= mark)
+        return beyond.agg(F.coalesce(F.max(self._key) + 1, F.lit(mark))).first()[0]
+
+    def _mark_next_key(self, key: int) -> None:
+        """The mark lets a later writer skip all older row groups when it looks for the greatest stored key."""
+        marks = self._table.journal("marks")
+        if str(key) not in marks:
+            marks.record(str(key))
+        self._next_key = key
 
     def _complete_stopped_batches(self) -> None:
         prepared = self._table.journal("prepared")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from playmart.operators.conform import conform
 from playmart.operators.constraints import require_values
+from playmart.operators.skew import gather_by
 from playmart.schemas import ddl
 from playmart.storage import Folder, OwnFolder
 from playmart.warehouse.journal import Journal
@@ -79,6 +80,15 @@ class Table:
         self._versions.publish(Version(base.number + 1, base.origin, content.name, kept, base.note | note), replaced)
         self.register()
 
+    def compact(self) -> None:
+        """Rewrite the same rows into few files, in their declared order. Keys, journals and streams carry on."""
+        rows = self.read()
+        if self.spec.partition_by:
+            rows = gather_by(rows, self.spec.partition_by)
+        elif not self.spec.sort_by:
+            rows = rows.hint("rebalance")
+        self.revise(rows)
+
     def missing(self, rows: DataFrame, on: Sequence[str], among: Column | None = None) -> DataFrame:
         """The rows whose values in ``on``, nulls equal, aren't stored yet.
 

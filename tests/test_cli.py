@@ -28,10 +28,12 @@ def test_reset_load_validate_and_query(spark, tmp_path, capsys):
     assert main(["validate", *warehouse, "--expect", "songplays=1", "artists=0"]) == 0
     assert main(["validate", *warehouse, "--expect", "songplays=2"]) == 1
     assert main(["stream", *warehouse, "events", f"{root}/logs"]) == 0
+    assert main(["compact", *warehouse, "streamed_events"]) == 0
+    assert main(["stream", *warehouse, "events", f"{root}/logs"]) == 0
     capsys.readouterr()
-    assert main(["sql", *warehouse, "SELECT song_id FROM cli_fact_tables.songplays"]) == 0
+    assert main(["sql", f"{root}/warehouse", "--prefix", "new_", "SELECT song_id FROM new_fact_tables.songplays"]) == 0
     assert "S-42" in capsys.readouterr().out
-    assert spark.table("cli_staging_tables.streamed_events").count() == 1
+    assert spark.table("new_staging_tables.streamed_events").count() == 1
 
 
 def test_deliveries_are_applied_to_a_lasting_warehouse(spark, awkward_dir, tmp_path, capsys):

@@ -158,6 +158,25 @@ def test_a_stopped_batch_is_completed_without_doubles_gaps_or_changes(spark, war
     assert visible.items() <= stored.items()
 
 
+def test_keys_continue_after_rows_that_were_stored_by_other_means(spark, warehouse):
+    table = warehouse.table(SONGPLAYS)
+    KeyedWriter(table).write(fact_rows(spark, 0, 2), append=False)
+    table.append(fact_rows(spark, 2, 3).withColumn("songplay_id", F.lit(40)))
+    KeyedWriter(table).append_once("a", fact_rows(spark, 3, 4))
+    assert sorted(keys_and_times(warehouse)) == [0, 1, 40, 41]
+
+
+def test_compaction_keeps_rows_keys_and_the_record_of_batches(spark, warehouse):
+    table = warehouse.table(SONGPLAYS)
+    for batch, start in [("a", 0), ("b", 100)]:
+        KeyedWriter(table).append_once(batch, fact_rows(spark, start, start + 100))
+    before, n_files = keys_and_times(warehouse), len(data_files(table))
+    table.compact()
+    KeyedWriter(table).append_once("b", fact_rows(spark, 100, 200))
+    assert keys_and_times(warehouse) == before
+    assert len(data_files(table)) == warehouse.buckets < n_files
+
+
 def test_an_append_ignores_what_the_tasks_of_a_killed_one_left_behind(spark, warehouse):
     table = warehouse.table(NUMBERS)
     table.append(spark.range(1))
