@@ -8,13 +8,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from playmart.operators.constraints import LoadRefused
-from playmart.plans import current, export, incremental, level_history, load, pending
+from playmart.plans import current, export, incremental, level_history, load, pending, staging
 from playmart.quality.validation import expected_counts, validate_load
 from playmart.registry import QUERIES, TABLES
 from playmart.reports import estimates
 from playmart.schemas import ACTIVITY_COLUMNS, SONG_UPDATE_COLUMNS, ddl
 from playmart.session import build_session
 from playmart.sources.data_folder import DataFolder
+from playmart.sources.raw_files import read_log_lines, read_song_files
 from playmart.streaming import hourly_plays, listening_sessions, loads, runner
 from playmart.warehouse.catalog import Warehouse
 from playmart.warehouse.layout import STAGING_EVENTS, STAGING_SONGS
@@ -79,6 +80,11 @@ def _parser() -> argparse.ArgumentParser:
     mode.add_argument("--append", action="store_true", help="add to the stored tables instead of replacing them")
     mode.add_argument("--load-id", help="name the load, so that running it again continues where it stopped")
 
+    arguments = command("stage", _stage)
+    arguments.add_argument("job", choices=["events", "songs", "whole-log-files"])
+    arguments.add_argument("source", help="folder, glob or packed table of raw files")
+    arguments.add_argument("--strict", action="store_true", help="for 'events' and 'songs': fail on faulty input")
+
     arguments = command("apply", _apply)
     arguments.add_argument("job", choices=[*_EVENT_JOBS, *_SONG_JOBS, *_EVENT_AND_SONG_JOBS, "facts"])
     arguments.add_argument("--events", help="Parquet with the columns of activity_log")
@@ -147,6 +153,18 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> None:
     _show(load.table_sizes(warehouse))
 
 
+def _stage(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Load one staging table only. 'whole-log-files' stages events but refuses every file with a bad line."""
+    warehouse = _warehouse(spark, options)
+    if options.job == "songs":
+        staging.stage_songs(warehouse, read_song_files(spark, options.source), options.strict)
+    elif options.job == "events":
+        staging.stage_events(warehouse, read_log_lines(spark, options.source), options.strict)
+    else:
+        staging.stage_whole_files(warehouse, read_log_lines(spark, options.source))
+        _show(warehouse.read(staging.REFUSED_LOG_FILES))
+
+
 def _apply(spark: SparkSession, options: argparse.Namespace) -> None:
     """Bring one table up to date with a delivery of parsed records."""
 

@@ -27,17 +27,17 @@ from playmart.warehouse.layout import (
 SECOND_DELIVERY = date(2025, 1, 1)
 
 
-def stage_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def stage_events(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """The event staging table: the plays in the raw log lines, with calendar fields."""
     warehouse = Warehouse.scratch(spark)
-    staging.stage_events(warehouse, DataFolder(spark, data_dir).log_lines())
+    staging.stage_events(warehouse, DataFolder(spark, data_dir).log_lines(), strict)
     return warehouse.read(STAGING_EVENTS)
 
 
-def stage_songs(spark: SparkSession, data_dir: str) -> DataFrame:
+def stage_songs(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """The song staging table: one row per readable raw song file."""
     warehouse = Warehouse.scratch(spark)
-    staging.stage_songs(warehouse, DataFolder(spark, data_dir).song_files())
+    staging.stage_songs(warehouse, DataFolder(spark, data_dir).song_files(), strict)
     return warehouse.read(STAGING_SONGS)
 
 
@@ -73,10 +73,10 @@ def join_title(spark: SparkSession, data_dir: str) -> DataFrame:
     return star.songplays(*DataFolder(spark, data_dir).events_and_songs())
 
 
-def fact_songplays(spark: SparkSession, data_dir: str) -> DataFrame:
+def fact_songplays(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """The fact table: plays matched to songs by title, with generated keys."""
     warehouse = Warehouse.scratch(spark)
-    load.load_fact(warehouse, *DataFolder(spark, data_dir).events_and_songs())
+    load.load_fact(warehouse, *DataFolder(spark, data_dir).events_and_songs(), strict=strict)
     return warehouse.read(SONGPLAYS)
 
 
@@ -100,10 +100,10 @@ def dim_time(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stored(TIME, star.time_rows(DataFolder(spark, data_dir).activity_log()))
 
 
-def full_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def full_load(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """The size of each of the seven tables after a load from the raw files."""
     data, warehouse = DataFolder(spark, data_dir), Warehouse.scratch(spark)
-    load.load_files(warehouse, data.table_path("log_lines"), data.table_path("song_files"))
+    load.load_files(warehouse, data.table_path("log_lines"), data.table_path("song_files"), strict=strict)
     return load.table_sizes(warehouse)
 
 

@@ -38,8 +38,12 @@ class Folder:
         self._fs.mkdirs(self._path)
 
     def names(self) -> list[str]:
-        """The sorted names of the folder's entries."""
-        return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._path)) if self.exists() else []
+        """The sorted names of the folder's entries. They cross from the JVM as one string, not one by one."""
+        if not self.exists():
+            return []
+        paths = self._hadoop.FileUtil.stat2Paths(self._fs.listStatus(self._path))
+        listed = self.spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
+        return sorted(path.rpartition("/")[2] for path in listed.split("\0") if path)
 
     def read_text(self, name: str) -> str | None:
         """The content of a small file, or None if there is no such file."""

@@ -18,11 +18,10 @@ class KeyedWriter:
     def __init__(self, table: Table):
         self._table = table
         self._key = table.spec.key
-        # Known only after a write that ended well. Without it, the table and its journals are consulted.
-        self._next_key: int | None = None
+        self._own_mark: int | None = None
 
     def write(self, rows: DataFrame, *, append: bool) -> None:
-        first_key = self._take_next_key() if append else 0
+        first_key = self._next_key() if append else 0
         with scratch_folder(self._table.spark) as scratch:
             keyed, n_rows = number_rows(scratch.save(with_places(rows)), self._key, first_key)
             self._table.write(keyed, append=append)
@@ -32,13 +31,13 @@ class KeyedWriter:
         """Append a batch unless it was loaded before. No stored row or key ever changes, even after a stop."""
         if self.has_loaded(batch):
             return
-        first_key = self._take_next_key()
+        first_key = self._next_key()
         prepared = self._table.journal("prepared")
         if batch not in prepared:
             copy = OwnFolder(self._table.state_folder("batches"), "batch")
             placed = copy.save(with_places(rows))
             prepared.record(batch, folder=copy.name, first_key=first_key)
-            self._mark_next_key(self._publish(batch, placed, first_key, resumed=False))
+            self._publish(batch, placed, first_key, resumed=False)
             copy.remove()
 
     def has_loaded(self, batch: str) -> bool:
@@ -49,12 +48,13 @@ class KeyedWriter:
         done = self._table.journal("done")
         return {batch: range(*done.get(batch)["keys"]) for batch in done.names()}
 
-    def _take_next_key(self) -> int:
-        known, self._next_key = self._next_key, None
-        if known is not None:
-            return known
+    def _next_key(self) -> int:
+        """The table itself is read only if something has happened since this writer's last complete write."""
         self._complete_stopped_batches()
         mark = max(map(int, self._table.journal("marks").names()), default=0)
+        own_mark, self._own_mark = self._own_mark, None
+        if mark == own_mark:
+            return mark
         beyond = self._table.read().where(F.col(self._key) >= mark)
         return beyond.agg(F.coalesce(F.max(self._key) + 1, F.lit(mark))).first()[0]
 
@@ -63,7 +63,7 @@ class KeyedWriter:
         marks = self._table.journal("marks")
         if str(key) not in marks:
             marks.record(str(key))
-        self._next_key = key
+        self._own_mark = key
 
     def _complete_stopped_batches(self) -> None:
         prepared = self._table.journal("prepared")
@@ -72,10 +72,10 @@ class KeyedWriter:
             placed = self._table.spark.read.parquet(self._table.state_folder("batches").child(entry["folder"]).path)
             self._publish(batch, placed, entry["first_key"], resumed=True)
 
-    def _publish(self, batch: str, placed: DataFrame, first_key: int, resumed: bool) -> int:
+    def _publish(self, batch: str, placed: DataFrame, first_key: int, resumed: bool) -> None:
         keyed, n_rows = number_rows(placed, self._key, first_key)
         if resumed:
             keyed = self._table.missing(keyed, [self._key], among=F.col(self._key) >= first_key)
         self._table.append(keyed)
+        self._mark_next_key(first_key + n_rows)
         self._table.journal("done").record(batch, keys=[first_key, first_key + n_rows])
-        return first_key + n_rows

@@ -36,6 +36,19 @@ def test_reset_load_validate_and_query(spark, tmp_path, capsys):
     assert spark.table("new_staging_tables.streamed_events").count() == 1
 
 
+def test_staging_tables_are_loaded_one_by_one_from_nested_folders(spark, tmp_path):
+    root = write_files(tmp_path, RAW_FILES)
+    stage = ["stage", f"{root}/warehouse", "--prefix", "cli_stage_"]
+    assert main([*stage, "events", f"{root}/logs", "--strict"]) == 1
+    for job, source, table, n_rows in [
+        ("songs", "songs", "staging_songs_table", 1),
+        ("events", "logs", "staging_events_table", 1),
+        ("whole-log-files", "logs", "staging_events_table", 0),
+    ]:
+        assert main([*stage, job, f"{root}/{source}"]) == 0
+        assert spark.table(f"cli_stage_staging_tables.{table}").count() == n_rows
+
+
 def test_deliveries_are_applied_to_a_lasting_warehouse(spark, awkward_dir, tmp_path, capsys):
     warehouse = [str(tmp_path), "--prefix", "cli_apply_"]
     for table in ("song_catalog", "song_updates"):

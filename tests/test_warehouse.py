@@ -9,9 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from playmart.storage import materialize, scratch_folder
-from playmart.warehouse.keyed import KeyedWriter
 from playmart.warehouse.catalog import Warehouse
 from playmart.warehouse.journal import Journal
+from playmart.warehouse.keyed import KeyedWriter
 from playmart.warehouse.layout import LOAD_ORDER, SONGPLAY_COLUMNS, SONGPLAYS, STAGING_SONGS, dimension
 from playmart.warehouse.tables import Table
 from tests.builders import (
@@ -166,6 +166,13 @@ def test_keys_continue_after_rows_that_were_stored_by_other_means(spark, warehou
     assert sorted(keys_and_times(warehouse)) == [0, 1, 40, 41]
 
 
+def test_writers_that_take_turns_never_share_a_key(spark, warehouse):
+    writers = KeyedWriter(warehouse.table(SONGPLAYS)), KeyedWriter(reopen(warehouse).table(SONGPLAYS))
+    for turn in range(3):
+        writers[turn % 2].append_once(f"turn-{turn}", fact_rows(spark, turn, turn + 1))
+    assert keys_and_times(warehouse) == {0: 0, 1: 1, 2: 2}
+
+
 def test_compaction_keeps_rows_keys_and_the_record_of_batches(spark, warehouse):
     table = warehouse.table(SONGPLAYS)
     for batch, start in [("a", 0), ("b", 100)]:
