@@ -57,6 +57,9 @@ class Folder:
             stream.close()
 
     def write_text(self, name: str, text: str) -> None:
+        self.write_bytes(name, text.encode())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
         """Create a small file that appears whole or not at all. An existing file is never replaced."""
         file = self._hadoop.Path(self._path, name)
         if self._fs.exists(file):
@@ -64,7 +67,7 @@ class Folder:
         draft = self._hadoop.Path(self._path, f".draft-{uuid4().hex}")
         stream = self._fs.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if not self._fs.rename(draft, file):
