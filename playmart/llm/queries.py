@@ -14,6 +14,7 @@ from playmart.llm.sentence_pieces import DEFAULT_MODEL, PieceModel, with_decoded
 from playmart.llm.sharding import assign_shards
 from playmart.llm.simhash import near_duplicate_classes
 from playmart.llm.text_measures import MEASURES, with_measures
+from playmart.llm.toxicity import fit_toxicity_model, with_toxicity
 from playmart.llm.training_order import read_training_shards, write_training_shards
 from playmart.llm.warc import WebArchive
 from playmart.storage import materialize, scratch_folder
@@ -44,6 +45,15 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity score. A third of the documents are held out from learning."""
+    corpus, held_out = CorpusFolder(spark, data_dir), in_fold(1, 3)
+    model = fit_toxicity_model(corpus.documents(), corpus.labels().where(~held_out))
+    return with_toxicity(corpus.documents(), model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
+    )
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's measures, and whether it passes the base rules and the cutoffs calibrated for its language."""
     corpus = CorpusFolder(spark, data_dir)
