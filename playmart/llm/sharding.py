@@ -69,7 +69,7 @@ def assign_shards(
 def pack(demands: np.ndarray, room: np.ndarray) -> np.ndarray:
     """The bin for each row of ``demands``. Both arguments are in shares of a full bin, with bytes first."""
     room, bins = room.copy(), np.empty(len(demands), np.int32)
-    for item in np.argsort(-demands.sum(axis=1), kind="stable"):
+    for item in np.argsort(-demands.max(axis=1), kind="stable"):
         demand = demands[item]
         best = np.where(room[:, 0] >= demand[0], room @ demand, -np.inf).argmax()
         bins[item] = chosen = best if room[best, 0] >= demand[0] else room[:, 0].argmax()
