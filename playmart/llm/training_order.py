@@ -38,6 +38,8 @@ _SPOOLED = "doc_id long, turn long, n_tokens long, file string, offset long, len
 _FRAGMENT = "slot long, position int, doc_id long, tokens binary"
 _FRAME_TEXT_BYTES = 4 << 20
 _FRAME_DOCS = 8192
+_FRAME_LEVEL = 7
+_RAW_DEFLATE = -15
 _DOCS_PER_SLICE = 4096
 _MOST_SLICE_BITS = 20
 
@@ -153,7 +155,7 @@ def _spool_tokens(tokenizer: Broadcast, spool: str, batches: Iterator[pa.RecordB
         for batch in batches:
             for texts in Ragged.of_bytes(batch["text"]).chunks(_FRAME_TEXT_BYTES, _FRAME_DOCS):
                 ids = tokenizer.value.encode(texts)
-                frame = zstandard.compress(ids.values.tobytes())
+                frame = zstandard.compress(ids.values.tobytes(), _FRAME_LEVEL)
                 address = [pa.repeat(value, len(ids)) for value in (name, file.tell(), len(frame))]
                 file.write(frame)
                 docs, batch = batch.slice(0, len(ids)), batch.slice(len(ids))
@@ -185,7 +187,9 @@ def _cut_into_fragments(layout: ShardLayout, spool: str, docs: Iterator[dict]) -
             start = doc["end"] - doc["n_tokens"]
             low, high = max(start, sequence * length), min(doc["end"], (sequence + 1) * length)
             part = tokens[doc["first"] + low - start : doc["first"] + high - start]
-            yield {"slot": slot, "position": low % length, "doc_id": doc["doc_id"], "tokens": _squeezed(part)}
+            # The shuffle's own codec finds few repeats in token ids, whereas entropy coding saves a third.
+            deflated = zlib.compress(part, 1, wbits=_RAW_DEFLATE)
+            yield {"slot": slot, "position": low % length, "doc_id": doc["doc_id"], "tokens": deflated}
 
 
 def _by_slot_range(fragments: DataFrame, layout: ShardLayout) -> DataFrame:
@@ -204,7 +208,8 @@ def _write_shards(layout: ShardLayout, folder: str, fragments: Iterator[dict]) -
         with publishing(f"{folder}/{_shard_name(shard)}") as file:
             for slot, of_slot in groupby(of_shard, itemgetter("slot")):
                 parts = list(of_slot)
-                tokens = np.concatenate([_restored(part["tokens"], layout.dtype) for part in parts])
+                joined = b"".join(zlib.decompress(part["tokens"], _RAW_DEFLATE) for part in parts)
+                tokens = np.frombuffer(joined, layout.dtype)
                 record = np.full(layout.sequence_length, layout.end_id, layout.dtype)
                 record[: len(tokens)] = tokens
                 yield {
@@ -220,15 +225,5 @@ def _write_shards(layout: ShardLayout, folder: str, fragments: Iterator[dict]) -
                 file.write(record.tobytes())
 
 
-def _squeezed(tokens: np.ndarray) -> bytes:
-    """Tokens for the shuffle. Their high bytes vary little, which a compressor sees once these stand together."""
-    return zlib.compress(tokens.view(np.uint8).reshape(len(tokens), -1).T.tobytes(), 1, wbits=-15)
-
-
-def _restored(squeezed: bytes, dtype: str) -> np.ndarray:
-    planes = np.frombuffer(zlib.decompress(squeezed, wbits=-15), np.uint8).reshape(np.dtype(dtype).itemsize, -1)
-    return np.frombuffer(planes.T.tobytes(), dtype)
-
-
 def _shard_name(shard: int) -> str:
     return f"shard-{shard:07d}.bin"
