@@ -13,10 +13,10 @@ import numpy as np
 
 _BATCH_PER_CLASS = 64
 _WEIGHT_RATE = 0.5
-_FACTOR_RATE = 0.05
+_FACTOR_RATE = 0.07
 _INITIAL_SPREAD = 0.02
 # A pair of features is far easier to fit by chance than a single one, so vectors are penalized more than weights.
-_FACTOR_PENALTY = 4.0
+_FACTOR_PENALTY = 2.0
 
 
 @dataclass(frozen=True)
@@ -31,7 +31,8 @@ class FactorizationMachine:
     ) -> FactorizationMachine:
         """Minimize the logistic loss by proximal AdaGrad, on batches with as many rows of label 0 as of label 1.
 
-        ``packed`` has a bit per row and feature. A feature's penalty is L1 on its weight and L2 on its vector.
+        ``packed`` has a bit per row and feature. A feature's penalty applies to the size of its weight and the
+        length of its vector, so that features which don't matter end with neither.
         """
         generator, n_features = np.random.default_rng(0), len(penalties)
         machine = cls(0.0, np.zeros(n_features), generator.normal(0, _INITIAL_SPREAD, (n_features, rank)))
@@ -50,10 +51,11 @@ class FactorizationMachine:
             factor_rates = pace * _FACTOR_RATE / np.sqrt(factor_squares)
             weights = machine.weights - weight_rates * weight_slopes
             factors = machine.factors - factor_rates * factor_slopes
+            lengths = np.linalg.norm(factors, axis=1, keepdims=True) + 1e-12
             machine = cls(
                 machine.bias - pace * _WEIGHT_RATE * bias_slope / np.sqrt(bias_squares),
                 np.sign(weights) * np.maximum(np.abs(weights) - weight_rates * penalties, 0),
-                factors / (1 + factor_rates * _FACTOR_PENALTY * penalties[:, None]),
+                factors / (1 + factor_rates * _FACTOR_PENALTY * penalties[:, None] / lengths),
             )
         return machine
 

@@ -26,6 +26,8 @@ _STEM_MASKS = np.array([256 ** int(n_bytes) - 1 for n_bytes in _STEM_BYTES], np.
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 # The 99th percentile of chi-squared with one degree of freedom.
 _SIGNIFICANT = 6.63
+_PASSAGE_WORDS = 1024
+_OVERLAP_WORDS = 128
 _CHUNK = {"chunk_bytes": 4 << 20, "chunk_rows": 1024}
 
 
@@ -37,7 +39,11 @@ class ToxicityModel:
     machine: FactorizationMachine
 
     def score(self, texts: Ragged) -> Fields:
-        return {"score": self.machine.probability(_presence(self.terms, texts).astype(float)).round(6)}
+        words, hashes = _words_and_terms(texts)
+        features, (passages, firsts) = _features_of_words(self.terms, hashes), _passages(words)
+        marked = (_presence(part, features, len(self.terms)) for part in passages.chunks(1 << 18, 256))
+        scores = np.concatenate([self.machine.probability(present.astype(float)) for present in marked])
+        return {"score": np.maximum.reduceat(scores, firsts).round(6)}
 
 
 def fit_toxicity_model(
@@ -75,7 +81,11 @@ def fit_toxicity_model(
 
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Add a ``score`` from 0 to 1 that depends on nothing but the whole text. Null is scored like an empty text."""
+    """Add a ``score`` from 0 to 1 that depends on nothing but the whole text. Null is scored like an empty text.
+
+    A text of over 1,024 words scores as its worst passage of that length. Passages overlap, so nearby words always
+    meet in one, while a long harmless text can neither bury an insult nor add up chance pairs into one.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     return with_computed(docs, _valid_text(), lambda texts: shared.value.score(texts), "score double", **_CHUNK)
 
@@ -138,21 +148,33 @@ def _distinct_terms(texts: Ragged) -> Fields:
     return {"terms": lists_by_row(owners, terms, len(texts))}
 
 
-def _presence(terms: np.ndarray, texts: Ragged) -> np.ndarray:
-    words, hashes = _words_and_terms(texts)
+def _features_of_words(terms: np.ndarray, hashes: np.ndarray) -> Ragged:
     # A table of the terms' low bits rules out nearly all other hashes before any is searched for.
     sieve = np.zeros(2**20, bool)
     sieve[terms % len(sieve)] = True
     is_term = sieve[hashes % len(sieve)]
     is_term[is_term] = np.isin(hashes[is_term], terms)
-    features = Ragged.of_lengths(np.searchsorted(terms, hashes[is_term]), is_term.sum(axis=1))
+    return Ragged.of_lengths(np.searchsorted(terms, hashes[is_term]), is_term.sum(axis=1))
+
+
+def _presence(words: Ragged, features: Ragged, n_features: int) -> np.ndarray:
     counts = features.lengths[words.values]
     found = features.values[ranges(features.offsets[words.values], counts)]
-    present = np.zeros((len(texts), len(terms)), bool)
+    present = np.zeros((len(words), n_features), bool)
     present[np.repeat(words.row_numbers(), counts), found] = True
     return present
 
 
 def _packed_presence(terms: np.ndarray, texts: Ragged) -> Fields:
-    bits = np.packbits(_presence(terms, texts), axis=1)
+    words, hashes = _words_and_terms(texts)
+    bits = np.packbits(_presence(words, _features_of_words(terms, hashes), len(terms)), axis=1)
     return {"bits": Ragged(bits.ravel(), np.arange(len(texts) + 1) * bits.shape[1]).to_bytes()}
+
+
+def _passages(words: Ragged) -> tuple[Ragged, np.ndarray]:
+    """Overlapping passages that cover every text, at least one for each, and where each text's passages begin."""
+    stride = _PASSAGE_WORDS - _OVERLAP_WORDS
+    counts = np.maximum(-((_OVERLAP_WORDS - words.lengths) // stride), 1)
+    starts = np.repeat(words.offsets[:-1], counts) + stride * ranges(np.zeros_like(counts), counts)
+    lengths = np.minimum(np.repeat(words.offsets[1:], counts) - starts, _PASSAGE_WORDS)
+    return Ragged.of_lengths(words.values[ranges(starts, lengths)], lengths), np.cumsum(counts) - counts
