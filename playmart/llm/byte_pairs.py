@@ -17,7 +17,7 @@ from playmart.llm.words import SPACE, byte_class, is_in
 DEFAULT_RANKS = "byte_bpe_multi_50k.tiktoken"
 
 # How the public 50k vocabularies split a text before merging: contractions, letters, digits, signs and white space.
-_SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _VISIBLE = byte_class(rb"[!-~]")
 
 
@@ -55,7 +55,7 @@ class BytePairTokenizer:
 
     @cached_property
     def _segments(self) -> SegmentEncoder:
-        encoding = tiktoken.Encoding(self.name, pat_str=_SPLIT_PATTERN, mergeable_ranks=self.ranks, special_tokens={})
+        encoding = tiktoken.Encoding(self.name, pat_str=SPLIT_PATTERN, mergeable_ranks=self.ranks, special_tokens={})
         code = "H" if self.dtype == "<u2" else "I"
 
         def encode(segment: bytes) -> bytes:
