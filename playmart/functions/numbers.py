@@ -1,5 +1,7 @@
 """Arithmetic that stays defined for negative, missing and non-finite values."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,6 +21,12 @@ def finite_positive(value: Column) -> Column:
     return F.when((value > 0) & (value < float("inf")), value)
 
 
+def is_among(expression: str, numbers: Iterable[int]) -> Column:
+    """``isin`` for thousands of 64-bit integers, which as literals would each take a call into the JVM."""
+    listed = ", ".join(f"{number}L" for number in numbers)
+    return F.expr(f"{expression} IN ({listed})") if listed else F.lit(False)
+
+
 def total(value: Column | str) -> Column:
     """A sum that is zero, not null, over no values."""
     return F.coalesce(F.sum(value), F.lit(0))

@@ -8,24 +8,36 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playmart.functions.numbers import is_among
 from playmart.session import fits_broadcast, shuffle_partitions
 
 # A session setting: a key with fewer rows than this is no burden to a task, whatever its share.
 MIN_HOT_ROWS = "spark.playmart.minHotKeyRows"
+PROBE_FRACTION = 0.02
 
 _SALT = "_salt"
-_PROBE_FRACTION = 0.02
 _PIECES_PER_TASK = 4
-_MOST_HOT_KEYS = 1000
 _LEFT_PRESERVING_JOINS = ("inner", "left", "left_semi", "left_anti")
 
 
+@dataclass(frozen=True)
+class Sample:
+    """Rows that stand for a table, of which they are the given ``fraction``."""
+
+    rows: DataFrame
+    fraction: float
+
+    @classmethod
+    def of(cls, rows: DataFrame | Sample) -> Sample:
+        return rows if isinstance(rows, Sample) else cls(rows.sample(PROBE_FRACTION, seed=0), PROBE_FRACTION)
+
+
 @dataclass(frozen=True)
 class HotKeys:
     """The keys that would overload a task, by hash, and the number of pieces to cut each into."""
@@ -34,23 +46,25 @@ class HotKeys:
     pieces: dict[int, int]
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str]) -> HotKeys:
-        """Estimate key shares from a sample. A wrong estimate can cost balance but never changes a result."""
-        heaviest = (
-            rows.select(F.xxhash64(*keys).alias("key_hash"))
-            .sample(_PROBE_FRACTION, seed=0)
-            .rollup("key_hash")
-            .count()
-            .orderBy(F.desc("count"), F.asc_nulls_first("key_hash"))
-            .take(_MOST_HOT_KEYS + 1)
-        )
-        counts = {row["key_hash"]: row["count"] for row in heaviest}
-        piece_size = max(counts.pop(None, 0) / (_PIECES_PER_TASK * shuffle_partitions(rows.sparkSession)), 1)
-        bearable = max(piece_size, int(rows.sparkSession.conf.get(MIN_HOT_ROWS, "10000")) * _PROBE_FRACTION)
-        return cls(keys, {key: math.ceil(count / piece_size) for key, count in counts.items() if count > bearable})
+    def of(cls, rows: DataFrame | Sample, keys: Sequence[str]) -> HotKeys:
+        """Estimate key shares from a sample. A wrong estimate can cost balance but never changes a result.
+
+        Every key with more than a quarter of a task's share is hot, so there are fewer than four per partition.
+        """
+        sample = Sample.of(rows)
+        spark = sample.rows.sparkSession
+        counts = sample.rows.groupBy(F.xxhash64(*keys).alias("key_hash")).count()
+        piece_size = counts.agg(F.sum("count") / (_PIECES_PER_TASK * shuffle_partitions(spark))).scalar()
+        bearable = max(int(spark.conf.get(MIN_HOT_ROWS, "10000")) * sample.fraction, 1)
+        loads = counts.where(F.col("count") > bearable).select("key_hash", (F.col("count") / piece_size).alias("load"))
+        return cls(keys, {key: 2 ** math.ceil(math.log2(load)) for key, load in loads.where("load > 1").collect()})
 
     def is_hot(self) -> Column:
-        return F.xxhash64(*self.keys).isin(list(self.pieces))
+        return self._is_among(self.pieces)
+
+    def piece(self, *spread_by: Column | str) -> Column:
+        """A piece of the row's key that depends only on the given values, and 0 unless the key is hot."""
+        return F.pmod(F.xxhash64(*spread_by), self._piece_count()).cast("int")
 
     def scatter(self, rows: DataFrame) -> DataFrame:
         """Deal the rows of each hot key over its pieces.
@@ -60,17 +74,22 @@ class HotKeys:
         that, since a sum that is computed again may differ in its last bits.
         """
         stable = [name for name, kind in rows.dtypes if not re.search(r"\b(double|float|map)\b", kind)]
-        piece = F.pmod(F.xxhash64(F.spark_partition_id(), *stable), self._piece_count())
-        return rows.withColumn(_SALT, F.when(self.is_hot(), piece).otherwise(0).cast("int"))
+        piece = F.when(self.is_hot(), self.piece(F.spark_partition_id(), *stable)).otherwise(0)
+        return rows.withColumn(_SALT, piece)
 
     def replicate(self, rows: DataFrame) -> DataFrame:
         """Copy the rows of each hot key to all of its pieces."""
-        last_piece = F.when(self.is_hot(), self._piece_count() - 1).otherwise(0)
-        return rows.withColumn(_SALT, F.explode(F.sequence(F.lit(0), last_piece)))
+        return rows.withColumn(_SALT, F.explode(F.sequence(F.lit(0), self._piece_count() - 1)))
 
     def _piece_count(self) -> Column:
-        by_hash = F.create_map(*[F.lit(number) for entry in self.pieces.items() for number in entry])
-        return by_hash[F.xxhash64(*self.keys)]
+        """Counts are powers of two, so a few set lookups find one among any number of keys."""
+        found = F.when(~self.is_hot(), 1)
+        for count in set(self.pieces.values()):
+            found = found.when(self._is_among(key for key in self.pieces if self.pieces[key] == count), count)
+        return found.otherwise(1)
+
+    def _is_among(self, hashes: Iterable[int]) -> Column:
+        return is_among(f"xxhash64(`{'`, `'.join(self.keys)}`)", hashes)
 
 
 def skew_join(
@@ -79,7 +98,7 @@ def skew_join(
     on: str | Sequence[str],
     how: str = "inner",
     *,
-    like: DataFrame | None = None,
+    like: DataFrame | Sample | None = None,
     exploded: bool = False,
 ) -> DataFrame:
     """``left.join(right, on, how)`` for a left side that may have hot keys.
