@@ -3,12 +3,17 @@
 A play and a record agree to some level in each of three fields. A level's weight is how much more often it
 occurs between a play and its own song than between a play and any song. The first frequency is learned from
 pairs that the other two fields already identify, the second from pairs made at random.
+
+Odds depend only on the pattern of levels, so plays are never paired with their candidates. Agreeing at least to
+some level means sharing a key, the catalog is counted per combination of keys, and a play looks up the few counts
+that concern it. A title with a million songs costs as little as one with two, and every song counts.
 """
 
 from collections import Counter
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import reduce
-from operator import mul
+from itertools import accumulate, product
+from math import prod
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,21 +21,33 @@ from pyspark.sql import functions as F
 from playmart.functions.events import is_play
 from playmart.functions.numbers import finite_positive
 from playmart.functions.text import non_empty, normal_form
-from playmart.matching.candidates import candidate_record, with_candidates
 from playmart.operators.skew import skew_join
 from playmart.session import run_together
 from playmart.storage import materialize
 
-FIELDS = ("title_level", "artist_level", "duration_level")
-LEVELS = ("equal", "close", "different")
+FIELDS = ("title", "artist", "duration")
+LEVELS = ("different", "close", "equal")
+
+# A level for each field, or None where a value is missing.
+Pattern = tuple[str | None, ...]
+Patterns = dict[Pattern, int]
 
-# Agreement levels of the three fields, null where a value is missing, and the number of pairs that show them.
-Patterns = dict[tuple[str | None, ...], int]
+_GRADES = (None, *LEVELS)
+_PATTERNS: list[Pattern] = list(product(_GRADES, repeat=len(FIELDS)))
+_MISSING, _DIFFERENT, _CLOSE, _EQUAL = range(len(_GRADES))
+
+# Two values are close if they share one of these: a title's first or last letters, which a typing error seldom
+# changes both; the first name of a credit; the whole seconds.
+_CLOSE_KEYS: dict[str, Callable[[Column], list[Column]]] = {
+    "title": lambda title: [F.left(title, F.lit(5)), F.right(title, F.lit(5))],
+    "artist": lambda credit: [F.regexp_replace(credit, r"(?s)(,| [&(/]| (feat|ft|featuring|with|and|vs)\b).*", "")],
+    "duration": lambda seconds: [F.round(seconds)],
+}
 
 
 @dataclass(frozen=True)
 class LinkageModel:
-    """``weights`` holds a likelihood ratio per field and level.
+    """``weights`` holds a likelihood ratio per field and level, which never falls as agreement rises.
 
     ``prior_odds`` weighs one given song against the play's song not being in the catalog at all.
     """
@@ -38,20 +55,16 @@ class LinkageModel:
     weights: dict[str, dict[str, float]]
     prior_odds: float
 
-    def odds(self) -> Column:
-        """The odds of a compared pair. A missing value is no evidence either way."""
-        ratios = [
-            F.coalesce(*[F.when(F.col(field) == level, weight) for level, weight in levels.items()], F.lit(1.0))
-            for field, levels in self.weights.items()
-        ]
-        return reduce(mul, ratios, F.lit(self.prior_odds))
+    def odds(self, pattern: Pattern) -> float:
+        """A missing value is no evidence either way."""
+        return self.prior_odds * prod(self.weights[field][level] for field, level in zip(FIELDS, pattern) if level)
 
 
 def link_plays(events: DataFrame, songs: DataFrame) -> tuple[DataFrame, LinkageModel]:
     """Every play with its most probable ``song_id`` and the ``match_probability``, and the model behind them.
 
     Candidates share the play's title in normal form, or its artist and its duration to the second, so any one
-    field may be wrong. They compete with each other and with the song being absent from the catalog. A play
+    field may be wrong. They all compete with each other and with the song being absent from the catalog. A play
     without candidates has no song and probability 0. Each distinct (song, artist, length) is linked once.
     """
     spark = events.sparkSession
@@ -60,15 +73,15 @@ def link_plays(events: DataFrame, songs: DataFrame) -> tuple[DataFrame, LinkageM
     mentions, records = run_together(spark, lambda: _mentions(plays), lambda: _records(songs))
     n_mentions, n_records = mentions.count(), records.count()
 
-    candidates = materialize(_candidate_pairs(mentions, records).select("mention", "record.song_id", *_levels()))
-    at_random = _random_pairs(mentions, records, n_records).select(_levels())
-    model = fit_linkage(_patterns(candidates), _patterns(at_random), n_mentions, n_records)
+    found = materialize(_songs_agreeing(mentions, records))
+    at_least = _pattern_counts(found.groupBy("pattern").agg(F.sum("n_songs")))
+    candidates = {
+        pattern: max(sum(sign * at_least.get(other, 0) for other, sign in _exactly(pattern)), 0) for pattern in at_least
+    }
+    at_random = _pattern_counts(_random_patterns(mentions, records, n_records).groupBy("pattern").count())
+    model = fit_linkage(candidates, at_random, n_mentions, n_records)
 
-    per_song = candidates.groupBy("mention", "song_id").agg(F.max(model.odds()).alias("odds"))
-    links = per_song.groupBy("mention").agg(
-        F.min(F.struct(-F.col("odds"), "song_id"))["song_id"].alias("song_id"),
-        (F.max("odds") / (F.sum("odds") + 1)).alias("match_probability"),
-    )
+    links = mentions.select("id", "mention").join(_best_songs(found, model), "id")
     linked = skew_join(plays, links, "mention", "left").select(
         F.col("ts").alias("start_time"),
         F.col("userid").alias("user_id"),
@@ -89,12 +102,13 @@ def fit_linkage(candidates: Patterns, at_random: Patterns, n_mentions: int, n_re
             levels: n for levels, n in candidates.items() if levels[:place] + levels[place + 1 :] == ("equal", "equal")
         }
         own, chance, found = (_level_counts(patterns, place) for patterns in (identified, at_random, candidates))
-        weights[field] = {}
+        ratios = []
         for level in LEVELS:
             if_own = (own[level] + 0.5) / (own.total() + 0.5 * len(LEVELS))
             # Random pairs hardly ever share a title, but the candidates include all pairs that do.
             if_any = max(chance[level] / max(chance.total(), 1), (found[level] + 0.5) / n_pairs)
-            weights[field][level] = if_own / if_any
+            ratios.append(if_own / if_any)
+        weights[field] = dict(zip(reversed(LEVELS), accumulate(reversed(ratios), min)))
     n_known = min(sum(n for levels, n in candidates.items() if levels.count("equal") >= 2), n_mentions)
     return LinkageModel(weights, (n_known + 1) / (n_mentions - n_known + 1) / max(n_records, 1))
 
@@ -103,60 +117,106 @@ def _level_counts(patterns: Patterns, place: int) -> Counter:
     return Counter({level: sum(n for levels, n in patterns.items() if levels[place] == level) for level in LEVELS})
 
 
-def _patterns(compared: DataFrame) -> Patterns:
-    return {tuple(levels): n for *levels, n in compared.groupBy(*FIELDS).count().collect()}
+def _pattern_counts(counted: DataFrame) -> Patterns:
+    return {_PATTERNS[number]: n for number, n in counted.collect()}
+
+
+def _pattern_number(grades: list[Column]) -> Column:
+    title, artist, duration = grades
+    return ((title * len(_GRADES) + artist) * len(_GRADES) + duration).alias("pattern")
+
+
+def _is_candidate(pattern: Pattern) -> bool:
+    title, artist, duration = pattern
+    return title == "equal" or (artist == "equal" and duration in ("close", "equal"))
+
+
+def _exactly(pattern: Pattern) -> Iterator[tuple[Pattern, int]]:
+    """The songs with just this pattern are a signed sum of those with at least this one or the next higher ones."""
+    choices = [LEVELS[LEVELS.index(level) :][:2] if level else [None] for level in pattern]
+    for other in product(*choices):
+        yield other, (-1) ** sum(level != higher for level, higher in zip(pattern, other))
 
 
 def _comparable(title: str, artist: str, seconds: str) -> list[Column]:
-    return [*[non_empty(normal_form(F.col(text))) for text in (title, artist)], finite_positive(F.col(seconds))]
+    values = [*[non_empty(normal_form(F.col(text))) for text in (title, artist)], finite_positive(F.col(seconds))]
+    return [value.alias(field) for field, value in zip(FIELDS, values)]
 
 
 def _mentions(plays: DataFrame) -> DataFrame:
     fields = _comparable("mention.song", "mention.artist", "mention.length")
     mentions = plays.select("mention").distinct().select("*", *fields)
-    return materialize(mentions.toDF("mention", "title", "artist", "length"))
+    return materialize(mentions.withColumn("id", F.monotonically_increasing_id()))
 
 
 def _records(songs: DataFrame) -> DataFrame:
     fields = _comparable("title", "artist_name", "duration")
-    records = songs.where(F.col("song_id").isNotNull()).select("song_id", "artist_id", *fields)
-    return materialize(records.toDF("song_id", "artist_id", "title", "artist_name", "duration").distinct())
-
-
-def _candidate_pairs(mentions: DataFrame, records: DataFrame) -> DataFrame:
-    by_title = F.concat(F.lit("title "), "title")
-
-    def blocks(artist: str, seconds: str) -> Column:
-        by_recording = F.concat(F.round(seconds).cast("string"), F.lit(" seconds by "), artist)
-        return F.explode(F.array_compact(F.array(by_title, by_recording))).alias("block")
-
-    offered = with_candidates(
-        mentions.select("*", blocks("artist", "length")),
-        records.select(candidate_record("title"), blocks("artist_name", "duration")),
-        "block",
+    return materialize(songs.where(F.col("song_id").isNotNull()).select("song_id", *fields).distinct())
+
+
+def _keys(field: str, of_mention: bool) -> Column:
+    """A value's keys with their grades. Sharing either of two keys is counted as one plus the other minus both."""
+
+    def key(grade: int, name: str, *parts: Column, sign: int = 1) -> Column:
+        hashed = F.xxhash64(F.lit(name), *parts)
+        return F.struct(F.lit(grade).alias("grade"), hashed.alias("key"), F.lit(sign).alias("sign"))
+
+    value = F.col(field)
+    close = _CLOSE_KEYS[field](value)
+    present = [key(_DIFFERENT, "any"), key(_EQUAL, "equal", value)]
+    present += [key(_CLOSE, f"close {n}", part) for n, part in enumerate(close)]
+    present += [key(_CLOSE, "both", *close, sign=-1)] if len(close) == 2 else []
+    absent = [key(_MISSING, "none")]
+    if of_mention:
+        present, absent = [*present, *absent], [*absent, key(_MISSING, "any")]
+    return F.when(value.isNull(), F.array(*absent)).otherwise(F.array(*present))
+
+
+def _cells(rows: DataFrame, identity: str, of_mention: bool) -> DataFrame:
+    """Each row's combinations of keys that make a candidate: at most 17 for a record and 26 for a mention."""
+    cells = rows.select(identity, *[_keys(field, of_mention).alias(field) for field in FIELDS])
+    for field in FIELDS:
+        cells = cells.withColumn(field, F.explode(field))
+    cells = cells.select(
+        identity,
+        _pattern_number([F.col(field)["grade"] for field in FIELDS]),
+        prod(F.col(field)["sign"] for field in FIELDS).alias("sign"),
+        *[F.col(field)["key"].alias(field) for field in FIELDS],
+    )
+    return cells.where(F.col("pattern").isin([n for n, pattern in enumerate(_PATTERNS) if _is_candidate(pattern)]))
+
+
+def _songs_agreeing(mentions: DataFrame, records: DataFrame) -> DataFrame:
+    """For a mention's ``id``, signed counts of the songs that reach at least a ``pattern``, and the first of them."""
+    catalog = _cells(records, "song_id", of_mention=False).select(*FIELDS, "song_id").distinct()
+    counts = catalog.groupBy(*FIELDS).agg(F.count("*").alias("n_songs"), F.min("song_id").alias("song_id"))
+    found = skew_join(_cells(mentions, "id", of_mention=True), counts, FIELDS, exploded=True)
+    return found.select("id", "pattern", (F.col("sign") * F.col("n_songs")).alias("n_songs"), "song_id")
+
+
+def _best_songs(found: DataFrame, model: LinkageModel) -> DataFrame:
+    """A song is counted under every pattern that it reaches, so each count adds only that pattern's gain in odds."""
+    gains = dict.fromkeys(_PATTERNS, 0.0)
+    for pattern in filter(_is_candidate, _PATTERNS):
+        for other, sign in _exactly(pattern):
+            gains[other] += sign * model.odds(pattern)
+    odds = F.lit([model.odds(pattern) for pattern in _PATTERNS])[F.col("pattern")]
+    all_odds = F.sum(F.col("n_songs") * F.lit(list(gains.values()))[F.col("pattern")])
+    return found.groupBy("id").agg(
+        F.min(F.struct(-odds, "song_id"))["song_id"].alias("song_id"),
+        (F.max(odds) / (F.greatest(all_odds, F.max(odds)) + 1)).alias("match_probability"),
     )
-    pairs = offered.withColumn("record", F.explode("candidates"))
-    found_twice = (F.col("block") != by_title) & (F.col("title") == F.col("record.title"))
-    return pairs.where(~found_twice.eqNullSafe(True))
 
 
-def _random_pairs(mentions: DataFrame, records: DataFrame, n_records: int) -> DataFrame:
+def _random_patterns(mentions: DataFrame, records: DataFrame, n_records: int) -> DataFrame:
     """About one unrelated record per mention: both are hashed into as many lots as there are records."""
     n_lots = F.lit(max(n_records, 1))
-    drawn = records.select(candidate_record("title"), F.pmod(F.xxhash64(*records.columns), n_lots).alias("lot"))
-    return mentions.withColumn("lot", F.pmod(F.xxhash64("mention"), n_lots)).join(drawn, "lot")
-
-
-def _levels() -> list[Column]:
-    """Titles are close within two edits, artists if one credit extends the other, and durations within a second."""
-    title, artist, seconds = F.col("title"), F.col("artist"), F.col("length")
-    its_title, its_artist, its_seconds = (F.col("record")[name] for name in ("title", "artist_name", "duration"))
-    comparisons = [
-        (title, its_title, F.levenshtein(title, its_title, 2) >= 0),
-        (artist, its_artist, artist.startswith(its_artist) | its_artist.startswith(artist)),
-        (seconds, its_seconds, F.abs(seconds - its_seconds) <= 1),
-    ]
-    return [
-        F.when(ours == its, "equal").when(close, "close").when(ours != its, "different").alias(field)
-        for field, (ours, its, close) in zip(FIELDS, comparisons)
-    ]
+    drawn = records.select(F.struct(*FIELDS).alias("record"), F.pmod(F.xxhash64(*records.columns), n_lots).alias("lot"))
+    grades = []
+    for field, close_keys in _CLOSE_KEYS.items():
+        ours, its = F.col(field), F.col("record")[field]
+        is_close = F.array_contains(F.array(*[a == b for a, b in zip(close_keys(ours), close_keys(its))]), True)
+        agreeing = F.when(ours == its, _EQUAL).when(is_close, _CLOSE)
+        grades.append(agreeing.when(ours != its, _DIFFERENT).otherwise(_MISSING))
+    paired = mentions.withColumn("lot", F.pmod(F.xxhash64("mention"), n_lots)).join(drawn, "lot")
+    return paired.select(_pattern_number(grades))
