@@ -9,54 +9,62 @@ from playmart.functions.numbers import floor_div, total
 
 HOURS_PER_WEEK = 168
 
-# Plays this many half-lives old no longer carry weight. Without the bound, one unset clock would make the
-# service decades old and nearly always idle.
-_FORGOTTEN_AFTER = 20
 
-
-def forecast_hourly_plays(events: DataFrame, start_ms: int, half_life_weeks: float = 8.0) -> DataFrame:
+def forecast_hourly_plays(
+    events: DataFrame, start_ms: int, half_life_weeks: float = 8.0, level_half_life_weeks: float = 1.0
+) -> DataFrame:
     """The 168 hours from the full hour ``start_ms``, as (hour_start, actual_plays, predicted_plays).
 
-    Only earlier plays are learned from. Each hour of the week gets its mean over past weeks, recent ones
-    weighing more and idle hours counting as 0. That mean is pulled toward a smooth rhythm, the day's level times
-    the daily profile, by the share of their disagreement that week-to-week noise explains.
+    All earlier plays, and only those, are learned from, recent ones weighing more. The forecast is a week's level
+    times each hour's share of the week. Both are averages over plays and not over weeks, so the empty years between
+    an unset clock and the real history dilute neither.
+
+    The level is the size of the week that a recent play lies in, and fades if the latest weeks were idle. Shares
+    are pulled toward a smooth rhythm, the day's share times the daily profile, by the part of their disagreement
+    that week-to-week noise explains.
     """
     if start_ms % HOUR_MS:
         raise ValueError("the forecast must start on a full hour")
-    decay = 0.5 ** (1 / half_life_weeks)
     hours = events.where(is_timed_play()).groupBy((epoch_hour(F.col("ts")) - start_ms // HOUR_MS).alias("hour")).count()
     forecast_hours = events.sparkSession.range(HOURS_PER_WEEK, numPartitions=1).toDF("hour")
 
-    plays, weeks_ago = F.col("count"), -floor_div(F.col("hour"), HOURS_PER_WEEK)
-    age = F.when(weeks_ago.between(1, _FORGOTTEN_AFTER * half_life_weeks), weeks_ago)
-    weight = decay ** (age - 1)
+    plays, of_week, weeks_ago = F.col("count"), F.col("of_week"), -floor_div(F.col("hour"), HOURS_PER_WEEK)
+    age = F.when(weeks_ago > 0, weeks_ago - 1)
+    weight, recency = 0.5 ** (age / half_life_weeks), 0.5 ** (age / level_half_life_weeks)
     slots = (
-        hours.unionByName(forecast_hours, allowMissingColumns=True)
+        hours.withColumn("of_week", F.sum(plays).over(Window.partitionBy(weeks_ago)))
+        .unionByName(forecast_hours, allowMissingColumns=True)
         .groupBy(F.pmod("hour", F.lit(HOURS_PER_WEEK)).alias("slot"))
         .agg(
             total(F.when(weeks_ago == 0, plays)).alias("actual_plays"),
-            total(weight * plays).alias("weighted_plays"),
-            total(weight * plays * plays).alias("weighted_squares"),
-            F.max(age).alias("n_weeks"),
+            total(weight * plays).alias("weighted"),
+            total(weight**2 * plays * plays).alias("squares"),
+            total(weight**2 * plays * of_week).alias("products"),
+            total(recency * plays).alias("recent"),
+            total(recency * plays * of_week).alias("recent_weeks"),
+            F.max(recency).alias("freshness"),
         )
     )
 
-    def weekly_mean(value: Column | str) -> Column:
-        return F.avg(value).over(Window.partitionBy())
+    def weekly(value: Column | str) -> Column:
+        return F.sum(value).over(Window.partitionBy())
 
-    n_weeks = F.coalesce(F.max("n_weeks").over(Window.partitionBy()), F.lit(1))
-    weights, squared_weights = ((1 - ratio**n_weeks) / (1 - ratio) for ratio in (decay, decay**2))
-    mean = F.col("weighted_plays") / weights
-    noise = (F.col("weighted_squares") / weights - mean**2) * squared_weights / weights**2
-    slots = slots.withColumns({"mean": mean, "noise": F.greatest(noise, F.lit(0.0))})
+    def ratio(part: Column, whole: Column) -> Column:
+        return F.coalesce(F.try_divide(part, whole), F.lit(0.0))
 
-    day_level = F.avg("mean").over(Window.partitionBy(floor_div(F.col("slot"), 24)))
-    daily_profile = F.try_divide(F.avg("mean").over(Window.partitionBy(F.col("slot") % 24)), weekly_mean("mean"))
-    slots = slots.withColumn("rhythm", F.coalesce(day_level * daily_profile, F.lit(0.0)))
-
-    pull = F.least(F.try_divide(weekly_mean("noise"), weekly_mean((F.col("mean") - F.col("rhythm")) ** 2)), F.lit(1.0))
+    share = F.col("share")
+    level = ratio(weekly("recent_weeks"), weekly("recent")) * F.max("freshness").over(Window.partitionBy())
+    residuals = F.col("squares") - 2 * share * F.col("products") + share**2 * weekly("products")
+    day, time_of_day = Window.partitionBy(floor_div(F.col("slot"), 24)), Window.partitionBy(F.col("slot") % 24)
+    slots = slots.withColumn("share", ratio(F.col("weighted"), weekly("weighted"))).withColumns(
+        {
+            "noise": ratio(F.greatest(residuals, F.lit(0.0)), weekly("weighted") ** 2),
+            "rhythm": F.sum(share).over(day) * F.sum(share).over(time_of_day),
+        }
+    )
+    pull = F.least(ratio(weekly("noise"), weekly((share - F.col("rhythm")) ** 2)), F.lit(1.0))
     return slots.select(
         utc_timestamp(F.col("slot") * HOUR_MS + start_ms).alias("hour_start"),
         "actual_plays",
-        (pull * F.col("rhythm") + (1 - pull) * F.col("mean")).alias("predicted_plays"),
+        F.coalesce(level * (pull * F.col("rhythm") + (1 - pull) * share), F.lit(0.0)).alias("predicted_plays"),
     )
