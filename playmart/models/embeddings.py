@@ -30,8 +30,7 @@ def song_embeddings(events: DataFrame, dimensions: int = 16) -> DataFrame:
     )
     if contexts.isEmpty():
         return titles.withColumn("vector", F.lit(None).cast("array<float>"))
-    vectors, ids = embed(contexts, "song", "context", dimensions)
-    embedded = titles.join(ids.join(vectors, "id"), "song")
+    embedded = titles.join(embed(contexts, "song", "context", dimensions), "song")
     return embedded.select("song", "n_plays", vector_to_array("vector", "float32").alias("vector"))
 
 

@@ -1,38 +1,31 @@
 """Vectors from interaction counts, by alternating least squares for implicit feedback (Hu, Koren, Volinsky 2008)."""
 
-from typing import NamedTuple
-
 from pyspark.ml.feature import Normalizer
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from playmart.operators.keys import dictionary
-from playmart.operators.skew import skew_join
+from playmart.operators.skew import HotKeys, Sample, skew_join
 from playmart.session import run_together, tasks_for
 
 
-class Embedding(NamedTuple):
-    """``vectors`` is (id, vector), and ``ids`` translates its ids back."""
-
-    vectors: DataFrame
-    ids: DataFrame
-
-
-def embed(interactions: DataFrame, subject: str, context: str, dimensions: int, iterations: int = 6) -> Embedding:
-    """A unit vector per ``subject``, close to those of subjects that meet the same contexts.
+def embed(interactions: DataFrame, subject: str, context: str, dimensions: int, iterations: int = 6) -> DataFrame:
+    """A unit ``vector`` per ``subject``, close to those of subjects that meet the same contexts.
 
     ``interactions`` must be stored and not empty, with one row and a ``strength`` per pair. Both factor matrices
-    stay distributed, unlike Word2Vec's or LDA's, which must fit one machine.
+    stay distributed, unlike Word2Vec's or LDA's, which must fit one machine. A subject that was cut into pieces
+    gets the direction of their sum.
     """
-    spark = interactions.sparkSession
-    subjects, contexts = run_together(
-        spark, lambda: dictionary(interactions, subject, "id"), lambda: dictionary(interactions, context, "context_id")
+    spark, pieces = interactions.sparkSession, in_pieces(interactions, subject, context)
+    rows, columns = run_together(
+        spark, lambda: dictionary(pieces, "row", "id"), lambda: dictionary(pieces, "column", "column_id")
     )
-    coded = skew_join(skew_join(interactions, subjects, subject), contexts, context, like=interactions)
+    coded = skew_join(skew_join(pieces, rows, "row"), columns, "column", like=pieces)
     factorization = ALS(
         userCol="id",
-        itemCol="context_id",
+        itemCol="column_id",
         ratingCol="strength",
         implicitPrefs=True,
         alpha=4.0,
@@ -41,5 +34,23 @@ def embed(interactions: DataFrame, subject: str, context: str, dimensions: int,
         seed=0,
     )
     factors = factorization.setNumBlocks(tasks_for(spark, interactions.count())).fit(coded).userFactors
-    raw = factors.select("id", array_to_vector("features").alias("factor"))
-    return Embedding(Normalizer(inputCol="factor", outputCol="vector").transform(raw).drop("factor"), subjects)
+    summed = array_to_vector(F.array(*[F.sum(F.col("features")[axis]) for axis in range(dimensions)]))
+    raw = factors.join(rows, "id").groupBy(F.col("row")[subject].alias(subject)).agg(summed.alias("factor"))
+    # A fixed layout keeps whatever is drawn at random from these vectors independent of the input's partitioning.
+    ordered = raw.repartition(factorization.getNumUserBlocks(), subject).sortWithinPartitions(subject)
+    return Normalizer(inputCol="factor", outputCol="vector").transform(ordered).drop("factor")
+
+
+def in_pieces(interactions: DataFrame, subject: str, context: str) -> DataFrame:
+    """The interactions as (row, column, strength) of a matrix in which no row or column overloads a task.
+
+    The factorization solves each row and each column in one task. So an artist whom everyone hears becomes several
+    columns, each with a part of the listeners, and a subject that meets most contexts becomes several rows.
+    """
+    counted = Sample(interactions, 1)
+
+    def cut(name: str, other: str) -> Column:
+        return F.struct(name, HotKeys.of(counted, [name]).piece(name, other).alias("piece"))
+
+    row, column = run_together(interactions.sparkSession, lambda: cut(subject, context), lambda: cut(context, subject))
+    return interactions.select(row.alias("row"), column.alias("column"), "strength")

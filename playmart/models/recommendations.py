@@ -15,7 +15,7 @@ from playmart.storage import materialize
 # Each taste group is treated as if this many average listeners belonged to it too, which steadies small groups.
 _PRIOR_LISTENERS = 1.0
 # Artists with equal scores are ordered by a hash with this many values, so that no task ranks them all.
-_TIE_SHARDS = 16
+_TIE_SHARDS = 4096
 _PAGE_SIZE = 1024
 
 
@@ -37,12 +37,12 @@ def recommend_artists(events: DataFrame, before_ms: int, size: int = 10, n_taste
     if heard.isEmpty():
         return heard.select("user_id", F.lit(1).alias("rec_rank"), "artist", F.lit(0.0).alias("score"))
 
-    vectors, ids = embed(heard, "user_id", "artist", dimensions=16)
+    vectors = embed(heard, "user_id", "artist", dimensions=16)
     clusters = k_means(n_tastes, "vector", "taste", max_iterations=10).fit(vectors)
     breadth = heard.groupBy("user_id").agg(F.count("*").alias("n_heard"))
-    listeners = materialize(clusters.transform(vectors).drop("vector").join(ids, "id").join(breadth, "user_id"))
+    listeners = materialize(clusters.transform(vectors).drop("vector").join(breadth, "user_id"))
 
-    rankings = materialize(_rank_artists(heard, listeners))
+    rankings = materialize(_rank_artists(heard, listeners, size))
     places = _first_places(listeners, F.col("n_heard") + size)
     considered = skew_join(places, rankings, ["taste", "place"], exploded=True)
     unheard = considered.join(heard, ["user_id", "artist"], "left_anti")
@@ -57,9 +57,14 @@ def _first_places(listeners: DataFrame, depth: Column) -> DataFrame:
     return pages.repartition("user_id", "first").select("user_id", "taste", F.explode(places).alias("place"))
 
 
-def _rank_artists(heard: DataFrame, listeners: DataFrame) -> DataFrame:
-    """All artists in each taste group's order, as (taste, place, artist, score)."""
-    tastes, sizes = map(list, zip(*sorted(listeners.groupBy("taste").count().collect())))
+def _rank_artists(heard: DataFrame, listeners: DataFrame, size: int) -> DataFrame:
+    """Each taste group's artists in order, as (taste, place, artist, score), as deep as its listeners need.
+
+    Artists without a fan in a group rank there by their whole audience, so only the most heard of them can matter.
+    """
+    groups = listeners.groupBy("taste").agg(F.count("*"), F.max("n_heard") + size)
+    tastes, sizes, depths = map(list, zip(*sorted(groups.collect())))
+    size_of, depth_of = (F.map_from_arrays(F.lit(tastes), F.lit(values)) for values in (sizes, depths))
     audiences = materialize(
         skew_join(heard, listeners.select("user_id", "taste"), "user_id")
         .groupBy("artist", "taste")
@@ -67,10 +72,15 @@ def _rank_artists(heard: DataFrame, listeners: DataFrame) -> DataFrame:
         .groupBy("artist")
         .agg(F.map_from_entries(F.collect_list(F.struct("taste", "count"))).alias("fans"), F.sum("count").alias("all"))
     )
+    popular_enough = F.map_keys(F.map_filter(depth_of, lambda _, depth: F.col("place") <= depth))
+    taste = F.explode(F.array_union(F.map_keys("fans"), popular_enough)).alias("taste")
     fans = F.coalesce(F.try_element_at("fans", "taste"), F.lit(0))
-    score = (fans + _PRIOR_LISTENERS * F.col("all") / sum(sizes)) / (F.col("group_size") + _PRIOR_LISTENERS)
-    tier = F.struct((-score).alias("negated"), F.pmod(F.xxhash64("artist"), F.lit(_TIE_SHARDS)).alias("shard"))
-    groups = F.explode(F.map_from_arrays(F.lit(tastes), F.lit(sizes))).alias("taste", "group_size")
-    listed = audiences.select("*", groups).withColumns({"score": score, "tier": tier})
-    ranked = scan_in_slices(listed, ["taste"], ["tier", "artist"], F.col("tier"), place=RunningTotal())
-    return ranked.select("taste", "place", "artist", "score")
+    score = (fans + _PRIOR_LISTENERS * F.col("all") / sum(sizes)) / (size_of[F.col("taste")] + _PRIOR_LISTENERS)
+    contenders = _ranked(audiences, [], "all").select("*", taste).select("taste", "artist", score.alias("score"))
+    return _ranked(materialize(contenders), ["taste"], "score").where(F.col("place") <= depth_of[F.col("taste")])
+
+
+def _ranked(artists: DataFrame, keys: list[str], merit: str) -> DataFrame:
+    tier = F.struct((-F.col(merit)).alias("negated"), F.pmod(F.xxhash64("artist"), F.lit(_TIE_SHARDS)).alias("shard"))
+    tiered = artists.withColumn("tier", tier)
+    return scan_in_slices(tiered, keys, ["tier", "artist"], F.col("tier"), place=RunningTotal()).drop("tier")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from playmart.functions.calendar import DAY_MS, HOUR_MS, WEEK_MS, midnight_ms
 from playmart.models.churn import predict_listener_churn
 from playmart.models.embeddings import song_embeddings, songs_like
+from playmart.models.factorization import embed, in_pieces
 from playmart.models.forecast import forecast_hourly_plays
 from playmart.models.play_linkage import link_plays
 from playmart.models.recommendations import recommend_artists
@@ -75,6 +76,16 @@ def test_recommendations_with_fewer_artists_than_places(spark, awkward_dir):
     checked_recommendations(rows, artists_heard(awkward_dir, f"ts < {JANUARY_20}"))
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_an_artist_whom_everyone_hears_is_factorized_in_many_pieces(spark):
+    heard = spark.range(3000).selectExpr("id div 3 AS user", "if(id % 3 = 0, -1, id % 400) AS artist", "1 AS strength")
+    sizes = in_pieces(heard, "user", "artist").groupBy("column").count().collect()
+    assert max(size for _, size in sizes) < 100 and sum(size for _, size in sizes) == 3000
+    assert {column.artist for column, _ in sizes if column.piece} == {-1}
+    vectors = embed(heard, "artist", "user", dimensions=4, iterations=1).collect()
+    assert sorted(artist for artist, _ in vectors) == list(range(-1, 400))
+
+
 def test_churn_is_calibrated_beats_counting_plays_and_ignores_the_future(spark, large_dir):
     log = DataFolder(spark, large_dir).activity_log()
     predicted = predict_listener_churn(log, JANUARY_6).toPandas().set_index("user_id")
@@ -130,6 +141,18 @@ def test_the_forecast_beats_repeating_last_week(spark, large_dir):
     assert abs(forecast.predicted_plays - actual).mean() < 0.9 * abs(last_week - actual).mean()
 
 
+def test_a_stray_play_of_any_age_hardly_moves_the_forecast(spark, large_dir):
+    log = DataFolder(spark, large_dir).activity_log()
+
+    def predicted(*ages):
+        strays = events(spark, *[play(ts=JANUARY_27 - weeks * WEEK_MS) for weeks in ages])
+        return [row.predicted_plays for row in sorted(forecast_hourly_plays(log.union(strays), JANUARY_27).collect())]
+
+    undisturbed = predicted()
+    for weeks in (26, 52, 160, 2800):
+        assert predicted(weeks) == pytest.approx(undisturbed, rel=0.002)
+
+
 def test_the_forecast_keeps_a_steady_weekly_peak_and_ignores_unset_clocks_and_the_future(spark):
     show = [play(ts=JANUARY_27 - weeks * WEEK_MS + 30 * HOUR_MS) for weeks in (1, 2, 3)] * 4
     log = events(spark, *show, play(ts=0), play(ts=None), *[play(ts=JANUARY_27)] * 9)
@@ -182,6 +205,29 @@ def test_linkage_recovers_damaged_plays_and_doubts_unknown_songs(spark):
     assert all(levels["equal"] > 1 > levels["different"] for levels in model.weights.values())
 
 
+def test_every_song_of_a_crowded_title_counts_in_the_probability(spark):
+    # The songs are made up for the test. Each is played once with all its details, and each crowd by title alone.
+    crowds = {"Sixty-four": 64, "One more": 65, "Very many": 500}
+    titles = [f"{n} solo {n}" for n in range(400)] + [title for title, size in crowds.items() for _ in range(size)]
+    catalog = [
+        dict(song_id=f"S{n}", title=title, artist_name=f"Act {n % 97}", duration=100 + n / 7)
+        for n, title in enumerate(titles)
+    ]
+    log = [play(song=song["title"], artist=song["artist_name"], length=song["duration"]) for song in catalog]
+    vague = [play(ts=size, song=title) for title, size in crowds.items()]
+    mixed = play(ts=0, song="Very many", artist="Act 5 feat. Cy", length=200.0)
+    linked, model = link_plays(events(spark, *log, *vague, mixed), songs(spark, *catalog))
+    found = {row.start_time: row.match_probability for row in linked.where("start_time IS NOT NULL").collect()}
+
+    def odds(song):
+        duration = "equal" if song["duration"] == 200 else "close" if abs(song["duration"] - 200) < 0.5 else "different"
+        return model.odds(("equal", "close" if song["artist_name"] == "Act 5" else "different", duration))
+
+    rivals = [odds(song) for song in catalog if song["title"] == "Very many"]
+    assert found.pop(0) == pytest.approx(max(rivals) / (sum(rivals) + 1))
+    assert found == pytest.approx({size: 1 / size for size in crowds.values()}, rel=0.02)
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_linkage_returns_every_play_once_on_awkward_data(spark, awkward_dir):
     linked, _ = link_plays(*DataFolder(spark, awkward_dir).events_and_songs())
