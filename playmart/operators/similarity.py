@@ -1,16 +1,14 @@
 """Each item's most similar items, by the Jaccard similarity of the groups that they occur in. Results are exact.
 
-Counting shared groups pair by pair is quadratic in the size of a group, so groups are treated by size:
-
-- Ordinary groups fit one tile and cost a bounded number of pairs per member.
-- The few largest groups give no pairs at all. Each item carries a bit mask of those that it is in, and two
-  items share as many of them as their masks share bits.
-- Any other oversized group is cut into tiles, and its pairs of tiles are spread over all tasks.
+Counting shared groups pair by pair is quadratic in the size of a group. That is affordable in an ordinary group,
+which fits one tile. For the oversized groups, items that are in just the same ones form a class, and pairs are
+counted between classes: any number of groups over the same items then cost no pair at all. A group with many
+classes is cut into tiles, and its pairs of tiles are spread over all tasks.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.operators.ranking import top_per_group
@@ -20,13 +18,7 @@ from playmart.storage import materialize
 
 
 def top_jaccard_partners(
-    rows: DataFrame,
-    group: Sequence[str],
-    item: str,
-    k: int,
-    min_shared: int = 1,
-    tile_size: int = 512,
-    masked_groups: int = 10,
+    rows: DataFrame, group: Sequence[str], item: str, k: int, min_shared: int = 1, tile_size: int = 512
 ) -> DataFrame:
     """The ``k`` best partners of each item, as (item, rank, partner, n_shared, similarity).
 
@@ -34,58 +26,92 @@ def top_jaccard_partners(
     """
     members = materialize(rows.select(F.struct(*group).alias("group"), F.col(item).alias("item")).distinct())
     sizes = members.groupBy("group").agg(F.count("*").alias("size"))
-    oversized = materialize(sizes.where(F.col("size") > tile_size))
+    oversized = materialize(sizes.where(F.col("size") > tile_size).select("group", F.lit(True).alias("is_oversized")))
     if oversized.isEmpty():
-        members = members.withColumns({"bit": F.lit(None).cast("int"), "n_tiles": F.lit(1)})
-        items = _describe_items(members, min_shared)
-        counted = _count_pairs(_pairs_within(_tiles(members, items)), min_shared)
+        items = _numbered(members.groupBy("item").agg(F.count("*").alias("n_groups")), min_shared)
+        shared = _mirrored(_ordinary_pairs(members, items).where(F.col("n_shared") >= min_shared))
     else:
-        members = skew_join(members, _treatments(oversized, tile_size, masked_groups), "group", "left")
-        items = _describe_items(members, min_shared)
-        tiles = materialize(_tiles(members.fillna(1, ["n_tiles"]), items))
-        pairs = _count_pairs(_pairs_within(tiles).unionByName(_pairs_across(tiles)), 1)
-        candidates = pairs.unionByName(_partners_by_mask(items, k, min_shared, masked_groups))
-        counted = candidates.groupBy("id", "partner_id").agg(F.max("n_counted").alias("n_counted"))
-
-    counted = materialize(counted)
-    described = skew_join(skew_join(counted, items, "id"), _as_partners(items), "partner_id", like=counted)
-    n_shared = F.col("n_counted") + _shared_bits()
-    similarity = n_shared / (F.col("n_groups") + F.col("partner_n_groups") - n_shared)
-    scored = described.where(n_shared >= min_shared).select(
-        "item", F.col("partner_item").alias("partner"), n_shared.alias("n_shared"), similarity.alias("similarity")
-    )
+        members = skew_join(members, oversized, "group", "left")
+        items = _classified(members, min_shared)
+        overlaps = materialize(_class_overlaps(members.where("is_oversized"), items, tile_size))
+        pairs = _ordinary_pairs(members.where(F.col("is_oversized").isNull()), items)
+        candidates = _mirrored(_with_overlap(pairs, items, overlaps, min_shared))
+        candidates = candidates.unionByName(_partners_by_class(items, overlaps, k, min_shared))
+        shared = candidates.groupBy("id", "partner_id").agg(F.max("n_shared").alias("n_shared"))
+
+    shared, items = materialize(shared), items.select("id", "item", "n_groups")
+    partners = items.toDF("partner_id", "partner", "partner_n_groups")
+    described = skew_join(skew_join(shared, items, "id"), partners, "partner_id", like=shared)
+    similarity = F.col("n_shared") / (F.col("n_groups") + F.col("partner_n_groups") - F.col("n_shared"))
+    scored = described.select("item", "partner", "n_shared", similarity.alias("similarity"))
     best = top_per_group(scored, ["item"], [F.desc("similarity"), "partner"], k)
     return best.select("item", "rank", "partner", "n_shared", "similarity")
 
 
-def _treatments(oversized: DataFrame, tile_size: int, masked_groups: int) -> DataFrame:
-    """Give each of the largest groups a ``bit``, and every oversized group its ``n_tiles``."""
-    by_size = [F.desc("size"), F.asc("group")]
-    place = F.row_number().over(Window.orderBy(*by_size)) - 1
-    bits = oversized.orderBy(by_size).limit(masked_groups).select("group", (2**place).cast("int").alias("bit"))
-    n_tiles = F.ceil(F.col("size") / tile_size).cast("int")
-    return materialize(oversized.join(bits, "group", "left").select("group", "bit", n_tiles.alias("n_tiles")))
-
-
-def _describe_items(members: DataFrame, min_shared: int) -> DataFrame:
+def _numbered(items: DataFrame, min_shared: int) -> DataFrame:
     """The items that can have a partner. Numeric ids keep the pairs narrow; storing them makes them stable."""
-    items = members.groupBy("item").agg(F.count("*").alias("n_groups"), F.bit_or("bit").alias("mask"))
-    frequent = items.where(F.col("n_groups") >= min_shared).fillna(0, ["mask"])
-    return materialize(frequent.withColumn("id", F.monotonically_increasing_id()))
-
-
-def _as_partners(items: DataFrame) -> DataFrame:
-    return items.toDF(*[f"partner_{column}" for column in items.columns])
+    return materialize(items.where(F.col("n_groups") >= min_shared).withColumn("id", F.monotonically_increasing_id()))
 
 
-def _shared_bits() -> Column:
-    return F.bit_count(F.col("mask").bitwiseAND(F.col("partner_mask")))
+def _classified(members: DataFrame, min_shared: int) -> DataFrame:
+    """Numbered items with their ``class``, which is named by its smallest id.
 
-
-def _tiles(members: DataFrame, items: DataFrame) -> DataFrame:
-    unmasked = skew_join(members.where(F.col("bit").isNull()), items.select("item", "id"), "item")
-    tile = F.pmod(F.hash("item"), F.col("n_tiles"))
-    return unmasked.groupBy("group", "n_tiles", tile.alias("tile")).agg(F.collect_list("id").alias("ids"))
+    Ids rise with the number of groups and then with the item, which is the order of preference among partners
+    that share equally many groups. An id is odd if its item is in an oversized group.
+    """
+    hashes = [F.bit_xor(F.when(F.col("is_oversized"), F.xxhash64(F.lit(seed), "group"))) for seed in range(2)]
+    described = members.groupBy("item").agg(
+        F.count("*").alias("n_groups"), F.count("is_oversized").alias("n_oversized"), F.array(*hashes).alias("digest")
+    )
+    items = _numbered(described.orderBy("n_groups", "item"), min_shared)
+    items = items.withColumn("id", 2 * F.col("id") + (F.col("n_oversized") > 0).cast("int"))
+    return materialize(skew_join(items, items.groupBy("digest").agg(F.min("id").alias("class")), "digest"))
+
+
+def _ordinary_pairs(members: DataFrame, items: DataFrame) -> DataFrame:
+    numbered = skew_join(members, items.select("item", "id"), "item")
+    return _counted(_pairs_within(numbered.groupBy("group").agg(F.collect_list("id").alias("ids"))))
+
+
+def _class_overlaps(members: DataFrame, items: DataFrame, tile_size: int) -> DataFrame:
+    """The oversized groups that two classes share, as (low, high, n_shared). A class shares all its own."""
+    leaders = items.where((F.col("id") == F.col("class")) & (F.col("n_oversized") > 0))
+    present = materialize(skew_join(members, leaders.select("item", "id"), "item").select("group", "id"))
+    tiling = present.groupBy("group").agg(F.ceil(F.count("*") / tile_size).cast("int").alias("n_tiles"))
+    tile = F.pmod(F.hash("id"), F.col("n_tiles")).alias("tile")
+    tiled = skew_join(present, tiling, "group").groupBy("group", "n_tiles", tile)
+    tiles = materialize(tiled.agg(F.collect_list("id").alias("ids")))
+    spread = tiles.repartition(shuffle_partitions(tiles.sparkSession), "group", "tile")
+    between = _counted(_pairs_within(spread).unionByName(_pairs_across(tiles)))
+    return between.union(leaders.select("id", "class", "n_oversized"))
+
+
+def _with_overlap(pairs: DataFrame, items: DataFrame, overlaps: DataFrame, min_shared: int) -> DataFrame:
+    """Add the shared oversized groups to the ordinary ones, and keep the pairs that then have enough."""
+    may_gain, is_enough = F.col("low").bitwiseAND(F.col("high")) % 2 == 1, F.col("n_shared") >= min_shared
+    pairs = materialize(pairs.where(may_gain | is_enough))
+    gaining = pairs.where(may_gain)
+    for end in ("low", "high"):
+        gaining = skew_join(gaining, items.select("id", "class").toDF(end, f"{end}_class"), end, like=pairs)
+    classes = {"first": F.least("low_class", "high_class"), "second": F.greatest("low_class", "high_class")}
+    gained = skew_join(gaining.withColumns(classes), overlaps.toDF(*classes, "gain"), list(classes), "left")
+    totals = gained.select("low", "high", F.col("n_shared") + F.coalesce("gain", F.lit(0)))
+    return pairs.where(~may_gain).union(totals).where(is_enough)
+
+
+def _partners_by_class(items: DataFrame, overlaps: DataFrame, k: int, min_shared: int) -> DataFrame:
+    """Every partner that can reach an item's top ``k`` through oversized groups alone.
+
+    Of the partners that share equally many groups with a class, the k + 1 with the smallest ids suffice, one being
+    possibly the item itself. They belong to the k + 1 smallest classes.
+    """
+    facing = _mirrored(overlaps.where(F.col("n_shared") >= min_shared)).toDF("class", "partner_class", "n_shared")
+    nearest = top_per_group(facing, ["class", "n_shared"], ["partner_class"], k + 1).drop("rank")
+    firsts = top_per_group(items, ["class"], ["id"], k + 1).select("class", "id").toDF("partner_class", "partner_id")
+    offered = skew_join(materialize(nearest), firsts, "partner_class")
+    shortlists = top_per_group(offered, ["class", "n_shared"], ["partner_id"], k + 1)
+    pairs = skew_join(items.select("id", "class"), shortlists, "class")
+    return pairs.where(F.col("id") != F.col("partner_id")).select("id", "partner_id", "n_shared")
 
 
 def _pairs_within(tiles: DataFrame) -> DataFrame:
@@ -105,30 +131,12 @@ def _pairs_across(tiles: DataFrame) -> DataFrame:
     return firsts.select("one", F.explode("later_ids").alias("other"))
 
 
-def _count_pairs(pairs: DataFrame, at_least: int) -> DataFrame:
-    """Count unordered pairs, and return each in both directions as (id, partner_id, n_counted)."""
-    counts = pairs.groupBy(F.least("one", "other").alias("low"), F.greatest("one", "other").alias("high")).count()
-    directions = F.explode(F.create_map("low", "high", "high", "low")).alias("id", "partner_id")
-    return counts.where(F.col("count") >= at_least).select(directions, F.col("count").alias("n_counted"))
-
+def _counted(pairs: DataFrame) -> DataFrame:
+    ends = F.least("one", "other").alias("low"), F.greatest("one", "other").alias("high")
+    return pairs.groupBy(*ends).agg(F.count("*").alias("n_shared"))
 
-def _partners_by_mask(items: DataFrame, k: int, min_shared: int, masked_groups: int) -> DataFrame:
-    """Every partner that can reach an item's top ``k`` through the masked groups alone.
 
-    Among partners that share equally many groups with an item, those in the fewest groups are the most similar.
-    So the k + 1 rarest of each kind suffice, one being possibly the item itself. The shortlists are broadcast:
-    they have at most 2 ** masked_groups * masked_groups * (k + 1) rows.
-    """
-    masked = items.where(F.bit_count("mask") >= min_shared)
-    rarest = ["partner_n_groups", "partner_item"]
-
-    def per_bit(rows: DataFrame, mask: str) -> DataFrame:
-        bits = rows.withColumn("bit", F.explode(F.lit([2**place for place in range(masked_groups)])))
-        return bits.where(F.col(mask).bitwiseAND(F.col("bit")) != 0)
-
-    partners = top_per_group(_as_partners(masked), ["partner_mask"], rarest, k + 1)
-    overlapping = per_bit(masked.select("mask").distinct(), "mask").join(per_bit(partners, "partner_mask"), "bit")
-    kinds = overlapping.drop("bit").distinct().withColumn("n_bits", _shared_bits())
-    shortlists = top_per_group(kinds.where(F.col("n_bits") >= min_shared), ["mask", "n_bits"], rarest, k + 1)
-    pairs = masked.join(F.broadcast(shortlists.select("mask", "partner_id")), "mask")
-    return pairs.where(F.col("id") != F.col("partner_id")).select("id", "partner_id", F.lit(0).alias("n_counted"))
+def _mirrored(pairs: DataFrame) -> DataFrame:
+    """Counted pairs as seen from either end: (id, partner_id, n_shared)."""
+    ends = pairs.withColumn("id", F.explode(F.array_distinct(F.array("low", "high"))))
+    return ends.select("id", (F.col("low") + F.col("high") - F.col("id")).alias("partner_id"), "n_shared")

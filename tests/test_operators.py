@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from playmart.operators import similarity
 from playmart.operators.components import connected_components
 from playmart.operators.conform import to_whole_decimals
 from playmart.operators.edit_distance import edit_distance_join
@@ -19,8 +20,8 @@ from playmart.operators.ordered import Following, Previous, RunningTotal, scan_g
 from playmart.operators.pagerank import pagerank
 from playmart.operators.ranking import top_per_group
 from playmart.operators.similarity import top_jaccard_partners
-from playmart.operators.skew import HotKeys, skew_join
-from tests.builders import frame
+from playmart.operators.skew import HotKeys, Sample, skew_join
+from tests.builders import AS_IF_LARGE, frame
 from tests.compare import assert_rows
 
 
@@ -46,6 +47,18 @@ def test_skew_join_spreads_even_exact_copies(spark):
     assert max(row.hot for row in per_task) < 5000
 
 
+def test_every_hot_key_is_split_however_many_there_are(spark):
+    wide = spark.newSession()
+    for setting in (AS_IF_LARGE | {"spark.sql.shuffle.partitions": "1000"}).items():
+        wide.conf.set(*setting)
+    rows = wide.range(150_000, numPartitions=2).withColumn("key", F.col("id") % 1500)
+    hot = HotKeys.of(Sample(rows, 1), ["key"])
+    assert len(hot.pieces) == 1500
+    pieces = hot.scatter(rows).select("key", "_salt").distinct()
+    assert_rows(pieces, hot.replicate(wide.range(1500).toDF("key")))
+    assert pieces.count() == 4 * 1500
+
+
 def test_exploded_rows_are_not_broadcast(spark):
     many = spark.range(1).select(F.explode(F.sequence(F.lit(0), F.col("id") + 10**6)).alias("key"))
     joined = skew_join(skewed(spark).union(skewed(spark)), many, "key", exploded=True)
@@ -189,10 +202,8 @@ def test_pagerank_solves_its_equations(spark):
     assert sum(scores.values()) == pytest.approx(1, abs=1e-12)
 
 
-@pytest.mark.parametrize(
-    ("min_shared", "tile_size", "masked_groups"), [(2, 512, 10), (2, 4, 1), (2, 4, 3), (2, 12, 10), (1, 4, 2)]
-)
-def test_jaccard_partners_are_exact_however_large_groups_are_handled(spark, min_shared, tile_size, masked_groups):
+@pytest.mark.parametrize(("min_shared", "tile_size"), [(2, 512), (2, 4), (2, 12), (3, 40), (1, 4)])
+def test_jaccard_partners_are_exact_however_large_groups_are_handled(spark, min_shared, tile_size):
     rng = random.Random(0)
     sizes = [80, 60, 45, 30, 13] + [rng.randint(1, 6) for _ in range(50)]
     rows = [(group, f"i{item:02d}") for group, size in enumerate(sizes) for item in rng.sample(range(90), size)]
@@ -209,5 +220,16 @@ def test_jaccard_partners_are_exact_however_large_groups_are_handled(spark, min_
         for rank, (negated, other, n_shared) in enumerate(sorted(partners[item])[:3], 1)
     ]
     memberships = frame(spark, rows + rows[::5], basket="int", name="string")
-    found = top_jaccard_partners(memberships, ["basket"], "name", 3, min_shared, tile_size, masked_groups)
+    found = top_jaccard_partners(memberships, ["basket"], "name", 3, min_shared, tile_size)
     assert_rows(found, expected)
+
+
+@pytest.mark.parametrize("n_groups", [11, 50])
+def test_any_number_of_huge_groups_over_the_same_items_gives_no_pairs(spark, monkeypatch, n_groups):
+    n_pairs, counted = [], similarity._counted
+    monkeypatch.setattr(similarity, "_counted", lambda pairs: n_pairs.append(pairs.count()) or counted(pairs))
+    members = spark.range(3000 * n_groups).selectExpr("id div 3000 AS basket", "id % 3000 AS name")
+    best = {item: [other for other in range(3) if other != item][:2] for item in range(3000)}
+    expected = [(item, rank, other, n_groups, 1.0) for item in best for rank, other in enumerate(best[item], 1)]
+    assert_rows(top_jaccard_partners(members, ["basket"], "name", 2, 2), expected)
+    assert n_pairs == [0, 0]
