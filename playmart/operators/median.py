@@ -1,4 +1,8 @@
-"""Exact medians of large groups."""
+"""Exact medians and quantiles of large groups.
+
+Spark's own percentiles, exact or not, finish each group in one task. Here distinct values are counted, and a
+running count over narrow slices of the value range finds the wanted positions.
+"""
 
 from collections.abc import Sequence
 
@@ -13,15 +17,24 @@ _SLICES_PER_DOUBLING = 1024
 
 
 def exact_median(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Per group, ``n_values`` and the ``median`` of its non-null values; of two middle values, their mean.
+    """Per group, ``n_values`` and the ``median`` of its non-null values; of two middle values, their mean."""
+    touches_middle = (F.col("n_values") / 2).between(F.col("_up_to") - F.col("_n"), F.col("_up_to"))
+    middle = _positions(rows, keys, value).where(touches_middle)
+    return middle.groupBy(*keys, "n_values").agg(F.avg(F.col(value).cast("double")).alias("median"))
+
 
-    Spark's own median gathers all distinct values of a group in one task. Here they are counted, and a
-    running count over narrow slices of the value range finds the middle positions.
-    """
+def exact_quantiles(rows: DataFrame, keys: Sequence[str], value: str, percents: Sequence[int]) -> DataFrame:
+    """Per group and ``percent``, ``n_values`` and the smallest value that so many percent don't exceed."""
+    wanted = F.greatest(F.ceil(F.col("percent") * F.col("n_values") / 100), F.lit(1))
+    listed = _positions(rows, keys, value).withColumn("percent", F.explode(F.lit(list(percents))))
+    found = listed.where(wanted.between(F.col("_up_to") - F.col("_n") + 1, F.col("_up_to")))
+    return found.select(*keys, "percent", "n_values", value)
+
+
+def _positions(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Each distinct value with its count ``_n`` and the last position ``_up_to`` that it takes in its group."""
     counts = materialize(rows.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count("*").alias("_n")))
     sizes = counts.groupBy(*keys).agg(F.sum("_n").alias("n_values"))
     number = F.col(value).cast("double")
     magnitude = F.floor(F.signum(number) * F.log2(F.abs(number) + 1) * _SLICES_PER_DOUBLING)
-    placed = scan_in_slices(skew_join(counts, sizes, keys), keys, [value], magnitude, _up_to=RunningTotal("_n"))
-    touches_middle = (F.col("n_values") / 2).between(F.col("_up_to") - F.col("_n"), F.col("_up_to"))
-    return placed.where(touches_middle).groupBy(*keys, "n_values").agg(F.avg(number).alias("median"))
+    return scan_in_slices(skew_join(counts, sizes, keys), keys, [value], magnitude, _up_to=RunningTotal("_n"))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from playmart.functions.calendar import utc_date
 from playmart.functions.events import is_listener, is_play, is_timed_play, listener, play_seconds
+from playmart.operators.median import exact_quantiles
 from playmart.reports.facts import weighted_plays
 from playmart.warehouse.catalog import Warehouse
 from playmart.warehouse.layout import FACTS, TableSpec
@@ -13,8 +14,6 @@ DAILY_LISTENER_SKETCHES = TableSpec(FACTS, "daily_listener_sketches", {"play_dat
 
 # 2 ** 14 HyperLogLog registers: at most 16 KB per sketch, and a standard error of 0.8%.
 _LOG2_REGISTERS = 14
-# A quantile's rank is off by at most the number of values divided by this.
-_QUANTILE_ACCURACY = 10_000
 # A frequent-items sketch of this size misses at most 0.011% of all plays in any title's count.
 _TRACKED_TITLES = 20_000
 # Sketches are merged in this many groups first, so that no task has to merge those of all others.
@@ -59,14 +58,12 @@ def approx_active_users(warehouse: Warehouse) -> DataFrame:
 
 
 def approx_play_length_quantiles(events: DataFrame, percents: tuple[int, ...] = (5, 25, 50, 75, 95, 99)) -> DataFrame:
-    """Quantiles of the length of played songs, per level. Each is the length of a real play."""
+    """Quantiles of the length of played songs, per level. Each is the length of a real play.
+
+    There are far fewer lengths than plays, so their counts are the summary, and no task has to merge a whole level.
+    """
     plays = events.where(is_play()).select("level", play_seconds().alias("seconds")).dropna()
-    quantiles = F.percentile_approx("seconds", [percent / 100 for percent in percents], _QUANTILE_ACCURACY)
-    levels = plays.groupBy("level").agg(
-        F.count("*").alias("n_plays"), F.map_from_arrays(F.lit(list(percents)), quantiles).alias("lengths")
-    )
-    listed = levels.select("level", "n_plays", F.explode("lengths").alias("percent", "approx_length"))
-    return listed.select("level", "percent", "n_plays", "approx_length")
+    return exact_quantiles(plays, ["level"], "seconds", percents).toDF("level", "percent", "n_plays", "approx_length")
 
 
 def approx_heavy_titles(events: DataFrame, min_share: float = 0.001) -> DataFrame:
