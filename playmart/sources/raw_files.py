@@ -5,37 +5,27 @@ with one row per line or file. Packing is the usual cure for millions of tiny fi
 either way.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playmart.operators.skew import skew_join
 from playmart.schemas import LOG_LINE_COLUMNS, SONG_FILE_COLUMNS, ddl
 from playmart.storage import OwnFolder, scratch_folder
 
-WHOLE_FILE_BYTES = 8 * 1024 * 1024
-
 
 def is_packed(path: str) -> bool:
     return path.rstrip("/").endswith(".parquet")
 
 
-def read_log_lines(spark: SparkSession, path: str, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
-    """Every line of the JSON-lines files at ``path``, as (file_path, line_no, line_text).
+def read_log_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Every line of the JSON-lines files at ``path``, as (file_path, line_no, line_text), with its bytes unchanged.
 
-    A file of up to ``whole_file_bytes`` is numbered by the task that reads it. Larger files are split among
-    tasks and numbered afterwards.
+    The files are read once, large ones by several tasks, and packed into scratch space for whatever follows.
     """
     if is_packed(path):
         return spark.read.schema(ddl(LOG_LINE_COLUMNS)).parquet(path)
-    is_small = F.col("_metadata.file_size") <= whole_file_bytes
-    small_files = spark.read.text(path, wholetext=True, recursiveFileLookup=True).where(is_small)
-    lines = small_files.select(
-        "_metadata.file_path", F.posexplode(_lines_of(F.col("value"))).alias("index", "line_text")
-    ).select("file_path", (F.col("index") + 1).cast("bigint").alias("line_no"), "line_text")
-    split_lines = with_split_origin(spark.read.text(path, recursiveFileLookup=True).where(~is_small))
-    if split_lines.isEmpty():
-        return lines
-    return lines.unionByName(number_split_lines(split_lines, scratch_folder(spark, "lines")))
+    lines = with_split_origin(spark.read.text(path, recursiveFileLookup=True))
+    return number_split_lines(lines, scratch_folder(spark, "lines"))
 
 
 def read_song_files(spark: SparkSession, path: str) -> DataFrame:
@@ -67,9 +57,3 @@ def number_split_lines(lines: DataFrame, scratch: OwnFolder) -> DataFrame:
     )
     line_no = F.col("position") + F.col("shift")
     return skew_join(stored, shifts, split).select("file_path", line_no.alias("line_no"), "line_text")
-
-
-def _lines_of(content: Column) -> Column:
-    """Split a file as Spark's text reader does: no byte order mark, and no line after the last line break."""
-    body = F.regexp_replace(content, r"\A\uFEFF|(\r\n|\r|\n)\z", "")
-    return F.when(content != "", F.split(body, r"\r\n|\r|\n"))

@@ -72,8 +72,8 @@ def test_song_files_survive_invalid_bytes_and_line_breaks(spark):
     assert_rows(parse_song_files(files).select("title", "year", "reason"), expected)
 
 
-@pytest.mark.parametrize("whole_file_bytes", [0, 100, 10**6])
-def test_lines_are_numbered_in_nested_split_and_compressed_files(spark, tmp_path, whole_file_bytes):
+@pytest.mark.parametrize("split_bytes", ["512", "128m"])
+def test_lines_are_numbered_in_nested_split_and_compressed_files(spark, tmp_path, split_bytes):
     long_file = [f"line {n}" * (n % 3) for n in range(1, 500)]
     folder = write_files(
         tmp_path,
@@ -88,14 +88,20 @@ def test_lines_are_numbered_in_nested_split_and_compressed_files(spark, tmp_path
     expected = [("long.json", *numbered) for numbered in enumerate(long_file, 1)]
     expected += [("short.json", 1, "a"), ("short.json", 2, ""), ("short.json", 3, "b"), ("blank.json", 1, "")]
     expected += [("packed.json.gz", 1, "c"), ("packed.json.gz", 2, "d")]
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "512")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
     try:
-        lines = read_log_lines(spark, folder, whole_file_bytes)
+        lines = read_log_lines(spark, folder)
         assert_rows(lines.select(file_name(), "line_no", "line_text"), expected)
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
 
 
+def test_invalid_bytes_in_a_line_are_kept_in_small_and_large_files_alike(spark, tmp_path):
+    folder = write_files(tmp_path, {"small.json": b"a\xff\n", "large.json": b"a\xff\n" + b"x" * (9 << 20)})
+    firsts = read_log_lines(spark, folder).where("line_no = 1").select(file_name(), F.hex("line_text"))
+    assert_rows(firsts, [("small.json", "61FF"), ("large.json", "61FF")])
+
+
 def test_a_glob_selects_files_by_prefix(spark, tmp_path):
     folder = write_files(tmp_path, {"song-a/X/1.json": b"\xff", "song-b/2.json": b"{}", "other/3.json": b"{}"})
     files = read_song_files(spark, f"{folder}/song-*")
