@@ -1,9 +1,10 @@
 """Gap-free generated keys, without a global sort."""
 
+from collections.abc import Sequence
 from itertools import accumulate
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmart.operators.ordered import RunningTotal, scan_in_slices
@@ -42,6 +43,25 @@ def number_rows(placed: DataFrame, column: str, first: int) -> tuple[DataFrame,
     return keyed.drop("_task", "_place", "_offset"), end - first
 
 
+def with_sliced_keys(
+    rows: DataFrame, column: str, first: int, slice_no: Column, n_slices: int, order: Sequence[Column | str]
+) -> DataFrame:
+    """Sort each slice of the rows in a task of its own, and number all rows from ``first`` on, slice after slice.
+
+    ``slice_no`` must depend on nothing but a row's values. Rows that tie in ``order`` are sorted by their other
+    columns, so a repeated task gives every row the same key, and nothing has to be stored. The slices are counted
+    from the same shuffle that feeds the sort, and what is broadcast is one number per slice.
+    """
+    # Counting a nullable whole row keeps Catalyst from pruning columns, which would make a second, narrower shuffle.
+    whole_row = F.when(slice_no >= 0, F.struct("*")).alias("row")
+    dealt = rows.select(F.coalesce(slice_no, F.lit(0)).alias("_slice"), whole_row).repartitionById(n_slices, "_slice")
+    sizes = dealt.groupBy("_slice").agg(F.count("row").alias("size"))
+    offset = F.sum("size").over(Window.orderBy("_slice")) - F.col("size") + first
+    located = dealt.join(F.broadcast(sizes.select("_slice", offset.alias("_offset"))), "_slice")
+    placed = with_places(located.select("_offset", "row.*").sortWithinPartitions(*order, *rows.columns))
+    return placed.select((F.col("_offset") + F.col("_place")).alias(column), *rows.columns)
+
+
 def dictionary(rows: DataFrame, column: str, code: str) -> DataFrame:
     """The distinct non-null values of ``column`` with integer codes from 1, which depend on nothing but the values."""
     values = rows.select(column).dropna().distinct().withColumn("_shard", F.pmod(F.xxhash64(column), F.lit(_SHARDS)))

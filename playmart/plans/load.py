@@ -6,11 +6,14 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playmart.functions.events import is_play
 from playmart.operators.constraints import refuse_if_any
+from playmart.operators.skew import PROBE_FRACTION, Sample
 from playmart.operators.union import union_labelled
 from playmart.plans import staging, star
 from playmart.session import run_together
 from playmart.sources.raw_files import read_log_lines, read_song_files
+from playmart.storage import scratch_folder
 from playmart.warehouse.catalog import Warehouse
 from playmart.warehouse.keyed import KeyedWriter
 from playmart.warehouse.layout import (
@@ -55,7 +58,7 @@ def load_files(
         if strict:
             logs.refuse_rejects()
             songs.refuse_rejects()
-            _refuse_untimed(logs.accepted, songs.accepted)
+            _refuse_untimed(star.untimed_songplays(logs.accepted, songs.accepted))
 
         def set_rejects_aside(staged: TableSpec) -> None:
             if staged is STAGING_EVENTS:
@@ -91,17 +94,33 @@ def load_records(
         run_together(warehouse.spark, *[partial(write, spec) for spec in independent_tables])
 
 
+def load_star(warehouse: Warehouse, events: DataFrame, songs: DataFrame) -> None:
+    """Replace the five star tables straight from parsed events and songs, without staging them."""
+    writes = [partial(warehouse.table(spec).replace, rows) for spec, rows in star.dimensions(events, songs).items()]
+    run_together(warehouse.spark, partial(load_fact, warehouse, events, songs), *writes)
+
+
 def load_fact(
     warehouse: Warehouse, events: DataFrame, songs: DataFrame, *, append: bool = False, strict: bool = False
 ) -> None:
-    """Write the fact table with generated keys. Pairs without a start time are set aside, or fail if ``strict``."""
-    if strict:
-        _refuse_untimed(events, songs)
-    run_together(
-        warehouse.spark,
-        lambda: warehouse.table(REJECTED_SONGPLAYS).write(star.untimed_songplays(events, songs), append=append),
-        lambda: KeyedWriter(warehouse.table(SONGPLAYS)).write(star.songplays(events, songs), append=append),
-    )
+    """Write the fact table with generated keys. Pairs without a start time are set aside, or fail if ``strict``.
+
+    The log is read twice: for the few plays without a time and a sample that shows the hot titles and users, and
+    then for the join, whose rows go straight into the table.
+    """
+    plays, is_timed = events.where(is_play()).select(star.play_attributes()), F.col("start_time").isNotNull()
+    with scratch_folder(warehouse.spark) as scratch:
+        probe = scratch.save(plays.where(~is_timed | (F.rand(0) < PROBE_FRACTION)))
+        sample = Sample(probe.where(is_timed), PROBE_FRACTION)
+        untimed = star.pair_by_title(probe.where(~is_timed), songs)
+        if strict:
+            _refuse_untimed(untimed)
+        fact, timed = KeyedWriter(warehouse.table(SONGPLAYS)), plays.where(is_timed)
+        run_together(
+            warehouse.spark,
+            lambda: warehouse.table(REJECTED_SONGPLAYS).write(untimed, append=append),
+            lambda: fact.write(star.pair_by_title(timed, songs, like=sample), append=append, sample=sample),
+        )
 
 
 def resume_load(
@@ -155,6 +174,5 @@ def _write_table(warehouse: Warehouse, spec: TableSpec, events: DataFrame, songs
             warehouse.table(spec).write(star.dimensions(*staged)[spec], append=append)
 
 
-def _refuse_untimed(events: DataFrame, songs: DataFrame) -> None:
-    untimed = star.untimed_songplays(events, songs).select("session_id", "song_id")
-    refuse_if_any(untimed, "some matched plays lack the required start_time")
+def _refuse_untimed(pairs: DataFrame) -> None:
+    refuse_if_any(pairs.select("session_id", "song_id"), "some matched plays lack the required start_time")

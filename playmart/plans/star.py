@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from playmart.functions.calendar import calendar_fields
 from playmart.functions.events import is_play, is_timed_play
-from playmart.operators.skew import skew_join
+from playmart.operators.skew import Sample, skew_join
 from playmart.warehouse.layout import ARTISTS, SONGPLAY_COLUMNS, SONGS, TIME, USERS, TableSpec
 
 
@@ -55,10 +55,10 @@ def untimed_songplays(events: DataFrame, songs: DataFrame) -> DataFrame:
     return pair_by_title(events.where(is_play() & F.col("ts").isNull()).select(play_attributes()), songs)
 
 
-def pair_by_title(plays: DataFrame, songs: DataFrame) -> DataFrame:
+def pair_by_title(plays: DataFrame, songs: DataFrame, like: Sample | None = None) -> DataFrame:
     """Join rows of ``play_attributes`` to every matchable record with their title."""
     records = matchable_songs(songs).select("title", "song_id", "artist_id")
-    return skew_join(plays, records, "title").select(*SONGPLAY_COLUMNS)
+    return skew_join(plays, records, "title", like=like).select(*SONGPLAY_COLUMNS)
 
 
 def user_attributes() -> list[Column]:

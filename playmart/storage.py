@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import cache
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,6 +37,9 @@ class Folder:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def holds(self, name: str) -> bool:
+        return self._fs.exists(self._path.suffix(f"/{name}"))
+
     def create(self) -> None:
         self._fs.mkdirs(self._path)
 
@@ -75,11 +81,13 @@ class Folder:
 
 
 class OwnFolder(Folder):
-    """A uniquely named folder that this process creates, and the only kind that the library can remove."""
+    """A new folder that this process creates, and the only kind that the library can remove."""
 
-    def __init__(self, parent: Folder, label: str):
-        self.name = f"{label}-{uuid4().hex}"
+    def __init__(self, parent: Folder, label: str, suffix: str | None = None):
+        self.name = f"{label}-{suffix or uuid4().hex}"
         super().__init__(parent.spark, f"{parent.path}/{self.name}")
+        if suffix and self.exists():
+            raise FileExistsError(self.path)
         self.create()
 
     def save(self, rows: DataFrame) -> DataFrame:
@@ -154,5 +162,12 @@ def _checkpoint_dir(spark: SparkSession) -> str:
         return configured
     if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="playmart-"))
-    return context.getCheckpointDir()
+    return _local_stand_in()
+
+
+@cache
+def _local_stand_in() -> str:
+    """On a single machine its own disk is shared. The folder goes when the process ends."""
+    path = tempfile.mkdtemp(prefix="playmart-")
+    atexit.register(shutil.rmtree, path, ignore_errors=True)
+    return f"file:{path}"

@@ -7,32 +7,43 @@ from threading import Lock
 from urllib.parse import unquote
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.operators.union import union_all
+from playmart.session import shuffle_partitions
 from playmart.storage import Folder, scratch_folder
 from playmart.warehouse.journal import Journal
 from playmart.warehouse.layout import LOAD_ORDER, NAMESPACES, TableSpec
 from playmart.warehouse.tables import Table, sql_string
 from playmart.warehouse.versions import Versions
 
+_DEFAULT_SHARDS = 4
+
 
 class Warehouse:
     """The tables under ``location``, known to Spark's catalog as ``<prefix><namespace>.<table>``.
 
     Everything durable is on storage, so a warehouse can be reopened with or without a metastore. Namespaces and
-    tables are created on first use. ``buckets`` is the number of user buckets in the fact table; it is fixed
-    when the warehouse is created and defaults to the cluster's parallelism.
+    tables are created on first use. Two numbers are fixed when the warehouse is created. ``buckets`` is the
+    number of user buckets in the fact table, by default that of the shuffle partitions, which is sized for the data.
+    ``shards`` is the number of hash partitions in the tables that merges revise piece by piece.
     """
 
-    def __init__(self, spark: SparkSession, location: str, prefix: str = "", buckets: int | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        prefix: str = "",
+        buckets: int | None = None,
+        shards: int | None = None,
+    ):
         if not re.fullmatch(r"([a-z][a-z0-9_]*)?", prefix):
             raise ValueError(f"the prefix must be a lower-case identifier, not {prefix!r}")
         self.spark = spark
         self.folder = Folder(spark, str(location))
         self.prefix = prefix
-        self.buckets = self._settle_buckets(buckets)
+        self.buckets, self.shards = self._settle(buckets=buckets, shards=shards)
         self._namespaces: set[str] = set()
         self._tables: dict[str, Table] = {}
         self._lock = Lock()
@@ -53,6 +64,10 @@ class Warehouse:
     def read(self, spec: TableSpec) -> DataFrame:
         return self.table(spec).read()
 
+    def shard_of(self, key: str) -> Column:
+        """The hash partition that holds the rows with this value of the column ``key``."""
+        return F.pmod(F.xxhash64(key), F.lit(self.shards)).cast("int").alias("shard")
+
     def holds(self, spec: TableSpec) -> bool:
         """Whether the table has ever been created here."""
         return self._folder_of(spec).exists()
@@ -135,14 +150,16 @@ class Warehouse:
             self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.prefix}{namespace} LOCATION {location}")
         self._namespaces.add(namespace)
 
-    def _settle_buckets(self, buckets: int | None) -> int:
+    def _settle(self, **given: int | None) -> list[int]:
         journal = Journal(self.folder.child("_warehouse"))
+        defaults = {"buckets": shuffle_partitions(self.spark), "shards": _DEFAULT_SHARDS}
         if "settings" not in journal:
-            journal.record("settings", buckets=buckets or self.spark.sparkContext.defaultParallelism)
-        stored = journal.get("settings")["buckets"]
-        if buckets not in (None, stored):
-            raise ValueError(f"the warehouse at {self.folder.path} was created with {stored} buckets")
-        return stored
+            journal.record("settings", **{name: value or defaults[name] for name, value in given.items()})
+        stored = defaults | journal.get("settings")
+        for name, value in given.items():
+            if value not in (None, stored[name]):
+                raise ValueError(f"the warehouse at {self.folder.path} was created with {stored[name]} {name}")
+        return [stored[name] for name in given]
 
 
 def _discard_rows(table_folder: Folder) -> None:

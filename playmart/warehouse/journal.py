@@ -2,6 +2,7 @@
 
 import json
 import re
+from bisect import bisect_left
 
 from playmart.storage import Folder
 
@@ -25,7 +26,37 @@ class Journal:
         self._folder.write_text(_file_name(name), json.dumps(details))
 
     def __contains__(self, name: str) -> bool:
-        return self.get(name) is not None
+        return self._folder.holds(_file_name(name))
+
+
+class Sequel:
+    """A journal whose entries are numbered from 1 without gaps, so that the latest is found without listing them."""
+
+    def __init__(self, journal: Journal):
+        self._journal = journal
+
+    def __len__(self) -> int:
+        beyond = 1
+        while _entry_name(beyond) in self._journal:
+            beyond *= 2
+        return bisect_left(range(beyond), True, beyond // 2 + 1, key=lambda n: _entry_name(n) not in self._journal) - 1
+
+    def get(self, number: int) -> dict | None:
+        return self._journal.get(_entry_name(number))
+
+    def latest(self) -> dict | None:
+        return self.get(len(self))
+
+    def add(self, **details: object) -> None:
+        self.put(len(self) + 1, details)
+
+    def put(self, number: int, details: dict) -> None:
+        """Fails if another writer has taken the number."""
+        self._journal.record(_entry_name(number), **details)
+
+
+def _entry_name(number: int) -> str:
+    return f"{number:010d}"
 
 
 def _file_name(name: str) -> str:

@@ -4,78 +4,89 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.operators.keys import number_rows, with_places
-from playmart.storage import OwnFolder, scratch_folder
+from playmart.operators.skew import Sample
+from playmart.storage import OwnFolder
+from playmart.warehouse.journal import Sequel
 from playmart.warehouse.tables import Table
 
 
 class KeyedWriter:
-    """Numbers rows from 0, or on from the greatest stored key, without gaps.
+    """Numbers rows from 0, or on from the greatest key ever stored, without gaps.
 
-    A batch is first stored beside the table, which fixes its keys, and recorded as prepared. If the job stops
-    while the rows go into the table, the next append completes them from that copy before it does anything else.
+    Every write begins with a note of its first key. A batch is first stored beside the table, which fixes its keys.
+    If the job stops while the rows go into the table, the next write completes them from that copy before it does
+    anything else. So only the latest note is ever looked at, however many batches there were.
     """
 
     def __init__(self, table: Table):
         self._table = table
         self._key = table.spec.key
-        self._own_mark: int | None = None
+        self._own_batch: str | None = None
 
-    def write(self, rows: DataFrame, *, append: bool) -> None:
-        first_key = self._next_key() if append else 0
-        with scratch_folder(self._table.spark) as scratch:
-            keyed, n_rows = number_rows(scratch.save(with_places(rows)), self._key, first_key)
-            self._table.write(keyed, append=append)
-        self._mark_next_key(first_key + n_rows)
+    def write(self, rows: DataFrame, *, append: bool, sample: Sample | None = None) -> None:
+        """Write the rows once, keys included. See ``Table.write_keyed`` for the ``sample``."""
+        self._table.write_keyed(rows, self.reserve_keys() if append else 0, sample or Sample(rows, 1), append=append)
 
-    def append_once(self, batch: str, rows: DataFrame) -> None:
-        """Append a batch unless it was loaded before. No stored row or key ever changes, even after a stop."""
+    def reserve_keys(self) -> int:
+        """The next free key. No lower one is given out again, even if its row is deleted."""
+        first_key = self._next_key()
+        self._starts().add(first_key=first_key)
+        return first_key
+
+    def append_once(self, batch: str, rows: DataFrame, source: object = None) -> None:
+        """Append a batch unless it was loaded before. No stored row or key ever changes, even after a stop.
+
+        ``source`` is any JSON value that tells what the batch was made from.
+        """
         if self.has_loaded(batch):
             return
         first_key = self._next_key()
-        prepared = self._table.journal("prepared")
-        if batch not in prepared:
+        if not self.has_loaded(batch):
             copy = OwnFolder(self._table.state_folder("batches"), "batch")
             placed = copy.save(with_places(rows))
-            prepared.record(batch, folder=copy.name, first_key=first_key)
-            self._publish(batch, placed, first_key, resumed=False)
+            start = {"first_key": first_key, "batch": batch, "folder": copy.name, "source": source}
+            self._starts().add(**start)
+            self._publish(start, placed, resumed=False)
+            self._own_batch = copy.name
             copy.remove()
 
     def has_loaded(self, batch: str) -> bool:
         return batch in self._table.journal("done")
 
+    def source_of(self, batch: str) -> object:
+        """The ``source`` of a batch that is loaded or was stopped halfway, otherwise None."""
+        entry = self._table.journal("done").get(batch) or self._starts().latest() or {}
+        return entry["source"] if entry.get("batch") == batch else None
+
     def loaded_batches(self) -> dict[str, range]:
         """The keys that each batch was given."""
         done = self._table.journal("done")
         return {batch: range(*done.get(batch)["keys"]) for batch in done.names()}
 
+    def complete_stopped_batch(self) -> dict:
+        """Finish the latest batch if need be, and return the latest note."""
+        start = self._starts().latest() or {"first_key": 0}
+        if "batch" in start and not self.has_loaded(start["batch"]):
+            placed = self._table.spark.read.parquet(self._table.state_folder("batches").child(start["folder"]).path)
+            self._publish(start, placed, resumed=True)
+        return start
+
+    def _starts(self) -> Sequel:
+        return Sequel(self._table.journal("starts"))
+
     def _next_key(self) -> int:
-        """The table itself is read only if something has happened since this writer's last complete write."""
-        self._complete_stopped_batches()
-        mark = max(map(int, self._table.journal("marks").names()), default=0)
-        own_mark, self._own_mark = self._own_mark, None
-        if mark == own_mark:
-            return mark
-        beyond = self._table.read().where(F.col(self._key) >= mark)
-        return beyond.agg(F.coalesce(F.max(self._key) + 1, F.lit(mark))).first()[0]
-
-    def _mark_next_key(self, key: int) -> None:
-        """The mark lets a later writer skip all older row groups when it looks for the greatest stored key."""
-        marks = self._table.journal("marks")
-        if str(key) not in marks:
-            marks.record(str(key))
-        self._own_mark = key
-
-    def _complete_stopped_batches(self) -> None:
-        prepared = self._table.journal("prepared")
-        for batch in set(prepared.names()) - set(self._table.journal("done").names()):
-            entry = prepared.get(batch)
-            placed = self._table.spark.read.parquet(self._table.state_folder("batches").child(entry["folder"]).path)
-            self._publish(batch, placed, entry["first_key"], resumed=True)
-
-    def _publish(self, batch: str, placed: DataFrame, first_key: int, resumed: bool) -> None:
+        """The table itself is read only if something has happened since this writer's last complete batch."""
+        start = self.complete_stopped_batch()
+        known = self._table.journal("done").get(start["batch"])["keys"][1] if "batch" in start else start["first_key"]
+        if self._own_batch and start.get("folder") == self._own_batch:
+            return known
+        beyond = self._table.read().where(F.col(self._key) >= known)
+        return beyond.agg(F.coalesce(F.max(self._key) + 1, F.lit(known))).first()[0]
+
+    def _publish(self, start: dict, placed: DataFrame, resumed: bool) -> None:
+        first_key = start["first_key"]
         keyed, n_rows = number_rows(placed, self._key, first_key)
         if resumed:
             keyed = self._table.missing(keyed, [self._key], among=F.col(self._key) >= first_key)
         self._table.append(keyed)
-        self._mark_next_key(first_key + n_rows)
-        self._table.journal("done").record(batch, keys=[first_key, first_key + n_rows])
+        self._table.journal("done").record(start["batch"], **start, keys=[first_key, first_key + n_rows])

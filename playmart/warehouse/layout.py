@@ -1,6 +1,6 @@
 """The declared tables of the star schema."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from playmart.schemas import CALENDAR_COLUMNS, EVENT_COLUMNS, SONG_COLUMNS, Columns
 
@@ -40,6 +40,11 @@ def dimension(name: str, columns: Columns) -> TableSpec:
     return TableSpec(DIMENSIONS, name, columns, key=key, required=(key,), sort_by=key)
 
 
+def sharded(spec: TableSpec) -> TableSpec:
+    """The table with a last partition column ``shard``, so that a merge can leave the other keys' files alone."""
+    return replace(spec, columns=spec.columns | {"shard": "int"}, partition_by=(*spec.partition_by, "shard"))
+
+
 # What the fact table takes from a play and from its song.
 SONGPLAY_COLUMNS: Columns = {
     "start_time": "bigint",

@@ -1,6 +1,7 @@
 """Reading and writing one Parquet table of Spark's catalog."""
 
 from collections.abc import Sequence
+from itertools import accumulate
 from threading import Lock
 from uuid import uuid4
 
@@ -9,8 +10,10 @@ from pyspark.sql import functions as F
 
 from playmart.operators.conform import conform
 from playmart.operators.constraints import require_values
-from playmart.operators.skew import gather_by
+from playmart.operators.keys import with_sliced_keys
+from playmart.operators.skew import Sample, gather_by
 from playmart.schemas import ddl
+from playmart.session import tasks_for
 from playmart.storage import Folder, OwnFolder
 from playmart.warehouse.journal import Journal
 from playmart.warehouse.layout import TableSpec
@@ -53,22 +56,33 @@ class Table:
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows`` as new files. Columns are bound by name, and those that the table lacks are ignored."""
-        self.register()
-        # Hadoop commits all task output that it finds under the attempt number, which is otherwise always 0.
-        # With a number of its own, an append can't pick up what a killed one left there.
-        attempt = f"'mapreduce.job.application.attempt.id' = '{uuid4().int % 2**31}'"
-        session = rows.sparkSession
-        session.catalog.refreshTable(self.name)
-        session.sql(f"INSERT INTO {self.name} WITH ({attempt}) TABLE {{rows}}", rows=self._arranged(rows))
+        self._add_files(self._arranged(rows))
 
     def replace(self, rows: DataFrame) -> None:
         """Start the table afresh with ``rows``. Readers see the old rows until all new ones are written."""
-        self._versions.start_afresh(self._write_version(rows))
-        self.register()
+        self._start_afresh(self._arranged(rows))
 
     def write(self, rows: DataFrame, *, append: bool) -> None:
         (self.append if append else self.replace)(rows)
 
+    def write_keyed(self, rows: DataFrame, first_key: int, sample: Sample, *, append: bool) -> None:
+        """Write a clustered table and generate its keys, in the one shuffle and sort that clustering takes anyway.
+
+        ``sample`` tells how the cluster column is distributed, so that a crowded bucket is shared among tasks.
+        """
+        spec = self.spec
+        sizes = dict(sample.rows.groupBy(self._bucket()).count().collect())
+        n_sampled = max(sum(sizes.values()), 1)
+        n_tasks = tasks_for(rows.sparkSession, int(n_sampled / sample.fraction))
+        pieces = [max(round(n_tasks * sizes.get(bucket, 0) / n_sampled), 1) for bucket in range(self._buckets)]
+        *firsts, n_slices = accumulate(pieces, initial=0)
+        given = {name: kind for name, kind in spec.columns.items() if name != spec.key}
+        piece = F.pmod(F.xxhash64(*given), F.lit(pieces)[self._bucket()]).cast("int")
+        rows = require_values(conform(rows, given), [name for name in spec.required if name in given])
+        order = [self._bucket(), spec.sort_by]
+        keyed = with_sliced_keys(rows, spec.key, first_key, F.lit(firsts)[self._bucket()] + piece, n_slices, order)
+        (self._add_files if append else self._start_afresh)(keyed.select(*spec.stored_columns))
+
     def revise(self, rows: DataFrame, partitions: Column | None = None, **note: object) -> None:
         """Switch to ``rows``, which may be computed from the table itself, and update ``note`` in the same step.
 
@@ -76,7 +90,7 @@ class Table:
         """
         base = self._versions.current()
         kept, replaced = ({}, {}) if partitions is None else self._split_partitions(base, partitions)
-        content = self._write_version(rows)
+        content = self._write_version(self._arranged(rows))
         self._versions.publish(Version(base.number + 1, base.origin, content.name, kept, base.note | note), replaced)
         self.register()
 
@@ -88,6 +102,11 @@ class Table:
         elif not self.spec.sort_by:
             rows = rows.hint("rebalance")
         self.revise(rows)
+        self.remove_superseded()
+
+    def remove_superseded(self) -> None:
+        """Remove the older versions that this run wrote. Those of earlier runs stay, as ``stale_folders``."""
+        self._versions.remove_superseded()
 
     def missing(self, rows: DataFrame, on: Sequence[str], among: Column | None = None) -> DataFrame:
         """The rows whose values in ``on``, nulls equal, aren't stored yet.
@@ -109,6 +128,7 @@ class Table:
             version = self._versions.current()
             if version == self._registered:
                 return
+            self._versions.create_first_folder()
             if not self.spark.catalog.tableExists(self.name):
                 self._create(self.name, version)
             elif not self.spec.partition_by:
@@ -118,8 +138,21 @@ class Table:
                 self._create(self.name, version)
             self._registered = version
 
-    def _write_version(self, rows: DataFrame) -> OwnFolder:
-        content, writer = self._versions.new_folder(), self._arranged(rows).write
+    def _add_files(self, arranged: DataFrame) -> None:
+        self.register()
+        # Hadoop commits all task output that it finds under the attempt number, which is otherwise always 0.
+        # With a number of its own, an append can't pick up what a killed one left there.
+        attempt = f"'mapreduce.job.application.attempt.id' = '{uuid4().int % 2**31}'"
+        session = arranged.sparkSession
+        session.catalog.refreshTable(self.name)
+        session.sql(f"INSERT INTO {self.name} WITH ({attempt}) TABLE {{rows}}", rows=arranged)
+
+    def _start_afresh(self, arranged: DataFrame) -> None:
+        self._versions.start_afresh(self._write_version(arranged))
+        self.register()
+
+    def _write_version(self, arranged: DataFrame) -> OwnFolder:
+        content, writer = self._versions.new_folder(), arranged.write
         if not self.spec.cluster_by:
             writer.parquet(content.path, mode="append", partitionBy=list(self.spec.partition_by) or None)
             return content
@@ -137,13 +170,16 @@ class Table:
         spec = self.spec
         rows = require_values(conform(rows, spec.stored_columns), spec.required)
         if spec.cluster_by:
-            # This is the bucket that Spark's writer computes. Ranges cut a crowded bucket into several files.
-            bucket = F.pmod(F.hash(spec.cluster_by), F.lit(self._buckets))
-            return rows.repartitionByRange(bucket, spec.sort_by, spec.key)
+            # Ranges cut a crowded bucket into several files.
+            return rows.repartitionByRange(self._bucket(), spec.sort_by, spec.key)
         if spec.sort_by:
-            return rows.orderBy(spec.sort_by, *[column for column in spec.columns if column != spec.sort_by])
+            return rows.orderBy(*dict.fromkeys([*spec.partition_by, spec.sort_by, *spec.columns]))
         return rows
 
+    def _bucket(self) -> Column:
+        """The bucket that Spark's writer computes."""
+        return F.pmod(F.hash(self.spec.cluster_by), F.lit(self._buckets))
+
     def _create(self, name: str, version: Version) -> None:
         spec = self.spec
         self.folder.child(version.folder).create()

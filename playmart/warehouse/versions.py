@@ -8,7 +8,7 @@ application stored.
 from dataclasses import asdict, dataclass, field
 
 from playmart.storage import Folder, OwnFolder
-from playmart.warehouse.journal import Journal
+from playmart.warehouse.journal import Journal, Sequel
 
 
 @dataclass(frozen=True)
@@ -39,19 +39,23 @@ class Versions:
 
     def __init__(self, folder: Folder):
         self._folder = folder
-        self._journal = Journal(folder.child("_versions"))
+        self._journal = Sequel(Journal(folder.child("_versions")))
         self._own: dict[str, OwnFolder] = {}
         self._retiring: list[tuple[str, str | None]] = []
-        recorded = self._journal.names()
-        self._latest = Version(**self._journal.get(recorded[-1])) if recorded else Version()
+        self._latest = Version(**self._journal.latest() or {})
 
     def current(self) -> Version:
-        while entry := self._journal.get(_entry_name(self._latest.number + 1)):
+        while entry := self._journal.get(self._latest.number + 1):
             self._latest = Version(**entry)
         return self._latest
 
-    def new_folder(self) -> OwnFolder:
-        content = OwnFolder(self._folder, "version")
+    def create_first_folder(self) -> None:
+        """Make the folder that a new table is appended to, unless an earlier run has."""
+        if self._latest.number == 0 and not self._folder.holds(self._latest.folder):
+            self.new_folder("initial")
+
+    def new_folder(self, suffix: str | None = None) -> OwnFolder:
+        content = OwnFolder(self._folder, "version", suffix)
         self._own[content.name] = content
         return content
 
@@ -61,21 +65,28 @@ class Versions:
 
     def publish(self, version: Version, replaced_partitions: dict[str, str] | None = None) -> None:
         """Make ``version`` the current one. Fails if another writer has taken its number."""
-        self._journal.record(_entry_name(version.number), **asdict(version))
-        for folder, partition in self._retiring:
-            if folder in self._own:
-                (self._own[folder] if partition else self._own.pop(folder)).remove(partition)
+        self._journal.put(version.number, asdict(version))
+        self.remove_superseded()
         self._retiring = [(folder, partition) for partition, folder in (replaced_partitions or {}).items()]
         self._retiring += [(folder, None) for folder in self._latest.folders - version.folders]
         self._latest = version
 
+    def remove_superseded(self) -> None:
+        """Remove what this object wrote and has superseded, without waiting for readers any longer."""
+        for folder, partition in self._retiring:
+            if folder in self._own:
+                (self._own[folder] if partition else self._own.pop(folder)).remove(partition)
+        self._retiring = []
+
     def stored_folders(self) -> set[str]:
         return {name for name in self._folder.names() if name.startswith("version-")}
 
     def stale_folders(self) -> list[str]:
-        """The paths of superseded versions and of unfinished writes."""
-        return [self._folder.child(name).path for name in sorted(self.stored_folders() - self.current().folders)]
-
-
-def _entry_name(number: int) -> str:
-    return f"{number:010d}"
+        """The paths of superseded versions and partitions, and of unfinished writes."""
+        current = self.current()
+        stale = self.stored_folders() - current.folders
+        holders = set(current.kept.values())
+        for _ in range(max((partition.count("=") for partition in current.kept), default=0)):
+            holders = {f"{path}/{name}" for path in holders for name in self._folder.child(path).names() if "=" in name}
+        stale |= holders - {f"{folder}/{partition}" for partition, folder in current.kept.items()}
+        return [f"{self._folder.path}/{name}" for name in sorted(stale)]

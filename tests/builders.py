@@ -120,3 +120,16 @@ def stopping_at(owner: type, method: str, call: int = 1) -> Iterator[None]:
 
     with mock.patch.object(owner, method, stop_or_run):
         yield
+
+
+@contextmanager
+def unreadable(files: Iterable[Path]) -> Iterator[None]:
+    """Garble some files for a while, so that a job fails if it reads them. They must still be there afterwards."""
+    contents = {file: file.read_bytes() for file in files}
+    assert contents
+    for file, content in contents.items():
+        file.write_bytes(bytes(len(content)))
+    yield
+    for file, content in contents.items():
+        assert file.exists()
+        file.write_bytes(content)

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from playmart.plans import star
+from playmart.plans.load import load_fact
 from playmart.registry import QUERIES
 from playmart.reports.sessions import consecutive_plays
 from playmart.sources.data_folder import DataFolder
@@ -44,3 +45,23 @@ def test_the_title_join_pushes_its_filters_and_reads_only_its_columns(spark, sam
 
 def test_ordinary_sessions_are_deduplicated_and_ordered_in_one_shuffle(spark, sample_dir):
     assert shuffles(consecutive_plays(DataFolder(spark, sample_dir).activity_log())) == 1
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_a_fact_load_reads_the_log_twice_and_stores_only_a_sample_on_the_way(spark, warehouse, sample_dir, monkeypatch):
+    n_read, n_stored, save = spark.sparkContext.accumulator(0), [], OwnFolder.save
+
+    def count_rows(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    def save_and_count(folder, rows):
+        n_stored.append((stored := save(folder, rows)).count())
+        return stored
+
+    monkeypatch.setattr(OwnFolder, "save", save_and_count)
+    log, catalog = DataFolder(spark, sample_dir).events_and_songs()
+    load_fact(warehouse, log.mapInArrow(count_rows, log.schema), catalog)
+    assert n_read.value == 2 * log.count()
+    assert sum(n_stored) < 0.05 * log.count()

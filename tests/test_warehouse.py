@@ -8,9 +8,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from playmart.storage import materialize, scratch_folder
+from playmart.storage import Folder, scratch_folder
 from playmart.warehouse.catalog import Warehouse
-from playmart.warehouse.journal import Journal
+from playmart.warehouse.journal import Journal, Sequel
 from playmart.warehouse.keyed import KeyedWriter
 from playmart.warehouse.layout import LOAD_ORDER, SONGPLAY_COLUMNS, SONGPLAYS, STAGING_SONGS, dimension
 from playmart.warehouse.tables import Table
@@ -236,10 +236,34 @@ def test_revising_some_partitions_keeps_the_files_of_the_others(spark, warehouse
     assert len(stored_files(warehouse)) == 3
 
 
-def test_intermediate_results_go_to_the_sessions_checkpoint_folder(spark):
-    [file] = materialize(spark.range(1, numPartitions=1)).inputFiles()
-    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    assert Path(file.removeprefix("file:")).is_relative_to(shared.removeprefix("file:"))
+def test_the_latest_entry_of_a_journal_is_found_without_listing_it(spark, tmp_path):
+    entries = Sequel(Journal(Folder(spark, str(tmp_path))))
+    assert entries.latest() is None
+    for number in range(1, 19):
+        entries.add(number=number)
+        assert (len(entries), entries.latest()) == (number, {"number": number})
+
+
+def test_appending_a_batch_lists_no_folder(spark, warehouse):
+    KeyedWriter(warehouse.table(SONGPLAYS)).append_once("a", fact_rows(spark, 0, 1))
+    with mock.patch.object(Folder, "names", side_effect=AssertionError):
+        KeyedWriter(reopen(warehouse).table(SONGPLAYS)).append_once("b", fact_rows(spark, 1, 2))
+    assert keys_and_times(warehouse) == {0: 0, 1: 1}
+
+
+def test_keys_depend_on_the_rows_and_not_on_the_order_in_which_tasks_deliver_them(spark, warehouse):
+    rows, numberings = fact_rows(spark, 0, 300).union(fact_rows(spark, 0, 100)), []
+    for arrival in (rows, rows.repartition(5).sortWithinPartitions("start_time")):
+        KeyedWriter(warehouse.table(SONGPLAYS)).write(arrival, append=False)
+        numberings.append(keys_and_times(warehouse))
+    assert numberings[0] == numberings[1] and sorted(numberings[0]) == list(range(400))
+
+
+def test_intermediate_results_go_to_the_sessions_checkpoint_folder(spark, tmp_path):
+    with mock.patch.object(type(spark.conf), "get", side_effect={"spark.checkpoint.dir": str(tmp_path)}.get):
+        folder = scratch_folder(spark)
+    [file] = folder.save(spark.range(1, numPartitions=1)).inputFiles()
+    assert Path(file.removeprefix("file:")).is_relative_to(tmp_path)
 
 
 def test_a_cluster_without_a_checkpoint_folder_is_refused():
