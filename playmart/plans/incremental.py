@@ -5,13 +5,15 @@ from datetime import date
 from functools import reduce
 from operator import or_
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.calendar import DAY_MS, utc_date
 from playmart.functions.events import is_timed_play
 from playmart.functions.numbers import floor_div
-from playmart.operators.skew import gather_by
+from playmart.operators.constraints import LoadRefused
+from playmart.operators.skew import gather_by, skew_join
 from playmart.plans import star
 from playmart.schemas import ACTIVITY_COLUMNS
 from playmart.warehouse.catalog import Warehouse
@@ -34,29 +36,52 @@ def monthly_deliveries(events: DataFrame) -> Iterator[tuple[date, DataFrame]]:
 def append_monthly_facts(warehouse: Warehouse, events: DataFrame, songs: DataFrame) -> None:
     """Append the fact rows of each delivery month that isn't loaded yet, with keys that continue without gaps.
 
-    A month is loaded once, so offer it only when it is complete.
+    A month is loaded once, so offer it only when it is complete. If a loaded month is offered with other plays than
+    it had, nothing is written and the load is refused.
     """
-    writer = KeyedWriter(warehouse.table(SONGPLAYS))
-    for month, delivery in monthly_deliveries(events):
-        if not writer.has_loaded(month.isoformat()):
-            writer.append_once(month.isoformat(), star.songplays(delivery, songs))
+    append_facts_by(warehouse, events, songs, "month")
+
+
+def append_facts_by(warehouse: Warehouse, events: DataFrame, songs: DataFrame, period: str) -> None:
+    """``append_monthly_facts`` for any ``period`` that dates can be truncated to, such as 'week'."""
+    writer, delivered = KeyedWriter(warehouse.table(SONGPLAYS)), F.col("log_date")
+    # A sum of hashes tells one bag of rows from another, in whatever order they come.
+    digest = F.sum(F.when(is_timed_play(), F.xxhash64(*star.play_attributes()).cast("decimal(20)")))
+    source = F.format_string("%d plays with digest %s", F.count_if(is_timed_play()), digest)
+    by_period = events.groupBy(F.trunc(delivered, period).cast("string"))
+    batches = sorted(by_period.agg(source, F.min(delivered), F.max(delivered)).collect())
+    for batch, offered, _, _ in batches:
+        if (loaded := writer.source_of(batch)) not in (None, offered):
+            raise LoadRefused(f"the {period} of {batch} was loaded from {loaded}, but now has {offered}")
+    for batch, offered, first, last in batches:
+        if not writer.has_loaded(batch):
+            writer.append_once(batch, star.songplays(events.where(delivered.between(first, last)), songs), offered)
+
+
+def with_batch(warehouse: Warehouse, facts: DataFrame) -> DataFrame:
+    """Add the ``batch`` that brought each row of the stored fact, or null. Ranges of keys are joined block by block."""
+    loaded = KeyedWriter(warehouse.table(SONGPLAYS)).loaded_batches()
+    starts, stops = ([getattr(keys, end) for keys in loaded.values()] for end in ("start", "stop"))
+    columns = pa.schema({"batch": pa.string(), "start": pa.int64(), "stop": pa.int64()})
+    batches = facts.sparkSession.createDataFrame(pa.table([list(loaded), starts, stops], schema=columns))
+    width = max(stops, default=0) // max(len(loaded), 1) + 1
+    blocks = F.explode(F.sequence(floor_div(F.col("start"), width), floor_div(F.col("stop"), width))).alias("block")
+    owners = batches.select("*", blocks).groupBy("block").agg(F.collect_list(F.struct(*columns.names)).alias("all"))
+    key = F.col("songplay_id")
+    owner = F.get(F.filter("all", lambda keys: (keys["start"] <= key) & (key < keys["stop"])), 0)
+    located = skew_join(facts.withColumn("block", floor_div(key, width)), owners, "block", "left")
+    return located.withColumn("batch", owner["batch"]).drop("block", "all")
 
 
 def fact_batches(warehouse: Warehouse) -> DataFrame:
     """What the stored fact holds of each loaded batch: its rows and the range of their keys and start times."""
-    fact = warehouse.table(SONGPLAYS)
-    key = F.col("songplay_id")
-    owners = [
-        F.when(key.between(keys.start, keys.stop - 1), batch)
-        for batch, keys in KeyedWriter(fact).loaded_batches().items()
-    ]
     return (
-        fact.read()
-        .groupBy(F.coalesce(*owners, F.lit(None).cast("string")).alias("batch"))
+        with_batch(warehouse, warehouse.read(SONGPLAYS))
+        .groupBy("batch")
         .agg(
             F.count("*").alias("n_rows"),
-            F.min(key).alias("min_id"),
-            F.max(key).alias("max_id"),
+            F.min("songplay_id").alias("min_id"),
+            F.max("songplay_id").alias("max_id"),
             F.min("start_time").alias("min_start_time"),
             F.max("start_time").alias("max_start_time"),
         )

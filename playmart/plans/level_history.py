@@ -3,26 +3,29 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.functions.calendar import epoch_hour
+from playmart.functions.calendar import WEEK_MS, epoch_hour
 from playmart.functions.events import is_listener, is_timed_play
+from playmart.functions.numbers import floor_div
 from playmart.operators.ordered import Following, Previous, RunningTotal, scan_groups
-from playmart.operators.skew import HotKeys, skew_join
+from playmart.operators.skew import HotKeys, gather_by, skew_join
 from playmart.storage import OwnFolder, scratch_folder
 from playmart.warehouse.catalog import Warehouse
-from playmart.warehouse.layout import STAGING, TableSpec, dimension
-
-LEVEL_HISTORY = dimension(
-    "user_level_history",
-    {
-        "user_id": "string",
-        "version_no": "int",
-        "level": "string",
-        "valid_from": "bigint",
-        "valid_to": "bigint",
-        "is_current": "boolean",
-    },
+from playmart.warehouse.layout import STAGING, TableSpec, dimension, sharded
+
+_VERSION_COLUMNS = {
+    "user_id": "string",
+    "version_no": "int",
+    "level": "string",
+    "valid_from": "bigint",
+    "valid_to": "bigint",
+    "is_current": "boolean",
+}
+_SIGHTING_COLUMNS = {"user_id": "string", "ts": "bigint", "level": "string"}
+
+LEVEL_HISTORY = sharded(dimension("user_level_history", _VERSION_COLUMNS))
+LEVEL_SIGHTINGS = sharded(
+    TableSpec(STAGING, "level_sightings", _SIGHTING_COLUMNS | {"epoch_week": "bigint"}, partition_by=("epoch_week",))
 )
-LEVEL_SIGHTINGS = TableSpec(STAGING, "level_sightings", {"user_id": "string", "ts": "bigint", "level": "string"})
 
 
 def merge_level_history(warehouse: Warehouse, events: DataFrame) -> None:
@@ -30,24 +33,33 @@ def merge_level_history(warehouse: Warehouse, events: DataFrame) -> None:
 
     A late play can split a stored version, and where the old level resumes is known only from the plays inside
     that version. So every sighting of a level is kept, and a listener's history is replayed from the earliest
-    instant that the delivery holds for them.
+    instant that the delivery holds for them. Only their shards are touched, and no earlier weeks are read.
     """
-    history = warehouse.table(LEVEL_HISTORY)
-    sightings = warehouse.table(LEVEL_SIGHTINGS)
+    history, sightings = warehouse.table(LEVEL_HISTORY), warehouse.table(LEVEL_SIGHTINGS)
     plays = events.where(is_timed_play() & is_listener() & F.col("level").isNotNull())
-    delivered = plays.select(F.col("userid").alias("user_id"), "ts", "level")
-    sightings.append(delivered)
+    seen = plays.select(F.col("userid").alias("user_id"), "ts", "level").distinct()
+    shard, week = warehouse.shard_of("user_id"), floor_div(F.col("ts"), WEEK_MS).alias("epoch_week")
 
     with scratch_folder(warehouse.spark) as scratch:
-        untouched, timeline = history.read(), sightings.read()
+        delivered = scratch.keep(seen.select("*", week, shard))
+        shards, weeks = delivered.agg(F.collect_set("shard"), F.collect_set("epoch_week")).first()
+        if not shards:
+            return
+        touched = F.col("shard").isin(shards)
+        unseen = sightings.missing(delivered, seen.columns, among=touched & F.col("epoch_week").isin(weeks))
+        sightings.append(gather_by(unseen, LEVEL_SIGHTINGS.partition_by, like=delivered))
+
+        untouched = history.read().where(touched).drop("shard")
+        timeline = sightings.read().where(touched & (F.col("epoch_week") >= min(weeks))).select(seen.columns)
         if history.note.get("built"):
             affected = scratch.keep(delivered.groupBy("user_id").agg(F.min("ts").alias("replay_from")))
-            stored = skew_join(history.read(), affected, "user_id", "left")
+            stored = skew_join(untouched, affected, "user_id", "left")
             untouched = stored.where(F.col("replay_from").isNull()).drop("replay_from")
             settled = stored.withColumnRenamed("valid_from", "ts").where(F.col("ts") < F.col("replay_from"))
             replayed = skew_join(timeline, affected, "user_id").where(F.col("ts") >= F.col("replay_from"))
-            timeline = settled.select(delivered.columns).union(replayed.select(delivered.columns))
-        history.revise(untouched.unionByName(_versions(timeline, scratch)), built=True)
+            timeline = settled.select(seen.columns).union(replayed.select(seen.columns))
+        versions = untouched.unionByName(_versions(timeline, scratch))
+        history.revise(versions.select("*", shard), partitions=touched, built=True)
 
 
 def _versions(sightings: DataFrame, scratch: OwnFolder) -> DataFrame:

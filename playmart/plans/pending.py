@@ -26,11 +26,14 @@ def load_or_hold_back(warehouse: Warehouse, events: DataFrame, songs: DataFrame,
     pending = warehouse.table(PENDING_PLAYS)
 
     def hold_back() -> None:
-        deliveries = pending.note.get("deliveries", [])
-        if delivery not in deliveries:
+        # The latest delivery is noted in the same step as its rows, and moves to the journal before the next.
+        held, latest = pending.journal("deliveries"), pending.note.get("delivery")
+        if latest and latest not in held:
+            held.record(latest)
+        if delivery not in held:
             plays = events.where(is_timed_play() & F.col("song").isNotNull()).select(star.play_attributes())
             unmatched = _without_titles(plays, star.matchable_songs(songs))
-            pending.revise(pending.read().unionByName(unmatched), deliveries=[*deliveries, delivery])
+            pending.revise(pending.read().unionByName(unmatched), delivery=delivery)
 
     _move_rematched(warehouse)
     fact = KeyedWriter(warehouse.table(SONGPLAYS))

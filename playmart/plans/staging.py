@@ -71,11 +71,18 @@ def screen_song_files(files: DataFrame, whole_numbers: bool = False) -> Iterator
 
 
 def stage_events(warehouse: Warehouse, lines: DataFrame, strict: bool = False) -> None:
-    """Replace event staging with the plays in raw log lines. With ``strict``, a bad line fails before any write."""
+    """Replace event staging with the plays in raw log lines. With ``strict``, a bad line fails before any write.
+
+    The rejects of these files take the place of those from earlier deliveries of the same paths.
+    """
     with screen_log_lines(lines) as logs:
         if strict:
             logs.refuse_rejects()
-        set_aside_lines(warehouse, logs.rejected)
+        rejects, delivered = warehouse.table(REJECTED_LINES), lines.select("file_path").distinct()
+        if rejects.read().isEmpty():
+            rejects.append(logs.rejected)
+        else:
+            rejects.revise(skew_join(rejects.read(), delivered, "file_path", "left_anti").unionByName(logs.rejected))
         warehouse.table(STAGING_EVENTS).replace(staged_plays(logs.accepted))
 
 
@@ -89,11 +96,11 @@ def stage_songs(warehouse: Warehouse, files: DataFrame, strict: bool = False, wh
 
 
 def set_aside_lines(warehouse: Warehouse, rejected: DataFrame, keep_earlier: bool = True) -> None:
-    _set_aside(warehouse.table(REJECTED_LINES), rejected, ["file_path", "line_no"], keep_earlier)
+    _set_aside(warehouse.table(REJECTED_LINES), rejected, keep_earlier)
 
 
 def set_aside_files(warehouse: Warehouse, rejected: DataFrame, keep_earlier: bool = True) -> None:
-    _set_aside(warehouse.table(REJECTED_FILES), rejected, ["file_path"], keep_earlier)
+    _set_aside(warehouse.table(REJECTED_FILES), rejected, keep_earlier)
 
 
 def quarantine_log_lines(warehouse: Warehouse, lines: DataFrame) -> None:
@@ -134,8 +141,9 @@ def stage_whole_files(warehouse: Warehouse, lines: DataFrame) -> None:
         )
 
 
-def _set_aside(table: Table, rejected: DataFrame, identity: list[str], keep_earlier: bool) -> None:
+def _set_aside(table: Table, rejected: DataFrame, keep_earlier: bool) -> None:
+    """A reject is known only if its content is the same too, since a path may be delivered again with other faults."""
     if keep_earlier:
-        table.append_missing(rejected, identity)
+        table.append_missing(rejected, list(table.spec.columns))
     else:
         table.replace(rejected)

@@ -1,17 +1,30 @@
 """Jobs that add to or merge into stored tables: repeats, late rows and stops."""
 
+from contextlib import suppress
 from datetime import date, datetime
 
 import pytest
 
-from playmart.functions.calendar import DAY_MS
+from playmart.functions.calendar import DAY_MS, WEEK_MS
+from playmart.operators.constraints import LoadRefused
 from playmart.plans import current, export, incremental
-from playmart.plans.level_history import LEVEL_HISTORY, merge_level_history
+from playmart.plans.level_history import LEVEL_HISTORY, LEVEL_SIGHTINGS, merge_level_history
 from playmart.plans.pending import PENDING_PLAYS, load_or_hold_back, rematch_pending
 from playmart.warehouse.journal import Journal
 from playmart.warehouse.layout import SONGPLAYS, TIME
 from playmart.warehouse.tables import Table
-from tests.builders import Stopped, data_files, events, play, reopen, songs, stopping_at, stored_files, updates
+from tests.builders import (
+    Stopped,
+    data_files,
+    events,
+    play,
+    reopen,
+    songs,
+    stopping_at,
+    stored_files,
+    unreadable,
+    updates,
+)
 from tests.compare import assert_rows
 
 ALPHA = {"song_id": "S1", "title": "Alpha"}
@@ -30,6 +43,18 @@ def test_a_month_offered_again_adds_nothing(spark, warehouse):
     assert_rows(incremental.fact_batches(later), [("2024-11-01", 2, 0, 1, 1, 30), ("2024-12-01", 1, 2, 2, 0, 0)])
 
 
+@pytest.mark.parametrize("stopped", [False, True])
+def test_other_plays_for_a_loaded_month_are_refused_before_any_write(spark, warehouse, stopped):
+    third, fourth = (play(song="Alpha", ts=day, log_date=date(2025, 2, day)) for day in (3, 4))
+    with stopping_at(Table, "append", 1 if stopped else 2), suppress(Stopped):
+        incremental.append_monthly_facts(warehouse, events(spark, third), songs(spark, ALPHA))
+    files = stored_files(warehouse)
+    for plays in ([fourth], [third, third], [third, fourth, play(song="Alpha", ts=0)]):
+        with pytest.raises(LoadRefused, match="2025-02-01"):
+            incremental.append_monthly_facts(warehouse, events(spark, *plays), songs(spark, ALPHA))
+    assert stored_files(warehouse) == files
+
+
 def test_only_missing_instants_are_inserted_however_they_are_scattered(spark, warehouse):
     instants = [-1] + [n * n * DAY_MS + offset for n in range(40) for offset in (0, 7)]
     incremental.merge_instants(warehouse, events(spark, *[play(ts=ts) for ts in instants[::3]]))
@@ -84,7 +109,7 @@ def test_late_plays_split_and_join_level_periods(spark, warehouse):
     def merged(*sightings):
         plays = [play(userid="1", ts=ts, level=level) for ts, level in sightings]
         merge_level_history(warehouse, events(spark, *plays))
-        return warehouse.read(LEVEL_HISTORY).drop("user_id")
+        return warehouse.read(LEVEL_HISTORY).drop("user_id", "shard")
 
     assert_rows(merged((10, "paid"), (30, "paid")), [(1, "paid", 10, None, True)])
     split = [(1, "paid", 10, 20, False), (2, "free", 20, 30, False), (3, "paid", 30, None, True)]
@@ -92,6 +117,18 @@ def test_late_plays_split_and_join_level_periods(spark, warehouse):
     assert_rows(merged((20, "free"), (20, "paid")), [(1, "paid", 10, None, True)])
 
 
+def test_a_level_delivery_touches_only_its_shards_and_later_weeks_and_a_replay_adds_nothing(spark, warehouse):
+    steady = [play(userid=str(user), ts=week * WEEK_MS, level="free") for user in range(20) for week in range(3)]
+    merge_level_history(warehouse, events(spark, *steady, *steady))
+    late = events(spark, play(userid="7", ts=WEEK_MS + 1, level="paid"))
+    shard = f"shard={late.select(warehouse.shard_of('userid')).first()[0]}"
+    files = data_files(warehouse.table(LEVEL_HISTORY), warehouse.table(LEVEL_SIGHTINGS))
+    with unreadable(file for file in files if shard not in file.parts or "epoch_week=0" in file.parts):
+        for _ in range(2):
+            merge_level_history(warehouse, late)
+    assert (warehouse.read(LEVEL_SIGHTINGS).count(), warehouse.read(LEVEL_HISTORY).count()) == (61, 22)
+
+
 @pytest.mark.parametrize("stop", [(Journal, "record", 1), (Table, "append"), (Table, "revise", 2)])
 def test_pending_plays_reach_the_fact_once_even_after_a_stop(spark, warehouse, stop):
     log = events(spark, *[play(song=title, ts=ts) for ts, title in enumerate(["Alpha", "Beta", "Gamma", None])])

@@ -130,6 +130,17 @@ def test_staging_again_replaces_events_appends_songs_and_doubles_no_reject(spark
     assert_rows(warehouse.read(staging.REJECTED_FILES), [("1.json", "not_object", None, b"\xff")])
 
 
+def test_a_path_delivered_again_with_another_fault_has_that_fault_stored(spark, warehouse):
+    staging.stage_events(warehouse, log_lines(spark, "504", file_path="other"))
+    for lines, file in ((['{"cut', "["], b'{"cut'), (['{"ts": "x"}'], b'{"year": "x"}')):
+        staging.stage_events(warehouse, log_lines(spark, *lines))
+        staging.stage_songs(warehouse, song_files(spark, file))
+    staging.quarantine_log_lines(warehouse, log_lines(spark, "505", file_path="other"))
+    expected = [("other", "504"), ("other", "505"), ("logs/a.json", '{"ts": "x"}')]
+    assert_rows(warehouse.read(staging.REJECTED_LINES).select("file_path", "line_text"), expected)
+    assert_rows(warehouse.read(staging.REJECTED_FILES).select("reason"), [("not_object",), ("bad_type",)])
+
+
 def test_a_refused_file_stages_nothing_and_spoils_no_other(spark, warehouse):
     sound = log_lines(spark, json.dumps(LOG[0]), "", file_path="sound")
     damaged = log_lines(spark, json.dumps(LOG[1]), "{", "}", file_path="damaged")
