@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from playmart.functions.calendar import WEEK_MS, hour_start
+from playmart.functions.calendar import DAY_MS, epoch_hour, hour_start
 from playmart.functions.events import is_paid, is_timed_play, play_seconds
-from playmart.functions.numbers import floor_div, total
+from playmart.functions.numbers import floor_div, is_among, total
 from playmart.operators.skew import gather_by
 from playmart.schemas import EVENT_COLUMNS
 from playmart.storage import cached
@@ -20,8 +20,8 @@ HOURLY_PLAYS = TableSpec(FACTS, "hourly_plays", {"hour_start": "timestamp_ntz"}
 SEEN_PLAYS = TableSpec(
     STAGING,
     "seen_plays",
-    {"fingerprint": "binary", "batch_id": "bigint"} | HOURLY_PLAYS.columns | {"epoch_week": "bigint"},
-    partition_by=("epoch_week",),
+    {"fingerprint": "binary"} | HOURLY_PLAYS.columns | dict.fromkeys(("batch_id", "epoch_hour", "epoch_day"), "bigint"),
+    partition_by=("epoch_day",),
 )
 
 
@@ -29,7 +29,7 @@ def count_hourly_plays(warehouse: Warehouse, events: DataFrame, every: str | Non
     """Keep ``HOURLY_PLAYS`` current. Late plays correct their own hour, however old it is.
 
     Each distinct play is remembered by a fingerprint, with the micro-batch that first brought it. A copy has the
-    same ts as its original, so only the weeks that a micro-batch touches are searched.
+    same ts as its original, so only the days and hours that a micro-batch touches are searched.
     """
     hourly, seen = warehouse.table(HOURLY_PLAYS), warehouse.table(SEEN_PLAYS)
     plays = events.where(is_timed_play()).select(
@@ -38,16 +38,19 @@ def count_hourly_plays(warehouse: Warehouse, events: DataFrame, every: str | Non
         F.lit(1).alias("n_plays"),
         is_paid().cast("int").alias("n_paid"),
         play_seconds().alias("play_seconds"),
-        floor_div(F.col("ts"), WEEK_MS).alias("epoch_week"),
+        epoch_hour(F.col("ts")).alias("epoch_hour"),
+        floor_div(F.col("ts"), DAY_MS).alias("epoch_day"),
     )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if runner.is_merged(hourly, batch_id):
             return
         with cached(batch):
-            touched = F.col("epoch_week").isin(batch.agg(F.collect_set("epoch_week")).first()[0])
+            days, hours = batch.agg(F.collect_set("epoch_day"), F.collect_set("epoch_hour")).first()
+            touched = is_among("epoch_day", days) & is_among("epoch_hour", hours)
             unseen = seen.missing(batch.distinct(), ["fingerprint"], among=touched)
-            seen.append(gather_by(unseen, ["epoch_week"], like=batch).withColumn("batch_id", F.lit(batch_id)))
+            by_hour = gather_by(unseen, ["epoch_day"], like=batch).sortWithinPartitions("epoch_day", "epoch_hour")
+            seen.append(by_hour.withColumn("batch_id", F.lit(batch_id)))
         new_plays = seen.read().where(touched & (F.col("batch_id") == batch_id)).select(*HOURLY_PLAYS.columns)
         hours = hourly.read().unionByName(new_plays).groupBy("hour_start")
         hourly.revise(hours.agg(*[total(measure).alias(measure) for measure in _MEASURES]), stream_batch=batch_id)

@@ -1,45 +1,51 @@
 """Listening sessions: runs of a listener's plays with no long pause, whatever the app's session numbers say."""
 
-from pyspark.sql import DataFrame, Window
+import json
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from playmart.functions.calendar import MINUTE_MS, WEEK_MS
+from playmart.functions.calendar import DAY_MS, MINUTE_MS
 from playmart.functions.events import is_listener, is_timed_play
 from playmart.functions.numbers import floor_div
 from playmart.operators.skew import gather_by
 from playmart.storage import scratch_folder
 from playmart.streaming import runner
 from playmart.warehouse.catalog import Warehouse
-from playmart.warehouse.layout import FACTS, TableSpec
+from playmart.warehouse.layout import FACTS, TableSpec, sharded
 
 IDLE_MS = 30 * MINUTE_MS
 
 _SESSION_COLUMNS = {"user_id": "string", "start_time": "bigint", "end_time": "bigint", "n_plays": "bigint"}
-_REACH = ("first_week", "last_week")
+_REACH = ("first_day", "last_day")
 
-# Partitioned by the first and last week, counted from the epoch, in which a play could still join the session.
-LISTENING_SESSIONS = TableSpec(
-    FACTS, "listening_sessions", _SESSION_COLUMNS | dict.fromkeys(_REACH, "bigint"), partition_by=_REACH
+# Partitioned by the first and last day, counted from the epoch, in which a play could still join the session.
+LISTENING_SESSIONS = sharded(
+    TableSpec(FACTS, "listening_sessions", _SESSION_COLUMNS | dict.fromkeys(_REACH, "bigint"), partition_by=_REACH)
 )
 
 
 def track_listening_sessions(warehouse: Warehouse, events: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep ``LISTENING_SESSIONS`` current. A late play may extend a stored session or join two.
 
-    A micro-batch reads and rewrites only the partitions that reach into the weeks of its plays.
+    A micro-batch reads and rewrites only those partitions of its listeners' shards that reach into the days of
+    their plays, and merges only its listeners' sessions.
     """
-    table = warehouse.table(LISTENING_SESSIONS)
+    table, shard = warehouse.table(LISTENING_SESSIONS), warehouse.shard_of("user_id")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if runner.is_merged(table, batch_id):
             return
         with scratch_folder(warehouse.spark) as scratch:
             fragments = scratch.save(session_fragments(batch))
-            weeks = fragments.agg(F.collect_set(floor_div(F.col("start_time"), WEEK_MS))).first()[0]
-            reached = F.exists(F.lit(weeks).cast("array<bigint>"), lambda week: week.between(*map(F.col, _REACH)))
-            pieces = table.read().where(reached).select(*_SESSION_COLUMNS).unionByName(fragments)
-            sessions = gather_by(_with_reach(merge_sessions(pieces)), _REACH, like=_with_reach(pieces))
+            days = fragments.groupBy(shard).agg(F.collect_set(floor_div(F.col("start_time"), DAY_MS))).collect()
+            reached = _is_reached(dict(days))
+            stored = table.read().where(reached).select(*_SESSION_COLUMNS)
+            affected, others = runner.split_by_keys(stored, fragments, "user_id")
+            merged = _with_reach(others.unionByName(merge_sessions(affected.unionByName(fragments))))
+            pieces = _with_reach(stored.unionByName(fragments)).select("*", shard)
+            sessions = gather_by(merged.select("*", shard), LISTENING_SESSIONS.partition_by, like=pieces)
             table.revise(sessions, partitions=reached, stream_batch=batch_id)
 
     plays = events.where(is_timed_play() & is_listener()).select(F.col("userid").alias("user_id"), "ts")
@@ -76,7 +82,12 @@ def merge_sessions(fragments: DataFrame) -> DataFrame:
     )
 
 
+def _is_reached(days_by_shard: dict[int, list[int]]) -> Column:
+    days = F.from_json(F.lit(json.dumps(days_by_shard)), "map<string, array<bigint>>")[F.col("shard").cast("string")]
+    return F.exists(days, lambda day: day.between(*map(F.col, _REACH)))
+
+
 def _with_reach(sessions: DataFrame) -> DataFrame:
     earliest = F.coalesce(F.try_subtract("start_time", F.lit(IDLE_MS)), "start_time")
     latest = F.coalesce(F.try_add("end_time", F.lit(IDLE_MS)), "end_time")
-    return sessions.withColumns({"first_week": floor_div(earliest, WEEK_MS), "last_week": floor_div(latest, WEEK_MS)})
+    return sessions.withColumns({"first_day": floor_div(earliest, DAY_MS), "last_day": floor_div(latest, DAY_MS)})

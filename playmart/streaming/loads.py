@@ -1,5 +1,7 @@
 """The loads of staging, fact and dimension tables as streams. ``every`` is explained at ``runner.start``."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -13,7 +15,7 @@ from playmart.storage import scratch_folder
 from playmart.streaming import runner
 from playmart.warehouse.catalog import Warehouse
 from playmart.warehouse.keyed import KeyedWriter
-from playmart.warehouse.layout import SONGPLAYS, STAGING, STAGING_EVENTS, USERS, TableSpec, dimension
+from playmart.warehouse.layout import SONGPLAYS, STAGING, STAGING_EVENTS, USERS, TableSpec, dimension, sharded
 
 STREAMED_EVENTS = TableSpec(
     STAGING,
@@ -21,7 +23,7 @@ STREAMED_EVENTS = TableSpec(
     {"file_path": "string", "line_no": "bigint"} | STAGING_EVENTS.columns | {"batch_id": "bigint"},
     partition_by=("batch_id",),
 )
-UPDATED_SONGS = dimension("updated_songs", CURRENT_SONGS.columns | {"n_updates": "bigint"})
+UPDATED_SONGS = sharded(dimension("updated_songs", CURRENT_SONGS.columns | {"n_updates": "bigint"}))
 
 
 def stage_events(warehouse: Warehouse, lines: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -60,15 +62,23 @@ def feed_users(warehouse: Warehouse, events: DataFrame, every: str | None = None
 
 
 def track_song_updates(warehouse: Warehouse, updates: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Keep the latest record of every updated song, in whatever order they come, and count the song's updates."""
+    """Keep the latest record of every updated song, in whatever order they come, and count the song's updates.
+
+    A micro-batch reads and rewrites only the shards of its songs, and compares only those songs' records.
+    """
     table = warehouse.table(UPDATED_SONGS)
-    records = updates.where(F.col("song_id").isNotNull()).select(
-        *star.song_attributes(), "delivered_at", "file_path", F.lit(1).alias("n_updates")
-    )
+    latest = partial(greatest_per_key, key="song_id", order=SONG_PRECEDENCE, sums=["n_updates"])
+    origin = "delivered_at", "file_path", F.lit(1).alias("n_updates"), warehouse.shard_of("song_id")
+    records = updates.where(F.col("song_id").isNotNull()).select(*star.song_attributes(), *origin)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if not runner.is_merged(table, batch_id):
-            latest = greatest_per_key(table.read().unionByName(batch), "song_id", SONG_PRECEDENCE, sums=["n_updates"])
-            table.revise(latest, stream_batch=batch_id)
+        if runner.is_merged(table, batch_id):
+            return
+        with scratch_folder(warehouse.spark) as scratch:
+            changes = scratch.save(latest(batch))
+            touched = F.col("shard").isin(changes.agg(F.collect_set("shard")).first()[0])
+            affected, others = runner.split_by_keys(table.read().where(touched), changes, "song_id")
+            merged = others.unionByName(latest(affected.unionByName(changes)))
+            table.revise(merged, partitions=touched, stream_batch=batch_id)
 
     return runner.start(records, table, handle, every)

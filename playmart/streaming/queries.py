@@ -38,7 +38,7 @@ def stream_current_songs(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     updates = runner.stream_table(spark, DataFolder(spark, data_dir).table_path("song_updates"), SONG_UPDATE_COLUMNS)
     loads.track_song_updates(warehouse, updates).awaitTermination()
-    return warehouse.read(loads.UPDATED_SONGS).drop("file_path")
+    return warehouse.read(loads.UPDATED_SONGS).drop("file_path", "shard")
 
 
 def stream_hourly_plays(spark: SparkSession, data_dir: str) -> DataFrame:

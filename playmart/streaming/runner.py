@@ -11,6 +11,9 @@ from playmart.warehouse.tables import Table
 
 BatchHandler = Callable[[DataFrame, int], None]
 
+# A backlog is worked off in steps of this size, so that a stop loses little work.
+FILES_PER_BATCH = 1000
+
 
 def stream_table(spark: SparkSession, path: str, columns: Columns, files_per_batch: int | None = None) -> DataFrame:
     """The rows of the Parquet files that are, or will be, at or below ``path``."""
@@ -42,7 +45,13 @@ def is_merged(table: Table, batch_id: int) -> bool:
     return batch_id <= table.note.get("stream_batch", -1)
 
 
+def split_by_keys(stored: DataFrame, batch: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The stored rows whose key occurs in a micro-batch, and the others, which need no merging."""
+    keys = batch.select(key).distinct()
+    return stored.join(keys, key, "left_semi"), stored.join(keys, key, "left_anti")
+
+
 def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
     # By default Spark ignores a file that is dated a week before the newest one, as a late copy may be.
     reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d")
-    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+    return reader.option("maxFilesPerTrigger", files_per_batch or FILES_PER_BATCH)

@@ -9,20 +9,32 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from playmart.crosscheck import crosscheck_sql
-from playmart.functions.calendar import WEEK_MS
+from playmart.functions.calendar import DAY_MS, HOUR_MS, WEEK_MS
 from playmart.plans.staging import REJECTED_LINES
 from playmart.registry import QUERIES
 from playmart.schemas import ACTIVITY_COLUMNS
 from playmart.sources.data_folder import DataFolder
 from playmart.streaming import loads, runner
-from playmart.streaming.hourly_plays import HOURLY_PLAYS, count_hourly_plays
+from playmart.streaming.hourly_plays import HOURLY_PLAYS, SEEN_PLAYS, count_hourly_plays
 from playmart.streaming.listening_sessions import IDLE_MS, LISTENING_SESSIONS, track_listening_sessions
 from playmart.warehouse.journal import Journal
 from playmart.warehouse.layout import SONGPLAYS, USERS
 from playmart.warehouse.tables import Table
-from tests.builders import SOURCE_TABLES, arrow_table, data_files, play, reopen, stopping_at, write_files
+from tests.builders import (
+    SOURCE_TABLES,
+    arrow_table,
+    data_files,
+    frame,
+    play,
+    reopen,
+    stopping_at,
+    unreadable,
+    write_files,
+)
 from tests.compare import assert_matches_sql, assert_rows
 
+NOON_PLAYS = [play(userid=str(user), ts=day * DAY_MS + 12 * HOUR_MS) for user in range(20) for day in range(3)]
+
 
 @pytest.fixture
 def troubled_run(spark, warehouse, awkward_dir, tmp_path):
@@ -84,7 +96,7 @@ def test_users(troubled_run, awkward_dir):
 
 def test_song_updates(troubled_run, awkward_dir):
     table = troubled_run("song_updates", loads.track_song_updates, (Journal, "record")).table(loads.UPDATED_SONGS)
-    assert_result_of("stream_current_songs", table.read().drop("file_path"), awkward_dir)
+    assert_result_of("stream_current_songs", table.read().drop("file_path", "shard"), awkward_dir)
 
 
 def test_hourly_plays(troubled_run, awkward_dir):
@@ -111,11 +123,53 @@ def test_late_plays_join_sessions_across_partitions_and_leave_distant_ones_alone
     early, late, distant = WEEK_MS - 2 * IDLE_MS, WEEK_MS + 2 * IDLE_MS, 9 * WEEK_MS + 5 * IDLE_MS
     assert arrive(early, late, distant).count() == 3
     table = warehouse.table(LISTENING_SESSIONS)
-    distant_files = {file for file in data_files(table) if "first_week=9" in file.parts}
+    distant_files = {file for file in data_files(table) if "first_day=63" in file.parts}
     assert_rows(arrive(WEEK_MS - IDLE_MS, WEEK_MS, WEEK_MS + IDLE_MS), [(early, late, 5), (distant, distant, 1)])
     assert distant_files and distant_files < data_files(table)
 
 
+@pytest.fixture
+def deliver(spark, warehouse, tmp_path):
+    """Lets one more file of a table arrive, and runs a job until it has caught up."""
+    arrivals = tmp_path / "arrivals"
+    arrivals.mkdir()
+
+    def run(job, source, rows):
+        pq.write_table(arrow_table(SOURCE_TABLES[source], rows), arrivals / f"{len(os.listdir(arrivals))}.parquet")
+        job(warehouse, runner.stream_table(spark, str(arrivals), SOURCE_TABLES[source])).awaitTermination()
+
+    return run
+
+
+def files_outside(warehouse, spec, key=None, **partition):
+    """A table's files but those of some partition values and of the shard of ``key``."""
+    if key:
+        partition["shard"] = frame(warehouse.spark, [(key,)], key="string").select(warehouse.shard_of("key")).first()[0]
+    wanted = {f"{name}={value}" for name, value in partition.items()}
+    return {file for file in data_files(warehouse.table(spec)) if not wanted <= set(file.parts)}
+
+
+def test_a_late_play_reads_and_rewrites_only_the_sessions_of_its_day_and_shard(warehouse, deliver):
+    deliver(track_listening_sessions, "activity_log", NOON_PLAYS)
+    with unreadable(files_outside(warehouse, LISTENING_SESSIONS, "7", first_day=1)):
+        deliver(track_listening_sessions, "activity_log", [play(userid="7", ts=36 * HOUR_MS + 5)])
+    assert_rows(warehouse.read(LISTENING_SESSIONS).groupBy("n_plays").count(), [(1, 59), (2, 1)])
+
+
+def test_a_late_play_is_looked_for_only_among_the_fingerprints_of_its_day(warehouse, deliver):
+    deliver(count_hourly_plays, "activity_log", NOON_PLAYS)
+    with unreadable(files_outside(warehouse, SEEN_PLAYS, epoch_day=1)):
+        deliver(count_hourly_plays, "activity_log", [play(userid=user, ts=36 * HOUR_MS) for user in ("7", "new")])
+    assert_rows(warehouse.read(HOURLY_PLAYS).select("n_plays"), [(20,), (21,), (20,)])
+
+
+def test_a_song_update_reads_and_rewrites_only_its_shard(warehouse, deliver):
+    deliver(loads.track_song_updates, "song_updates", [{"song_id": f"S{n}"} for n in range(30)])
+    with unreadable(files_outside(warehouse, loads.UPDATED_SONGS, "S7")):
+        deliver(loads.track_song_updates, "song_updates", [{"song_id": "S7"}])
+    assert_rows(warehouse.read(loads.UPDATED_SONGS).groupBy("n_updates").count(), [(1, 29), (2, 1)])
+
+
 def test_raw_files_are_staged_from_nested_folders_however_old(spark, warehouse, tmp_path):
     line = '{"page": "NextSong", "ts": 5}'
     for name, modified in (("2025/02/a.json", 1_700_000_000), ("2025/01/b.json", 1_600_000_000)):
