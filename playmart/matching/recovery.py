@@ -14,10 +14,11 @@ from playmart.storage import materialize
 def normalized_title_match(events: DataFrame, songs: DataFrame) -> DataFrame:
     """The unmatched titles that equal a catalog title apart from case, white space and Unicode form."""
     missed = _unmatched(events.where(is_play() & F.col("song").isNotNull()).select("song"), songs)
+    records = matchable_songs(songs).select("title", "song_id")
+    titles = records.select("title").distinct().withColumn("normal_title", normal_form(F.col("title")))
     forms = (
-        matchable_songs(songs)
-        .select(normal_form(F.col("title")).alias("normal_title"), "song_id")
-        .where(F.col("normal_title") != "")
+        skew_join(records, titles.where(F.col("normal_title") != ""), "title")
+        .select("normal_title", "song_id")
         .distinct()
         .groupBy("normal_title")
         .agg(F.count("*").alias("n_songs"), F.min("song_id").alias("song_id"))

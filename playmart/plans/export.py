@@ -1,11 +1,11 @@
 """The fact and its dimensions as one flat table, for reporting tools that can't join."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.calendar import utc_date, utc_timestamp
 from playmart.functions.events import is_play, is_timed_play
-from playmart.operators.skew import skew_join
+from playmart.operators.skew import gather_by, skew_join
 from playmart.plans import star
 from playmart.warehouse.catalog import Warehouse
 from playmart.warehouse.layout import FACTS, TableSpec
@@ -44,11 +44,17 @@ def wide_songplays(events: DataFrame, songs: DataFrame) -> DataFrame:
     genders = events.where(is_play()).groupBy("userid").agg(F.min("gender").alias("gender"))
     plays = events.where(is_timed_play()).select(F.col("song").alias("title"), "ts", "userid", "level")
     wide = skew_join(skew_join(plays, genders, "userid", "left"), described, "title", like=plays)
-    day = utc_date(F.col("ts"))
-    times = {"played_at": utc_timestamp(F.col("ts")), "year": F.year(day), "month": F.month(day)}
+    times = {"played_at": utc_timestamp(F.col("ts"))} | _folder_columns()
     return wide.withColumns(times).withColumnRenamed("userid", "user_id").select(*WIDE_SONGPLAYS.columns)
 
 
 def export_wide_songplays(warehouse: Warehouse, events: DataFrame, songs: DataFrame) -> None:
-    """Replace the flat table, stored in folders by year and month. Folders are few, so rows aren't shuffled for it."""
-    warehouse.table(WIDE_SONGPLAYS).replace(wide_songplays(events, songs))
+    """Replace the flat table, stored in folders by year and month, each with as few files as its size allows."""
+    months = events.where(is_timed_play()).withColumns(_folder_columns())
+    gathered = gather_by(wide_songplays(events, songs), WIDE_SONGPLAYS.partition_by, like=months)
+    warehouse.table(WIDE_SONGPLAYS).replace(gathered)
+
+
+def _folder_columns() -> dict[str, Column]:
+    day = utc_date(F.col("ts"))
+    return {"year": F.year(day), "month": F.month(day)}
