@@ -8,10 +8,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from playmart.operators.constraints import LoadRefused
-from playmart.plans import current, export, incremental, level_history, load, pending, staging
+from playmart.plans import current, erasure, export, incremental, level_history, load, pending, restatement, staging
+from playmart.quality import landing
 from playmart.quality.validation import expected_counts, validate_load
 from playmart.registry import QUERIES, TABLES
-from playmart.reports import estimates
+from playmart.reports import estimates, statements
 from playmart.schemas import ACTIVITY_COLUMNS, SONG_UPDATE_COLUMNS, ddl
 from playmart.session import build_session
 from playmart.sources.data_folder import DataFolder
@@ -36,6 +37,15 @@ _SONG_JOBS = {
 _EVENT_AND_SONG_JOBS = {
     "monthly-facts": incremental.append_monthly_facts,
     "wide-export": export.export_wide_songplays,
+    "restate": restatement.restate_songplays,
+}
+# Reports that need nothing but a warehouse.
+_REPORTS = {
+    "artist-statement": statements.monthly_artist_statement,
+    "user-storage": statements.user_storage,
+    "fact-batches": incremental.fact_batches,
+    "landing-changes": landing.landing_changes,
+    "landing-inventory": landing.landing_inventory,
 }
 _ACTIVITY_STREAMS = {
     "users": loads.feed_users,
@@ -67,6 +77,7 @@ def _parser() -> argparse.ArgumentParser:
             arguments.add_argument("warehouse", help="the warehouse's folder on shared storage")
             arguments.add_argument("--prefix", default="", help="put before the namespace names in the catalog")
             arguments.add_argument("--buckets", type=int, help="user buckets in the fact table of a new warehouse")
+            arguments.add_argument("--shards", type=int, help="hash partitions in the merged tables of a new warehouse")
         return arguments
 
     command("reset", _reset)
@@ -97,6 +108,17 @@ def _parser() -> argparse.ArgumentParser:
     arguments = command("compact", _compact)
     arguments.add_argument("table", choices=TABLES, metavar="table")
 
+    arguments = command("erase", _erase)
+    arguments.add_argument("users", help="Parquet with the column user_id")
+
+    arguments = command("scan", _scan)
+    arguments.add_argument("--logs", required=True, help="the folder in which log files land")
+    arguments.add_argument("--songs", required=True, help="the folder in which song files land")
+
+    arguments = command("report", _report)
+    arguments.add_argument("name", choices=_REPORTS)
+    _add_output(arguments)
+
     arguments = command("sql", _sql)
     arguments.add_argument("statement")
 
@@ -114,7 +136,7 @@ def _parser() -> argparse.ArgumentParser:
     arguments = command("query", _query, on_warehouse=False)
     arguments.add_argument("name", choices=QUERIES, metavar="name")
     arguments.add_argument("data", help="the folder of source tables")
-    arguments.add_argument("--output", help="write the result as Parquet into this new folder instead of showing it")
+    _add_output(arguments)
 
     command("list", _list, on_warehouse=False)
     return parser
@@ -125,6 +147,10 @@ def _add_raw_sources(arguments: argparse.ArgumentParser) -> None:
     arguments.add_argument("--songs", required=True, help="folder, glob or packed table of one-song JSON files")
 
 
+def _add_output(arguments: argparse.ArgumentParser) -> None:
+    arguments.add_argument("--output", help="write the result as Parquet into this new folder instead of showing it")
+
+
 def _reset(spark: SparkSession, options: argparse.Namespace) -> None:
     """Drop all tables and recreate the seven declared ones, empty."""
     warehouse = _warehouse(spark, options)
@@ -202,7 +228,27 @@ def _validate(spark: SparkSession, options: argparse.Namespace) -> int:
 
 def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
     """Rewrite a table that appends have left in many small files. Nothing else may write it meanwhile."""
-    _warehouse(spark, options).table(TABLES[options.table]).compact()
+    warehouse = _warehouse(spark, options)
+    warehouse.table(TABLES[options.table]).compact()
+    _print_leftovers("These folders are no longer in use, and can be removed:", warehouse.stale_folders())
+
+
+def _erase(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Remove some users' rows from every stored table. Nothing else may write meanwhile."""
+    stale = erasure.erase_users(_warehouse(spark, options), spark.read.parquet(options.users), TABLES.values())
+    _print_leftovers("These unused folders may still hold erased rows. Remove them to complete the erasure:", stale)
+
+
+def _scan(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Record the paths and sizes of the raw files in the landing folders, and count the changes."""
+    warehouse = _warehouse(spark, options)
+    landing.scan_landing_folders(warehouse, options.logs, options.songs)
+    _show(landing.landing_changes(warehouse).groupBy("source", "status").count())
+
+
+def _report(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Run a report on the stored tables."""
+    _deliver(_REPORTS[options.name](_warehouse(spark, options)), options.output)
 
 
 def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -237,11 +283,7 @@ def _pack(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a named query on a folder of source tables."""
-    result = QUERIES[options.name](spark, options.data)
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        _show(result)
+    _deliver(QUERIES[options.name](spark, options.data), options.output)
 
 
 def _list() -> int:
@@ -252,7 +294,7 @@ def _list() -> int:
 
 
 def _warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
-    return Warehouse(spark, options.warehouse, options.prefix, options.buckets)
+    return Warehouse(spark, options.warehouse, options.prefix, options.buckets, options.shards)
 
 
 def _expectation(text: str) -> tuple[str, int]:
@@ -260,5 +302,17 @@ def _expectation(text: str) -> tuple[str, int]:
     return table, int(n_rows)
 
 
+def _print_leftovers(advice: str, folders: list[str]) -> None:
+    if folders:
+        print(advice, *folders, sep="\n")
+
+
+def _deliver(rows: DataFrame, output: str | None) -> None:
+    if output:
+        rows.write.parquet(output)
+    else:
+        _show(rows)
+
+
 def _show(rows: DataFrame) -> None:
     rows.show(50, truncate=False)

@@ -5,14 +5,28 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playmart.functions.calendar import midnight_ms
 from playmart.operators.union import union_labelled
-from playmart.plans import current, export, incremental, level_history, load, pending, staging, star
+from playmart.plans import (
+    current,
+    erasure,
+    export,
+    incremental,
+    level_history,
+    load,
+    pending,
+    restatement,
+    staging,
+    star,
+)
+from playmart.reports.statements import user_storage
 from playmart.sources.data_folder import DataFolder
 from playmart.sources.records import combine_event_sources
 from playmart.storage import materialize
 from playmart.warehouse.catalog import Warehouse
 from playmart.warehouse.layout import (
     ARTISTS,
+    LOAD_ORDER,
     SONGPLAY_COLUMNS,
     SONGPLAYS,
     SONGS,
@@ -156,7 +170,7 @@ def user_level_history(spark: SparkSession, data_dir: str, cut: date = SECOND_DE
     warehouse = Warehouse.scratch(spark)
     for delivery in _two_deliveries(DataFolder(spark, data_dir), cut):
         level_history.merge_level_history(warehouse, delivery)
-    return warehouse.read(level_history.LEVEL_HISTORY)
+    return warehouse.read(level_history.LEVEL_HISTORY).drop("shard")
 
 
 def merge_song_updates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -188,6 +202,36 @@ def export_wide_songplays(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(export.WIDE_SONGPLAYS)
 
 
+def restate_songplays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact rows that the song updates delete and insert."""
+    data, warehouse = DataFolder(spark, data_dir), Warehouse.scratch(spark)
+    load.load_fact(warehouse, *data.events_and_songs())
+    restatement.restate_songplays(warehouse, data.activity_log(), data.song_updates())
+    return warehouse.read(restatement.RESTATED_PLAYS)
+
+
+def compact_fact_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's fact rows, and the files that hold them before and after compacting weekly appends."""
+    warehouse = Warehouse.scratch(spark)
+    incremental.append_facts_by(warehouse, *DataFolder(spark, data_dir).events_and_songs(), "week")
+    before = materialize(user_storage(warehouse).select("user_id", "n_files")).toDF("user", "files_before")
+    warehouse.table(SONGPLAYS).compact()
+    both = user_storage(warehouse).join(before, F.col("user_id").eqNullSafe(F.col("user")))
+    return both.withColumn("files_after", F.col("n_files")).drop("user", "n_files")
+
+
+def erase_dormant_users(spark: SparkSession, data_dir: str, since: date = date(2025, 1, 1)) -> DataFrame:
+    """What each table loses when the accounts that have been idle since a date are erased."""
+    data, warehouse = DataFolder(spark, data_dir), Warehouse.scratch(spark)
+    load.load_records(warehouse, *data.events_and_songs())
+    dormant = materialize(erasure.dormant_users(data.activity_log(), midnight_ms(since)))
+    before = materialize(erasure.footprint(warehouse, dormant)).toDF("table_name", "n_before", "n_held")
+    erasure.erase_users(warehouse, dormant, [*LOAD_ORDER, load.REJECTED_SONGPLAYS])
+    after = erasure.footprint(warehouse, dormant).toDF("table_name", "n_after", "n_left")
+    n_erased = (F.col("n_held") - F.col("n_left")).alias("n_users_erased")
+    return before.join(after, "table_name").select("table_name", "n_before", "n_after", n_erased)
+
+
 def _stored(spec: TableSpec, rows: DataFrame) -> DataFrame:
     table = Warehouse.scratch(rows.sparkSession).table(spec)
     table.replace(rows)

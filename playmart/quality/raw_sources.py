@@ -12,18 +12,19 @@ from playmart.schemas import LOG_KEYS, SONG_COLUMNS, Columns
 
 def source_inventory(lines: DataFrame, song_files: DataFrame) -> DataFrame:
     """Files and bytes per source and folder. A log file's size counts one line break per line."""
-    log_sizes = lines.groupBy("file_path").agg(F.sum(F.octet_length("line_text") + 1).alias("size"))
-    song_sizes = song_files.select("file_path", F.octet_length("file_bytes").cast("bigint").alias("size"))
-    return (
-        union_labelled("source", {"logs": log_sizes, "songs": song_sizes})
-        .groupBy("source", parent_folder(F.col("file_path")).alias("folder"))
-        .agg(
-            F.count("*").alias("n_files"),
-            F.count_if(F.col("size") == 0).alias("n_empty"),
-            F.sum("size").alias("n_bytes"),
-            F.max("size").alias("max_bytes"),
-            F.min("file_path").alias("first_file"),
-        )
+    log_sizes = lines.groupBy("file_path").agg(F.sum(F.octet_length("line_text") + 1).alias("n_bytes"))
+    song_sizes = song_files.select("file_path", F.octet_length("file_bytes").cast("bigint").alias("n_bytes"))
+    return folder_totals(union_labelled("source", {"logs": log_sizes, "songs": song_sizes}))
+
+
+def folder_totals(files: DataFrame) -> DataFrame:
+    """Sum rows of (source, file_path, n_bytes) for each folder that directly holds a file."""
+    return files.groupBy("source", parent_folder(F.col("file_path")).alias("folder")).agg(
+        F.count("*").alias("n_files"),
+        F.count_if(F.col("n_bytes") == 0).alias("n_empty"),
+        F.sum("n_bytes").alias("n_bytes"),
+        F.max("n_bytes").alias("max_bytes"),
+        F.min("file_path").alias("first_file"),
     )
 
 

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playmart.matching import queries as matching
 from playmart.models import queries as models
-from playmart.plans import current, export, incremental, level_history, load, pending, staging
+from playmart.plans import current, export, incremental, level_history, load, pending, restatement, staging
 from playmart.plans import queries as plans
+from playmart.quality import landing
 from playmart.quality import queries as quality
 from playmart.reports import estimates
 from playmart.reports import queries as reports
@@ -43,6 +44,8 @@ TABLES: dict[str, TableSpec] = {
         level_history.LEVEL_SIGHTINGS,
         pending.PENDING_PLAYS,
         pending.REMATCHED_PLAYS,
+        restatement.RESTATED_PLAYS,
+        landing.LANDING_FILES,
         export.WIDE_SONGPLAYS,
         estimates.DAILY_LISTENER_SKETCHES,
         loads.STREAMED_EVENTS,

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playmart.reports import audience, charts, estimates, listening, operations, repertoire, sessions
+from playmart.plans.load import load_star
+from playmart.reports import audience, charts, estimates, listening, operations, repertoire, sessions, statements
 from playmart.sources.data_folder import DataFolder
 from playmart.warehouse.catalog import Warehouse
 
@@ -47,6 +48,13 @@ def catalog_coverage_by_artist(spark: SparkSession, data_dir: str) -> DataFrame:
     return repertoire.catalog_coverage_by_artist(*DataFolder(spark, data_dir).events_and_songs())
 
 
+def monthly_artist_statement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each artist's monthly plays, listening time and audience growth, from the stored star of a trial load."""
+    warehouse = Warehouse.scratch(spark)
+    load_star(warehouse, *DataFolder(spark, data_dir).events_and_songs())
+    return statements.monthly_artist_statement(warehouse)
+
+
 def rolling_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily, weekly and four-weekly active listeners for every day."""
     return audience.rolling_active_users(DataFolder(spark, data_dir).activity_log())
@@ -72,6 +80,11 @@ def song_skip_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return sessions.song_skip_rates(DataFolder(spark, data_dir).activity_log())
 
 
+def song_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each title's likes, dislikes and playlist additions, credited through the play before them."""
+    return sessions.song_feedback(DataFolder(spark, data_dir).activity_log())
+
+
 def next_song_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three titles that most often follow each title."""
     return sessions.next_song_transitions(DataFolder(spark, data_dir).activity_log())

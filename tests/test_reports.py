@@ -1,18 +1,24 @@
-"""Reports whose results SQL can't state, and borders that random data seldom hits."""
+"""Reports whose results SQL can't state, and cases worked out by hand."""
 
 from datetime import date
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
-from playmart.functions.calendar import DAY_MS
+from playmart.functions.calendar import DAY_MS, midnight_ms
 from playmart.registry import QUERIES
-from playmart.reports.audience import upgrade_funnel
+from playmart.reports.audience import rolling_active_users, upgrade_funnel, weekly_retention
+from playmart.reports.charts import weekly_song_chart
+from playmart.reports.listening import plays_cube
 from playmart.reports.operations import peak_concurrent_plays
-from tests.builders import events, play
+from playmart.reports.sessions import session_summary, song_feedback
+from tests.builders import events, play, songs
 from tests.compare import assert_rows, run_sql
 
+MONDAY = midnight_ms(date(2024, 12, 30))
+
 
 @pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir"])
 def test_song_flow_rank_has_converged(spark, request, folder):
@@ -46,3 +52,52 @@ def test_funnel_steps_must_come_strictly_later(spark):
     upgrades = [play(userid=user, ts=ts, page="Upgrade") for user, ts in [("a", 10), ("b", 11), ("b", 50), ("c", 14)]]
     expected = [(1, 3, None, None), (2, 2, 2 / 3, 2.5), (3, 0, 0.0, None), (4, 0, None, None)]
     assert_rows(upgrade_funnel(events(spark, *starts, *upgrades)), expected)
+
+
+def test_a_chart_counts_fact_rows_and_finds_last_weeks_rank_outside_the_chart(spark):
+    heard = [(0, "A", "1")] * 3 + [(0, "B", "1"), (6, "C", "2")]
+    heard += [(7, "C", "1"), (7, "C", ""), (8, "C", "2"), (9, "D", "")]
+    log = events(spark, *[play(ts=MONDAY + day * DAY_MS, song=title, userid=user) for day, title, user in heard])
+    catalog = songs(spark, *[{"song_id": f"S{title}", "title": title} for title in "ABBCD"])
+    first, second = date(2024, 12, 30), date(2025, 1, 6)
+    expected = [(first, 1, "SA", "A", 3, 1, None), (first, 2, "SB", "B", 2, 1, None)]
+    expected += [(second, 1, "SC", "C", 3, 2, 3), (second, 2, "SD", "D", 1, 0, None)]
+    assert_rows(weekly_song_chart(log, catalog, size=2), expected)
+
+
+def test_cube_subtotals_count_listeners_and_songs_once_and_differ_from_real_nulls(spark):
+    heard = [("1", "free", "A"), ("1", "paid", "A"), ("", None, "B")]
+    log = events(spark, *[play(ts=MONDAY, userid=user, level=level, song=title) for user, level, title in heard])
+    catalog = songs(spark, *[{"song_id": f"S{n}", "title": title} for n, title in enumerate("AAB")])
+    cube = plays_cube(log, catalog).where("rolled_up IN (5, 7)").drop("play_month", "location")
+    assert_rows(cube, [(5, "free", 2, 1, 2), (5, "paid", 2, 1, 2), (5, None, 1, 0, 1), (7, None, 5, 1, 3)])
+
+
+def test_rolling_spans_and_weekly_cohorts_end_on_the_right_day(spark):
+    active = [("a", 0), ("b", 6), ("c", 7), ("b", 7), ("c", 27), ("b", 28), ("b", 28), ("", 3)]
+    log = events(spark, *[play(userid=user, ts=MONDAY + day * DAY_MS) for user, day in active])
+    days = rolling_active_users(log).withColumn("play_date", F.datediff("play_date", F.lit("2024-12-30")))
+    assert_rows(days, [(0, 1, 1, 1, 1), (6, 1, 2, 2, 1), (7, 2, 2, 3, 1), (27, 1, 1, 3, 0), (28, 1, 2, 2, 0)])
+    first, second = date(2024, 12, 30), date(2025, 1, 6)
+    expected = [(first, 0, 2, 2, 1.0), (first, 1, 1, 2, 0.5), (first, 4, 1, 2, 0.5)]
+    assert_rows(weekly_retention(log), [*expected, (second, 0, 1, 1, 1.0), (second, 2, 1, 1, 1.0)])
+
+
+def test_a_session_is_summed_per_user_and_its_pages_are_ordered_by_position_within_an_instant(spark):
+    steps = [(5, 1, "NextSong", 10.5), (5, 0, "Search", 99.0), (7, 2, "NextSong", -1.0), (9, 3, "Logout", None)]
+    rows = [dict(zip(("ts", "iteminsession", "page", "length"), step), userid="1", song="A") for step in steps]
+    log = events(spark, *[play(sessionid=4, **row) for row in [*rows, {"userid": "2", "ts": 1}, {"userid": "1"}]])
+    expected = [("1", 4, 5, 9, 4, 2, 1, 10.5, "Search", "Logout"), ("2", 4, 1, 1, 1, 1, 0, 0.0, "NextSong", "NextSong")]
+    assert_rows(session_summary(log), expected)
+
+
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("copies", [1, 100], ids=["ordinary_session", "hot_session"])
+def test_reactions_go_to_the_latest_play_of_their_session_however_long_ago(spark, copies):
+    plays = [(1, "A"), (5, "B"), (5, "C"), (5, None), (2 * DAY_MS, None)]
+    reactions = [(0, "Like"), (1, "Like"), (2, "Dislike"), (2, "Like"), (DAY_MS, "AddToList"), (3 * DAY_MS, "Like")]
+    rows = [play(ts=ts, song=title) for ts, title in plays]
+    rows += [play(ts=ts, page=page, song="X") for ts, page in reactions]
+    stranger = play(userid="2", sessionid=1, ts=3, page="Like")
+    log = events(spark, *[row | {"userid": "", "sessionid": 1} for row in rows] * copies, stranger)
+    assert_rows(song_feedback(log), [("A", 1, 2, 1, 0, 2 / 3), ("B", 1, 0, 0, 0, None), ("C", 1, 0, 0, 1, None)])
