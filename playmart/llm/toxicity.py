@@ -58,8 +58,9 @@ def fit_toxicity_model(
 ) -> ToxicityModel:
     """Learn from the texts of at most ``max_training_rows`` of the (doc_id, toxic) labels, chosen by a hash.
 
-    The features are the terms that tell most about the label, and the most common ones, which may matter only in
-    pairs. The driver gets one bit per sampled text and feature. Both labels weigh alike however rare one is.
+    Each label may fill half of the sample, and both weigh alike however rare one is. The features are the terms that
+    tell most about the label, and the most common ones, which may matter only in pairs. One bit per sampled text
+    and feature is collected.
 
     Copies of a text count once, and as toxic if any label says so. Null labels and ids are ignored, and a null text
     is empty. Unless both labels occur, the model gives every text the smoothed share of toxic ones; 0.5 without any.
@@ -97,8 +98,11 @@ def _valid_text() -> Column:
 def _sample(docs: DataFrame, labels: DataFrame, size: int) -> DataFrame:
     """Labels are drawn first, which bounds their broadcast and spares shuffling the other texts."""
     by_doc = labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id").agg(F.max(F.col("toxic") == 1).alias("toxic"))
-    drawn = by_doc.orderBy(F.xxhash64("doc_id"), "doc_id").limit(size)
-    labelled = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
+    toxic, clean = (
+        by_doc.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(size // 2)
+        for label in (True, False)
+    )
+    labelled = docs.select("doc_id", "text").join(F.broadcast(toxic.union(clean)), "doc_id")
     return labelled.groupBy(_valid_text().alias("text")).agg(F.max("toxic").alias("toxic"))
 
 
