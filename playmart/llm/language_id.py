@@ -79,7 +79,7 @@ def fit_language_model(
 ) -> LanguageModel:
     """Learn from ``text`` and ``lang``, using at most ``max_training_rows`` distinct texts, as many of each language.
 
-    The sample is chosen by a hash of the text, and takes 4 * 2 ** ``feature_bits`` bytes per row on the driver. Rows
+    The sample is chosen by a hash of the text, and takes 4 * 2 ** ``feature_bits`` bytes of memory per row. Rows
     with a null or undetermined language, or without a letter, are left out. A language is looked up in ``families``
     without its region or script, and one that isn't listed is a family of its own.
     """
@@ -112,7 +112,12 @@ def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.4) -> DataFrame:
-    """The rows, unchanged, to which ``with_language`` gives a language with at least ``min_score``."""
+    """The rows, unchanged, to which ``with_language`` gives a language with at least ``min_score``.
+
+    A model that had no examples can't judge any language, and so rejects only the texts without a letter.
+    """
+    if model.of_families is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     predicted = with_language(docs.select(F.struct("*").alias("row"), "text"), model)
     return predicted.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)).select("row.*")
 
