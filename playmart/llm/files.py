@@ -3,16 +3,15 @@
 from __future__ import annotations
 
 import posixpath
-import re
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from itertools import groupby
 from operator import itemgetter
-from urllib.parse import quote
 from uuid import uuid4
 
 import pyarrow as pa
-from pyarrow import fs
+
+from playmart.sources.listing import locate
 
 # Reading through a gap of this size is cheaper than a second request to a disk or an object store.
 MAX_GAP = 256 << 10
@@ -22,7 +21,7 @@ MAX_READ = 8 << 20
 @contextmanager
 def publishing(uri: str) -> Iterator[pa.NativeFile]:
     """Write a file under a hidden name and rename it when complete, so that a lost task leaves no torn file."""
-    system, path = _locate(uri)
+    system, path = locate(uri)
     draft = posixpath.join(posixpath.dirname(path), f".draft-{uuid4().hex}")
     with system.open_output_stream(draft, compression=None, buffer_size=1 << 20) as stream:
         yield stream
@@ -30,7 +29,7 @@ def publishing(uri: str) -> Iterator[pa.NativeFile]:
 
 
 def open_file(uri: str) -> pa.NativeFile:
-    system, path = _locate(uri)
+    system, path = locate(uri)
     return system.open_input_file(path)
 
 
@@ -61,10 +60,3 @@ def coalesce(
         served.append(request)
     if served:
         yield start, end, served
-
-
-def _locate(uri: str) -> tuple[fs.FileSystem, str]:
-    """Resolve a path as Hadoop writes it: unescaped, and with Hadoop's names for the S3 scheme."""
-    if not re.match(r"\w+:/", uri):
-        return fs.LocalFileSystem(), posixpath.abspath(uri)
-    return fs.FileSystem.from_uri(quote(re.sub(r"^s3[an]:", "s3:", uri), safe=":/@"))

@@ -3,7 +3,7 @@
 Each group of equal texts is a vector of three demands. Groups are taken from the largest down, and each goes to the
 shard whose remaining capacity has the highest dot product with it, among those that have room for its bytes.
 
-The few large groups are placed first, on the driver. All others are dealt by hash into lanes, which tasks pack
+The few large groups are collected and placed first. All others are dealt by hash into lanes, which tasks pack
 independently, each into its own share of the capacity that is left.
 """
 

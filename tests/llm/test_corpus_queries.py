@@ -5,6 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from playmart.llm import queries
+from playmart.llm.__main__ import QUERIES, main
 from tests.compare import assert_rows
 from tests.llm.corpora import stored
 
@@ -40,3 +41,9 @@ def test_every_odd_row_gets_one_complete_result(results, odd_corpus, query):
 @pytest.mark.parametrize("query", ALL)
 def test_empty_tables_give_no_rows(results, empty_corpus, query):
     assert results[query, empty_corpus].result() == []
+
+
+def test_the_command_line_offers_every_query_and_stores_its_result(spark, odd_corpus, tmp_path):
+    assert set(QUERIES.values()) == set(ALL)
+    main(["benchmark_overlap", odd_corpus, str(tmp_path / "result")])
+    assert_rows(spark.read.parquet(str(tmp_path / "result")), queries.benchmark_overlap(spark, odd_corpus))

@@ -54,9 +54,10 @@ def test_matches_equal_brute_force_however_both_sides_are_cut(spark, block_bytes
         return "".join(generator.choice("aAbé") + generator.choice([" ", ", ", "\n", "_"]) for _ in range(n_words))
 
     items = [(n, text(n)) for n in range(3, 18)] + [(None, "c d"), (4, "a " * 12), (1, None), (2, "..."), (30, "É")]
-    rows = [(n, text(n % 40)) for n in range(120)] + [(200, "a " * 30), (201, "c"), (202, "d c D"), (None, items[14][1])]
-    rows += [(203, None), (204, ""), rows[39]]
-    found = with_benchmark_overlap(documents(spark, rows), table(spark, "benchmark", items), 5, block_bytes, shard_bytes)
+    rows = [(n, text(n % 40)) for n in range(120)] + [(200, "a " * 30), (201, "c"), (202, "d c D")]
+    rows += [(None, items[14][1]), (203, None), (204, ""), rows[39]]
+    benchmark = table(spark, "benchmark", items)
+    found = with_benchmark_overlap(documents(spark, rows), benchmark, 5, block_bytes, shard_bytes)
     assert_rows(found.select(RESULT), [(doc_id, *plain_overlap(text, items, 5)) for doc_id, text in rows])
 
 

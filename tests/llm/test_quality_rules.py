@@ -101,5 +101,6 @@ def test_copies_are_no_evidence_and_odd_rows_get_the_base_rules(spark):
 def test_sample_documents_labelled_good_stay_and_junk_goes(spark, data_root):
     corpus = str(data_root / "sf0.1")
     quality = dict(stored(corpus, "labels", "doc_id", "quality"))
-    verdicts = Counter((quality.get(row[0]), row.kept) for row in quality_verdicts(spark, corpus).collect() if not row[6])
+    judged = quality_verdicts(spark, corpus).where("NOT base_failed").collect()
+    verdicts = Counter((quality.get(row.doc_id), row.kept) for row in judged)
     assert verdicts[1, False] < 0.01 * verdicts[1, True] and verdicts[0, True] < 0.05 * verdicts[0, False]

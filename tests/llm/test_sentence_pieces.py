@@ -55,7 +55,7 @@ def test_pieces_run_together_and_long_runs_are_encoded_as_by_the_library(model,
 
 def test_any_ids_are_decoded_as_by_the_library(model, library):
     generator = random.Random(0)
-    awkward = [0, 1, 2, model.ids[" "], model.ids["  "], model.ids[" the"], *(model.byte_ids[n] for n in "é 日".encode())]
+    awkward = [0, 1, 2, *map(model.ids.get, [" ", "  ", " the"]), *(model.byte_ids[n] for n in "é 日".encode())]
     rows = [generator.choices(awkward if n % 2 else range(1000), k=n % 7) for n in range(4000)]
     tokens = Ragged.of_lengths(np.array(sum(rows, []), np.int32), np.array(list(map(len, rows))))
     assert [text.decode() for text in model.decode(tokens).to_pylist()] == [library.decode(row) or "" for row in rows]

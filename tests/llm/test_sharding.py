@@ -33,7 +33,8 @@ def test_a_group_goes_where_the_dot_product_is_highest_unless_its_bytes_do_not_f
 
 def test_three_unrelated_demands_are_balanced_across_lanes_whatever_the_partitioning(spark, as_if_large):
     generator = random.Random(0)
-    texts = [f"{n} " + ("x" * generator.choice([1, 40]) + " ") * int(generator.paretovariate(2) * 9) for n in range(5000)]
+    words = generator.choices(["x ", "x" * 40 + " "], k=5000)
+    texts = [f"{n} " + word * int(generator.paretovariate(2) * 9) for n, word in enumerate(words)]
     docs = documents(spark, enumerate(texts + texts[:300] * 2 + texts[:1] * 50))
     placed = assign_shards(docs, 7, keep=["doc_id", "text"], lane_size=1000).collect()
     assert len(placed) == 5650 and np.abs(loads(placed, 7) - 1).max() < 0.02
