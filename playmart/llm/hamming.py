@@ -4,18 +4,20 @@ Two fingerprints that differ in at most ``r`` bits agree on all but ``r`` of any
 into, so they meet in the bucket of some choice of fields. Only buckets are searched, by bit-sliced comparison.
 """
 
+import json
 from collections.abc import Iterator
 from functools import partial
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.llm.bit_slices import close_pairs
 from playmart.llm.tasks import map_batches
 from playmart.operators.skew import skew_join
+from playmart.operators.union import union_all
 from playmart.session import shuffle_partitions
 from playmart.storage import materialize
 
@@ -23,21 +25,31 @@ PART_SIZE = 8192
 
 _SEARCH_ROWS = 65536
 _MOST_KEY_FIELDS = 3
+_MOST_PARTS = 8
 
 
 def spanning_links(fingerprints: DataFrame, radius: int, part_size: int = PART_SIZE) -> DataFrame:
     """Links (one, other) that connect the same distinct ``fingerprint`` values as all pairs within ``radius`` would.
 
     A bucket with more than ``part_size`` members is divided into parts, and every two parts form a tile for some
-    task to search. Tasks reduce their close pairs to a forest, so they emit fewer links than they read rows.
+    task to search. That is quadratic, so a bucket of many parts is instead keyed anew by fields of its remaining
+    bits, as often as it takes. Tasks reduce their close pairs to a forest, and so emit fewer links than they read rows.
     """
     if not 0 <= radius < 64:
         raise ValueError("radius must be from 0 to 63")
-    masks = key_masks(fingerprints.count(), radius, part_size)
-    keys = [F.xxhash64(F.lit(mask), F.col("fingerprint").bitwiseAND(mask)) for mask in masks]
-    members = fingerprints.select("fingerprint", F.explode(F.array(*keys)).alias("bucket"))
-    tiles = _tiled(members, part_size).repartition(shuffle_partitions(fingerprints.sparkSession), "tile")
-    return map_batches(tiles.sortWithinPartitions("tile"), partial(_search_tiles, radius), "one long, other long")
+    masks = F.lit(key_masks(fingerprints.count(), radius, part_size)).cast("array<long>")
+    members, tiles = _keyed(fingerprints, masks), []
+    while True:
+        n_parts = F.ceil(F.count("*") / part_size).alias("n_parts")
+        crowded = materialize(members.groupBy("bucket", "mask").agg(n_parts).where(F.col("n_parts") > 1))
+        sized = skew_join(members, crowded, ["bucket", "mask"], "left").fillna(1, ["n_parts"])
+        tiles.append(_tiled(sized.where(~_needs_finer_keys(radius))))
+        coarse = [row["mask"] for row in crowded.where(_needs_finer_keys(radius)).select("mask").distinct().collect()]
+        if not coarse:
+            break
+        members = materialize(_keyed(sized.where(_needs_finer_keys(radius)), _finer_masks(coarse, radius)))
+    dealt = union_all(tiles).repartition(shuffle_partitions(fingerprints.sparkSession), "tile")
+    return map_batches(dealt.sortWithinPartitions("tile"), partial(_search_tiles, radius), "one long, other long")
 
 
 def key_masks(n_fingerprints: int, radius: int, bucket_size: int) -> list[int]:
@@ -46,18 +58,37 @@ def key_masks(n_fingerprints: int, radius: int, bucket_size: int) -> list[int]:
         n_fields = radius + n_key_fields
         if n_fingerprints <= bucket_size * 2 ** (64 * n_key_fields // n_fields):
             break
-    fields = [sum(1 << bit for bit in range(field, 64, n_fields)) for field in range(n_fields)]
-    return np.array([sum(chosen) for chosen in combinations(fields, n_key_fields)], np.uint64).view(np.int64).tolist()
+    return [sum(chosen) for chosen in combinations(_fields(-1, n_fields), n_key_fields)]
+
+
+def _fields(bits: int, n_fields: int) -> list[int]:
+    """Deal the set bits of a signed 64-bit number into fields."""
+    values = [value for value in (*(1 << bit for bit in range(63)), -(1 << 63)) if bits & value]
+    return [sum(values[field::n_fields]) for field in range(n_fields)]
+
+
+def _needs_finer_keys(radius: int) -> Column:
+    """Each member then gets ``radius`` + 1 keys, which pays only if a field has more values than that."""
+    free_bits = F.bit_count(F.bitwise_not("mask"))
+    return (F.col("n_parts") > _MOST_PARTS) & (free_bits >= (radius + 1) * (radius.bit_length() + 1))
+
+
+def _finer_masks(coarse: list[int], radius: int) -> Column:
+    finer = {mask: [mask | field for field in _fields(~mask, radius + 1)] for mask in coarse}
+    return F.from_json(F.lit(json.dumps(finer)), "map<string, array<long>>")[F.col("mask").cast("string")]
+
+
+def _keyed(fingerprints: DataFrame, masks: Column) -> DataFrame:
+    members = fingerprints.select("fingerprint", F.explode(masks).alias("mask"))
+    return members.withColumn("bucket", F.xxhash64("mask", F.col("fingerprint").bitwiseAND(F.col("mask"))))
 
 
-def _tiled(members: DataFrame, part_size: int) -> DataFrame:
-    n_parts = F.ceil(F.count("*") / part_size).alias("n_parts")
-    crowded = materialize(members.groupBy("bucket").agg(n_parts).where(F.col("n_parts") > 1))
+def _tiled(members: DataFrame) -> DataFrame:
     part = F.pmod(F.xxhash64("fingerprint"), "n_parts")
     partners = F.array_remove(F.sequence(F.lit(0), F.col("n_parts") - 1), part)
     shared = F.transform(partners, lambda other: F.xxhash64("bucket", F.least(part, other), F.greatest(part, other)))
-    tiles = F.when(F.col("n_parts").isNull(), F.array("bucket")).otherwise(shared)
-    return skew_join(members, crowded, "bucket", "left").select(F.explode(tiles).alias("tile"), "fingerprint")
+    tiles = F.when(F.col("n_parts") == 1, F.array("bucket")).otherwise(shared)
+    return members.select(F.explode(tiles).alias("tile"), "fingerprint")
 
 
 def _search_tiles(radius: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -7,6 +7,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+from playmart.llm import hamming
 from playmart.llm.bit_slices import close_pairs
 from playmart.llm.hamming import key_masks, spanning_links
 from playmart.llm.queries import simhash_classes
@@ -89,6 +90,16 @@ def test_crowded_buckets_are_shared_among_tasks_and_lose_no_link(spark, as_if_la
     assert max(per_task) < min(len(values), len(found) / 4)
 
 
+def test_a_huge_bucket_is_keyed_anew_and_not_copied_into_ever_more_tiles(spark, monkeypatch):
+    shared_bits = key_masks(0, 4, 1)[0]
+    values = set((clustered(2, 500, 1500, 4) | shared_bits).tolist())
+    n_rows, tiled = [], hamming._tiled
+    monkeypatch.setattr(hamming, "_tiled", lambda members: n_rows.append(tiled(members).count()) or tiled(members))
+    links = spanning_links(frame(spark, zip(values), fingerprint="bigint"), 4, part_size=10)
+    assert partition(values, links.collect()) == plain_partition(values)
+    assert sum(n_rows) < 10 * len(values)
+
+
 def test_classes_equal_brute_force_on_chains_copies_and_odd_rows(spark, as_if_large):
     classes = near_duplicate_classes(documents(spark, drifting_rows())).collect()
     assert_rows([(n, value % 2**64, name) for n, value, name in classes], plain_classes(drifting_rows()))
