@@ -122,7 +122,8 @@ def _stratum(strata: Sequence[str]) -> Column:
 
 
 def _examples(measured: DataFrame, labels: DataFrame, strata: Sequence[str], rules: Sequence[Rule]) -> DataFrame:
-    marks = labels.dropna(subset=["quality"]).groupBy("doc_id").agg(F.max(F.col("quality") == 1).alias("good"))
+    doc_id = F.col("doc_id").try_cast(measured.schema["doc_id"].dataType).alias("doc_id")
+    marks = labels.dropna(subset=["quality"]).groupBy(doc_id).agg(F.max(F.col("quality") == 1).alias("good"))
     rungs = F.array(*(rule.rung() for rule in rules))
     passing = measured.where(~fails_base_rules())
     rated = passing.select("doc_id", _stratum(strata).alias("stratum"), "text_hash", rungs.alias("rungs"))
