@@ -10,7 +10,7 @@ from playmart.llm.decontamination import with_benchmark_overlap
 from playmart.llm.language_id import fit_language_model, with_language
 from playmart.llm.quality_rules import apply_cutoffs, calibrate_cutoffs
 from playmart.llm.segments import vocabulary_file
-from playmart.llm.sentence_pieces import DEFAULT_MODEL, PieceModel, with_decoded_text, with_token_ids
+from playmart.llm.sentence_pieces import DEFAULT_MODEL, PieceModel, with_round_trip
 from playmart.llm.sharding import assign_shards
 from playmart.llm.simhash import near_duplicate_classes
 from playmart.llm.text_measures import MEASURES, with_measures
@@ -131,8 +131,7 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of each document's SentencePiece ids and of the text that they decode to."""
     model = PieceModel.load(vocabulary_file(DEFAULT_MODEL))
-    decoded = with_decoded_text(with_token_ids(CorpusFolder(spark, data_dir).documents(), model), model)
-    return decoded.select(
+    return with_round_trip(CorpusFolder(spark, data_dir).documents(), model).select(
         "doc_id",
         "n_tokens",
         F.sha2("token_ids", 256).alias("ids_sha256"),

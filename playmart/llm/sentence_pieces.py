@@ -15,21 +15,22 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import sentencepiece
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.llm.backtracking import BacktrackingEncoder
 from playmart.llm.ragged import Ragged
 from playmart.llm.segments import SegmentEncoder
-from playmart.llm.tasks import with_computed
+from playmart.llm.tasks import Fields, with_computed
 from playmart.llm.words import SPACE
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
+_ENCODED = "token_ids binary, n_tokens long"
 # How a model writes a space.
 _SPACE_MARK = "▁"
 # Text that a normalizing model would change: odd white space, a ligature, a wide letter and a combining accent.
-_PROBE = "  Two  spaces,\ta tab,\r\nﬁ Ａ é \U0010ffff 1234 "
+_PROBE = "  Two  spaces,\ta tab,\r\n\ufb01 \uff21 e\u0301 \U0010ffff 1234 "
 
 
 @dataclass(frozen=True)
@@ -142,12 +143,22 @@ def with_token_ids(docs: DataFrame, model: PieceModel) -> DataFrame:
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    def encode(texts: Ragged) -> dict:
+    def encode(texts: Ragged) -> Fields:
         ids = shared.value.encode(texts)
         return {"token_ids": ids.to_bytes(), "n_tokens": ids.lengths}
 
-    plain = F.replace(F.make_valid_utf8("text"), F.lit(_SPACE_MARK), F.lit(" "))
-    return with_computed(docs, plain, encode, "token_ids binary, n_tokens long", chunk_bytes=4 << 20)
+    return with_computed(docs, _plain_text(), encode, _ENCODED)
+
+
+def with_round_trip(docs: DataFrame, model: PieceModel) -> DataFrame:
+    """``with_token_ids`` and then ``with_decoded_text``, in one Python worker per task instead of two."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def encode_and_decode(texts: Ragged) -> Fields:
+        ids = shared.value.encode(texts)
+        return {"token_ids": ids.to_bytes(), "n_tokens": ids.lengths, "decoded": shared.value.decode(ids)}
+
+    return with_computed(docs, _plain_text(), encode_and_decode, f"{_ENCODED}, decoded string")
 
 
 def with_decoded_text(rows: DataFrame, model: PieceModel) -> DataFrame:
@@ -157,7 +168,7 @@ def with_decoded_text(rows: DataFrame, model: PieceModel) -> DataFrame:
     """
     shared = rows.sparkSession.sparkContext.broadcast(model)
 
-    def decode(packed: Ragged) -> dict:
+    def decode(packed: Ragged) -> Fields:
         if (packed.lengths % 4).any():
             raise ValueError("token_ids must have four bytes for each id")
         return {"decoded": shared.value.decode(Ragged(packed.values.view("<i4"), packed.offsets // 4))}
@@ -165,5 +176,9 @@ def with_decoded_text(rows: DataFrame, model: PieceModel) -> DataFrame:
     return with_computed(rows, F.col("token_ids"), decode, "decoded string")
 
 
+def _plain_text() -> Column:
+    return F.replace(F.make_valid_utf8("text"), F.lit(_SPACE_MARK), F.lit(" "))
+
+
 def _mended(run: bytes) -> str:
-    return re.sub("[\udc80-\udcff]", "�", run.decode(errors="surrogateescape"))
+    return re.sub("[\udc80-\udcff]", "\ufffd", run.decode(errors="surrogateescape"))
