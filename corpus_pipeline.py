@@ -5,6 +5,8 @@ Each stage takes (spark, docs, sf_dir), where ``sf_dir`` is a corpus folder. All
 rows, further columns of any name and empty tables; the operators' docstrings say with what result.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,8 +15,9 @@ from playmart.llm.decontamination import drop_contaminated
 from playmart.llm.language_id import fit_language_model, keep_identified
 from playmart.llm.secret_scan import redact_secrets
 from playmart.llm.segments import vocabulary_file
-from playmart.llm.sentence_pieces import DEFAULT_MODEL, PieceModel, with_decoded_text, with_token_ids
+from playmart.llm.sentence_pieces import DEFAULT_MODEL, PieceModel, with_round_trip
 from playmart.llm.simhash import drop_near_duplicates
+from playmart.session import build_session
 from playmart.storage import Iterations
 
 
@@ -40,8 +43,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's token ids in place of its text, and whether decoding them gives the text back."""
-    model = PieceModel.load(vocabulary_file(DEFAULT_MODEL))
-    decoded = with_decoded_text(with_token_ids(docs, model), model)
+    decoded = with_round_trip(docs, PieceModel.load(vocabulary_file(DEFAULT_MODEL)))
     is_lossless = F.col("decoded") == F.coalesce("text", F.lit(""))
     return decoded.withColumn("lossless", is_lossless).drop("text", "decoded")
 
@@ -61,3 +63,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = results.advance(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("corpus", help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the result")
+    options = parser.parse_args()
+    run(build_session(), options.corpus).write.parquet(options.output)
