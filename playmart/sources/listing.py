@@ -25,7 +25,7 @@ def locate(uri: str) -> tuple[fs.FileSystem, str]:
 def list_files(spark: SparkSession, root: str) -> DataFrame:
     """Every file below ``root`` as (file_path, n_bytes), with the path relative to it. A missing root has none.
 
-    Spark's own listing ends up on the driver, and its readers skip empty files. Here tasks list the folders of one
+    Spark's own listing ends up in one process, and its readers skip empty files. Here tasks list the folders of one
     level after the other, and open no file.
     """
     system, top = locate(Folder(spark, root).path)

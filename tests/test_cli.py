@@ -36,6 +36,21 @@ def test_reset_load_validate_and_query(spark, tmp_path, capsys):
     assert spark.table("new_staging_tables.streamed_events").count() == 1
 
 
+def test_a_loaded_warehouse_is_scanned_reported_on_and_erased_from(spark, tmp_path, capsys):
+    root = write_files(tmp_path, RAW_FILES | {"songs/b.json": '{"song_id": "S", "title": "Alpha", "artist_id": "A-7"}'})
+    warehouse = [f"{root}/warehouse", "--prefix", "cli_erase_"]
+    sources = ["--logs", f"{root}/logs", "--songs", f"{root}/songs"]
+    assert main(["load", *warehouse, *sources]) == main(["scan", *warehouse, *sources]) == 0
+    capsys.readouterr()
+    for report, shown in (("artist-statement", "A-7"), ("landing-changes", "b.json")):
+        assert main(["report", *warehouse, report]) == 0
+        assert shown in capsys.readouterr().out
+    spark.range(1, 2).toDF("user_id").write.parquet(f"{root}/leavers")
+    assert main(["erase", *warehouse, f"{root}/leavers"]) == 0
+    assert spark.table("cli_erase_fact_tables.songplays").isEmpty()
+    assert "songplays/version-" in capsys.readouterr().out
+
+
 def test_staging_tables_are_loaded_one_by_one_from_nested_folders(spark, tmp_path):
     root = write_files(tmp_path, RAW_FILES)
     stage = ["stage", f"{root}/warehouse", "--prefix", "cli_stage_"]
