@@ -12,10 +12,10 @@ from playmart.storage import materialize
 LIST_SIZE = 64
 
 
-def candidate_record(*extra_columns: str) -> Column:
+def candidate_record() -> Column:
     """A song record as a struct that sorts by its ids, a missing artist id last."""
     ids = "song_id", F.col("artist_id").isNull().alias("lacks_artist_id"), "artist_id"
-    return F.struct(*ids, "artist_name", finite(F.col("duration")).alias("duration"), *extra_columns).alias("record")
+    return F.struct(*ids, "artist_name", finite(F.col("duration")).alias("duration")).alias("record")
 
 
 def with_candidates(plays: DataFrame, records: DataFrame, block: str, list_size: int = LIST_SIZE) -> DataFrame:

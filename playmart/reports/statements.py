@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from playmart.functions.calendar import utc_date
 from playmart.functions.events import is_paid
 from playmart.functions.numbers import finite_positive, total
+from playmart.functions.text import non_empty
 from playmart.operators.skew import skew_join
 from playmart.plans.incremental import with_batch
 from playmart.warehouse.catalog import Warehouse
@@ -29,7 +30,8 @@ def monthly_artist_statement(warehouse: Warehouse) -> DataFrame:
 
     payers = warehouse.read(USERS).where(is_paid()).select("user_id", F.lit(True).alias("has_paid")).distinct()
     earlier_months = F.row_number().over(Window.partitionBy("user_id", "artist_id").orderBy("year", "month")) - 1
-    visits = facts.where(F.col("user_id") != "").select(*_ENTRY, "user_id").distinct()
+    # Grouping by the stored column itself would follow the buckets, and leave a shared account to a single task.
+    visits = facts.select(*_ENTRY, non_empty(F.col("user_id")).alias("user_id")).dropna(subset=["user_id"]).distinct()
     heard = skew_join(visits.withColumn("is_new", earlier_months == 0), payers, "user_id", "left", like=facts)
 
     totals = (
