@@ -1,7 +1,7 @@
 """Finding credentials, and telling live ones from examples by how many owners have them. All in Spark SQL.
 
 A key from a tutorial turns up in the repositories of many owners, while a leaked key belongs to one. So candidates
-are counted over the whole corpus by a hash of their value; the values themselves are never shuffled.
+are counted over the whole corpus by a hash of their value.
 """
 
 from dataclasses import dataclass
