@@ -18,7 +18,7 @@ DEFAULT_RANKS = "byte_bpe_multi_50k.tiktoken"
 
 # How the public 50k vocabularies split a text before merging: contractions, letters, digits, signs and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-_VISIBLE = byte_class(rb"[!-~]")
+_VISIBLE, _LETTER, _BLANK = map(byte_class, (rb"[!-~]", rb"[A-Za-z]", rb"\s"))
 
 
 @dataclass(frozen=True)
@@ -44,11 +44,7 @@ class BytePairTokenizer:
 
     def encode(self, texts: Ragged) -> Ragged:
         """The ids of each text, followed by the end id."""
-        visible = is_in(texts, _VISIBLE)
-        # The split pattern starts a new piece at every space that has a visible character on either side.
-        may_cut = (texts.values[1:] == SPACE) & visible[:-1]
-        may_cut[:-1] |= (texts.values[1:-1] == SPACE) & visible[2:]
-        return self._segments(texts, may_cut).wrapped([], [self.end_id])
+        return self._segments(texts, _sure_borders(texts)).wrapped([], [self.end_id])
 
     def __reduce__(self) -> tuple:
         return type(self), (self.name, self.ranks)
@@ -63,3 +59,14 @@ class BytePairTokenizer:
             return struct.pack(f"<{len(ids)}{code}", *ids)
 
         return SegmentEncoder(encode, self.dtype)
+
+
+def _sure_borders(texts: Ragged) -> np.ndarray:
+    """Between which bytes the split pattern always starts a new piece, as far as ASCII characters alone tell."""
+    visible, letter, blank = (is_in(texts, members) for members in (_VISIBLE, _LETTER, _BLANK))
+    borders = visible[:-1] & (blank[1:] | (letter[:-1] & visible[1:] & ~letter[1:]))
+    # The last blank before a visible character leaves those before it, and joins that character only if it is a space.
+    is_last_blank = blank[:-1] & visible[1:]
+    is_last_blank[texts.offsets[(texts.offsets > 0) & (texts.offsets < len(blank))] - 1] = False
+    borders[:-1] |= is_last_blank[1:]
+    return borders | (is_last_blank & (texts.values[:-1] != SPACE))
