@@ -30,6 +30,9 @@ _LARGE_SHARE = 0.01
 # A group is split if its bytes would fill a shard this many times.
 _OVERSIZE = 1.25
 _PIECES_PER_SHARD = 4
+# A shard's bytes may end this far above or below the mean. Without leeway, the last small groups would all crowd into
+# the one shard that still has room.
+_LEEWAY = 0.01
 _ROWS_PER_SLICE = 100_000
 
 
@@ -67,13 +70,23 @@ def assign_shards(
 
 
 def pack(demands: np.ndarray, room: np.ndarray) -> np.ndarray:
-    """The bin for each row of ``demands``. Both arguments are in shares of a full bin, with bytes first."""
-    room, bins = room.copy(), np.empty(len(demands), np.int32)
-    for item in np.argsort(-demands.max(axis=1), kind="stable"):
+    """The bin for each row of ``demands``. Both arguments are in shares of a full bin, with bytes first.
+
+    Early items are placed without knowing the later ones, so afterwards each is taken out and placed once more.
+    """
+    room, leeway, bins = room.copy(), _LEEWAY * room[:, 0], np.full(len(demands), -1, np.int32)
+    unplaced = demands[:, 0].sum()
+    for item in np.tile(np.argsort(-demands.max(axis=1), kind="stable"), 2):
         demand = demands[item]
-        best = np.where(room[:, 0] >= demand[0], room @ demand, -np.inf).argmax()
-        bins[item] = chosen = best if room[best, 0] >= demand[0] else room[:, 0].argmax()
-        room[chosen] -= demand
+        if bins[item] >= 0:
+            room[bins[item]] += demand
+        unplaced = max(unplaced - demand[0], 0)
+        fits, lacking = room[:, 0] + leeway >= demand[0], np.maximum(room[:, 0] - leeway, 0)
+        if lacking.sum() > unplaced:
+            fits &= lacking > 0
+        best = np.where(fits, room @ demand, -np.inf).argmax()
+        bins[item] = best if fits[best] else room[:, 0].argmax()
+        room[bins[item]] -= demand
     return bins
 
 
