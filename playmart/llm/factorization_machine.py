@@ -1,22 +1,25 @@
-"""A second-order factorization machine for yes-or-no features (Rendle, ICDM 2010).
+"""A second-order factorization machine for yes-or-no labels (Rendle, ICDM 2010).
 
 Besides a weight, each feature has a short vector, and two features that occur together add the dot product of
-their vectors to the log-odds. The sum over all pairs is half of (the square of the sum - the sum of the squares),
-so it takes linear time.
+their vectors, times both their values, to the log-odds. The sum over all pairs is half of (the square of the sum - the
+sum of the squares), so it takes linear time.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 
 _BATCH_PER_CLASS = 64
-_WEIGHT_RATE = 0.5
+_WEIGHT_RATE = 1.0
 _FACTOR_RATE = 0.07
 _INITIAL_SPREAD = 0.02
 # A pair of features is far easier to fit by chance than a single one, so vectors are penalized more than weights.
 _FACTOR_PENALTY = 2.0
+# For this share of the steps only the weights learn, which leaves to pairs what single features can't explain.
+_WEIGHTS_FIRST = 0.4
 
 
 @dataclass(frozen=True)
@@ -27,12 +30,12 @@ class FactorizationMachine:
 
     @classmethod
     def fit(
-        cls, packed: np.ndarray, labels: np.ndarray, penalties: np.ndarray, rank: int, steps: int
+        cls, rows: Callable[[np.ndarray], np.ndarray], labels: np.ndarray, penalties: np.ndarray, rank: int, steps: int
     ) -> FactorizationMachine:
         """Minimize the logistic loss by proximal AdaGrad, on batches with as many rows of label 0 as of label 1.
 
-        ``packed`` has a bit per row and feature. A feature's penalty applies to the size of its weight and the
-        length of its vector, so that features which don't matter end with neither.
+        ``rows`` gives the feature values for some row numbers. A feature's penalty applies to the size of its weight
+        and the length of its vector, so that features which don't matter end with neither.
         """
         generator, n_features = np.random.default_rng(0), len(penalties)
         machine = cls(0.0, np.zeros(n_features), generator.normal(0, _INITIAL_SPREAD, (n_features, rank)))
@@ -40,15 +43,14 @@ class FactorizationMachine:
         wanted = np.repeat([0, 1], _BATCH_PER_CLASS)
         bias_squares = weight_squares = factor_squares = 1e-8
         for step in range(steps):
-            batch = np.concatenate([generator.choice(rows, _BATCH_PER_CLASS) for rows in classes])
-            present = np.unpackbits(packed[batch], axis=1, count=n_features).astype(float)
-            bias_slope, weight_slopes, factor_slopes = machine._slopes(present, wanted)
+            batch = np.concatenate([generator.choice(members, _BATCH_PER_CLASS) for members in classes])
+            bias_slope, weight_slopes, factor_slopes = machine._slopes(rows(batch), wanted)
             bias_squares += bias_slope**2
             weight_squares += weight_slopes**2
             factor_squares += (factor_slopes**2).sum(axis=1, keepdims=True) / max(rank, 1)
             pace = min(1, 2 * (1 - step / steps))
             weight_rates = pace * _WEIGHT_RATE / np.sqrt(weight_squares)
-            factor_rates = pace * _FACTOR_RATE / np.sqrt(factor_squares)
+            factor_rates = pace * _FACTOR_RATE / np.sqrt(factor_squares) * (step >= _WEIGHTS_FIRST * steps)
             weights = machine.weights - weight_rates * weight_slopes
             factors = machine.factors - factor_rates * factor_slopes
             lengths = np.linalg.norm(factors, axis=1, keepdims=True) + 1e-12
@@ -59,13 +61,12 @@ class FactorizationMachine:
             )
         return machine
 
-    def probability(self, present: np.ndarray) -> np.ndarray:
-        """For each row of zeros and ones, the probability of label 1."""
-        of_pairs = ((present @ self.factors) ** 2).sum(axis=1) - present @ (self.factors**2).sum(axis=1)
-        return (1 + np.tanh((self.bias + present @ self.weights + of_pairs / 2) / 2)) / 2
+    def probability(self, values: np.ndarray) -> np.ndarray:
+        """For each row of feature values, the probability of label 1."""
+        of_pairs = ((values @ self.factors) ** 2).sum(axis=1) - values**2 @ (self.factors**2).sum(axis=1)
+        return (1 + np.tanh((self.bias + values @ self.weights + of_pairs / 2) / 2)) / 2
 
-    def _slopes(self, present: np.ndarray, wanted: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
-        errors = (self.probability(present) - wanted) / len(wanted)
-        of_weights = errors @ present
-        of_factors = present.T @ (errors[:, None] * (present @ self.factors)) - of_weights[:, None] * self.factors
-        return errors.sum(), of_weights, of_factors
+    def _slopes(self, values: np.ndarray, wanted: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+        errors = (self.probability(values) - wanted) / len(wanted)
+        with_all = values.T @ (errors[:, None] * (values @ self.factors))
+        return errors.sum(), errors @ values, with_all - (errors @ values**2)[:, None] * self.factors

@@ -2,7 +2,8 @@
 
 A word may be harmless alone and abusive beside another, as an insult is beside the name of a group. Additive weights
 can't express that, but the machine's pairwise terms can. A text's terms are its words in lower case and their
-stems, through which an inflection that the labelled texts lack is still recognized.
+stems, through which an inflection that the labelled texts lack is still recognized. A term weighs more
+if it recurs, since one rude-looking stem may be chance while three hardly are.
 """
 
 from __future__ import annotations
@@ -26,6 +27,8 @@ _STEM_MASKS = np.array([256 ** int(n_bytes) - 1 for n_bytes in _STEM_BYTES], np.
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 # The 99th percentile of chi-squared with one degree of freedom.
 _SIGNIFICANT = 6.63
+# The value of a term that occurs never, once, twice and more often.
+_VALUE_OF_COUNT = np.arange(4) ** 0.7
 _PASSAGE_WORDS = 1024
 _OVERLAP_WORDS = 128
 _CHUNK = {"chunk_bytes": 4 << 20, "chunk_rows": 1024}
@@ -33,7 +36,7 @@ _CHUNK = {"chunk_bytes": 4 << 20, "chunk_rows": 1024}
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Feature ``i`` of the machine is the presence of the term with the ``i``-th of the sorted 32-bit hashes."""
+    """Feature ``i`` of the machine is the damped count of the term with the ``i``-th of the sorted 32-bit hashes."""
 
     terms: np.ndarray
     machine: FactorizationMachine
@@ -41,8 +44,8 @@ class ToxicityModel:
     def score(self, texts: Ragged) -> Fields:
         words, hashes = _words_and_terms(texts)
         features, (passages, firsts) = _features_of_words(self.terms, hashes), _passages(words)
-        marked = (_presence(part, features, len(self.terms)) for part in passages.chunks(1 << 18, 256))
-        scores = np.concatenate([self.machine.probability(present.astype(float)) for present in marked])
+        counted = (_counts(part, features, len(self.terms)) for part in passages.chunks(1 << 18, 64))
+        scores = np.concatenate([self.machine.probability(_VALUE_OF_COUNT.take(counts)) for counts in counted])
         return {"score": np.maximum.reduceat(scores, firsts).round(6)}
 
 
@@ -59,8 +62,8 @@ def fit_toxicity_model(
     """Learn from the texts of at most ``max_training_rows`` of the (doc_id, toxic) labels, chosen by a hash.
 
     Each label may fill half of the sample, and both weigh alike however rare one is. The features are the terms that
-    tell most about the label, and the most common ones, which may matter only in pairs. One bit per sampled text
-    and feature is collected.
+    tell most about the label, and the most common ones, which may matter only in pairs. Two bits per sampled text
+    and feature are collected.
 
     Copies of a text count once, and as toxic if any label says so. Null labels and ids are ignored, and a null text
     is empty. Unless both labels occur, the model gives every text the smoothed share of toxic ones; 0.5 without any.
@@ -73,12 +76,13 @@ def fit_toxicity_model(
             return ToxicityModel(np.empty(0, np.int64), FactorizationMachine(bias, np.empty(0), np.empty((0, rank))))
         counts = scratch.keep(_term_counts(sample))
         terms, in_all, in_toxic = _chosen_terms(counts, n_texts, n_toxic, n_telling_terms, n_common_terms).T
-        marked = with_computed(sample, F.col("text"), partial(_packed_presence, terms), "bits binary", **_CHUNK)
+        marked = with_computed(sample, F.col("text"), partial(_packed_counts, terms), "bits binary", **_CHUNK)
         keyed = marked.select(F.xxhash64("text").alias("key"), "toxic", "bits")
         table = keyed.orderBy("key").limit(max_training_rows).toArrow()
     packed = Ragged.of_bytes(table["bits"].combine_chunks()).values.reshape(len(table), -1)
     penalties = penalty * _doubt(in_toxic, n_toxic, in_all - in_toxic, n_texts - n_toxic)
-    return ToxicityModel(terms, FactorizationMachine.fit(packed, table["toxic"].to_numpy(), penalties, rank, steps))
+    rows = partial(_unpacked_values, packed, len(terms))
+    return ToxicityModel(terms, FactorizationMachine.fit(rows, table["toxic"].to_numpy(), penalties, rank, steps))
 
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -157,24 +161,32 @@ def _features_of_words(terms: np.ndarray, hashes: np.ndarray) -> Ragged:
     sieve = np.zeros(2**20, bool)
     sieve[terms % len(sieve)] = True
     is_term = sieve[hashes % len(sieve)]
+    is_term[:, 1:] &= hashes[:, 1:] != hashes[:, :1]
     is_term[is_term] = np.isin(hashes[is_term], terms)
     return Ragged.of_lengths(np.searchsorted(terms, hashes[is_term]), is_term.sum(axis=1))
 
 
-def _presence(words: Ragged, features: Ragged, n_features: int) -> np.ndarray:
-    counts = features.lengths[words.values]
-    found = features.values[ranges(features.offsets[words.values], counts)]
-    present = np.zeros((len(words), n_features), bool)
-    present[np.repeat(words.row_numbers(), counts), found] = True
-    return present
+def _counts(words: Ragged, features: Ragged, n_features: int) -> np.ndarray:
+    """How often each text has each feature, up to three times."""
+    per_word = features.lengths[words.values]
+    found = features.values[ranges(features.offsets[words.values], per_word)]
+    cells = np.repeat(words.row_numbers(), per_word) * n_features + found
+    counts = np.bincount(cells, minlength=len(words) * n_features).reshape(len(words), n_features)
+    return np.minimum(counts, len(_VALUE_OF_COUNT) - 1)
 
 
-def _packed_presence(terms: np.ndarray, texts: Ragged) -> Fields:
+def _packed_counts(terms: np.ndarray, texts: Ragged) -> Fields:
     words, hashes = _words_and_terms(texts)
-    bits = np.packbits(_presence(words, _features_of_words(terms, hashes), len(terms)), axis=1)
+    counts = _counts(words, _features_of_words(terms, hashes), len(terms)).astype(np.uint8)
+    bits = np.packbits(np.hstack(np.divmod(counts, 2)), axis=1)
     return {"bits": Ragged(bits.ravel(), np.arange(len(texts) + 1) * bits.shape[1]).to_bytes()}
 
 
+def _unpacked_values(packed: np.ndarray, n_features: int, rows: np.ndarray) -> np.ndarray:
+    twos, ones = np.hsplit(np.unpackbits(packed[rows], axis=1, count=2 * n_features), 2)
+    return _VALUE_OF_COUNT.take(2 * twos + ones)
+
+
 def _passages(words: Ragged) -> tuple[Ragged, np.ndarray]:
     """Overlapping passages that cover every text, at least one for each, and where each text's passages begin."""
     stride = _PASSAGE_WORDS - _OVERLAP_WORDS

@@ -1,5 +1,6 @@
 import random
 import zlib
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -14,10 +15,9 @@ from tests.llm.corpora import documents, odd_rows, prose, stored, table, write_c
 def test_the_machine_equals_the_sum_over_all_pairs():
     generator = np.random.default_rng(1)
     machine = FactorizationMachine(0.3, generator.normal(size=6), generator.normal(size=(6, 3)))
-    for row in generator.integers(0, 2, (20, 6)):
-        on = np.flatnonzero(row)
-        pairs = sum(machine.factors[one] @ machine.factors[other] for one in on for other in on if one < other)
-        log_odds = 0.3 + machine.weights[on].sum() + pairs
+    for row in [*generator.integers(0, 2, (20, 6)), *generator.random((20, 6))]:
+        vectors = machine.factors * row[:, None]
+        log_odds = 0.3 + machine.weights @ row + sum(one @ other for one, other in combinations(vectors, 2))
         assert machine.probability(row[None])[0] == pytest.approx(1 / (1 + np.exp(-log_odds)))
 
 
@@ -39,6 +39,17 @@ def test_pairs_are_learned_that_no_additive_model_can_express(spark):
     assert held_out_accuracy(rank=0) < 0.8
 
 
+def test_a_stem_that_recurs_counts_for_more_than_one_that_may_be_chance(spark):
+    # Made-up abuse: every text has the stem "blarg", but only toxic ones have it in three words.
+    def text(seed, n_rude):
+        return " ".join([prose(seed, 30), *(f"blarg{ending}" for ending in prose(-seed, n_rude).split())])
+
+    docs = documents(spark, [(n, text(n, 1 + n % 2 * 2)) for n in range(400)])
+    model = fit_toxicity_model(docs, table(spark, "labels", [(n, 1, n % 2) for n in range(300)]))
+    scored = with_toxicity(docs.where("doc_id >= 300"), model).collect()
+    assert np.mean([(row.score >= 0.5) == row.doc_id % 2 for row in scored]) > 0.9
+
+
 def test_held_out_documents_are_scored_well_and_their_labels_are_never_used(spark, sample_dir, tmp_path):
     scored = toxicity_scores(spark, sample_dir).collect()
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 3 == 1) for row in scored)
