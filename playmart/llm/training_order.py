@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import json
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import asdict, dataclass
 from functools import partial
 from itertools import groupby
@@ -36,10 +36,12 @@ _MANIFEST = "manifest.json"
 _INDEX = "slot long, sequence long, shard int, file string, offset long, n_tokens int, doc_ids array<long>, crc32 long"
 _SPOOLED = "doc_id long, turn long, n_tokens long, file string, offset long, length long, first long"
 _FRAGMENT = "slot long, position int, doc_id long, tokens binary"
+_FRAME_ADDRESS = ("file", "offset", "length")
 _FRAME_TEXT_BYTES = 4 << 20
 _FRAME_DOCS = 8192
 _FRAME_LEVEL = 7
-_RAW_DEFLATE = -15
+_FRAGMENT_LEVEL = 6
+_PRIMER_BYTES = 512 << 10
 _DOCS_PER_SLICE = 4096
 _MOST_SLICE_BITS = 20
 
@@ -106,15 +108,17 @@ def write_training_shards(
         texts = docs.select(F.col("doc_id").cast("long"), turn.alias("turn"), "text")
         tokenize = partial(_spool_tokens, spark.sparkContext.broadcast(tokenizer), spool.path)
         spooled = spool.keep(map_batches(texts, tokenize, _SPOOLED))
-        n_docs, n_tokens = spooled.agg(F.count("*"), F.sum("n_tokens")).first()
+        some_frame = F.min_by(F.struct(*_FRAME_ADDRESS), "turn")
+        n_docs, n_tokens, address = spooled.agg(F.count("*"), F.sum("n_tokens"), some_frame).first()
+        primer = partial(_primer, spool.path, address)
         layout = ShardLayout(
             tokenizer.name, tokenizer.dtype, tokenizer.end_id, key, sequence_length, sequences_per_shard, n_tokens or 0
         )
         by_frame = _lined_up(spooled, n_docs).repartition(shuffle_partitions(spark), "file", "offset")
-        cut = partial(_cut_into_fragments, layout, spool.path)
+        cut = partial(_cut_into_fragments, layout, spool.path, primer)
         fragments = map_records(by_frame.sortWithinPartitions("file", "offset"), cut, _FRAGMENT)
-        index = map_records(_by_slot_range(fragments, layout), partial(_write_shards, layout, target.path), _INDEX)
-        index.write.parquet(f"{target.path}/index")
+        write = partial(_write_shards, layout, target.path, primer)
+        map_records(_by_slot_range(fragments, layout), write, _INDEX).write.parquet(f"{target.path}/index")
     target.write_text(_MANIFEST, json.dumps(asdict(layout)))
     return layout
 
@@ -170,12 +174,23 @@ def _lined_up(spooled: DataFrame, n_docs: int) -> DataFrame:
     return scan_in_slices(spooled, [], ["turn", "doc_id"], slices, end=RunningTotal("n_tokens"))
 
 
-def _cut_into_fragments(layout: ShardLayout, spool: str, docs: Iterator[dict]) -> Iterator[dict]:
+def _read_frame(spool: str, name: str, offset: int, length: int) -> bytes:
+    with open_file(f"{spool}/{name}") as file:
+        return zstandard.decompress(file.read_at(length, offset))
+
+
+def _primer(spool: str, address: tuple | None) -> zstandard.ZstdCompressionDict:
+    """Some of the corpus's tokens. A fragment is too short to repeat its own words, but finds most of them here."""
+    tokens = _read_frame(spool, *address)[:_PRIMER_BYTES] if address else b""
+    return zstandard.ZstdCompressionDict(tokens, zstandard.DICT_TYPE_RAWCONTENT)
+
+
+def _cut_into_fragments(layout: ShardLayout, spool: str, primer: Callable, docs: Iterator[dict]) -> Iterator[dict]:
     """Cut documents at the borders of sequences, and address each fragment to its slot."""
     permutation, length = layout.permutation(), layout.sequence_length
-    for (name, offset, size), of_frame in groupby(docs, itemgetter("file", "offset", "length")):
-        with open_file(f"{spool}/{name}") as file:
-            tokens = np.frombuffer(zstandard.decompress(file.read_at(size, offset)), layout.dtype)
+    compress = zstandard.ZstdCompressor(_FRAGMENT_LEVEL, primer()).compress
+    for address, of_frame in groupby(docs, itemgetter(*_FRAME_ADDRESS)):
+        tokens = np.frombuffer(_read_frame(spool, *address), layout.dtype)
         framed = list(of_frame)
         ends = np.array([doc["end"] for doc in framed])
         starts = ends - [doc["n_tokens"] for doc in framed]
@@ -187,9 +202,7 @@ def _cut_into_fragments(layout: ShardLayout, spool: str, docs: Iterator[dict]) -
             start = doc["end"] - doc["n_tokens"]
             low, high = max(start, sequence * length), min(doc["end"], (sequence + 1) * length)
             part = tokens[doc["first"] + low - start : doc["first"] + high - start]
-            # The shuffle's own codec finds few repeats in token ids, whereas entropy coding saves a third.
-            deflated = zlib.compress(part, 1, wbits=_RAW_DEFLATE)
-            yield {"slot": slot, "position": low % length, "doc_id": doc["doc_id"], "tokens": deflated}
+            yield {"slot": slot, "position": low % length, "doc_id": doc["doc_id"], "tokens": compress(part)}
 
 
 def _by_slot_range(fragments: DataFrame, layout: ShardLayout) -> DataFrame:
@@ -200,7 +213,8 @@ def _by_slot_range(fragments: DataFrame, layout: ShardLayout) -> DataFrame:
     return fragments.repartitionById(n_tasks, task).sortWithinPartitions("slot", "position")
 
 
-def _write_shards(layout: ShardLayout, folder: str, fragments: Iterator[dict]) -> Iterator[dict]:
+def _write_shards(layout: ShardLayout, folder: str, primer: Callable, fragments: Iterator[dict]) -> Iterator[dict]:
+    decompress = zstandard.ZstdDecompressor(primer()).decompress
     for shard, of_shard in groupby(fragments, lambda fragment: fragment["slot"] // layout.sequences_per_shard):
         first_slot = shard * layout.sequences_per_shard
         slots = np.arange(first_slot, min(first_slot + layout.sequences_per_shard, layout.n_sequences))
@@ -208,8 +222,7 @@ def _write_shards(layout: ShardLayout, folder: str, fragments: Iterator[dict]) -
         with publishing(f"{folder}/{_shard_name(shard)}") as file:
             for slot, of_slot in groupby(of_shard, itemgetter("slot")):
                 parts = list(of_slot)
-                joined = b"".join(zlib.decompress(part["tokens"], _RAW_DEFLATE) for part in parts)
-                tokens = np.frombuffer(joined, layout.dtype)
+                tokens = np.frombuffer(b"".join(decompress(part["tokens"]) for part in parts), layout.dtype)
                 record = np.full(layout.sequence_length, layout.end_id, layout.dtype)
                 record[: len(tokens)] = tokens
                 yield {
