@@ -1,28 +1,29 @@
 """Finding and removing training documents that quote a benchmark.
 
 Tasks cut their documents into shards, build a suffix array over the words of each, and search it for every suffix
-of every test item. Documents stay where they are: the benchmark travels to them, in blocks of bounded size.
+of every test item. Documents stay where they are and are read once: the benchmark travels to them as files of bounded
+size, which a task goes through one at a time.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
+import pyarrow.parquet as pq
+from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.llm import spans
 from playmart.llm.ragged import Ragged, distinct, lists_by_row, ranges
 from playmart.llm.suffix_array import SuffixArray
-from playmart.llm.tasks import Fields, unused_name, with_computed
+from playmart.llm.tasks import Fields, send_to_executors, with_computed
 from playmart.llm.words import LETTER_OR_DIGIT, Words, ascii_lower
-from playmart.storage import Iterations
 
 WINDOW = 10
 BLOCK_BYTES = 16 << 20
@@ -62,6 +63,32 @@ class _TestItems:
         return np.append(translated, _NO_WORD)[self.codes]
 
 
+@dataclass(frozen=True)
+class _Benchmark:
+    """The blocks as a task sees them. The first, which is usually the only one, stays in its memory."""
+
+    files: list[str]
+    window: int
+
+    @classmethod
+    def send(cls, benchmark: DataFrame, window: int, block_bytes: int) -> _Benchmark:
+        """Distinct items are dealt by hash, so a block has about ``block_bytes`` at most."""
+        items = benchmark.select(F.col("item_id").cast("string"), "text").where(F.col("text") != "")
+        size = items.agg(F.sum(F.octet_length("text") + _ITEM_OVERHEAD)).first()[0] or 1
+        return cls(send_to_executors(items.repartition(-(-size // block_bytes), "item_id", "text").distinct()), window)
+
+    def __iter__(self) -> Iterator[_TestItems]:
+        yield from self._kept
+        yield from map(self._load, self.files[1:])
+
+    @cached_property
+    def _kept(self) -> list[_TestItems]:
+        return [self._load(file) for file in self.files[:1]]
+
+    def _load(self, file: str) -> _TestItems:
+        return _TestItems.of(pq.ParquetFile(SparkFiles.get(file)).read(use_threads=False), self.window)
+
+
 def with_benchmark_overlap(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -78,17 +105,12 @@ def with_benchmark_overlap(
 
     Null and empty texts have no words on either side, and so match nothing, as does an empty benchmark. An item
     with a null id hits but isn't listed. Every row is judged on its own, whatever its id, and never split across
-    shards. A benchmark of more than ``block_bytes`` takes one pass over the documents for each block.
+    shards. ``block_bytes`` and ``shard_bytes`` bound a task's memory and don't change the result.
     """
     if window < 1:
         raise ValueError("window must be positive")
-    passes, found = Iterations(docs.sparkSession), None
-    for block in _blocks(benchmark, block_bytes):
-        tests = docs.sparkSession.sparkContext.broadcast(_TestItems.of(block, window))
-        if found is None:
-            found = _searched(docs, tests, shard_bytes)
-        else:
-            found = _searched_further(passes.advance(found), tests, shard_bytes)
+    search = partial(_search_shard, _Benchmark.send(benchmark, window, block_bytes))
+    found = with_computed(docs, F.col("text"), search, _OVERLAP, chunk_bytes=shard_bytes, chunk_rows=shard_bytes)
     listed = F.sort_array(F.array_distinct(F.array_compact("item_ids")))
     return found.withColumns({"item_ids": listed, "n_hit": spans.total_length(F.col("hit_spans"))})
 
@@ -99,49 +121,30 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDO
     return with_benchmark_overlap(packed, benchmark, window).where(F.col("n_hit") == 0).select("row.*")
 
 
-def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
-    """The distinct items in at least one block. They are dealt by hash, so a block has about ``block_bytes``."""
-    items = benchmark.select(F.col("item_id").cast("string"), "text").where(F.col("text") != "").distinct()
-    size = items.agg(F.sum(F.octet_length("text") + _ITEM_OVERHEAD)).first()[0] or 1
-    n_blocks = -(-size // block_bytes)
-    for block in range(n_blocks):
-        yield items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == block).toArrow()
-
-
-def _searched(docs: DataFrame, tests: Broadcast, shard_bytes: int) -> DataFrame:
-    search = partial(_search_shard, tests)
-    return with_computed(docs, F.col("text"), search, _OVERLAP, chunk_bytes=shard_bytes, chunk_rows=shard_bytes)
-
-
-def _searched_further(found: DataFrame, tests: Broadcast, shard_bytes: int) -> DataFrame:
-    """Merge the matches of one more block with those already found."""
-    holder = unused_name()
-    so_far = found.withColumn(holder, F.struct("item_ids", "hit_spans", "longest_match", "longest_match_start"))
-    earlier = F.col(holder)
-    longest = F.greatest(earlier["longest_match"], "longest_match")
-    both = {
-        "item_ids": F.concat(earlier["item_ids"], "item_ids"),
-        "hit_spans": spans.merged(F.concat(earlier["hit_spans"], "hit_spans")),
-        "longest_match": longest,
-        "longest_match_start": F.least(
-            F.when(earlier["longest_match"] == longest, earlier["longest_match_start"]),
-            F.when(F.col("longest_match") == longest, F.col("longest_match_start")),
-        ),
-    }
-    return _searched(so_far, tests, shard_bytes).withColumns(both).drop(holder)
-
-
 def _coded_words(texts: Ragged) -> tuple[Ragged, pa.Array]:
     return Words.of(ascii_lower(texts), LETTER_OR_DIGIT).coded()
 
 
-def _search_shard(block: Broadcast, texts: Ragged) -> Fields:
-    tests: _TestItems = block.value
+def _search_shard(benchmark: _Benchmark, texts: Ragged) -> Fields:
     words, vocabulary = _coded_words(texts)
     # Each document ends with a symbol of its own, so no match runs on into the next.
     shard = words.wrapped([], [0])
     shard.values[shard.offsets[1:] - 1] = len(vocabulary) + np.arange(len(shard))
     index, owners = SuffixArray(shard.values), shard.row_numbers()
+    longest, docs, item_ids = np.zeros(len(owners), np.int64), np.empty(0, np.int64), pa.array([], pa.string())
+    for tests in benchmark:
+        match_lengths, quoting, items = _search_block(tests, index, vocabulary, owners)
+        longest, docs = np.maximum(longest, match_lengths), np.concatenate([docs, quoting])
+        item_ids = pa.concat_arrays([item_ids, tests.ids.take(items)])
+    by_doc = np.argsort(docs)
+    found = {"n_words": words.lengths, "item_ids": lists_by_row(docs[by_doc], item_ids.take(by_doc), len(texts))}
+    return found | _located(Ragged(longest, shard.offsets), owners)
+
+
+def _search_block(
+    tests: _TestItems, index: SuffixArray, vocabulary: pa.Array, owners: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The length of the longest match that begins at each word, and the documents and items of all matching pairs."""
     match_lengths, sightings = np.zeros(len(owners), np.int64), [np.empty(0, np.int64)]
     for length, starts, lows, highs in index.search(tests.in_terms_of(vocabulary), tests.window):
         hits = np.flatnonzero(tests.needed[starts] <= length)
@@ -153,9 +156,7 @@ def _search_shard(block: Broadcast, texts: Ragged) -> Fields:
         if length <= tests.window and len(hits):
             docs_of_phrases = Ragged(owners[places.values], places.offsets)
             sightings.append(_sightings(docs_of_phrases, phrases, tests.items[starts[hits]]))
-    docs, items = np.divmod(distinct(np.concatenate(sightings)), 2**32)
-    found = {"n_words": words.lengths, "item_ids": lists_by_row(docs, tests.ids.take(items), len(texts))}
-    return found | _located(Ragged(match_lengths, shard.offsets), owners)
+    return match_lengths, *np.divmod(distinct(np.concatenate(sightings)), 2**32)
 
 
 def _sightings(docs_of_phrases: Ragged, phrases: np.ndarray, items: np.ndarray) -> np.ndarray:

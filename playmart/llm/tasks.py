@@ -98,6 +98,19 @@ def map_records(rows: DataFrame, transform: Callable[[Iterator[dict]], Iterator[
     return map_batches(rows, by_records, fields)
 
 
+def send_to_executors(rows: DataFrame) -> list[str]:
+    """Store each partition as a Parquet file that Spark copies to every executor's disk, replacements included.
+
+    Returns the names for ``SparkFiles.get``. Unlike a broadcast, a file takes memory only while a task reads it.
+    """
+    folder = scratch_folder(rows.sparkSession, "sent")
+    folder.save(rows)
+    names = [name for name in folder.names() if name.endswith(".parquet")]
+    for name in names:
+        rows.sparkSession.sparkContext.addFile(f"{folder.path}/{name}")
+    return names
+
+
 def unused_name() -> str:
     """A name for a working column that can't clash with the caller's columns."""
     return f"_{uuid4().hex}"

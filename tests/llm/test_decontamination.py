@@ -7,11 +7,12 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from playmart.llm.corpus import CorpusFolder
 from playmart.llm.decontamination import drop_contaminated, with_benchmark_overlap
 from playmart.llm.queries import benchmark_overlap
 from playmart.llm.suffix_array import SuffixArray
 from tests.compare import assert_rows
-from tests.llm.corpora import assert_equals_its_sql, documents, odd_rows, prose, table
+from tests.llm.corpora import assert_equals_its_sql, documents, odd_rows, prose, table, write_corpus
 
 RESULT = ["doc_id", "n_words", "n_hit", "item_ids", "hit_spans", "longest_match", "longest_match_start"]
 
@@ -61,6 +62,17 @@ def test_matches_equal_brute_force_however_both_sides_are_cut(spark, block_bytes
     assert_rows(found.select(RESULT), [(doc_id, *plain_overlap(text, items, 5)) for doc_id, text in rows])
 
 
+def test_a_benchmark_of_many_blocks_takes_one_pass_over_the_documents(spark, tmp_path):
+    items = [(n, prose(n, 20)) for n in range(40)]
+    corpus = CorpusFolder(spark, write_corpus(tmp_path, documents=items, benchmark=items))
+    sent_before = len(spark.sparkContext.listFiles)
+    found = with_benchmark_overlap(corpus.documents(), corpus.benchmark(), block_bytes=1000)
+    assert len(spark.sparkContext.listFiles) - sent_before >= 5
+    assert found.inputFiles() == corpus.documents().inputFiles()
+    assert found._jdf.queryExecution().executedPlan().toString().count("EvalPython") == 1
+    assert_rows(found.select("doc_id", "n_hit", "item_ids"), [(n, 20, [str(n)]) for n in range(40)])
+
+
 @pytest.mark.parametrize("corpus", ["sample_dir", "odd_corpus"])
 def test_the_overlap_equals_its_sql(spark, request, corpus):
     assert_equals_its_sql(spark, benchmark_overlap, request.getfixturevalue(corpus))
