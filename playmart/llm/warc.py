@@ -2,31 +2,41 @@
 
 Writing records the file, offset, length, URL and payload digest of every record in a Parquet index. Reading starts
 from whichever index rows a filter or join has selected, sorts their byte ranges and merges neighbours into few
-reads, so that it costs what is selected and not what is stored.
+reads, so that it costs what is selected and not what is stored. A crawler's files get such an index in one pass.
 """
 
 from __future__ import annotations
 
 import hashlib
+import zlib
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from datetime import datetime, timezone
 from functools import partial
-from itertools import chain
+from itertools import chain, groupby
 from uuid import NAMESPACE_URL, uuid4, uuid5
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmart.llm.files import publishing, read_ranges
+from playmart.llm.files import MAX_READ, open_file, publishing, read_ranges
 from playmart.llm.tasks import map_records
-from playmart.llm.warc_records import IDENTICAL_PAYLOAD, Record, digest_field, digest_hex, http_head, target_uri
+from playmart.llm.warc_records import (
+    IDENTICAL_PAYLOAD,
+    RESPONSE,
+    REVISIT,
+    Record,
+    digest_field,
+    http_head,
+    scan_records,
+    target_uri,
+)
 from playmart.operators.skew import skew_join
 from playmart.session import shuffle_partitions
+from playmart.sources.listing import list_files
 from playmart.storage import Folder, scratch_folder
 
-RESPONSE, REVISIT = "response", "revisit"
-
 _CAPTURE = "page_id long, url string, record_type string, refers_to long, payload_digest string"
 _INDEX = f"{_CAPTURE}, file string, offset long, length long"
 _PAGE_ID, _REFERRED_PAGE_ID = "Page-ID", "Refers-To-Page-ID"
@@ -34,10 +44,14 @@ _PAGE_ID, _REFERRED_PAGE_ID = "Page-ID", "Refers-To-Page-ID"
 
 @dataclass(frozen=True)
 class WebArchive:
-    """A folder of ``.warc.gz`` files and their index. A file that the index doesn't name is a lost task's."""
+    """A folder of ``.warc.gz`` files and their index. A file that the index doesn't name is a lost task's.
+
+    The index lies in the subfolder ``index``, or in ``index_folder``, which suits files that are read-only.
+    """
 
     spark: SparkSession
     folder: str
+    index_folder: str | None = None
 
     def write(
         self,
@@ -70,26 +84,41 @@ class WebArchive:
             originals = scratch.keep(_originals(digests.where(F.col("size") >= min_revisit_bytes)))
             planned = skew_join(captures, originals, "payload_digest", "left", like=digests)
             index = map_records(planned, partial(_write_files, target.path, date, file_bytes), _INDEX)
-            index.write.parquet(f"{target.path}/index")
+            index.write.parquet(self._index_path())
+
+    def build_index(self) -> None:
+        """Index the responses and revisits in all ``.warc.gz`` files that a crawler has left below the folder.
+
+        The files stay as they are. Each record must be a gzip member of its own, and a damaged file raises. Other
+        record types are passed over, ``page_id`` is null unless a record names one, and no files give an empty index.
+        """
+        files = list_files(self.spark, self.folder).where(F.col("file_path").endswith(".warc.gz"))
+        spread = files.repartition(shuffle_partitions(self.spark), "file_path")
+        index = map_records(spread, partial(_index_files, Folder(self.spark, self.folder).path), _INDEX)
+        index.write.parquet(self._index_path())
 
     def index(self) -> DataFrame:
         """One row per record: page_id, url, record_type, refers_to, payload_digest, file, offset and length."""
-        return self.spark.read.schema(_INDEX).parquet(f"{self.folder}/index")
+        return self.spark.read.schema(_INDEX).parquet(self._index_path())
 
     def read(self, selected: DataFrame | None = None) -> DataFrame:
         """The records of some index rows, by default all, each with its ``payload``.
 
-        A revisit gets the payload of its response, selected or not. A record that contradicts its digest raises.
+        A revisit gets the payload of its response, selected or not, and null if the archive lacks that. A record that
+        contradicts its digest raises.
         """
         selected = (self.index() if selected is None else selected).select(self.index().columns)
         is_revisit = F.col("record_type") == REVISIT
         revisits = self._fetch(selected.where(is_revisit), _parsed).drop("payload")
         stored = self.index().where(~is_revisit).groupBy("payload_digest")
         places = stored.agg(F.min(F.struct("file", "offset", "length")).alias("place"))
-        located = skew_join(revisits, places, "payload_digest", like=selected.where(is_revisit))
+        located = skew_join(revisits, places, "payload_digest", "left", like=selected.where(is_revisit))
         resolved = self._fetch(located.select(*revisits.columns, "place.*"), _resolved)
         return self._fetch(selected.where(~is_revisit), _parsed).unionByName(resolved)
 
+    def _index_path(self) -> str:
+        return self.index_folder or f"{self.folder}/index"
+
     def _fetch(self, entries: DataFrame, interpret: Callable[[dict, Record], dict]) -> DataFrame:
         folder = Folder(self.spark, self.folder).path
         # An index row stands for a whole payload, so the task count is fixed and not adapted to the rows' size.
@@ -97,7 +126,11 @@ class WebArchive:
         spread = entries.repartitionByRange(shuffle_partitions(self.spark), "file", "offset", "page_id")
 
         def fetch(requests: Iterator[dict]) -> Iterator[dict]:
-            return (interpret(entry, Record.unpack(member)) for entry, member in read_ranges(folder, requests))
+            for is_stored, run in groupby(requests, lambda request: request["file"] is not None):
+                if is_stored:
+                    yield from (interpret(entry, Record.unpack(member)) for entry, member in read_ranges(folder, run))
+                else:
+                    yield from run
 
         return map_records(spread.sortWithinPartitions("file", "offset"), fetch, f"{_CAPTURE}, payload binary")
 
@@ -123,6 +156,18 @@ def _write_files(folder: str, date: str, file_bytes: int, captures: Iterator[dic
                     break
 
 
+def _index_files(folder: str, files: Iterator[dict]) -> Iterator[dict]:
+    for name in (file["file_path"] for file in files):
+        with pa.input_stream(open_file(f"{folder}/{name}"), compression=None, buffer_size=MAX_READ) as stream:
+            try:
+                for offset, length, record in scan_records(stream):
+                    if record.fields.get("WARC-Type") in (RESPONSE, REVISIT):
+                        url = record.fields.get("WARC-Target-URI", "").strip("<>") or None
+                        yield _described(record) | {"url": url, "file": name, "offset": offset, "length": length}
+            except (ValueError, zlib.error) as damage:
+                raise ValueError(f"{name} is damaged: {damage}") from damage
+
+
 def _file_info(name: str, date: str) -> Record:
     fields = {
         "WARC-Type": "warcinfo",
@@ -170,7 +215,7 @@ def _described(record: Record) -> dict:
         "page_id": None if page_id is None else int(page_id),
         "record_type": record.fields["WARC-Type"],
         "refers_to": None if refers_to is None else int(refers_to),
-        "payload_digest": digest_hex(record.fields["WARC-Payload-Digest"]),
+        "payload_digest": record.payload_digest(),
     }
 
 

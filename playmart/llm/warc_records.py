@@ -6,12 +6,20 @@ import base64
 import gzip
 import hashlib
 import re
+import zlib
+from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import BinaryIO
 from urllib.parse import quote
 
+RESPONSE, REVISIT = "response", "revisit"
+
 _VERSION = "WARC/1.1"
+_READABLE_VERSIONS = ("WARC/1.0", _VERSION)
 _BLANK_LINE = b"\r\n\r\n"
 _COMPRESSION_LEVEL = 4
+_GZIP = zlib.MAX_WBITS | 16
+_SCAN_BYTES = 64 << 10
 
 # The profile of a revisit record whose payload equals that of an earlier capture.
 IDENTICAL_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -26,14 +34,19 @@ class Record:
 
     @classmethod
     def unpack(cls, member: bytes) -> Record:
-        head, _, rest = gzip.decompress(member).partition(_BLANK_LINE)
-        version, *lines = head.decode().split("\r\n")
-        fields = dict(line.split(": ", 1) for line in lines)
-        length = int(fields["Content-Length"])
-        if version != _VERSION or rest[length:] != _BLANK_LINE:
-            raise ValueError("not a complete WARC record")
-        if fields["WARC-Block-Digest"] != digest_field(hashlib.sha1(rest[:length]).hexdigest()):
-            raise ValueError(f"the block of {fields['WARC-Record-ID']} doesn't match its digest")
+        return cls.parse(gzip.decompress(member))
+
+    @classmethod
+    def parse(cls, content: bytes) -> Record:
+        head, _, rest = content.partition(_BLANK_LINE)
+        version, *lines = re.sub(r"\r\n[ \t]+", " ", head.decode(errors="replace")).split("\r\n")
+        fields = {name: value.strip(" \t") for name, _, value in (line.partition(":") for line in lines)}
+        length = int(fields.get("Content-Length", len(rest)))
+        if version not in _READABLE_VERSIONS or rest[length:] != _BLANK_LINE:
+            raise ValueError("not exactly one complete WARC record")
+        declared = digest_hex(fields.get("WARC-Block-Digest", ""))
+        if declared and declared != hashlib.sha1(rest[:length]).hexdigest():
+            raise ValueError(f"the block of {fields.get('WARC-Record-ID')} doesn't match its digest")
         return cls(fields, rest[:length])
 
     def pack(self) -> bytes:
@@ -45,6 +58,28 @@ class Record:
     def http_body(self) -> bytes:
         return self.block.partition(_BLANK_LINE)[2]
 
+    def payload_digest(self) -> str | None:
+        """The declared SHA-1 in hex. Without one, it is computed for a response and unknown for a revisit."""
+        declared = digest_hex(self.fields.get("WARC-Payload-Digest", ""))
+        if declared or self.fields["WARC-Type"] == REVISIT:
+            return declared
+        return hashlib.sha1(self.http_body()).hexdigest()
+
+
+def scan_records(file: BinaryIO) -> Iterator[tuple[int, int, Record]]:
+    """Each record of a file after the offset and length of its gzip member. One record is held at a time."""
+    offset, pending = 0, file.read(_SCAN_BYTES)
+    while pending:
+        member, parts, length = zlib.decompressobj(_GZIP), [], 0
+        while not member.eof:
+            if not pending:
+                raise ValueError(f"the record at byte {offset} is cut off")
+            parts.append(member.decompress(pending))
+            length += len(pending) - len(member.unused_data)
+            pending = member.unused_data or file.read(_SCAN_BYTES)
+        yield offset, length, Record.parse(b"".join(parts))
+        offset += length
+
 
 def http_head(body_length: int) -> bytes:
     lines = ["HTTP/1.1 200 OK", "Content-Type: text/html; charset=utf-8", f"Content-Length: {body_length}"]
@@ -55,8 +90,12 @@ def digest_field(sha1_hex: str) -> str:
     return "sha1:" + base64.b32encode(bytes.fromhex(sha1_hex)).decode()
 
 
-def digest_hex(field: str) -> str:
-    return base64.b32decode(field.removeprefix("sha1:")).hex()
+def digest_hex(field: str) -> str | None:
+    """A SHA-1, which crawlers write in base 32 or in hex. None for any other algorithm."""
+    algorithm, _, value = field.lower().partition(":")
+    if algorithm != "sha1":
+        return None
+    return value if len(value) == 40 else base64.b32decode(value, casefold=True).hex()
 
 
 def target_uri(url: str | None) -> str:

@@ -1,4 +1,5 @@
 import gzip
+import hashlib
 import re
 from pathlib import Path
 
@@ -65,6 +66,36 @@ def test_all_payloads_return_and_the_revisits_of_one_page_are_shared_among_tasks
     assert len({page.task for page in pages if page.refers_to == 147}) >= 4
 
 
+def test_scanning_the_files_gives_the_index_that_was_written_with_them(spark, archive, tmp_path):
+    scanned = WebArchive(spark, archive.folder, str(tmp_path / "index"))
+    scanned.build_index()
+    assert_rows(scanned.index(), archive.index())
+
+
+def crawled(kind, url, block, *fields):
+    """A record in the older format, as another crawler writes it."""
+    head = ["WARC/1.0", f"WARC-Type: {kind}", f"WARC-Target-URI:\r\n <{url}>", *fields, f"Content-Length:{len(block)}"]
+    return gzip.compress("\r\n".join([*head, "", block, "", ""]).encode())
+
+
+def test_another_crawlers_files_are_indexed_and_read(spark, tmp_path):
+    ok = "HTTP/1.1 200 OK\r\n\r\n"
+    first = crawled("request", "a", "GET /") + crawled("response", "a", ok + "hello") + crawled("response", "b", ok)
+    known, absent = (f"WARC-Payload-Digest: sha1:{hashlib.sha1(body).hexdigest()}" for body in (b"hello", b"gone"))
+    second = crawled("revisit", "c", ok, known) + crawled("revisit", "d", ok, absent) + crawled("revisit", "e", ok)
+    (tmp_path / "day 2").mkdir()
+    for name, content in {"1.warc.gz": first, "day 2/1.warc.gz": second, "2.warc.gz": b"", "log.txt": b"x"}.items():
+        (tmp_path / name).write_bytes(content)
+    archive = WebArchive(spark, str(tmp_path))
+    archive.build_index()
+    payloads = archive.read().select("url", F.col("payload").cast("string"))
+    assert_rows(payloads, [("a", "hello"), ("b", ""), ("c", "hello"), ("d", None), ("e", None)])
+    # The damage is made up for the test.
+    (tmp_path / "3.warc.gz").write_bytes(first[:-5])
+    with pytest.raises(PythonException, match="3.warc.gz is damaged"):
+        WebArchive(spark, str(tmp_path), str(tmp_path / "again")).build_index()
+
+
 def test_a_selective_read_needs_only_its_own_ranges_and_damage_is_noticed(spark, tmp_path):
     archive = WebArchive(spark, str(tmp_path))
     archive.write(table(spark, "pages", PAGES[:10]).coalesce(1))
