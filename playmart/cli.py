@@ -12,7 +12,8 @@ from playmart.plans import current, erasure, export, incremental, level_history,
 from playmart.quality import landing
 from playmart.quality.validation import expected_counts, validate_load
 from playmart.registry import QUERIES, TABLES
-from playmart.reports import estimates, statements
+from playmart.reports import charts, estimates, listening, repertoire, statements
+from playmart.reports.facts import StoredFacts
 from playmart.schemas import ACTIVITY_COLUMNS, SONG_UPDATE_COLUMNS, ddl
 from playmart.session import build_session
 from playmart.sources.data_folder import DataFolder
@@ -47,6 +48,15 @@ _REPORTS = {
     "landing-changes": landing.landing_changes,
     "landing-inventory": landing.landing_inventory,
 }
+_FACT_REPORTS = {
+    "local-artists": charts.top_artists_by_location,
+    "weekday-hours": listening.plays_by_weekday_hour,
+    "cube": listening.plays_cube,
+    "user-summary": listening.user_listening_summary,
+    "decade-mix": repertoire.release_decade_mix,
+    "origin-grid": repertoire.artist_origin_grid,
+    "artist-listeners": estimates.approx_artist_listeners,
+}
 _ACTIVITY_STREAMS = {
     "users": loads.feed_users,
     "hourly-plays": hourly_plays.count_hourly_plays,
@@ -116,7 +126,7 @@ def _parser() -> argparse.ArgumentParser:
     arguments.add_argument("--songs", required=True, help="the folder in which song files land")
 
     arguments = command("report", _report)
-    arguments.add_argument("name", choices=_REPORTS)
+    arguments.add_argument("name", choices=[*_REPORTS, *_FACT_REPORTS])
     _add_output(arguments)
 
     arguments = command("sql", _sql)
@@ -248,7 +258,9 @@ def _scan(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _report(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a report on the stored tables."""
-    _deliver(_REPORTS[options.name](_warehouse(spark, options)), options.output)
+    warehouse, name = _warehouse(spark, options), options.name
+    report = _REPORTS[name](warehouse) if name in _REPORTS else _FACT_REPORTS[name](StoredFacts(warehouse))
+    _deliver(report, options.output)
 
 
 def _sql(spark: SparkSession, options: argparse.Namespace) -> None:

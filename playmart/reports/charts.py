@@ -8,7 +8,7 @@ from playmart.functions.events import is_timed_play, listener
 from playmart.operators.ranking import top_per_group
 from playmart.operators.skew import skew_join
 from playmart.plans.star import artist_names
-from playmart.reports.facts import counted_plays
+from playmart.reports.facts import Facts, MatchedFacts
 from playmart.storage import materialize
 
 
@@ -20,7 +20,7 @@ def weekly_song_chart(events: DataFrame, songs: DataFrame, size: int = 10) -> Da
     """
     entry = ["week_start", "song_id"]
     week = week_start(F.col("ts")).alias("week_start")
-    per_title = materialize(counted_plays(events, songs, [week], ["song_id"]))
+    per_title = materialize(MatchedFacts(events, songs).counted([week], ["song_id"]))
     weekly = per_title.groupBy(entry).agg(F.sum("weight").alias("n_plays"))
     chart = materialize(top_per_group(weekly, ["week_start"], [F.desc("n_plays"), "song_id"], size, "chart_rank"))
 
@@ -52,15 +52,15 @@ def weekly_song_chart(events: DataFrame, songs: DataFrame, size: int = 10) -> Da
     )
 
 
-def top_artists_by_location(events: DataFrame, songs: DataFrame, size: int = 5) -> DataFrame:
+def top_artists_by_location(facts: Facts, size: int = 5) -> DataFrame:
     """The top artists by fact rows in each listener location, with their share of the location's rows."""
-    facts = counted_plays(events, songs, ["location"], ["artist_id"]).dropna(subset=["location", "artist_id"])
-    counts = facts.groupBy("location", "artist_id").agg(F.sum("weight").alias("n_plays"))
+    plays = facts.counted(["location"], ["artist_id"]).dropna(subset=["location", "artist_id"])
+    counts = plays.groupBy("location", "artist_id").agg(F.sum("weight").alias("n_plays"))
     totals = counts.groupBy("location").agg(F.sum("n_plays").alias("n_local"))
     top = top_per_group(counts, ["location"], [F.desc("n_plays"), "artist_id"], size, "artist_rank")
     return (
         top.join(totals, "location")
-        .join(artist_names(songs), "artist_id", "left")
+        .join(artist_names(facts.artists), "artist_id", "left")
         .withColumn("share", F.col("n_plays") / F.col("n_local"))
         .select("location", "artist_rank", "artist_id", "artist_name", "n_plays", "share")
     )

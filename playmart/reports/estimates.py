@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from playmart.functions.calendar import utc_date
 from playmart.functions.events import is_listener, is_play, is_timed_play, listener, play_seconds
 from playmart.operators.median import exact_quantiles
-from playmart.reports.facts import weighted_plays
+from playmart.reports.facts import Facts
 from playmart.warehouse.catalog import Warehouse
 from playmart.warehouse.layout import FACTS, TableSpec
 
@@ -20,10 +20,10 @@ _TRACKED_TITLES = 20_000
 _MERGE_GROUPS = 256
 
 
-def approx_artist_listeners(events: DataFrame, songs: DataFrame) -> DataFrame:
+def approx_artist_listeners(facts: Facts) -> DataFrame:
     """Each artist's exact fact rows and estimated distinct listeners."""
-    facts = weighted_plays(events, songs.where(F.col("artist_id").isNotNull()), ["userid"], ["artist_id"])
-    return facts.groupBy("artist_id").agg(
+    plays = facts.weighted(["userid"], ["artist_id"]).where(F.col("artist_id").isNotNull())
+    return plays.groupBy("artist_id").agg(
         F.sum("weight").alias("n_plays"), F.hll_sketch_estimate(_listener_sketch()).alias("approx_listeners")
     )
 

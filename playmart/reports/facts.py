@@ -1,7 +1,7 @@
-"""Compact stand-ins for the fact table, in which ``weight`` is the number of fact rows that a row stands for.
+"""Fact rows as reports read them, with a ``weight`` that says how many fact rows a row stands for.
 
-Reports count fact rows, so a play counts once per record with its title. Carrying that as a weight avoids
-multiplying the plays only to add them up again.
+A report asks for some columns of the play, under the log's names, and some of the song. It gets the same totals
+from a loaded warehouse as from the sources that were loaded.
 """
 
 from collections.abc import Sequence
@@ -12,20 +12,45 @@ from pyspark.sql import functions as F
 from playmart.functions.events import is_timed_play
 from playmart.operators.skew import skew_join
 from playmart.plans.star import record_counts
+from playmart.warehouse.catalog import Warehouse
+from playmart.warehouse.layout import ARTISTS, SONGPLAYS, SONGS
 
+_NAMES_IN_LOG = {"start_time": "ts", "user_id": "userid", "session_id": "sessionid", "user_agent": "useragent"}
+_NAMES_IN_CATALOG = {name: f"artist_{name}" for name in ("name", "location", "latitude", "longitude")}
 
-def weighted_plays(
-    events: DataFrame, songs: DataFrame, of_play: Sequence[Column | str], of_song: Sequence[str] = ()
-) -> DataFrame:
-    """One row per play and distinct ``of_song``. For play columns, like the user, that few plays of a title share."""
-    plays = events.where(is_timed_play()).select(F.col("song").alias("title"), *of_play)
-    return skew_join(plays, record_counts(songs, *of_song), "title").withColumnRenamed("n_records", "weight")
 
+class StoredFacts:
+    """The stored star of a warehouse. No titles are matched, and erasures and restatements take effect."""
 
-def counted_plays(
-    events: DataFrame, songs: DataFrame, of_play: Sequence[Column | str], of_song: Sequence[str]
-) -> DataFrame:
-    """Like ``weighted_plays``, but plays are counted before the join. For coarse play columns, like the week."""
-    plays = events.where(is_timed_play()).groupBy(F.col("song").alias("title"), *of_play).count()
-    paired = skew_join(record_counts(songs, *of_song), plays, "title", like=songs)
-    return paired.withColumn("weight", F.col("count") * F.col("n_records")).drop("count", "n_records")
+    def __init__(self, warehouse: Warehouse):
+        self._rows = warehouse.read(SONGPLAYS).withColumnsRenamed(_NAMES_IN_LOG)
+        self.songs = warehouse.read(SONGS)
+        self.artists = warehouse.read(ARTISTS).withColumnsRenamed(_NAMES_IN_CATALOG)
+
+    def weighted(self, of_play: Sequence[Column | str], of_song: Sequence[str] = ()) -> DataFrame:
+        return self._rows.select(*of_play, *of_song, F.lit(1).cast("long").alias("weight"))
+
+    def counted(self, of_play: Sequence[Column | str], of_song: Sequence[str]) -> DataFrame:
+        return self._rows.groupBy(*of_play, *of_song).agg(F.count("*").alias("weight"))
+
+
+class MatchedFacts:
+    """Sources that aren't loaded. A play counts once per record with its title, as a weight and not as copies."""
+
+    def __init__(self, events: DataFrame, songs: DataFrame):
+        self._plays = events.where(is_timed_play())
+        self.songs = self.artists = songs
+
+    def weighted(self, of_play: Sequence[Column | str], of_song: Sequence[str] = ()) -> DataFrame:
+        """One row per play and distinct ``of_song``. For columns, like the user, that few plays of a title share."""
+        plays = self._plays.select(F.col("song").alias("title"), *of_play)
+        return skew_join(plays, record_counts(self.songs, *of_song), "title").withColumnRenamed("n_records", "weight")
+
+    def counted(self, of_play: Sequence[Column | str], of_song: Sequence[str]) -> DataFrame:
+        """Like ``weighted``, but plays are counted before the join. For coarse play columns, like the week."""
+        plays = self._plays.groupBy(F.col("song").alias("title"), *of_play).count()
+        paired = skew_join(record_counts(self.songs, *of_song), plays, "title", like=self.songs)
+        return paired.withColumn("weight", F.col("count") * F.col("n_records")).drop("count", "n_records")
+
+
+Facts = StoredFacts | MatchedFacts

@@ -6,18 +6,18 @@ from pyspark.sql import functions as F
 from playmart.functions.calendar import hour_of_day, month_start, weekday
 from playmart.functions.events import is_paid, listener
 from playmart.functions.numbers import total
-from playmart.reports.facts import weighted_plays
+from playmart.reports.facts import Facts
 
 
-def plays_by_weekday_hour(events: DataFrame, songs: DataFrame) -> DataFrame:
+def plays_by_weekday_hour(facts: Facts) -> DataFrame:
     """Fact rows, paid fact rows and listeners in each of the week's 168 hours, idle ones included."""
     slot = [weekday(F.col("ts")).alias("weekday"), hour_of_day(F.col("ts")).alias("hour")]
-    facts = weighted_plays(events, songs, [*slot, "level", "userid"])
-    all_slots = events.sparkSession.range(7 * 24, numPartitions=1).select(
+    plays = facts.weighted([*slot, "level", "userid"])
+    all_slots = plays.sparkSession.range(7 * 24, numPartitions=1).select(
         (F.col("id") / 24).cast("int").alias("weekday"), (F.col("id") % 24).cast("int").alias("hour")
     )
     counts = (
-        facts.where(F.col("hour").isNotNull())
+        plays.where(F.col("hour").isNotNull())
         .unionByName(all_slots, allowMissingColumns=True)
         .groupBy("weekday", "hour")
         .agg(
@@ -30,7 +30,7 @@ def plays_by_weekday_hour(events: DataFrame, songs: DataFrame) -> DataFrame:
     return counts.withColumn("share", F.coalesce(F.try_divide("n_plays", whole_week), F.lit(0.0)))
 
 
-def plays_cube(events: DataFrame, songs: DataFrame) -> DataFrame:
+def plays_cube(facts: Facts) -> DataFrame:
     """Exact plays, listeners and songs by month, level and location, and by every subset of the three.
 
     ``rolled_up`` adds 4, 2 and 1 for a month, level and location that is left out, which tells a subtotal from a
@@ -41,7 +41,7 @@ def plays_cube(events: DataFrame, songs: DataFrame) -> DataFrame:
     of_play = [month_start(F.col("ts")).alias("play_month"), "level", "location", "userid"]
     members = F.stack(F.lit(2), F.lit(False), listener(), F.lit(True), F.col("song_id")).alias("is_song", "member")
     per_cell = (
-        weighted_plays(events, songs, of_play, ["song_id"])
+        facts.weighted(of_play, ["song_id"])
         .select(*cell, "weight", members)
         .groupBy(*cell, "is_song", "member")
         .agg(F.sum("weight").alias("weight"))
@@ -62,14 +62,12 @@ def plays_cube(events: DataFrame, songs: DataFrame) -> DataFrame:
     )
 
 
-def user_listening_summary(events: DataFrame, songs: DataFrame) -> DataFrame:
+def user_listening_summary(facts: Facts) -> DataFrame:
     """Each user's fact rows, sessions, songs, artists, first and last play, and most played artist."""
     counted = ("sessionid", "song_id", "artist_id")
-    facts = weighted_plays(
-        events.where(F.col("userid").isNotNull()), songs, ["userid", "sessionid", "ts"], ["song_id", "artist_id"]
-    )
+    plays = facts.weighted(["userid", "sessionid", "ts"], ["song_id", "artist_id"]).where(F.col("userid").isNotNull())
     # Each of these rows has one of the three columns set, so counting a column's values counts distinct ones.
-    per_value = facts.groupingSets([["userid", column] for column in counted], "userid", *counted).agg(
+    per_value = plays.groupingSets([["userid", column] for column in counted], "userid", *counted).agg(
         F.sum("weight").alias("weight"), F.min("ts").alias("first"), F.max("ts").alias("last")
     )
     favourite = F.min(F.when(F.col("artist_id").isNotNull(), F.struct(-F.col("weight"), "artist_id")))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playmart.plans.load import load_star
 from playmart.reports import audience, charts, estimates, listening, operations, repertoire, sessions, statements
+from playmart.reports.facts import MatchedFacts
 from playmart.sources.data_folder import DataFolder
 from playmart.warehouse.catalog import Warehouse
 
@@ -15,32 +16,32 @@ def weekly_song_chart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_artists_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five most played artists in each listener location."""
-    return charts.top_artists_by_location(*DataFolder(spark, data_dir).events_and_songs())
+    return charts.top_artists_by_location(MatchedFacts(*DataFolder(spark, data_dir).events_and_songs()))
 
 
 def plays_by_weekday_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """When people listen: plays for every weekday and hour."""
-    return listening.plays_by_weekday_hour(*DataFolder(spark, data_dir).events_and_songs())
+    return listening.plays_by_weekday_hour(MatchedFacts(*DataFolder(spark, data_dir).events_and_songs()))
 
 
 def plays_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plays, listeners and songs by month, level and location, with every subtotal."""
-    return listening.plays_cube(*DataFolder(spark, data_dir).events_and_songs())
+    return listening.plays_cube(MatchedFacts(*DataFolder(spark, data_dir).events_and_songs()))
 
 
 def user_listening_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's listening in one row."""
-    return listening.user_listening_summary(*DataFolder(spark, data_dir).events_and_songs())
+    return listening.user_listening_summary(MatchedFacts(*DataFolder(spark, data_dir).events_and_songs()))
 
 
 def release_decade_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Free and paid listening by the decade in which songs were released."""
-    return repertoire.release_decade_mix(*DataFolder(spark, data_dir).events_and_songs())
+    return repertoire.release_decade_mix(MatchedFacts(*DataFolder(spark, data_dir).events_and_songs()))
 
 
 def artist_origin_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Artists and plays per five-degree map cell."""
-    return repertoire.artist_origin_grid(*DataFolder(spark, data_dir).events_and_songs())
+    return repertoire.artist_origin_grid(MatchedFacts(*DataFolder(spark, data_dir).events_and_songs()))
 
 
 def catalog_coverage_by_artist(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,7 +113,7 @@ def device_usage_and_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_artist_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each artist's estimated audience."""
-    return estimates.approx_artist_listeners(*DataFolder(spark, data_dir).events_and_songs())
+    return estimates.approx_artist_listeners(MatchedFacts(*DataFolder(spark, data_dir).events_and_songs()))
 
 
 def approx_active_users(spark: SparkSession, data_dir: str) -> DataFrame:

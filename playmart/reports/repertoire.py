@@ -7,30 +7,30 @@ from playmart.functions.events import is_timed_play
 from playmart.functions.numbers import total
 from playmart.functions.songs import artist_position, release_year
 from playmart.operators.skew import skew_join
-from playmart.reports.facts import counted_plays
+from playmart.reports.facts import Facts
 
 UNKNOWN_DECADE = -1
 
 
-def release_decade_mix(events: DataFrame, songs: DataFrame) -> DataFrame:
+def release_decade_mix(facts: Facts) -> DataFrame:
     """Each level's fact rows by the decade of the song's latest known release year."""
-    facts = counted_plays(events.where(F.col("level").isNotNull()), songs, ["level"], ["song_id"])
+    plays = facts.counted(["level"], ["song_id"]).where(F.col("level").isNotNull())
     decade = F.coalesce((F.floor(F.max(release_year()) / 10) * 10).cast("int"), F.lit(UNKNOWN_DECADE))
     mix = (
-        facts.groupBy("level", "song_id")
+        plays.groupBy("level", "song_id")
         .agg(F.sum("weight").alias("weight"))
-        .join(songs.groupBy("song_id").agg(decade.alias("decade")), "song_id")
+        .join(facts.songs.groupBy("song_id").agg(decade.alias("decade")), "song_id")
         .groupBy("level", "decade")
         .agg(F.sum("weight").alias("n_plays"), F.count("*").alias("n_songs"))
     )
     return mix.withColumn("share", F.col("n_plays") / F.sum("n_plays").over(Window.partitionBy("level")))
 
 
-def artist_origin_grid(events: DataFrame, songs: DataFrame, degrees: int = 5) -> DataFrame:
+def artist_origin_grid(facts: Facts, degrees: int = 5) -> DataFrame:
     """Artists and their fact rows per map cell, named by its south-west corner. Each artist lies in one cell."""
-    placed = songs.select("artist_id", artist_position().alias("position")).dropna()
+    placed = facts.artists.select("artist_id", artist_position().alias("position")).dropna()
     positions = placed.groupBy("artist_id").agg(F.min("position").alias("position"))
-    plays = counted_plays(events, songs, [], ["artist_id"]).groupBy("artist_id").agg(F.sum("weight").alias("weight"))
+    plays = facts.counted([], ["artist_id"]).groupBy("artist_id").agg(F.sum("weight").alias("weight"))
     cell = [
         (F.floor(F.col("position")[axis] / degrees) * degrees).cast("int").alias(name)
         for axis, name in (("latitude", "cell_lat"), ("longitude", "cell_lon"))

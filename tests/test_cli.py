@@ -42,7 +42,7 @@ def test_a_loaded_warehouse_is_scanned_reported_on_and_erased_from(spark, tmp_pa
     sources = ["--logs", f"{root}/logs", "--songs", f"{root}/songs"]
     assert main(["load", *warehouse, *sources]) == main(["scan", *warehouse, *sources]) == 0
     capsys.readouterr()
-    for report, shown in (("artist-statement", "A-7"), ("landing-changes", "b.json")):
+    for report, shown in (("artist-statement", "A-7"), ("user-summary", "A-7"), ("landing-changes", "b.json")):
         assert main(["report", *warehouse, report]) == 0
         assert shown in capsys.readouterr().out
     spark.range(1, 2).toDF("user_id").write.parquet(f"{root}/leavers")

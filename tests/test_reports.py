@@ -11,6 +11,7 @@ from playmart.functions.calendar import DAY_MS, midnight_ms
 from playmart.registry import QUERIES
 from playmart.reports.audience import rolling_active_users, upgrade_funnel, weekly_retention
 from playmart.reports.charts import weekly_song_chart
+from playmart.reports.facts import MatchedFacts
 from playmart.reports.listening import plays_cube
 from playmart.reports.operations import peak_concurrent_plays
 from playmart.reports.sessions import session_summary, song_feedback
@@ -69,7 +70,7 @@ def test_cube_subtotals_count_listeners_and_songs_once_and_differ_from_real_null
     heard = [("1", "free", "A"), ("1", "paid", "A"), ("", None, "B")]
     log = events(spark, *[play(ts=MONDAY, userid=user, level=level, song=title) for user, level, title in heard])
     catalog = songs(spark, *[{"song_id": f"S{n}", "title": title} for n, title in enumerate("AAB")])
-    cube = plays_cube(log, catalog).where("rolled_up IN (5, 7)").drop("play_month", "location")
+    cube = plays_cube(MatchedFacts(log, catalog)).where("rolled_up IN (5, 7)").drop("play_month", "location")
     assert_rows(cube, [(5, "free", 2, 1, 2), (5, "paid", 2, 1, 2), (5, None, 1, 0, 1), (7, None, 5, 1, 3)])
 
 
