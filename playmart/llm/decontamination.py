@@ -146,16 +146,19 @@ def _search_block(
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The length of the longest match that begins at each word, and the documents and items of all matching pairs."""
     match_lengths, sightings = np.zeros(len(owners), np.int64), [np.empty(0, np.int64)]
+    length, bounds = 0, np.empty(0, np.int64)
     for length, starts, lows, highs in index.search(tests.in_terms_of(vocabulary), tests.window):
         hits = np.flatnonzero(tests.needed[starts] <= length)
         # Suffixes that begin alike have the same range, which is then listed only once.
         firsts, one_hit, phrases = np.unique(lows[hits], return_index=True, return_inverse=True)
-        sizes = highs[hits[one_hit]] - firsts
-        places = Ragged.of_lengths(index.order[ranges(firsts, sizes)], sizes)
-        match_lengths[places.values] = length
+        ends = highs[hits[one_hit]]
+        earlier_bounds, bounds = bounds, np.concatenate([firsts, ends])
+        # A place is visited when it starts to count and again when its match has ended, not at every word between.
+        match_lengths[index.places_between(earlier_bounds, bounds)] = length - 1
         if length <= tests.window and len(hits):
-            docs_of_phrases = Ragged(owners[places.values], places.offsets)
+            docs_of_phrases = Ragged.of_lengths(owners[index.places_between(bounds)], ends - firsts)
             sightings.append(_sightings(docs_of_phrases, phrases, tests.items[starts[hits]]))
+    match_lengths[index.places_between(bounds)] = length
     return match_lengths, *np.divmod(distinct(np.concatenate(sightings)), 2**32)
 
 

@@ -8,6 +8,8 @@ from typing import NamedTuple
 
 import numpy as np
 
+from playmart.llm.ragged import ranges
+
 
 class Matches(NamedTuple):
     """Query suffixes whose first ``length`` symbols occur at the places ``order[low:high]``."""
@@ -34,9 +36,8 @@ class SuffixArray:
         starts = np.flatnonzero(query >= 0)
         lows, highs = np.zeros_like(starts), np.full_like(starts, len(self.order))
         for depth in count():
-            wanted, sizes = query[starts + depth], highs - lows
-            lows = self._first_reaching(wanted, lows, highs, depth)
-            highs = self._first_reaching(wanted + 1, lows, highs, depth)
+            sizes = highs - lows
+            lows, highs = self._narrowed(query[starts + depth], lows, highs, depth)
             alive = lows < highs
             if depth >= complete_to:
                 alive[1:] &= (np.diff(starts) > 1) | (sizes[1:] > (highs - lows)[:-1])
@@ -45,6 +46,26 @@ class SuffixArray:
                 return
             yield Matches(depth + 1, starts, lows, highs)
 
+    def places_between(self, *bounds: np.ndarray) -> np.ndarray:
+        """The places from the lowest of all the bounds to the second, from the third to the fourth and so on.
+
+        Given the bounds of two sets of disjoint ranges, these are the places that lie in just one of the sets.
+        """
+        lows, highs = np.sort(np.concatenate(bounds)).reshape(-1, 2).T
+        return self.order[ranges(lows, highs - lows)]
+
+    def _narrowed(
+        self, wanted: np.ndarray, lows: np.ndarray, highs: np.ndarray, depth: int
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The part of each range that goes on with the wanted symbol. Suffixes that begin alike share one search."""
+        searches, alike = np.unique(lows << 32 | np.maximum(wanted + 1, 0), return_inverse=True)
+        wanted, ends = (searches & 0xFFFFFFFF) - 1, np.empty_like(searches)
+        ends[alike] = highs
+        firsts = self._first_reaching(wanted, searches >> 32, ends, depth)
+        occurs = self.symbols[self.order[np.minimum(firsts, ends - 1)] + depth] == wanted
+        ends = self._first_reaching(wanted + 1, firsts, np.where(occurs, ends, firsts), depth)
+        return firsts[alike], ends[alike]
+
     def _first_reaching(self, wanted: np.ndarray, lows: np.ndarray, highs: np.ndarray, depth: int) -> np.ndarray:
         """In each range, the first suffix whose symbol at ``depth`` is at least the wanted one."""
         lows, highs = lows.copy(), highs.copy()

@@ -47,6 +47,31 @@ def test_a_long_match_is_followed_by_one_suffix_only():
     assert [len(step.starts) for step in steps] == [*range(2000, 1990, -1), *[1] * 1990]
 
 
+@given(st.lists(st.integers(0, 2), max_size=40), st.lists(st.integers(-2, 2), max_size=20))
+def test_every_suffix_of_a_query_finds_exactly_its_places(symbols, query):
+    symbols, query = [*symbols, 3], [*query, -1]
+    index = SuffixArray(np.array(symbols))
+    found = {
+        (start, place, length)
+        for length, *matches in index.search(np.array(query), complete_to=len(query))
+        for start, low, high in zip(*matches)
+        for place in index.order[low:high]
+    }
+    assert found == {
+        (start, place, length + 1)
+        for start in range(len(query))
+        for place in range(len(symbols))
+        for length in range(len(commonprefix([query[start:], symbols[place:]])))
+    }
+
+
+def test_long_runs_of_one_word_are_matched_in_full(spark):
+    docs = documents(spark, [(1, "x " + "0 " * 100_000 + "y"), (2, "0 " * 9 + "y z"), (3, "0 " * 9)])
+    found = with_benchmark_overlap(docs, table(spark, "benchmark", [(7, "0 " * 1500 + "y")]))
+    expected = [(1, 100_001, 1501, 98_501), (2, 10, 10, 0), (3, 0, 0, None)]
+    assert_rows(found.select("doc_id", "n_hit", "longest_match", "longest_match_start"), expected)
+
+
 @pytest.mark.parametrize(("block_bytes", "shard_bytes"), [(1 << 20, 1 << 20), (500, 150)])
 def test_matches_equal_brute_force_however_both_sides_are_cut(spark, block_bytes, shard_bytes):
     generator = random.Random(block_bytes)
