@@ -7,6 +7,7 @@ are counted over the whole corpus by a hash of their value.
 from dataclasses import dataclass
 from functools import reduce
 from operator import or_
+from string import printable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -46,6 +47,7 @@ _DETECTORS = (
 
 # What people write in place of a real value.
 _PLACEHOLDER = r"(?i)example|sample|dummy|placeholder|changeme|redacted|your|xxxx|12345678|00000000"
+_THREE_ALTERNATIONS = r"^(?>.*?(?:[A-Za-z](?=[0-9])|[0-9](?=[A-Za-z]))){3}"
 _FEWEST_DISTINCT_CHARACTERS = 7
 
 
@@ -101,7 +103,8 @@ def redact_secrets(
 ) -> DataFrame:
     """All rows, with one ``marker`` for each stretch of text that the findings of ``with_secrets`` cover.
 
-    Where a text changes, ``length_column`` is set to its new length. All other rows, null texts too, are unchanged.
+    Where a text changes, ``length_column`` is set to its new length and invalid UTF-8 becomes U+FFFD. All other rows,
+    null texts too, are unchanged.
     """
     packed = docs.select(
         F.struct("*").alias("row"), F.col(owner).alias("owner"), F.col(repository).alias("repository"), "text"
@@ -155,10 +158,13 @@ def _matches(text: Column, detector: _Detector) -> Column:
 
 
 def _looks_random(value: Column) -> Column:
-    """Letters and digits alternate, unlike in a name with a number, and few characters repeat."""
-    is_varied = F.size(F.array_distinct(F.split(value, ""))) >= _FEWEST_DISTINCT_CHARACTERS
-    alternations = F.regexp_count(value, F.lit("[A-Za-z](?=[0-9])|[0-9](?=[A-Za-z])"))
-    return ((alternations >= 3) | value.startswith("AKIA")) & is_varied & ~value.rlike(_PLACEHOLDER)
+    """Letters and digits alternate, unlike in a name with a number, and few characters repeat.
+
+    A value may be a dump of many megabytes, so it is never taken apart into an array of characters.
+    """
+    unused = F.call_function("translate", F.lit(printable), value, F.lit(""))
+    is_varied = len(printable) - F.length(unused) >= _FEWEST_DISTINCT_CHARACTERS
+    return (value.rlike(_THREE_ALTERNATIONS) | value.startswith("AKIA")) & is_varied & ~value.rlike(_PLACEHOLDER)
 
 
 def _ownership(candidates: DataFrame) -> DataFrame:

@@ -5,6 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_BLOCK = 256
+
 
 def bound(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)`` with the value computed once, even if ``use`` refers to it for each element of an array."""
@@ -32,11 +34,20 @@ def total_length(spans: Column) -> Column:
 
 
 def replaced(text: Column, spans: Column, marker: str) -> Column:
-    """The text with one marker for each stretch of code points that the spans cover, in time linear in its length."""
+    """The text with one marker for each stretch of code points that the spans cover. Invalid UTF-8 becomes U+FFFD.
+
+    Finding a code point means walking the string up to it, so the text is first cut into blocks of equal length.
+    That takes linear time however many spans there are, and memory for a few copies of the text.
+    """
+
+    def between(blocks: Column, start: Column, end: Column) -> Column:
+        first, last = (F.floor(place / _BLOCK).cast("int") for place in (start, end))
+        return F.substr(F.concat_ws("", F.slice(blocks, first + 1, last - first + 1)), start % _BLOCK + 1, end - start)
 
-    def outside(covered: Column, characters: Column) -> Column:
-        starts, ends = F.array_prepend(covered["end"], 0), F.array_append(covered["start"], F.size(characters))
-        return F.zip_with(starts, ends, lambda start, end: F.concat_ws("", F.slice(characters, start + 1, end - start)))
+    def outside(covered: Column, blocks: Column) -> Column:
+        starts, ends = F.array_prepend(covered["end"], 0), F.array_append(covered["start"], F.size(blocks) * _BLOCK)
+        return F.zip_with(starts, ends, lambda start, end: between(blocks, start, end))
 
-    kept = bound(merged(spans), lambda covered: bound(F.split(text, ""), lambda chars: outside(covered, chars)))
+    cut = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_BLOCK}}}"), 0)
+    kept = bound(merged(spans), lambda covered: bound(cut, lambda blocks: outside(covered, blocks)))
     return F.array_join(kept, marker)

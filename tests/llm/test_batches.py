@@ -70,3 +70,12 @@ def test_overlapping_and_touching_spans_are_replaced_as_one(spark):
     marked = spark.createDataFrame(rows, "text string, spans array<struct<start: int, end: int>>")
     replaced = marked.select(spans.replaced(F.col("text"), F.col("spans"), "_"))
     assert [row[0] for row in replaced.collect()] == ["🙂_ef_", "_bc", "abc"]
+
+
+def test_spans_are_replaced_wherever_they_lie_in_a_long_text(spark):
+    text = "a🙂\né" * 256
+    places = [0, 1, 255, 256, 257, 512, 700, 1023, 1024]
+    rows = [(text, [(start, end)]) for start in places for end in places if start < end]
+    marked = spark.createDataFrame(rows, "text string, spans array<struct<start: int, end: int>>")
+    replaced = marked.select(spans.replaced(F.col("text"), F.col("spans"), "_"))
+    assert [row[0] for row in replaced.collect()] == [f"{text[:start]}_{text[end:]}" for _, [(start, end)] in rows]

@@ -5,6 +5,7 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from playmart.llm.queries import secret_findings
 from playmart.llm.secret_scan import redact_secrets, with_secrets
@@ -73,3 +74,17 @@ def test_redaction_changes_only_the_findings(owned, keep_examples):
     redacted = redact_secrets(owned, keep_examples=keep_examples, length_column="n_chars")
     assert redacted.dtypes == owned.dtypes
     assert_rows(redacted, [(row.asDict() | changes.get(row.doc_id, {})).values() for row in owned.collect()])
+
+
+def test_a_value_looks_live_with_three_alternations_and_seven_distinct_characters(spark):
+    verdicts = {"a1b2cdee": "live", "ab12cdef": "uncertain", "a1b2cddd": "uncertain", "0a1b2c3d" * 200_000: "live"}
+    scanned = with_secrets(documents(spark, [(n, f"token={value}") for n, value in enumerate(verdicts)]))
+    assert_rows(scanned.select("doc_id", F.col("secrets")[0]["verdict"]), list(enumerate(verdicts.values())))
+
+
+def test_invalid_bytes_before_a_credential_leave_none_of_it_unmasked(spark):
+    # The corruption is made up too: both bytes announce longer characters than follow.
+    corrupt = b"\xf0 one \xe2 two " + b"0f" * 16 + b" end"
+    raw = spark.createDataFrame([(1, "a", corrupt)], "doc_id long, source string, text binary")
+    redacted = redact_secrets(raw.withColumn("text", F.col("text").cast("string")))
+    assert redacted.first().text == "\ufffd one \ufffd two <SECRET> end"
