@@ -40,6 +40,7 @@ _MEMBERS = {
 FAMILIES = {language: family for family, members in _MEMBERS.items() for language in members.split()}
 
 _GRAM_BYTES = (2, 3, 4)
+_BYTES_PER_PASS = 1 << 19
 _LETTERS_ONLY = bytes(byte if byte >= 0x80 or chr(byte).isalpha() else SPACE for byte in range(256))
 # Odd multipliers that spread the n-grams of each length over the features.
 _MULTIPLIERS = (0x9E3779B1, 0x85EBCA6B, 0xC2B2AE35)
@@ -140,13 +141,15 @@ def _features(texts: Ragged, bits: int) -> np.ndarray:
     """The square roots of each text's n-gram frequencies, which form a vector of length 1."""
     padded = folded(texts).wrapped([SPACE] * 3, [SPACE])
     letters = padded.values.tobytes().translate(_LETTERS_ONLY) + b"   "
-    windows = np.ndarray(len(padded.values), "<u4", letters, strides=(1,)).copy()
-    cells = padded.row_numbers() << bits
+    windows = np.ndarray(len(padded.values), "<u4", letters, strides=(1,))
     counts = np.zeros(len(texts) << bits)
-    for n_bytes, multiplier in zip(_GRAM_BYTES, _MULTIPLIERS):
+    for first in range(0, len(windows), _BYTES_PER_PASS):
         # An n-gram of nothing but spaces becomes 0 and so lands in feature 0, which is then cleared.
-        grams = (windows ^ np.uint32(0x20202020)) & np.uint32(256**n_bytes - 1)
-        counts += np.bincount(cells + (grams * np.uint32(multiplier) >> np.uint32(32 - bits)), minlength=len(counts))
+        part = windows[first : first + _BYTES_PER_PASS] ^ np.uint32(0x20202020)
+        cells = Ragged(part, np.clip(padded.offsets - first, 0, len(part))).row_numbers() << bits
+        for n_bytes, multiplier in zip(_GRAM_BYTES, _MULTIPLIERS):
+            hashes = (part & np.uint32(256**n_bytes - 1)) * np.uint32(multiplier) >> np.uint32(32 - bits)
+            counts += np.bincount(cells + hashes, minlength=len(counts))
     counts = counts.reshape(len(texts), -1)
     counts[:, 0] = 0
     return np.sqrt(counts / np.maximum(counts.sum(axis=1, keepdims=True), 1))
