@@ -105,7 +105,7 @@ class WebArchive:
         """The records of some index rows, by default all, each with its ``payload``.
 
         A revisit gets the payload of its response, selected or not, and null if the archive lacks that. A record that
-        contradicts its digest raises.
+        contradicts its digest raises. The chunks of a chunked transfer are joined; a compressed page stays compressed.
         """
         selected = (self.index() if selected is None else selected).select(self.index().columns)
         is_revisit = F.col("record_type") == REVISIT
@@ -227,7 +227,8 @@ def _parsed(entry: dict, record: Record) -> dict:
 
 
 def _resolved(capture: dict, response: Record) -> dict:
-    payload = response.http_body()
-    if hashlib.sha1(payload).hexdigest() != capture["payload_digest"]:
+    """The standard asks for the digest of the payload, but many crawlers give that of the body as it was transferred."""
+    payload, digest = response.payload(), capture["payload_digest"]
+    if hashlib.sha1(payload).hexdigest() != digest and hashlib.sha1(response.http_body()).hexdigest() != digest:
         raise ValueError(f"the payload of page {capture['page_id']} doesn't match its digest")
     return capture | {"payload": payload}

@@ -9,6 +9,7 @@ import re
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 from typing import BinaryIO
 from urllib.parse import quote
 
@@ -20,6 +21,8 @@ _BLANK_LINE = b"\r\n\r\n"
 _COMPRESSION_LEVEL = 4
 _GZIP = zlib.MAX_WBITS | 16
 _SCAN_BYTES = 64 << 10
+_IS_CHUNKED = re.compile(rb"\ntransfer-encoding:[^\r\n]*chunked")
+_CHUNK_SIZE = re.compile(rb"([0-9A-Fa-f]+)[ \t]*(?:;[^\r\n]*)?\r\n")
 
 # The profile of a revisit record whose payload equals that of an earlier capture.
 IDENTICAL_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -40,7 +43,7 @@ class Record:
     def parse(cls, content: bytes) -> Record:
         head, _, rest = content.partition(_BLANK_LINE)
         version, *lines = re.sub(r"\r\n[ \t]+", " ", head.decode(errors="replace")).split("\r\n")
-        fields = {name: value.strip(" \t") for name, _, value in (line.partition(":") for line in lines)}
+        fields = {_usual_case(name): value.strip(" \t") for name, _, value in (line.partition(":") for line in lines)}
         length = int(fields.get("Content-Length", len(rest)))
         if version not in _READABLE_VERSIONS or rest[length:] != _BLANK_LINE:
             raise ValueError("not exactly one complete WARC record")
@@ -56,14 +59,20 @@ class Record:
         return gzip.compress(head.encode() + _BLANK_LINE + self.block + _BLANK_LINE, _COMPRESSION_LEVEL, mtime=0)
 
     def http_body(self) -> bytes:
+        """The body as it was transferred."""
         return self.block.partition(_BLANK_LINE)[2]
 
+    def payload(self) -> bytes:
+        """The body without the framing of a chunked transfer. A content coding, such as gzip, is part of it."""
+        head, _, body = self.block.partition(_BLANK_LINE)
+        return _joined_chunks(body) if _IS_CHUNKED.search(head.lower()) else body
+
     def payload_digest(self) -> str | None:
         """The declared SHA-1 in hex. Without one, it is computed for a response and unknown for a revisit."""
         declared = digest_hex(self.fields.get("WARC-Payload-Digest", ""))
         if declared or self.fields["WARC-Type"] == REVISIT:
             return declared
-        return hashlib.sha1(self.http_body()).hexdigest()
+        return hashlib.sha1(self.payload()).hexdigest()
 
 
 def scan_records(file: BinaryIO) -> Iterator[tuple[int, int, Record]]:
@@ -101,3 +110,26 @@ def digest_hex(field: str) -> str | None:
 def target_uri(url: str | None) -> str:
     """A URL that can't break out of its header line."""
     return re.sub(r"[\x00-\x20\x7F]", lambda found: quote(found[0]), url) if url else "about:blank"
+
+
+@lru_cache(maxsize=256)
+def _usual_case(field_name: str) -> str:
+    """Field names may be written in any case."""
+    return re.sub(r"\b(Warc|Uri|Id|Ip)\b", lambda acronym: acronym[0].upper(), field_name.title())
+
+
+def _joined_chunks(body: bytes) -> bytes:
+    """As much as a truncated capture holds. Some crawlers keep the header but join the chunks; such a body stays."""
+    chunks, place = [], 0
+    while place < len(body):
+        line = _CHUNK_SIZE.match(body, place)
+        if not line:
+            return b"".join(chunks) if chunks else body
+        end = line.end() + int(line[1], 16)
+        if end == line.end():
+            break
+        if not b"\r\n".startswith(body[end : end + 2]):
+            return body
+        chunks.append(body[line.end() : end])
+        place = end + 2
+    return b"".join(chunks)

@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 
 from playmart.llm.queries import archived_pages
 from playmart.llm.warc import WebArchive
+from playmart.llm.warc_records import Record
 from tests.compare import assert_rows
 from tests.llm.corpora import assert_equals_its_sql, prose, table
 
 COMMON = prose(0, 300)
 PAGES = [(n, f"https://example.com/{n}", COMMON if n % 3 == 0 else prose(n, 2 * n)) for n in range(150)]
 PAGES.append((1000, "https://example.com/long", prose(1, 200_000)))
+CHUNKED = "HTTP/1.1 200 OK\r\ntransfer-encoding: Chunked\r\n\r\n"
 
 
 @pytest.fixture(scope="module")
@@ -96,6 +98,37 @@ def test_another_crawlers_files_are_indexed_and_read(spark, tmp_path):
         WebArchive(spark, str(tmp_path), str(tmp_path / "again")).build_index()
 
 
+def test_chunked_responses_are_read_under_either_digest_and_any_case_of_field_names(spark, tmp_path):
+    sent = "2\r\nhe\r\n3\r\nllo\r\n0\r\n\r\n"
+    of_payload, of_sent = (f"sha1:{hashlib.sha1(body.encode()).hexdigest()}" for body in ("hello", sent))
+    records = [
+        crawled("response", "a", CHUNKED + sent, f"WARC-Payload-Digest: {of_payload}"),
+        crawled("response", "b", CHUNKED + sent, f"WARC-PAYLOAD-DIGEST: {of_sent}"),
+        crawled("response", "c", CHUNKED + sent),
+        crawled("revisit", "d", CHUNKED, f"warc-payload-digest: {of_sent}"),
+    ]
+    (tmp_path / "1.warc.gz").write_bytes(b"".join(records))
+    archive = WebArchive(spark, str(tmp_path))
+    archive.build_index()
+    assert_rows(archive.read().select("url", F.col("payload").cast("string")), [(url, "hello") for url in "abcd"])
+
+
+@pytest.mark.parametrize(
+    ("body", "payload"),
+    [
+        ("A;name=value\r\n0\r\n\r\n56789\r\n0\r\nExpires: never\r\n\r\n", "0\r\n\r\n56789"),
+        ("2\r\nhe\r\nff\r\ncut", "hecut"),
+        ("2\r\nhe\r\nf", "he"),
+        ("<p>already joined", "<p>already joined"),
+        ("1\r\nalready joined", "1\r\nalready joined"),
+        ("0\r\n\r\n", ""),
+        ("", ""),
+    ],
+)
+def test_odd_chunked_bodies_give_what_they_hold(body, payload):
+    assert Record({}, (CHUNKED + body).encode()).payload() == payload.encode()
+
+
 def test_a_selective_read_needs_only_its_own_ranges_and_damage_is_noticed(spark, tmp_path):
     archive = WebArchive(spark, str(tmp_path))
     archive.write(table(spark, "pages", PAGES[:10]).coalesce(1))
