@@ -49,12 +49,14 @@ _REPORTS = {
     "landing-inventory": landing.landing_inventory,
 }
 _FACT_REPORTS = {
+    "weekly-chart": charts.weekly_song_chart,
     "local-artists": charts.top_artists_by_location,
     "weekday-hours": listening.plays_by_weekday_hour,
     "cube": listening.plays_cube,
     "user-summary": listening.user_listening_summary,
     "decade-mix": repertoire.release_decade_mix,
     "origin-grid": repertoire.artist_origin_grid,
+    "catalog-coverage": repertoire.catalog_coverage_by_artist,
     "artist-listeners": estimates.approx_artist_listeners,
 }
 _ACTIVITY_STREAMS = {

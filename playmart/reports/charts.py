@@ -4,15 +4,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.calendar import week_start
-from playmart.functions.events import is_timed_play, listener
+from playmart.functions.events import listener
 from playmart.operators.ranking import top_per_group
 from playmart.operators.skew import skew_join
 from playmart.plans.star import artist_names
-from playmart.reports.facts import Facts, MatchedFacts
+from playmart.reports.facts import Facts
 from playmart.storage import materialize
 
 
-def weekly_song_chart(events: DataFrame, songs: DataFrame, size: int = 10) -> DataFrame:
+def weekly_song_chart(facts: Facts, size: int = 10) -> DataFrame:
     """Each week's top songs by fact rows, with their listeners and their rank in the week before.
 
     No week is ranked in full. A previous rank is one more than the number of songs that did better, and
@@ -20,14 +20,12 @@ def weekly_song_chart(events: DataFrame, songs: DataFrame, size: int = 10) -> Da
     """
     entry = ["week_start", "song_id"]
     week = week_start(F.col("ts")).alias("week_start")
-    per_title = materialize(MatchedFacts(events, songs).counted([week], ["song_id"]))
-    weekly = per_title.groupBy(entry).agg(F.sum("weight").alias("n_plays"))
+    counts = materialize(facts.counted([week], ["song_id"]))
+    weekly = counts.groupBy(entry).agg(F.sum("weight").alias("n_plays"))
     chart = materialize(top_per_group(weekly, ["week_start"], [F.desc("n_plays"), "song_id"], size, "chart_rank"))
 
-    charted_titles = materialize(per_title.join(chart, entry, "left_semi").select(*entry, "title"))
-    plays = events.where(is_timed_play()).select(week, F.col("song").alias("title"), "userid")
     audiences = (
-        skew_join(plays, charted_titles, ["week_start", "title"])
+        facts.plays_behind(counts.join(chart, entry, "left_semi"), [week, "userid"], on=["week_start"])
         .select(*entry, "title", listener().alias("listener"))
         .distinct()
         .groupBy(entry)
@@ -41,7 +39,7 @@ def weekly_song_chart(events: DataFrame, songs: DataFrame, size: int = 10) -> Da
         (F.col("rival_plays") == F.col("n_plays")) & (F.col("rival_id") < F.col("song_id"))
     )
     previous_ranks = (
-        skew_join(rivals, earlier, "week_start", like=per_title)
+        skew_join(rivals, earlier, "week_start", like=counts)
         .groupBy(F.date_add("week_start", 7).alias("week_start"), "song_id")
         .agg((F.count_if(did_better) + 1).cast("int").alias("previous_rank"))
     )

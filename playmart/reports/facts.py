@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 from playmart.functions.events import is_timed_play
 from playmart.operators.skew import skew_join
 from playmart.plans.star import record_counts
+from playmart.storage import materialize
 from playmart.warehouse.catalog import Warehouse
 from playmart.warehouse.layout import ARTISTS, SONGPLAYS, SONGS
 
+_CREDIT = ["artist_id", "song_id"]
 _NAMES_IN_LOG = {"start_time": "ts", "user_id": "userid", "session_id": "sessionid", "user_agent": "useragent"}
 _NAMES_IN_CATALOG = {name: f"artist_{name}" for name in ("name", "location", "latitude", "longitude")}
 
@@ -33,6 +35,16 @@ class StoredFacts:
     def counted(self, of_play: Sequence[Column | str], of_song: Sequence[str]) -> DataFrame:
         return self._rows.groupBy(*of_play, *of_song).agg(F.count("*").alias("weight"))
 
+    def plays_behind(self, counts: DataFrame, of_play: Sequence[Column | str], on: Sequence[str]) -> DataFrame:
+        """The fact has no title, so a song with several goes by the smallest in its dimension."""
+        titles = self.songs.groupBy("song_id").agg(F.min("title").alias("title"))
+        titled = materialize(counts.join(titles, "song_id", "left"))
+        return skew_join(self._rows.select("song_id", *of_play), titled, [*on, "song_id"])
+
+    def last_plays(self) -> DataFrame:
+        latest = self._rows.groupBy(_CREDIT).agg(F.max("ts").alias("ts"))
+        return self.songs.select(_CREDIT).dropna().distinct().join(latest, _CREDIT, "left")
+
 
 class MatchedFacts:
     """Sources that aren't loaded. A play counts once per record with its title, as a weight and not as copies."""
@@ -52,5 +64,16 @@ class MatchedFacts:
         paired = skew_join(record_counts(self.songs, *of_song), plays, "title", like=self.songs)
         return paired.withColumn("weight", F.col("count") * F.col("n_records")).drop("count", "n_records")
 
+    def plays_behind(self, counts: DataFrame, of_play: Sequence[Column | str], on: Sequence[str]) -> DataFrame:
+        """The plays, with their ``title``, that some rows ``counted`` by song and the play columns ``on`` stand for."""
+        plays = self._plays.select(F.col("song").alias("title"), *of_play)
+        return skew_join(plays, materialize(counts), [*on, "title"])
+
+    def last_plays(self) -> DataFrame:
+        """Every (artist_id, song_id) of the catalog with the ``ts`` of its last play, or null."""
+        latest = self._plays.groupBy(F.col("song").alias("title")).agg(F.max("ts").alias("ts"))
+        records = self.songs.select(*_CREDIT, "title").dropna(subset=_CREDIT)
+        return skew_join(records, latest, "title", "left").groupBy(_CREDIT).agg(F.max("ts").alias("ts"))
+
 
 Facts = StoredFacts | MatchedFacts

@@ -11,42 +11,42 @@ from playmart.warehouse.catalog import Warehouse
 
 def weekly_song_chart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each week's ten most played songs, with their rank in the week before."""
-    return charts.weekly_song_chart(*DataFolder(spark, data_dir).events_and_songs())
+    return charts.weekly_song_chart(_facts(spark, data_dir))
 
 
 def top_artists_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five most played artists in each listener location."""
-    return charts.top_artists_by_location(MatchedFacts(*DataFolder(spark, data_dir).events_and_songs()))
+    return charts.top_artists_by_location(_facts(spark, data_dir))
 
 
 def plays_by_weekday_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """When people listen: plays for every weekday and hour."""
-    return listening.plays_by_weekday_hour(MatchedFacts(*DataFolder(spark, data_dir).events_and_songs()))
+    return listening.plays_by_weekday_hour(_facts(spark, data_dir))
 
 
 def plays_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plays, listeners and songs by month, level and location, with every subtotal."""
-    return listening.plays_cube(MatchedFacts(*DataFolder(spark, data_dir).events_and_songs()))
+    return listening.plays_cube(_facts(spark, data_dir))
 
 
 def user_listening_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's listening in one row."""
-    return listening.user_listening_summary(MatchedFacts(*DataFolder(spark, data_dir).events_and_songs()))
+    return listening.user_listening_summary(_facts(spark, data_dir))
 
 
 def release_decade_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Free and paid listening by the decade in which songs were released."""
-    return repertoire.release_decade_mix(MatchedFacts(*DataFolder(spark, data_dir).events_and_songs()))
+    return repertoire.release_decade_mix(_facts(spark, data_dir))
 
 
 def artist_origin_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Artists and plays per five-degree map cell."""
-    return repertoire.artist_origin_grid(MatchedFacts(*DataFolder(spark, data_dir).events_and_songs()))
+    return repertoire.artist_origin_grid(_facts(spark, data_dir))
 
 
 def catalog_coverage_by_artist(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each artist's catalog is ever played."""
-    return repertoire.catalog_coverage_by_artist(*DataFolder(spark, data_dir).events_and_songs())
+    return repertoire.catalog_coverage_by_artist(_facts(spark, data_dir))
 
 
 def monthly_artist_statement(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,7 +113,7 @@ def device_usage_and_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_artist_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each artist's estimated audience."""
-    return estimates.approx_artist_listeners(MatchedFacts(*DataFolder(spark, data_dir).events_and_songs()))
+    return estimates.approx_artist_listeners(_facts(spark, data_dir))
 
 
 def approx_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,3 +131,7 @@ def approx_play_length_quantiles(spark: SparkSession, data_dir: str) -> DataFram
 def approx_heavy_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The titles that take at least a thousandth of all plays."""
     return estimates.approx_heavy_titles(DataFolder(spark, data_dir).activity_log())
+
+
+def _facts(spark: SparkSession, data_dir: str) -> MatchedFacts:
+    return MatchedFacts(*DataFolder(spark, data_dir).events_and_songs())

@@ -3,10 +3,8 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from playmart.functions.events import is_timed_play
 from playmart.functions.numbers import total
 from playmart.functions.songs import artist_position, release_year
-from playmart.operators.skew import skew_join
 from playmart.reports.facts import Facts
 
 UNKNOWN_DECADE = -1
@@ -46,13 +44,10 @@ def artist_origin_grid(facts: Facts, degrees: int = 5) -> DataFrame:
     )
 
 
-def catalog_coverage_by_artist(events: DataFrame, songs: DataFrame) -> DataFrame:
+def catalog_coverage_by_artist(facts: Facts) -> DataFrame:
     """How many of each artist's songs have ever been played, and when one last was."""
-    last_plays = events.where(is_timed_play()).groupBy(F.col("song").alias("title")).agg(F.max("ts").alias("ts"))
-    records = songs.select("artist_id", "song_id", "title").dropna(subset=["artist_id", "song_id"])
-    per_record = skew_join(records, last_plays, "title", "left")
-    per_song = per_record.groupBy("artist_id", "song_id").agg(F.max("ts").alias("ts"))
-    return per_song.groupBy("artist_id").agg(
+    by_artist = facts.last_plays().groupBy("artist_id")
+    return by_artist.agg(
         F.count("*").alias("n_songs"),
         F.count_if(F.col("ts").isNull()).alias("n_unplayed"),
         (F.count("ts") / F.count("*")).alias("played_share"),

@@ -63,7 +63,7 @@ def test_a_chart_counts_fact_rows_and_finds_last_weeks_rank_outside_the_chart(sp
     first, second = date(2024, 12, 30), date(2025, 1, 6)
     expected = [(first, 1, "SA", "A", 3, 1, None), (first, 2, "SB", "B", 2, 1, None)]
     expected += [(second, 1, "SC", "C", 3, 2, 3), (second, 2, "SD", "D", 1, 0, None)]
-    assert_rows(weekly_song_chart(log, catalog, size=2), expected)
+    assert_rows(weekly_song_chart(MatchedFacts(log, catalog), size=2), expected)
 
 
 def test_cube_subtotals_count_listeners_and_songs_once_and_differ_from_real_nulls(spark):

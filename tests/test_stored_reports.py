@@ -17,6 +17,7 @@ REPORTS = [
     listening.user_listening_summary,
     repertoire.release_decade_mix,
     repertoire.artist_origin_grid,
+    repertoire.catalog_coverage_by_artist,
     estimates.approx_artist_listeners,
 ]
 
@@ -33,3 +34,11 @@ def test_the_stored_star_alone_gives_the_same_report(spark, awkward_dir, stored,
     rows = report(stored)
     assert rows.inputFiles() and not any(awkward_dir in file for file in rows.inputFiles())
     assert_rows(rows, QUERIES[report.__name__](spark, awkward_dir))
+
+
+def test_the_stored_star_gives_the_same_chart_under_each_songs_smallest_title(spark, awkward_dir, stored):
+    chart = charts.weekly_song_chart(stored)
+    assert_rows(chart.drop("title"), QUERIES["weekly_song_chart"](spark, awkward_dir).drop("title"))
+    titles = dict(sorted(stored.songs.select("song_id", "title").dropna().collect(), reverse=True))
+    entries = chart.collect()
+    assert entries and all(entry.title == titles[entry.song_id] for entry in entries)
