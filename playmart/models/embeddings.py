@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from playmart.functions.events import is_play
 from playmart.models.factorization import embed
+from playmart.operators.keys import ShortKeys
 from playmart.reports.sessions import consecutive_plays
 from playmart.storage import materialize
 
@@ -19,18 +20,20 @@ def song_embeddings(events: DataFrame, dimensions: int = 16) -> DataFrame:
     dot product is their cosine.
     """
     plays = events.where(is_play() & F.col("song").isNotNull()).withColumn("context", F.coalesce("artist", "song"))
-    titles = plays.groupBy("song").agg(F.count("*").alias("n_plays"))
+    titles = materialize(plays.groupBy("song").agg(F.count("*").alias("n_plays")))
+    song_keys = ShortKeys.of(titles, "song")
+    context_keys = ShortKeys.of(materialize(plays.select("context").distinct()), "context")
     both_ways = F.stack(F.lit(2), "song", "next_context", "next_song", "context").alias("song", "context")
     contexts = materialize(
         consecutive_plays(plays, "context")
         .select(both_ways)
         .union(plays.select("song", "context"))
-        .groupBy("song", "context")
+        .groupBy(song_keys.key("song").alias("song"), context_keys.key("context").alias("context"))
         .agg(F.log1p(F.count("*")).alias("strength"))
     )
     if contexts.isEmpty():
         return titles.withColumn("vector", F.lit(None).cast("array<float>"))
-    embedded = titles.join(embed(contexts, "song", "context", dimensions), "song")
+    embedded = titles.join(embed(contexts, "song", "context", dimensions, shortened=song_keys), "song")
     return embedded.select("song", "n_plays", vector_to_array("vector", "float32").alias("vector"))
 
 

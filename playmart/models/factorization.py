@@ -1,28 +1,47 @@
 """Vectors from interaction counts, by alternating least squares for implicit feedback (Hu, Koren, Volinsky 2008)."""
 
+import math
+
 from pyspark.ml.feature import Normalizer
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmart.operators.keys import dictionary
+from playmart.operators.keys import ShortKeys, dictionary
 from playmart.operators.skew import HotKeys, Sample, skew_join
-from playmart.session import run_together, tasks_for
+from playmart.session import run_together, shuffle_partitions, tasks_for
+from playmart.storage import materialize
+
+# Each iteration sends a factor to every block of the other side that meets it, so blocks are few and large.
+_PAIRS_PER_BLOCK = 12_000_000
+_FEWEST_ROW_BLOCKS = 8
+_FEWEST_COLUMN_BLOCKS = 4
 
 
-def embed(interactions: DataFrame, subject: str, context: str, dimensions: int, iterations: int = 6) -> DataFrame:
+def embed(
+    interactions: DataFrame,
+    subject: str,
+    context: str,
+    dimensions: int,
+    iterations: int = 6,
+    shortened: ShortKeys | None = None,
+) -> DataFrame:
     """A unit ``vector`` per ``subject``, close to those of subjects that meet the same contexts.
 
     ``interactions`` must be stored and not empty, with one row and a ``strength`` per pair. Both factor matrices
     stay distributed, unlike Word2Vec's or LDA's, which must fit one machine. A subject that was cut into pieces
-    gets the direction of their sum.
+    gets the direction of their sum. Subjects may come ``shortened`` to keys, and are returned in full.
     """
     spark, pieces = interactions.sparkSession, in_pieces(interactions, subject, context)
     rows, columns = run_together(
-        spark, lambda: dictionary(pieces, "row", "id"), lambda: dictionary(pieces, "column", "column_id")
+        spark, lambda: _row_codes(pieces, subject, shortened), lambda: dictionary(pieces, "column", "column_id")
     )
-    coded = skew_join(skew_join(pieces, rows, "row"), columns, "column", like=pieces)
+    coded = skew_join(skew_join(pieces, rows.select("row", "id"), "row"), columns, "column", like=pieces)
+    # Fitting evaluates its input twice.
+    matrix = materialize(coded.select("id", "column_id", F.col("strength").cast("float")))
+    n_pairs = matrix.count()
+    n_blocks = math.ceil(n_pairs / _PAIRS_PER_BLOCK)
     factorization = ALS(
         userCol="id",
         itemCol="column_id",
@@ -31,14 +50,25 @@ def embed(interactions: DataFrame, subject: str, context: str, dimensions: int,
         alpha=4.0,
         rank=dimensions,
         maxIter=iterations,
+        numUserBlocks=max(n_blocks, min(_FEWEST_ROW_BLOCKS, shuffle_partitions(spark))),
+        numItemBlocks=max(n_blocks, _FEWEST_COLUMN_BLOCKS),
         seed=0,
     )
-    factors = factorization.setNumBlocks(tasks_for(spark, interactions.count())).fit(coded).userFactors
+    factors = factorization.fit(matrix).userFactors.join(rows, "id").select(F.col("name").alias(subject), "features")
     summed = array_to_vector(F.array(*[F.sum(F.col("features")[axis]) for axis in range(dimensions)]))
-    raw = factors.join(rows, "id").groupBy(F.col("row")[subject].alias(subject)).agg(summed.alias("factor"))
     # A fixed layout keeps whatever is drawn at random from these vectors independent of the input's partitioning.
-    ordered = raw.repartition(factorization.getNumUserBlocks(), subject).sortWithinPartitions(subject)
-    return Normalizer(inputCol="factor", outputCol="vector").transform(ordered).drop("factor")
+    raw = factors.repartition(tasks_for(spark, n_pairs), subject).groupBy(subject).agg(summed.alias("factor"))
+    return Normalizer(inputCol="factor", outputCol="vector").transform(raw.sortWithinPartitions(subject)).drop("factor")
+
+
+def _row_codes(pieces: DataFrame, subject: str, shortened: ShortKeys | None) -> DataFrame:
+    """Each ``row`` of the matrix with its subject's full ``name`` and an ``id`` that shortening doesn't change."""
+    row = F.col("row")
+    if shortened is None:
+        return dictionary(pieces, "row", "id").withColumn("name", row[subject])
+    in_full = shortened.restore(pieces.select("row.*").distinct()).select(F.struct("*").alias("row"))
+    codes = dictionary(in_full, "row", "id").withColumn("name", row[subject])
+    return codes.withColumn("row", F.struct(shortened.key("name").alias(subject), row["piece"].alias("piece")))
 
 
 def in_pieces(interactions: DataFrame, subject: str, context: str) -> DataFrame:

@@ -14,7 +14,7 @@ from playmart.operators import similarity
 from playmart.operators.components import connected_components
 from playmart.operators.conform import to_whole_decimals
 from playmart.operators.edit_distance import edit_distance_join
-from playmart.operators.keys import dictionary, with_surrogate_key
+from playmart.operators.keys import ShortKeys, dictionary, with_surrogate_key
 from playmart.operators.median import exact_median
 from playmart.operators.ordered import Following, Previous, RunningTotal, scan_groups, scan_in_slices
 from playmart.operators.pagerank import pagerank
@@ -233,3 +233,11 @@ def test_any_number_of_huge_groups_over_the_same_items_gives_no_pairs(spark, mon
     expected = [(item, rank, other, n_groups, 1.0) for item in best for rank, other in enumerate(best[item], 1)]
     assert_rows(top_jaccard_partners(members, ["basket"], "name", 2, 2), expected)
     assert n_pairs == [0, 0]
+
+
+def test_short_keys_pass_over_a_hash_function_under_which_values_collide(spark, monkeypatch):
+    values, xxhash64 = frame(spark, [("a",), ("b",), ("",)], name="string"), F.xxhash64
+    monkeypatch.setattr(F, "xxhash64", lambda seed, value: F.when(seed > 0, xxhash64(seed, value)).otherwise(0))
+    keys = ShortKeys.of(values, "name")
+    assert keys.seed == 1
+    assert_rows(keys.restore(values.select(keys.key("name").alias("name"))), values)
