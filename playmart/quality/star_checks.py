@@ -12,6 +12,7 @@ from playmart.operators.keys import with_surrogate_key
 from playmart.operators.union import union_labelled
 from playmart.plans import star
 from playmart.quality.profile import PREVIEW_ROWS, preview
+from playmart.session import shuffle_partitions
 from playmart.warehouse.layout import ARTISTS, SONGPLAYS, SONGS, TIME, USERS, TableSpec
 
 
@@ -58,7 +59,8 @@ def primary_key_violations(dimensions: Mapping[TableSpec, DataFrame]) -> DataFra
 def join_audit(fact: DataFrame, dimensions: Mapping[TableSpec, DataFrame]) -> DataFrame:
     """How many fact rows a join to each dimension would lose, keep or multiply.
 
-    No row is multiplied to find out: both sides are counted per key, and only the counts are joined.
+    No row is multiplied to find out: one aggregation counts both sides per key, so a task holds each of its keys
+    once and sorts nothing.
     """
     pointers = [part for spec in dimensions for part in (F.lit(spec.name), F.col(spec.key).cast("string"))]
     fact_keys = fact.select(F.stack(F.lit(len(dimensions)), *pointers).alias("dimension", "key"))
@@ -66,9 +68,15 @@ def join_audit(fact: DataFrame, dimensions: Mapping[TableSpec, DataFrame]) -> Da
         "dimension",
         {spec.name: rows.select(F.col(spec.key).cast("string").alias("key")) for spec, rows in dimensions.items()},
     )
-    fact_counts = fact_keys.groupBy("dimension", "key").agg(F.count("*").alias("n_fact"))
-    dimension_counts = dimension_keys.groupBy("dimension", "key").agg(F.count("*").alias("n_dimension"))
-    per_key = fact_counts.join(dimension_counts, ["dimension", "key"], "left")
+    # Bare keys compress so well that adaptive execution would leave many millions of them for one task to count.
+    dealt = dimension_keys.repartition(shuffle_partitions(fact.sparkSession), "dimension", "key")
+    in_fact = F.col("side") == "fact"
+    joinable = ~in_fact & F.col("key").isNotNull()
+    per_key = (
+        union_labelled("side", {"fact": fact_keys, "dimension": dealt})
+        .groupBy("dimension", "key")
+        .agg(F.count_if(in_fact).alias("n_fact"), F.count_if(joinable).alias("n_dimension"))
+    )
     names = F.explode(F.lit([spec.name for spec in dimensions])).alias("dimension")
     for_empty_tables = fact.sparkSession.range(1, numPartitions=1).select(names)
     n_fact, n_dimension = F.col("n_fact"), F.col("n_dimension")
@@ -78,7 +86,7 @@ def join_audit(fact: DataFrame, dimensions: Mapping[TableSpec, DataFrame]) -> Da
         .agg(
             total(n_fact).alias("n_fact_rows"),
             total(F.when(F.col("key").isNull(), n_fact)).alias("n_null_key"),
-            total(F.when(F.col("key").isNotNull() & n_dimension.isNull(), n_fact)).alias("n_orphan"),
+            total(F.when(F.col("key").isNotNull() & (n_dimension == 0), n_fact)).alias("n_orphan"),
             total(F.when(n_dimension == 1, n_fact)).alias("n_single"),
             total(F.when(n_dimension > 1, n_fact)).alias("n_multiple"),
             total(n_fact * n_dimension).alias("n_joined_rows"),

@@ -5,7 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.models.embeddings import song_embeddings
-from tests.builders import events
+from playmart.quality.star_checks import join_audit
+from playmart.warehouse.layout import USERS
+from tests.builders import events, frame
 from tests.costs import stages_of
 
 N_PLAYS = 20_000
@@ -48,3 +50,16 @@ def test_embeddings_shuffle_the_titles_of_all_plays_only_to_order_sessions(spark
         embedded = song_embeddings(with_long_titles(listening(spark))).collect()
     assert len({row.song for row in embedded}) == N_TITLES and sum(row.n_plays for row in embedded) == N_PLAYS
     assert n_shuffles_of_long_names(stages) == 1
+
+
+def test_the_join_audit_needs_about_the_memory_of_counting_the_keys(spark):
+    fact = frame(spark, [(key,) for key in (None, "lost", "", "", "twice", "twice", "twice")], user_id="string")
+    users = frame(spark, [(key,) for key in (None, "", "twice", "twice", "idle")], user_id="string")
+    others = spark.range(N_PLAYS, numPartitions=2).selectExpr("string(id) AS user_id")
+    with stages_of(spark) as counting:
+        others.groupBy("user_id").count().groupBy("count").agg(F.count("*")).collect()
+    with stages_of(spark) as auditing:
+        audit = join_audit(fact.union(others), {USERS: users.union(others)}).collect()
+    assert audit == [("users", N_PLAYS + 7, 1, 1, N_PLAYS + 2, 3, N_PLAYS + 8)]
+    to_count, to_audit = (max(stage.task_memory for stage in stages) for stages in (counting, auditing))
+    assert to_audit < 1.5 * to_count
