@@ -7,6 +7,11 @@ from playmart.functions.calendar import hour_of_day, month_start, weekday
 from playmart.functions.events import is_paid, listener
 from playmart.functions.numbers import total
 from playmart.reports.facts import Facts
+from playmart.session import tasks_for
+from playmart.storage import materialize
+
+# A task of the cube holds up to eight subtotals for each of its rows.
+_CUBE_ROWS_PER_TASK = 50_000
 
 
 def plays_by_weekday_hour(facts: Facts) -> DataFrame:
@@ -35,21 +40,24 @@ def plays_cube(facts: Facts) -> DataFrame:
 
     ``rolled_up`` adds 4, 2 and 1 for a month, level and location that is left out, which tells a subtotal from a
     real null. Plays are first reduced to one row per cell and listener or song. One task then holds all cells of
-    a listener or song and removes repeats from its subtotals, so the eightfold rows are never shuffled.
+    a listener or song and removes repeats from its subtotals, so the eightfold rows are never shuffled. The number
+    of these tasks follows the number of rows, which keeps their memory level.
     """
     cell = ["play_month", "level", "location"]
     of_play = [month_start(F.col("ts")).alias("play_month"), "level", "location", "userid"]
     members = F.stack(F.lit(2), F.lit(False), listener(), F.lit(True), F.col("song_id")).alias("is_song", "member")
-    per_cell = (
+    per_cell = materialize(
         facts.weighted(of_play, ["song_id"])
         .select(*cell, "weight", members)
         .groupBy(*cell, "is_song", "member")
         .agg(F.sum("weight").alias("weight"))
     )
+    n_rows = per_cell.count()
+    n_tasks = max(tasks_for(per_cell.sparkSession, n_rows), n_rows // _CUBE_ROWS_PER_TASK + 1)
     rolled_up = F.col("rolled_up")
     kept = [F.when(rolled_up.bitwiseAND(bit) == 0, F.col(name)).alias(name) for bit, name in zip((4, 2, 1), cell)]
     per_subtotal = (
-        per_cell.repartition("is_song", "member")
+        per_cell.repartition(n_tasks, "is_song", "member")
         .withColumn("rolled_up", F.explode(F.lit(list(range(8)))))
         .groupBy("is_song", "member", "rolled_up", *kept)
         .agg(F.sum("weight").alias("weight"))

@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 
 from playmart.models.embeddings import song_embeddings
 from playmart.quality.star_checks import join_audit
+from playmart.reports.facts import MatchedFacts
+from playmart.reports.listening import plays_cube
 from playmart.warehouse.layout import USERS
-from tests.builders import events, frame
+from tests.builders import events, frame, songs
 from tests.costs import stages_of
 
 N_PLAYS = 20_000
@@ -36,6 +38,10 @@ def listening(spark: SparkSession, n_plays: int = N_PLAYS, **columns: str) -> Da
     return plays.unionByName(events(spark), allowMissingColumns=True)
 
 
+def catalog(spark: SparkSession, n_songs: int = N_TITLES) -> DataFrame:
+    return songs(spark, *[{"song_id": f"S{n}", "title": str(n), "artist_id": "A1"} for n in range(n_songs)])
+
+
 def with_long_titles(plays: DataFrame) -> DataFrame:
     parts = [F.sha2(F.concat("song", F.lit(f"-{part}")), 512) for part in range(LONG_NAME_BYTES // 128)]
     return plays.withColumn("song", F.concat(*parts))
@@ -63,3 +69,12 @@ def test_the_join_audit_needs_about_the_memory_of_counting_the_keys(spark):
     assert audit == [("users", N_PLAYS + 7, 1, 1, N_PLAYS + 2, 3, N_PLAYS + 8)]
     to_count, to_audit = (max(stage.task_memory for stage in stages) for stages in (counting, auditing))
     assert to_audit < 1.5 * to_count
+
+
+def test_the_cube_takes_more_tasks_for_more_listeners_whatever_the_shuffle_partitions(spark):
+    n_plays = 600_000
+    with stages_of(spark) as stages:
+        cube = plays_cube(MatchedFacts(listening(spark, n_plays, userid="string(id)"), catalog(spark))).collect()
+    assert [row[-3:] for row in cube] == [(n_plays, n_plays, N_TITLES)] * 8
+    [subtotals] = [stage for stage in stages if stage.received_rows >= n_plays and 0 < stage.shuffled_rows < 1000]
+    assert subtotals.received_rows / subtotals.n_tasks <= 50_000
