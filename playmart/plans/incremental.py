@@ -16,6 +16,7 @@ from playmart.operators.constraints import LoadRefused
 from playmart.operators.skew import gather_by, skew_join
 from playmart.plans import star
 from playmart.schemas import ACTIVITY_COLUMNS
+from playmart.storage import scratch_folder
 from playmart.warehouse.catalog import Warehouse
 from playmart.warehouse.keyed import KeyedWriter
 from playmart.warehouse.layout import FACTS, SONGPLAYS, TIME, TableSpec, dimension
@@ -43,19 +44,28 @@ def append_monthly_facts(warehouse: Warehouse, events: DataFrame, songs: DataFra
 
 
 def append_facts_by(warehouse: Warehouse, events: DataFrame, songs: DataFrame, period: str) -> None:
-    """``append_monthly_facts`` for any ``period`` that dates can be truncated to, such as 'week'."""
+    """``append_monthly_facts`` for any ``period`` that dates can be truncated to, such as 'week'.
+
+    The plays of all new periods are matched together, so the catalog is shuffled once and not once per period.
+    """
     writer, delivered = KeyedWriter(warehouse.table(SONGPLAYS)), F.col("log_date")
     # A sum of hashes tells one bag of rows from another, in whatever order they come.
     digest = F.sum(F.when(is_timed_play(), F.xxhash64(*star.play_attributes()).cast("decimal(20)")))
     source = F.format_string("%d plays with digest %s", F.count_if(is_timed_play()), digest)
-    by_period = events.groupBy(F.trunc(delivered, period).cast("string"))
-    batches = sorted(by_period.agg(source, F.min(delivered), F.max(delivered)).collect())
+    events = events.withColumn("batch", F.trunc(delivered, period).cast("string"))
+    batches = sorted(events.groupBy("batch").agg(source, F.min(delivered), F.max(delivered)).collect())
     for batch, offered, _, _ in batches:
         if (loaded := writer.source_of(batch)) not in (None, offered):
             raise LoadRefused(f"the {period} of {batch} was loaded from {loaded}, but now has {offered}")
-    for batch, offered, first, last in batches:
-        if not writer.has_loaded(batch):
-            writer.append_once(batch, star.songplays(events.where(delivered.between(first, last)), songs), offered)
+    new = [row for row in batches if not writer.has_loaded(row.batch)]
+    if not new:
+        return
+    names, sources, firsts, lasts = zip(*new)
+    unloaded = events.where(delivered.between(min(firsts), max(lasts)) & F.col("batch").isin(*names))
+    with scratch_folder(warehouse.spark) as scratch:
+        matched = scratch.pack(star.songplays(unloaded, songs, "batch"), "batch")
+        for batch, offered in zip(names, sources):
+            writer.append_once(batch, matched.where(F.col("batch") == batch).drop("batch"), offered)
 
 
 def with_batch(warehouse: Warehouse, facts: DataFrame) -> DataFrame:

@@ -4,6 +4,8 @@
 reads or writes a table.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -41,13 +43,13 @@ def play_attributes() -> list[Column]:
     ]
 
 
-def songplays(events: DataFrame, songs: DataFrame) -> DataFrame:
+def songplays(events: DataFrame, songs: DataFrame, *carried: str) -> DataFrame:
     """The fact rows, still without their key: one per pair of a timed play and a record with its title.
 
     The log has no song id, so the exact title is the only link. Shared titles and copied records multiply a
-    play, and a play of an unknown title gives no row.
+    play, and a play of an unknown title gives no row. The events' ``carried`` columns are passed along.
     """
-    return pair_by_title(events.where(is_timed_play()).select(play_attributes()), songs)
+    return pair_by_title(events.where(is_timed_play()).select(*play_attributes(), *carried), songs, carried=carried)
 
 
 def untimed_songplays(events: DataFrame, songs: DataFrame) -> DataFrame:
@@ -55,10 +57,12 @@ def untimed_songplays(events: DataFrame, songs: DataFrame) -> DataFrame:
     return pair_by_title(events.where(is_play() & F.col("ts").isNull()).select(play_attributes()), songs)
 
 
-def pair_by_title(plays: DataFrame, songs: DataFrame, like: Sample | None = None) -> DataFrame:
+def pair_by_title(
+    plays: DataFrame, songs: DataFrame, like: Sample | None = None, carried: Sequence[str] = ()
+) -> DataFrame:
     """Join rows of ``play_attributes`` to every matchable record with their title."""
     records = matchable_songs(songs).select("title", "song_id", "artist_id")
-    return skew_join(plays, records, "title", like=like).select(*SONGPLAY_COLUMNS)
+    return skew_join(plays, records, "title", like=like).select(*SONGPLAY_COLUMNS, *carried)
 
 
 def user_attributes() -> list[Column]:

@@ -43,7 +43,7 @@ class KeyedWriter:
         first_key = self._next_key()
         if not self.has_loaded(batch):
             copy = OwnFolder(self._table.state_folder("batches"), "batch")
-            placed = copy.save(with_places(rows))
+            placed = copy.pack(with_places(rows))
             start = {"first_key": first_key, "batch": batch, "folder": copy.name, "source": source}
             self._starts().add(**start)
             self._publish(start, placed, resumed=False)

@@ -188,6 +188,8 @@ class Table:
             clauses.append(f"PARTITIONED BY ({', '.join(spec.partition_by)})")
         if spec.cluster_by:
             clauses.append(f"CLUSTERED BY ({spec.cluster_by}) SORTED BY ({spec.sort_by}) INTO {self._buckets} BUCKETS")
+            # The ids of songs and artists outgrow Parquet's dictionaries, and Snappy hardly shortens them.
+            clauses.append("OPTIONS (compression 'zstd')")
         clauses.append(f"LOCATION {self._location(version.folder)} COMMENT {sql_string(version.folder)}")
         self.spark.sql(" ".join(clauses))
         if spec.partition_by:

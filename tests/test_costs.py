@@ -1,15 +1,17 @@
 """How much the heavier jobs shuffle and hold in one task. All people and songs are made up."""
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.models.embeddings import song_embeddings
+from playmart.plans.incremental import append_facts_by, fact_batches
 from playmart.quality.star_checks import join_audit
 from playmart.reports.facts import MatchedFacts
 from playmart.reports.listening import plays_cube
-from playmart.warehouse.layout import USERS
-from tests.builders import events, frame, songs
+from playmart.warehouse.layout import SONGPLAYS, USERS
+from tests.builders import data_files, events, frame, songs
 from tests.costs import stages_of
 
 N_PLAYS = 20_000
@@ -78,3 +80,16 @@ def test_the_cube_takes_more_tasks_for_more_listeners_whatever_the_shuffle_parti
     assert [row[-3:] for row in cube] == [(n_plays, n_plays, N_TITLES)] * 8
     [subtotals] = [stage for stage in stages if stage.received_rows >= n_plays and 0 < stage.shuffled_rows < 1000]
     assert subtotals.received_rows / subtotals.n_tasks <= 50_000
+
+
+def test_weekly_batches_share_one_shuffle_of_the_catalog_and_are_stored_tightly(spark, warehouse):
+    n_songs = 5000
+    log = listening(spark, 400, log_date="date_add(date'2024-11-04', int(id div 100) * 7)")
+    append_facts_by(warehouse, log.where("ts div 100 = 1"), catalog(spark, n_songs), "week")
+    with stages_of(spark) as stages:
+        append_facts_by(warehouse, log, catalog(spark, n_songs), "week")
+    stored = [(row.n_rows, row.min_id, row.min_start_time) for row in sorted(fact_batches(warehouse).collect())]
+    assert stored == [(100, 100, 0), (100, 0, 100), (100, 200, 200), (100, 300, 300)]
+    assert sum(stage.shuffled_rows for stage in stages) < 2 * n_songs
+    files = [pq.read_metadata(file) for file in data_files(warehouse.table(SONGPLAYS))]
+    assert {file.row_group(0).column(0).compression for file in files} == {"ZSTD"}
