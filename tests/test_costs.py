@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.models.embeddings import song_embeddings
+from playmart.operators.pagerank import pagerank
 from playmart.plans.incremental import append_facts_by, fact_batches
 from playmart.quality.star_checks import join_audit
 from playmart.reports.facts import MatchedFacts
 from playmart.reports.listening import plays_cube
+from playmart.reports.sessions import song_transitions
+from playmart.storage import materialize
 from playmart.warehouse.layout import SONGPLAYS, USERS
 from tests.builders import data_files, events, frame, songs
 from tests.costs import stages_of
@@ -93,3 +96,11 @@ def test_weekly_batches_share_one_shuffle_of_the_catalog_and_are_stored_tightly(
     assert sum(stage.shuffled_rows for stage in stages) < 2 * n_songs
     files = [pq.read_metadata(file) for file in data_files(warehouse.table(SONGPLAYS))]
     assert {file.row_group(0).column(0).compression for file in files} == {"ZSTD"}
+
+
+def test_pagerank_shuffles_edges_without_the_names_of_their_nodes(spark):
+    edges = materialize(song_transitions(with_long_titles(listening(spark))).toDF("source", "target", "weight"))
+    with stages_of(spark) as stages:
+        scores = dict(pagerank(edges).collect())
+    assert len(scores) == N_TITLES and sum(scores.values()) == pytest.approx(1)
+    assert n_shuffles_of_long_names(stages) == 0
