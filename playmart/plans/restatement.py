@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from playmart.operators.keys import with_surrogate_key
 from playmart.operators.ranking import greatest_per_key
+from playmart.operators.sieve import sift
 from playmart.operators.skew import skew_join
-from playmart.operators.union import union_labelled
+from playmart.operators.union import union_all, union_labelled
 from playmart.plans import star
 from playmart.storage import scratch_folder
 from playmart.warehouse.catalog import Warehouse
@@ -32,16 +33,19 @@ def restate_songplays(warehouse: Warehouse, events: DataFrame, updates: DataFram
     values = F.struct(*SONGPLAY_COLUMNS).alias("values")
     with scratch_folder(warehouse.spark) as scratch:
         latest = scratch.keep(greatest_per_key(records, "song_id", origin))
-        concerned = skew_join(fact.read(), latest.select("song_id"), "song_id", "left_semi")
+        candidates, _ = sift(fact.read(), "song_id", latest.select("song_id"))
+        concerned = skew_join(candidates, latest.select("song_id"), "song_id", "left_semi")
         stored = scratch.keep(concerned.select("songplay_id", values))
-        wanted = star.songplays(events, latest).select(values, F.lit(1).alias("lacking"))
+        plays, _ = sift(events, "song", latest.select("title"))
+        wanted = star.songplays(plays, latest).select(values, F.lit(1).alias("lacking"))
         balance = wanted.union(stored.select("values", F.lit(-1))).groupBy("values")
         gaps = scratch.keep(balance.agg(F.sum("lacking").alias("lacking")).where(F.col("lacking") != 0))
         changes = {"deleted": _surplus(stored, gaps), "inserted": _lacking(gaps, first_key)}
         log.replace(union_labelled("action", changes).select("action", "songplay_id", "values.*"))
     if not log.read().isEmpty():
         deleted, inserted = (log.read().where(F.col("action") == action).drop("action") for action in changes)
-        fact.revise(fact.read().join(deleted, "songplay_id", "left_anti").unionByName(inserted))
+        doubtful, untouched = sift(fact.read(), "songplay_id", deleted.select("songplay_id"))
+        fact.revise(union_all([untouched, doubtful.join(deleted, "songplay_id", "left_anti"), inserted]))
 
 
 def _surplus(stored: DataFrame, gaps: DataFrame) -> DataFrame:

@@ -6,15 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.models.embeddings import song_embeddings
+from playmart.operators import sieve
 from playmart.operators.pagerank import pagerank
 from playmart.plans.incremental import append_facts_by, fact_batches
+from playmart.plans.load import load_fact
+from playmart.plans.restatement import restate_songplays
 from playmart.quality.star_checks import join_audit
 from playmart.reports.facts import MatchedFacts
 from playmart.reports.listening import plays_cube
 from playmart.reports.sessions import song_transitions
 from playmart.storage import materialize
 from playmart.warehouse.layout import SONGPLAYS, USERS
-from tests.builders import data_files, events, frame, songs
+from tests.builders import data_files, events, frame, songs, updates
 from tests.costs import stages_of
 
 N_PLAYS = 20_000
@@ -104,3 +107,22 @@ def test_pagerank_shuffles_edges_without_the_names_of_their_nodes(spark):
         scores = dict(pagerank(edges).collect())
     assert len(scores) == N_TITLES and sum(scores.values()) == pytest.approx(1)
     assert n_shuffles_of_long_names(stages) == 0
+
+
+def test_a_restatement_shuffles_unconcerned_rows_only_to_store_them(spark, warehouse):
+    log = listening(spark)
+    load_fact(warehouse, log, catalog(spark))
+    with stages_of(spark) as stages:
+        restate_songplays(warehouse, log, updates(spark, {"song_id": "S7", "title": "7", "artist_id": "A2"}))
+    n_changed = log.where("song = '7'").count()
+    by_artist = dict(warehouse.read(SONGPLAYS).groupBy("artist_id").count().collect())
+    assert by_artist == {"A1": N_PLAYS - n_changed, "A2": n_changed}
+    assert sum(stage.shuffled_rows for stage in stages) < 1.2 * N_PLAYS
+
+
+def test_a_crowded_sieve_loses_no_row_and_no_match(spark, monkeypatch):
+    monkeypatch.setattr(sieve, "_WORDS", 2)
+    rows = spark.range(-1, 1000).selectExpr("nullif(id, -1) AS key")
+    maybe, others = ([key for (key,) in part.collect()] for part in sieve.sift(rows, "key", spark.range(100)))
+    assert set(maybe) > set(range(100)) and others
+    assert len(maybe + others) == 1001 and set(maybe + others) == {None, *range(1000)}
